@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY_FIRST = r"^(\d{1,2})([/-])(\d{1,2})\2(\d{4})\z"
+_DAY_FIRST = r"^\d\d?([/-])\d\d?\1\d{4}\z"
 _ISO = r"^\d{4}-\d{2}-\d{2}\z"
 _SECONDS_PER_DAY = 86_400
 
@@ -17,8 +17,11 @@ def parse_day_first(text: Column, strict: bool = False) -> Column:
     impossible dates, unless `strict` is set: then the job stops and quotes the text.
     """
     trimmed = F.trim(text)
+    slashed = F.replace(trimmed, F.lit("-"), F.lit("/"))
+    day, year = F.substring_index(slashed, "/", 1), F.substring_index(slashed, "/", -1)
+    month = F.substring_index(F.substring_index(slashed, "/", 2), "/", -1)
     parsed = (
-        F.when(trimmed.rlike(_DAY_FIRST), F.regexp_replace(trimmed, _DAY_FIRST, "$4-$3-$1"))
+        F.when(trimmed.rlike(_DAY_FIRST), F.concat_ws("-", year, month, day))
         .when(trimmed.rlike(_ISO), trimmed)
         .try_cast("date")
     )

@@ -14,7 +14,20 @@ cloudpickle.register_pickle_by_value(cohortkit.operators)
 
 def as_matrix(rows: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """Columns without nulls as a matrix of doubles, one row per row."""
-    return np.column_stack([np.asarray(rows[column], dtype=np.float64) for column in columns])
+    return np.array([np.asarray(rows[column]) for column in columns], dtype=np.float64).T
+
+
+def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The position of each point's nearest centre; the first one on a tie."""
+    scores = (-2 * centres) @ points.T
+    scores += np.square(centres).sum(axis=1)[:, None]
+    # Counting the centres before the best one is several times faster than `argmin` over few.
+    best, positions = scores.min(axis=0), np.zeros(len(points), np.int32)
+    searching = np.ones(len(points), bool)
+    for row in scores[:-1]:
+        searching &= row != best
+        positions += searching
+    return positions
 
 
 def distance_factors(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,14 +1,18 @@
-"""Labelling rows with a model's nearest centre. It needs no shuffle and works on streams too."""
+"""Labelling rows with the nearest centre of one model, or of several at once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cohortkit.frames import local_table
+from cohortkit.frames import local_table, spread
 from cohortkit.functions.numeric import all_finite
-from cohortkit.functions.sql import double, squared_distance
+from cohortkit.functions.sql import double, quoted, squared_distance
 from cohortkit.model import SegmentModel
+from cohortkit.operators.arrays import as_matrix, nearest
 from cohortkit.operators.scaling import with_scaled
 
 
@@ -18,6 +22,7 @@ def assign(
     """Append the nearest segment as `label`, and if asked its squared distance in scaled units.
 
     Ties go to the lowest segment id. A row with a null, NaN or infinite feature gets nulls.
+    It needs no shuffle and works on streams too.
     """
     scaled, coordinates = with_scaled(df, model.scaler)
     to_centre = {segment: f"_to_centre_{place}" for place, segment in enumerate(model.segment_ids)}
@@ -37,31 +42,81 @@ def assign(
     return measured.withColumns(results).drop(*coordinates, *to_centre.values())
 
 
+def stack_views(
+    rows: DataFrame, models: Sequence[SegmentModel], spaces: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each complete row once per model and space, for comparing models in shared scans.
+
+    The result has the columns `keep`, then `model` and `space` as positions in the two lists, the
+    row's `segment_id` under the model, and its features in the space: 'raw' for their own units
+    or 'scaled' for the model's. The models must have the same features.
+
+    One SQL formula for the centres of many models is too long for the JVM to compile, so this
+    takes a matrix product per batch of rows instead.
+    """
+    features = models[0].features
+    if any(model.features != features for model in models):
+        raise ValueError("Only models with the same features can be compared")
+    numbers = [
+        (
+            np.array(model.scaler.means),
+            np.array(model.scaler.scales),
+            np.array(model.segment_ids),
+            np.array([model.centres[segment] for segment in model.segment_ids]),
+        )
+        for model in models
+    ]
+    schema = StructType([rows.schema[column] for column in keep])
+    schema.add("model", "integer", False).add("space", "integer", False)
+    schema.add("segment_id", "long", False)
+    for feature in features:
+        schema.add(feature, "double", False)
+    names = schema.names
+
+    def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, raw = batch.select(list(keep)).columns, as_matrix(batch, features)
+            for number, (means, scales, segment_ids, centres) in enumerate(numbers):
+                points = {"raw": raw, "scaled": (raw - means) / scales}
+                labels = segment_ids[nearest(points["scaled"], centres)]
+                for place, space in enumerate(spaces):
+                    view = np.full((len(batch), 2), (number, place), np.int32)
+                    yield pa.record_batch([*kept, *view.T, labels, *points[space].T], names=names)
+
+    return spread(rows.select(*keep, *map(quoted, features))).mapInArrow(views, schema)
+
+
 def inertia(rows: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
     """Members and their summed squared distance, for every segment of every model, in one scan."""
-    for number, model in enumerate(models):
-        rows = assign(rows, model, f"_segment_{number}", f"_distance_{number}")
-    outcomes = ", ".join(
-        f"struct({number} AS model, _segment_{number} AS segment_id, _distance_{number} AS distance)"
-        for number in range(len(models))
-    )
-    occupied = (
-        rows.selectExpr(f"inline(array({outcomes}))")
-        .groupBy("model", "segment_id")
-        .agg(F.count("*").alias("customers"), F.sum("distance").alias("inertia"))
-    )
+    features = list(map(quoted, models[0].features))
+    centre = [f"_centre_{axis}" for axis in range(len(features))]
     segments = local_table(
         rows.sparkSession,
         [
-            (number, model.name, segment)
+            (number, model.name, segment, *model.centres[segment])
             for number, model in enumerate(models)
             for segment in model.segment_ids
         ],
-        "model int, model_name string, segment_id bigint",
+        "model int, model_name string, segment_id bigint, "
+        + ", ".join(f"{name} double" for name in centre),
+    )
+    # Squared distances to the centre sum to those to the members' mean, plus the mean's offset.
+    occupied = (
+        stack_views(rows, models, ["scaled"])
+        .groupBy("model", "segment_id")
+        .agg(
+            F.expr("count(*) AS members"),
+            F.expr(" + ".join(f"var_pop({feature})" for feature in features) + " AS variance"),
+            *(F.expr(f"avg({feature}) AS {feature}") for feature in features),
+        )
     )
     return (
         segments.join(F.broadcast(occupied), ["model", "segment_id"], "left")
-        .fillna(0, ["customers", "inertia"])
-        .select("model_name", "segment_id", "customers", "inertia")
+        .selectExpr(
+            "model_name",
+            "segment_id",
+            "coalesce(members, 0) AS customers",
+            f"coalesce(members * (variance + {squared_distance(features, centre)}), 0) AS inertia",
+        )
         .withColumn("total_inertia", F.sum("inertia").over(Window.partitionBy("model_name")))
     )

@@ -40,6 +40,18 @@ def lookup_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join to a table that `local_table` made, and that is therefore known to be small.
+
+    Null keys match each other. With plain equality Spark would add a null filter on each key,
+    and so compute a key such as the nearest segment a second time.
+    """
+    renamed = {key: f"_key_{place}" for place, key in enumerate(keys)}
+    same = " AND ".join(f"{quoted(key)} <=> {name}" for key, name in renamed.items())
+    joined = rows.join(F.broadcast(summary.withColumnsRenamed(renamed)), F.expr(same))
+    return joined.drop(*renamed.values())
+
+
 def _payload_bytes(table: DataFrame) -> int:
     widths = [f"{8 * len(table.columns)}L"] + [
         f"coalesce(octet_length(string({quoted(field.name)})), 0)"

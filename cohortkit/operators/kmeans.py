@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.frames import collect_summary
 from cohortkit.model import SegmentModel
+from cohortkit.operators.arrays import nearest
 from cohortkit.operators.assignment import assign
 from cohortkit.operators.catalog import ids_by_spend_rank
 from cohortkit.operators.points import Candidate, Points, scaled_points
@@ -126,11 +127,6 @@ def refine(rows: DataFrame, model: SegmentModel, max_iterations: int) -> Refinem
     return Refinement(refined, sizes, iterations)
 
 
-def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The position of each point's nearest centre; the first one on a tie."""
-    return (points @ (-2 * centres.T) + np.square(centres).sum(axis=1)).argmin(axis=1)
-
-
 def coreset_centres(
     points: np.ndarray,
     weights: np.ndarray,

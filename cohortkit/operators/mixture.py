@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 
 from cohortkit.functions.sql import dot_product, double
 from cohortkit.model import Scaler
+from cohortkit.operators.arrays import nearest
 from cohortkit.operators.catalog import ids_by_spend_rank
-from cohortkit.operators.kmeans import STARTS, coreset_centres, nearest
+from cohortkit.operators.kmeans import STARTS, coreset_centres
 from cohortkit.operators.points import Candidate, scaled_points
 from cohortkit.operators.scaling import fit_scaler, with_scaled
 from cohortkit.settings import DEFAULTS, Settings

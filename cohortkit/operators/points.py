@@ -85,7 +85,7 @@ class Points:
             .groupBy("try")
             .applyInArrow(run, "problem bigint, cost double, parameters array<double>")
         )
-        cheapest_last = sorted(collect_summary(candidates), reverse=True)
+        cheapest_last = sorted(candidates.collect(), reverse=True)
         return {problem: np.array(parameters) for problem, _, parameters in cheapest_last}
 
 

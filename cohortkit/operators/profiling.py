@@ -1,7 +1,6 @@
 """Descriptive statistics of a table's columns. Each operator covers all columns per scan."""
 
 import itertools
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -14,9 +13,8 @@ from cohortkit.functions.sql import double, quoted, text
 from cohortkit.operators.ordering import rank_rows
 from cohortkit.operators.quantiles import QUARTILES, exact_quantiles
 
-# Approximate quantiles are off by at most 1 / accuracy in rank.
-SKETCH_ACCURACY = 10_000
-
+# A KLL sketch of this size is off by about 0.02% in rank at 99% confidence.
+_SKETCH_SIZE = 16_384
 _WHISKER_REACH = 1.5
 
 
@@ -157,14 +155,20 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
     )
 
 
+def sketched_quantiles(value: str, probabilities: Sequence[float]) -> str:
+    """The SQL aggregate for an array of approximate quantiles of doubles; null without values."""
+    sketch = f"kll_sketch_agg_double({value}, {_SKETCH_SIZE})"
+    wanted = ", ".join(map(double, probabilities))
+    return f"if(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, array({wanted})), NULL)"
+
+
 def approximate_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles of the finite values from one scan. Each estimate is a value that occurs."""
-    probabilities = ", ".join(map(double, QUARTILES))
     sketched = column_statistics(
         finite_values(df, columns),
         columns,
         value_count="count({c})",
-        estimates=f"approx_percentile({{c}}, array({probabilities}), {SKETCH_ACCURACY})",
+        estimates=sketched_quantiles("{c}", QUARTILES),
     )
     percents = F.posexplode(F.lit([round(100 * p) for p in QUARTILES]))
     return sketched.select("*", percents.alias("place", "quantile_pct")).selectExpr(
@@ -201,17 +205,17 @@ def correlations(
     """
     wanted = list(itertools.product(columns, others or columns))
     pairs = sorted({tuple(sorted(pair)) for pair in wanted})
-    rows = ", ".join(
-        f"struct({number} AS pair, {quoted(a)} AS x, {quoted(b)} AS y)"
-        for number, (a, b) in enumerate(pairs)
+    sums = _pair_sums(df, pairs).groupBy("pair").agg(
+        F.expr("sum(n) AS pair_rows"),
+        F.expr("min(x.low) < max(x.high) AND min(y.low) < max(y.high) AS both_vary"),
+        F.expr("sum(xy) - sum(x.total) * sum(y.total) / sum(n) AS sxy"),
+        F.expr("sum(x.squares) - pow(sum(x.total), 2) / sum(n) AS sxx"),
+        F.expr("sum(y.squares) - pow(sum(y.total), 2) / sum(n) AS syy"),
     )
-    names = sorted({name for pair in pairs for name in pair})
-    values = finite_values(df, names).selectExpr(f"inline(array({rows}))").dropna()
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    defined = F.expr("min(x) < max(x) AND min(y) < max(y)") & (F.abs(pearson) < math.inf)
-    clamped = F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0))
-    by_pair = values.groupBy("pair").agg(
-        F.count("*").alias("pair_rows"), F.when(defined, clamped).alias("correlation")
+    by_pair = sums.selectExpr("*", "try_divide(sxy, sqrt(sxx) * sqrt(syy)) AS r").selectExpr(
+        "pair",
+        "pair_rows",
+        "if(both_vary AND abs(r) < 2, greatest(least(r, 1), -1), NULL) AS correlation",
     )
     cells = local_table(
         df.sparkSession,
@@ -224,3 +228,39 @@ def correlations(
         "coalesce(pair_rows, 0) AS pair_rows",
         "if(feature_a = feature_b, rint(correlation), correlation) AS correlation",
     )
+
+
+def _pair_sums(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Sums for each pair of columns, separately for each pattern of gaps that spares the pair.
+
+    Rows with the same gaps count for the same pairs, so one aggregation serves all pairs. Plain
+    sums are many times cheaper than `covar_pop`. To keep them precise, values are measured from
+    the mean of the rows without gaps, which are part of every pair.
+    """
+    columns = sorted({column for pair in pairs for column in pair})
+    names = list(map(quoted, columns))
+    values = finite_values(df, columns)
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in names)
+    origins = (
+        values.withColumn("_complete", F.expr(is_complete))
+        .selectExpr(*(f"coalesce(avg(if(_complete, {c}, NULL)), avg({c}), 0)" for c in names))
+        .first()
+    )
+    centred = values.selectExpr(*(f"{c} - {double(at)} AS {c}" for c, at in zip(names, origins)))
+
+    per_column = (
+        f"struct(sum({c}) AS total, sum({c} * {c}) AS squares, min({c}) AS low, max({c}) AS high)"
+        f" AS {c}"
+        for c in names
+    )
+    products = ", ".join(f"sum({quoted(a)} * {quoted(b)})" for a, b in pairs)
+    rows = ", ".join(
+        f"struct({number} AS pair, {quoted(a)} AS x, {quoted(b)} AS y, _products[{number}] AS xy)"
+        for number, (a, b) in enumerate(pairs)
+    )
+    return (
+        centred.groupBy(*(F.expr(f"{name} IS NULL") for name in names))
+        .agg(*map(F.expr, ["count(*) AS _n", f"array({products}) AS _products", *per_column]))
+        .selectExpr("_n AS n", f"inline(array({rows}))")
+        .where("xy IS NOT NULL")
+    )

@@ -17,10 +17,13 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 
 from cohortkit.frames import collect_summary, local_table
 from cohortkit.functions.sql import quoted
+from cohortkit.operators.joins import broadcast_join
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-_INTERVALS_PER_DOUBLING = 128
+# The first scan knows nothing of the values, so its intervals are 128 per doubling. The binary
+# logarithm of a finite double lies within 1,100 of zero.
+_BAND = "floor(signum(_value) * (least(log2(abs(_value)), 1100) + 1100) * 128)"
 _SUBDIVISIONS = 4096
 
 # The values of the grouping columns, then the position of the column among those asked for.
@@ -28,12 +31,16 @@ _Series = tuple
 
 
 class _Interval(NamedTuple):
-    """`count` values from `low` to `high`, which start at position `first_rank` when sorted."""
+    """`count` values from `low` to `high`, which start at position `first_rank` when sorted.
+
+    `band` is the interval of the first scan that they lie in.
+    """
 
     first_rank: int
     count: int
     low: float
     high: float
+    band: int | None
 
     def holds(self, rank: int) -> bool:
         return self.first_rank <= rank < self.first_rank + self.count
@@ -60,8 +67,7 @@ def exact_quantiles(
     values = values.where("_value IS NOT NULL AND NOT isnan(_value)")
     keys = [*by, "_column"]
 
-    magnitude = f"rint(log2(abs(_value)) * {_INTERVALS_PER_DOUBLING})"
-    intervals = _count_intervals(values, keys, "0L", ["signum(_value)", magnitude])
+    intervals = _count_intervals(values, keys, first_rank="0L", step="0L")
     positions = {
         series: [p * (sum(part.count for part in parts) - 1) for p in probabilities]
         for series, parts in intervals.items()
@@ -106,25 +112,26 @@ def _subdivide(
     schema = StructType([values.schema[key] for key in keys]).toNullable()
     schema.add("_first_rank", LongType()).add("_low", DoubleType()).add("_high", DoubleType())
     rows = [(*series, part.first_rank, part.low, part.high) for series, part in undecided]
-    bounds = F.broadcast(local_table(values.sparkSession, rows, schema))
-    bounds = bounds.withColumnsRenamed({key: f"_of_{key}" for key in keys})
-    same_series = " AND ".join(f"{quoted(key)} <=> {quoted('_of_' + key)}" for key in keys)
-    inside = values.join(bounds, F.expr(f"{same_series} AND _value BETWEEN _low AND _high"))
+    bounds = local_table(values.sparkSession, rows, schema)
+    # A set lookup rules out nearly all values more cheaply than the join would.
+    nearby = values.where(F.expr(_BAND).isin(sorted({part.band for _, part in undecided})))
+    inside = broadcast_join(nearby, bounds, keys).where("_value BETWEEN _low AND _high")
     step = f"floor((_value - _low) / (_high - _low) * {_SUBDIVISIONS})"
-    return _count_intervals(inside, keys, "_first_rank", [step])
+    return _count_intervals(inside, keys, "_first_rank", step)
 
 
 def _count_intervals(
-    values: DataFrame, keys: list[str], first_rank: str, interval: list[str]
+    values: DataFrame, keys: list[str], first_rank: str, step: str
 ) -> dict[_Series, list[_Interval]]:
-    """Group the values by `interval`, which must never fall as the value rises."""
-    counts = values.groupBy(*keys, F.expr(f"{first_rank} AS _start"), *map(F.expr, interval)).agg(
-        F.expr("min(_value) AS _min"), F.expr("max(_value) AS _max"), F.expr("count(*) AS _count")
-    )
-    rows = collect_summary(counts.select("_min", "_max", "_count", "_start", *keys))
+    """Group the values by band and by `step`, which must never fall as the value rises."""
+    grouping = (f"{first_rank} AS _start", f"{_BAND} AS _band", f"{step} AS _step")
+    aggregates = ("min(_value) AS _min", "max(_value) AS _max", "count(*) AS _count")
+    counts = values.groupBy(*keys, *map(F.expr, grouping)).agg(*map(F.expr, aggregates))
+    rows = collect_summary(counts.select("_min", "_max", "_count", "_start", "_band", *keys))
     intervals, seen = defaultdict(list), defaultdict(int)
-    for low, high, count, start, *series in sorted(rows, key=lambda row: row[0]):
-        intervals[tuple(series)].append(_Interval(start + seen[*series, start], count, low, high))
+    for low, high, count, start, band, *series in sorted(rows, key=lambda row: row[0]):
+        rank = start + seen[*series, start]
+        intervals[tuple(series)].append(_Interval(rank, count, low, high, band))
         seen[*series, start] += count
     return intervals
 

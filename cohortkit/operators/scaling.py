@@ -4,12 +4,12 @@ The scale is the population deviation, and 1 for a constant feature. MLlib's `St
 divides by the sample deviation, which would shift every distance and inertia.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.frames import collect_summary
 from cohortkit.functions.numeric import round_half_even
 from cohortkit.functions.sql import double, quoted
 from cohortkit.model import Scaler
@@ -30,20 +30,21 @@ def scaler_table(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def fit_scaler(rows: DataFrame, features: Sequence[str]) -> tuple[Scaler, int]:
     """The scaler of `rows` and their number. Stops and names any feature that has gaps."""
-    table = column_statistics(
-        rows,
-        features,
-        row_count="count(*)",
-        finite="count_if(abs(double({c})) < double('inf'))",
-        mean=f"coalesce({MEAN}, 0D)",
-        scale=f"coalesce({SCALE}, 1D)",
+    values = rows.selectExpr(*(f"double({name}) AS {name}" for name in map(quoted, features)))
+    aggregates = (
+        f"array({', '.join(f'{function}({quoted(feature)})' for feature in features)})"
+        for function in ("count", "min", "max", "avg", "stddev_pop")
     )
-    fitted = {row.feature: row for row in collect_summary(table)}
-    if with_gaps := [name for name in features if fitted[name].finite < fitted[name].row_count]:
+    row_count, *found = values.selectExpr("count(*)", *aggregates).first()
+    means, scales, with_gaps = [], [], []
+    for feature, count, low, high, mean, deviation in zip(features, *found):
+        if count < row_count or (count and not (math.isfinite(low) and math.isfinite(high))):
+            with_gaps.append(feature)
+        means.append((low or 0.0) if low == high else mean)
+        scales.append(1.0 if low == high else deviation or 1.0)
+    if with_gaps:
         raise ValueError(f"Features with missing values: {', '.join(with_gaps)}")
-    means = tuple(fitted[name].mean for name in features)
-    scales = tuple(fitted[name].scale for name in features)
-    return Scaler(tuple(features), means, scales), fitted[features[0]].row_count
+    return Scaler(tuple(features), tuple(means), tuple(scales)), row_count
 
 
 def scaled_values(scaler: Scaler) -> list[str]:

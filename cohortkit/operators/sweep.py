@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.frames import collect_summary, local_table
 from cohortkit.functions.sql import quoted
+from cohortkit.operators.assignment import stack_views
 from cohortkit.operators.kmeans import Clustering
-from cohortkit.operators.silhouette import estimated_silhouette, stack_views
+from cohortkit.operators.silhouette import estimated_silhouette
 
 
 def sweep_scores(

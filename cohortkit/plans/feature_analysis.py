@@ -52,7 +52,7 @@ def missing_feature_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles of the members' features from a single scan, within 0.01% in rank."""
+    """Quartiles of the members' features from a single scan, well within 0.1% in rank."""
     return profiling.approximate_quartiles(Tables(spark, data_dir).profiles(), FEATURES)
 
 

@@ -22,7 +22,7 @@ def segment_purchase_mix(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Through which channels each segment buys, and on which product categories it spends."""
-    customers = labelled_export(Tables(spark, data_dir), settings)
+    customers = labelled_export(Tables(spark, data_dir), settings, CHANNEL_COLUMNS + SPEND_COLUMNS)
     kinds = {"channel": CHANNEL_COLUMNS, "category": SPEND_COLUMNS}
     return reporting.purchase_mix(customers, kinds)
 
@@ -31,7 +31,7 @@ def segment_campaign_response(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How often each segment accepted each of the five campaigns."""
-    customers = labelled_export(Tables(spark, data_dir), settings)
+    customers = labelled_export(Tables(spark, data_dir), settings, ACCEPTANCE_COLUMNS)
     return reporting.campaign_response(customers, ACCEPTANCE_COLUMNS)
 
 

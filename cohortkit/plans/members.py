@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortkit.frames import spread
+from cohortkit.frames import evaluate_once, spread
 from cohortkit.functions.numeric import all_finite
 from cohortkit.operators.assignment import assign
 from cohortkit.operators.features import clean_and_engineer
@@ -18,11 +18,11 @@ def labelled_members(tables: Tables, settings: Settings) -> DataFrame:
     return assign(tables.complete_profiles(), tables.model_in_service(settings))
 
 
-def labelled_export(tables: Tables, settings: Settings) -> DataFrame:
-    """The engineered export rows that the model in service can score, and their segment."""
+def labelled_export(tables: Tables, settings: Settings, keep: Sequence[str]) -> DataFrame:
+    """The columns `keep` and the segment of each engineered export row that can be scored."""
     model = tables.model_in_service(settings)
-    engineered = clean_and_engineer(tables.export(), settings)
-    return assign(engineered.where(all_finite(model.features)), model)
+    engineered = clean_and_engineer(tables.export(), settings).select(*keep, *model.features)
+    return assign(evaluate_once(engineered).where(all_finite(model.features)), model)
 
 
 def labelled_requests(tables: Tables, settings: Settings, keep: Sequence[str]) -> DataFrame:

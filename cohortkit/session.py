@@ -11,6 +11,8 @@ def build_session(master: str | None = None, **options: str) -> SparkSession:
             "spark.sql.adaptive.enabled": "true",
             # Recording the Python call site of every column costs more than planning the query.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # A run repeats more distinct plans than the default cache of compiled code holds.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             **options,

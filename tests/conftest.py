@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from cohortkit.session import build_session
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +43,10 @@ def medium_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def large_data(data_root) -> str:
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory, small_data) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(small_data, folder)
+    return str(folder)
