@@ -74,11 +74,11 @@ def density_clusters(
 def _grid_axes(components: Components, radius: float) -> list[str]:
     """As many leading components as it takes to bring a typical cell down to `_CELL_ROWS`."""
     axes, cells = [], 1.0
-    for number, ratio in enumerate(components.variance_ratios, start=1):
+    for name, ratio in zip(components.names, components.variance_ratios):
         deviation = ((ratio or 0) * len(components.scaler.features)) ** 0.5
         if axes and (cells * _CELL_ROWS >= components.row_count or deviation < radius):
             break
-        axes.append(f"pc{number}")
+        axes.append(name)
         cells *= max(2, 3.5 * deviation / (_CELL_RADII * radius))
     return axes
 

@@ -84,6 +84,8 @@ def fit_clusterings(
     There are fewer clusters than asked for only if there are fewer distinct rows. Name a unique
     `key`, if there is one, to get the same fit however the rows are partitioned.
     """
+    if not features:
+        raise ValueError("There are no features to cluster on")
     scaler, row_count = fit_scaler(rows, features)
     if row_count == 0:
         raise ValueError("There are no rows to cluster")

@@ -26,6 +26,10 @@ class Components:
     loadings: list[list[float]]
     variance_ratios: list[float | None]
 
+    @property
+    def names(self) -> list[str]:
+        return [f"pc{number}" for number in range(1, len(self.loadings) + 1)]
+
     @property
     def variance_explained(self) -> float | None:
         return None if None in self.variance_ratios else min(sum(self.variance_ratios), 1.0)
@@ -56,8 +60,8 @@ def project(rows: DataFrame, components: Components) -> DataFrame:
     """Append each row's coordinates as `pc1`, `pc2` and so on."""
     scaled, names = with_scaled(rows, components.scaler)
     coordinates = (
-        f"{dot_product(names, loading)} AS pc{number}"
-        for number, loading in enumerate(components.loadings, start=1)
+        f"{dot_product(names, loading)} AS {name}"
+        for name, loading in zip(components.names, components.loadings)
     )
     return scaled.selectExpr("*", *coordinates).drop(*names)
 

@@ -205,6 +205,14 @@ def correlations(
     """
     wanted = list(itertools.product(columns, others or columns))
     pairs = sorted({tuple(sorted(pair)) for pair in wanted})
+    cells = local_table(
+        df.sparkSession,
+        [(pairs.index(tuple(sorted(pair))), *pair) for pair in wanted],
+        "pair int, feature_a string, feature_b string",
+    )
+    if not pairs:
+        return cells.selectExpr("feature_a", "feature_b", "0L AS pair_rows", "0D AS correlation")
+
     sums = _pair_sums(df, pairs).groupBy("pair").agg(
         F.expr("sum(n) AS pair_rows"),
         F.expr("min(x.low) < max(x.high) AND min(y.low) < max(y.high) AS both_vary"),
@@ -217,11 +225,6 @@ def correlations(
         "pair_rows",
         "if(both_vary AND abs(r) < 2, greatest(least(r, 1), -1), NULL) AS correlation",
     )
-    cells = local_table(
-        df.sparkSession,
-        [(pairs.index(tuple(sorted(pair))), *pair) for pair in wanted],
-        "pair int, feature_a string, feature_b string",
-    )
     return cells.join(F.broadcast(by_pair), "pair", "left").selectExpr(
         "feature_a",
         "feature_b",

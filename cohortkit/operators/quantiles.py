@@ -137,4 +137,6 @@ def _count_intervals(
 
 
 def _interpolate(below: float, above: float, fraction: float) -> float:
+    if math.isfinite(above - below):
+        return below + (above - below) * fraction
     return below if below == above else below * (1 - fraction) + above * fraction

@@ -142,7 +142,7 @@ def analyse(
                 "segment_id", "segment_name", "customers", *selected
             ),
             "customer_map": lambda: placed.select(
-                "customer_id", "pc1", "pc2", "segment_id", "segment_name"
+                "customer_id", *components.names, "segment_id", "segment_name"
             ),
         }
     )

@@ -22,6 +22,7 @@ from cohortkit.schema import CAMPAIGN_SCHEMA, require_columns
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
