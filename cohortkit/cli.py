@@ -25,7 +25,6 @@ from cohortkit.plans import (
 )
 from cohortkit.session import build_session
 from cohortkit.settings import Settings
-from cohortkit.sources.csv_files import write_csv
 
 _JOB_MODULES = (
     segmentation,
@@ -72,12 +71,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         given["settings"] = replace(parameters["settings"].default, **changes)
 
     result = job(spark or build_session(), **given)
-    if "save" not in options:
-        result.show(truncate=40)
-    elif options["format"] == "csv":
-        write_csv(result, options["save"])
+    if "save" in options:
+        result.write.save(options["save"], options["format"])
     else:
-        result.write.save(options["save"], options["format"], mode="overwrite")
+        result.show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -98,8 +95,8 @@ def _parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     option = command.add_argument
     option("--data", dest="data_dir", required=True, help="the folder of input tables")
-    option("--save", metavar="PATH", help="overwrite this folder with the job's result")
-    option("--format", choices=("parquet", "csv", "json"), default="parquet", help="for --save")
+    option("--save", metavar="PATH", help="write the job's result to this new folder")
+    option("--format", choices=("parquet", "json"), default="parquet", help="for --save")
     for name, parameter in inspect.signature(job).parameters.items():
         flag, default = f"--{name.replace('_', '-')}", parameter.default
         if name == "output_dir":

@@ -53,7 +53,9 @@ def spread(df: DataFrame) -> DataFrame:
     shuffled for this. Call it on scans: counting partitions runs any shuffle in the plan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= cores or df.rdd.getNumPartitions() > cores:
+    splits = df.rdd.getNumPartitions()
+    # One file is cut into a split per core even if a single row group leaves most of them empty.
+    if splits > cores or (splits == cores and len(df.inputFiles()) >= cores):
         return df
     return df.repartition(cores)
 

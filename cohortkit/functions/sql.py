@@ -4,6 +4,7 @@ Formulas with a term per feature and segment are written as SQL text: Spark pars
 in one call, whereas the Column API makes several calls to the JVM for every operator in it.
 """
 
+import math
 from collections.abc import Iterable
 
 
@@ -19,12 +20,14 @@ def text(value: str) -> str:
 
 def double(value: float | None) -> str:
     """A double literal that keeps every bit of `value`, infinities and NaN included."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+    if value is None:
+        return "double(NULL)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{float(value)}')"
 
 
 def squared_distance(point: Iterable[str], other: Iterable[str]) -> str:
     """The squared Euclidean distance between two points given as expressions."""
-    return "(" + " + ".join(f"({a} - {b}) * ({a} - {b})" for a, b in zip(point, other)) + ")"
+    return "(" + " + ".join(f"pow({a} - {b}, 2D)" for a, b in zip(point, other)) + ")"
 
 
 def dot_product(point: Iterable[str], weights: Iterable[float]) -> str:

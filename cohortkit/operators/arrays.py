@@ -1,6 +1,6 @@
-"""NumPy inside tasks, for the dense arithmetic that SQL expressions do poorly."""
+"""NumPy inside tasks, for the few steps that SQL expressions do poorly."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,12 @@ def as_matrix(rows: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.nda
     return np.array([np.asarray(rows[column]) for column in columns], dtype=np.float64).T
 
 
+def first_per_batch(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch with only its first row for each value of `key`."""
+    for batch in batches:
+        yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The position of each point's nearest centre; the first one on a tie."""
     scores = (-2 * centres) @ points.T

@@ -25,21 +25,17 @@ def assign(
     It needs no shuffle and works on streams too.
     """
     scaled, coordinates = with_scaled(df, model.scaler)
-    to_centre = {segment: f"_to_centre_{place}" for place, segment in enumerate(model.segment_ids)}
-    measured = scaled.selectExpr(
-        "*",
-        *(
-            f"{squared_distance(coordinates, map(double, model.centres[segment]))} AS {name}"
-            for segment, name in to_centre.items()
-        ),
+    distances = ", ".join(
+        squared_distance(coordinates, map(double, model.centres[segment]))
+        for segment in model.segment_ids
     )
-    least = f"least({', '.join(to_centre.values())}, double('inf'))"
-    cases = " ".join(f"WHEN {name} THEN {segment}L" for segment, name in to_centre.items())
-    complete = all_finite(model.features)
-    results = {label: F.when(complete, F.expr(f"CASE {least} {cases} END"))}
-    if distance:
-        results[distance] = F.when(complete, F.expr(least))
-    return measured.withColumns(results).drop(*coordinates, *to_centre.values())
+    # Each distance is used twice and outside any condition, so Spark compiles it to a method of
+    # its own. In one method, eight or more centres would be too long for the JVM to compile.
+    least = F.expr(f"least({distances}, double('inf'))") + F.when(all_finite(model.features), 0.0)
+    place = F.array_position(F.expr(f"array({distances})"), least).cast("int")
+    segment_ids = F.expr(f"array({', '.join(f'{segment}L' for segment in model.segment_ids)})")
+    results = {label: F.get(segment_ids, place - 1)} | ({distance: least} if distance else {})
+    return scaled.withColumns(results).drop(*coordinates)
 
 
 def stack_views(

@@ -19,6 +19,7 @@ from cohortkit.functions.parsing import (
 from cohortkit.functions.sql import quoted, text
 from cohortkit.operators.joins import lookup_join
 
+_TYPES = ["bigint", "double", "string"]
 _NUMBER_PARSERS = {"bigint": whole_number, "double": finite_number}
 
 
@@ -32,7 +33,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     names_by_type = {
         kind: [field.name for field in schema if field.dataType.simpleString() == kind]
-        for kind in ("string", *_NUMBER_PARSERS)
+        for kind in _TYPES
     }
     if sum(map(len, names_by_type.values())) != len(schema):
         raise ValueError(f"Only bigint, double and string columns can be read: {schema}")
@@ -54,9 +55,9 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
             for kind in names_by_type
         ),
     )
-    typed = texts.withColumns(
-        {f"{kind}_values": F.transform(f"{kind}_texts", parse) for kind, parse in _NUMBER_PARSERS.items()}
-    ).withColumnRenamed("string_texts", "string_values")
+    typed = texts.withColumnRenamed("string_texts", "string_values")
+    for kind, parse in _NUMBER_PARSERS.items():
+        typed = typed.withColumn(f"{kind}_values", F.transform(f"{kind}_texts", parse))
 
     lost_a_number = " OR ".join(
         f"size(array_compact({kind}_values)) < size(array_compact({kind}_texts))"
@@ -101,17 +102,17 @@ def infer_types(lines: DataFrame) -> DataFrame:
         "place + 1 AS column_no",
         "column_name",
         "coalesce(present, 0) AS present",
-        "CASE type_rank WHEN 1 THEN 'bigint' WHEN 2 THEN 'double' ELSE 'string' END AS inferred_type",
+        f"coalesce(element_at({_names(_TYPES)}, int(type_rank)), 'string') AS inferred_type",
     )
 
 
 def _type_rank(value: Column) -> Column:
     """The narrowest type as a number, whose maximum Spark can find without sorting."""
-    return F.array_position(F.lit(["bigint", "double", "string"]), narrowest_type(value))
+    return F.array_position(F.lit(_TYPES), narrowest_type(value))
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    without_mark = F.regexp_replace("line_text", "^﻿", "")
+    without_mark = F.regexp_replace("line_text", "^\ufeff", "")
     first_lines = lines.where("line_no = 1 AND line_text != ''")
     return evaluate_once(first_lines.select("file_id", csv_fields(without_mark).alias("header")))
 

@@ -67,8 +67,11 @@ def density_clusters(
     )
 
     members = _members(points, findings, min_neighbours)
-    labelled = lookup_join(rows, materialize(points.join(members, "point")), features)
-    return labelled.select(key, F.coalesce("role", F.lit("noise")).alias("role"), "cluster_id")
+    labelled = materialize(points.join(members, "point", "left").fillna("noise", ["role"]))
+    # A point without copies is named after its only row, so only copies need looking up.
+    single = labelled.where("weight = 1").select(F.col("point").alias(key), "role", "cluster_id")
+    copies = lookup_join(rows, labelled.where("weight > 1"), features, "inner")
+    return single.union(copies.select(*single.columns))
 
 
 def _grid_axes(components: Components, radius: float) -> list[str]:
@@ -89,13 +92,13 @@ def _visits(points: DataFrame, axes: list[str], radius: float) -> DataFrame:
     visits = points.selectExpr("*", "0D AS _gap", "true AS is_home")
     for axis in axes:
         offset = f"({axis} - floor({axis} / {width}) * {width})"
-        to_cell = f"CASE _step_{axis} WHEN 0 THEN 0 WHEN 1 THEN {width} - {offset} ELSE {offset} END"
+        gap = f"CASE _step_{axis} WHEN 0 THEN 0 WHEN 1 THEN {width} - {offset} ELSE {offset} END"
         steps = "explode(if(is_home, array(0, 1), array(-1, 0, 1)))"
         visits = (
             visits.withColumn(f"_step_{axis}", F.expr(steps))
             .withColumns(
                 {
-                    "_gap": F.expr(f"_gap + pow({to_cell}, 2)"),
+                    "_gap": F.expr(f"_gap + pow({gap}, 2)"),
                     "is_home": F.expr(f"is_home AND _step_{axis} = 0"),
                 }
             )

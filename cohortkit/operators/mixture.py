@@ -4,6 +4,7 @@ MLlib's mixture starts at random and does not regularise its covariances, so one
 equal profiles makes it singular. This fit starts from K-Means splits and floors each variance.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -86,23 +87,22 @@ def with_memberships(rows: DataFrame, mixture: Mixture) -> DataFrame:
         )
         return f"{double(log_peaks[segment])} - 0.5D * ({squares})"
 
-    top = f"greatest({', '.join(f'_log_{segment}' for segment in segments)}, double('-inf'))"
-    cases = " ".join(f"WHEN _log_{segment} THEN {segment}L" for segment in segments)
-    total = " + ".join(f"_odds_{segment}" for segment in segments)
+    logs = ", ".join(map(log_density, segments))
+    top = f"greatest({logs}, double('-inf'))"
+    odds = [f"exp(_logs[{segment}] - _top)" for segment in segments]
     return (
-        scaled.selectExpr("*", *(f"{log_density(s)} AS _log_{s}" for s in segments))
-        .selectExpr("*", *(f"exp(_log_{s} - {top}) AS _odds_{s}" for s in segments))
+        scaled.selectExpr("*", f"array({logs}) AS _logs", f"{top} AS _top")
         .selectExpr(
             "*",
-            f"CASE {top} {cases} END AS segment_id",
-            *(f"_odds_{s} / ({total}) AS p{s}" for s in segments),
+            "array_position(_logs, _top) - 1 AS segment_id",
+            *(f"{odds[segment]} / ({' + '.join(odds)}) AS p{segment}" for segment in segments),
         )
-        .drop(*coordinates, *(f"_{kind}_{s}" for kind in ("log", "odds") for s in segments))
+        .drop(*coordinates, "_logs", "_top")
     )
 
 
 def _posteriors(points: np.ndarray, gaussians: _Gaussians) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities with a row per component, and each point's log likelihood but for a constant."""
+    """Probabilities, a row per component, and each point's log likelihood up to a constant."""
     matrices, log_peaks = gaussians.whitening()
     whitened = matrices @ (points.T - gaussians.means[:, :, None])
     logs = log_peaks[:, None] - np.einsum("kdn,kdn->kn", whitened, whitened) / 2
@@ -118,12 +118,13 @@ def _moments(points: np.ndarray, memberships: np.ndarray) -> np.ndarray:
 
 
 def _maximise(moments: np.ndarray, count: int) -> _Gaussians:
-    side = round((len(moments) / count) ** 0.5)
+    side = math.isqrt(len(moments) // count)
     moments = moments.reshape(count, side, side)
     masses = moments[:, 0, 0] + np.finfo(float).eps
     means = moments[:, 0, 1:] / masses[:, None]
     covariances = moments[:, 1:, 1:] / masses[:, None, None] - means[:, :, None] * means[:, None]
-    return _Gaussians(masses / masses.sum(), means, covariances + _ADDED_VARIANCE * np.eye(side - 1))
+    covariances += _ADDED_VARIANCE * np.eye(side - 1)
+    return _Gaussians(masses / masses.sum(), means, covariances)
 
 
 def _statistic(gaussians: _Gaussians, before: _Gaussians | None, batch: np.ndarray) -> np.ndarray:

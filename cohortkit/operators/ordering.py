@@ -5,13 +5,17 @@ into contiguous slices of the order, the window runs within each slice, and one
 slice carries the result across the cuts. The order must be total: no two rows may tie in it.
 """
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.sources.folder import materialize
 
+_CUTOFF_ACCURACY = 1000
+
 
 def rank_rows(
     df: DataFrame,
@@ -40,6 +44,20 @@ def rank_rows(
     return _with_carry(sliced, tails).select(*df.columns, (before + within).alias(name))
 
 
+def top_share(df: DataFrame, column: str, key: str, share: Fraction, name: str) -> DataFrame:
+    """The `share` of the rows, rounded up, with the greatest `column`, ranked in `name` from 1.
+
+    The column has no nulls, and ties go to the least `key`. A sketch with a guaranteed error
+    finds a value safely below the cut, so that only the rows from there up are sorted.
+    """
+    below_cut = max(1 - float(share) - 2 / _CUTOFF_ACCURACY, 0.0)
+    count, least = df.agg(
+        F.count("*"), F.approx_percentile(column, below_cut, _CUTOFF_ACCURACY)
+    ).first()
+    ranked = rank_rows(df.where(F.col(column) >= least), [F.desc(column), key], name)
+    return ranked.where(F.col(name) <= math.ceil(share * count))
+
+
 def previous_value(
     df: DataFrame,
     column: str,

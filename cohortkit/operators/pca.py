@@ -35,17 +35,21 @@ class Components:
         return None if None in self.variance_ratios else min(sum(self.variance_ratios), 1.0)
 
 
-def fit_components(rows: DataFrame, features: Sequence[str], count: int = 2) -> Components:
+def fit_components(
+    rows: DataFrame, features: Sequence[str], count: int = 2, scaler: Scaler | None = None
+) -> Components:
     """The leading components, each signed so that its largest absolute loading is positive.
 
-    Spark aggregates the covariance matrix, whose size depends on the features alone.
+    Spark aggregates the covariance matrix, whose size depends on the features alone. If the
+    `scaler` of these very rows is known already, passing it saves a scan.
     """
-    scaler, row_count = fit_scaler(rows, features)
+    scaler = scaler or fit_scaler(rows, features)[0]
     scaled, names = with_scaled(rows, scaler)
     pairs = itertools.combinations_with_replacement(names, 2)
     sums = ", ".join(f"coalesce(sum({a} * {b}), 0D)" for a, b in pairs)
+    row_count, products = scaled.selectExpr("count(*)", f"array({sums})").first()
     scatter = np.zeros((len(names), len(names)))
-    scatter[np.triu_indices(len(names))] = scaled.selectExpr(f"array({sums})").first()[0]
+    scatter[np.triu_indices(len(names))] = products
 
     spreads, directions = np.linalg.eigh(scatter, UPLO="U")
     spreads, directions = spreads[::-1].clip(min=0), directions.T[::-1][:count]

@@ -158,8 +158,8 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
 def sketched_quantiles(value: str, probabilities: Sequence[float]) -> str:
     """The SQL aggregate for an array of approximate quantiles of doubles; null without values."""
     sketch = f"kll_sketch_agg_double({value}, {_SKETCH_SIZE})"
-    wanted = ", ".join(map(double, probabilities))
-    return f"if(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, array({wanted})), NULL)"
+    wanted = f"array({', '.join(map(double, probabilities))})"
+    return f"if(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, {wanted}), NULL)"
 
 
 def approximate_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:

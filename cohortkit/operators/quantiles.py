@@ -3,7 +3,7 @@
 Spark's `percentile` and `median` gather every distinct value in one task. Here a scan counts the
 values per interval instead, which shows the interval that holds the wanted rank; the next scan
 subdivides only that interval. It ends when the rank falls on an interval's least or greatest
-value. Counts and days need one or two scans, money two or three, and no data more than six.
+value. Counts and days need one or two scans and money two or three, however many rows there are.
 """
 
 import math
@@ -24,7 +24,8 @@ QUARTILES = (0.25, 0.5, 0.75)
 # The first scan knows nothing of the values, so its intervals are 128 per doubling. The binary
 # logarithm of a finite double lies within 1,100 of zero.
 _BAND = "floor(signum(_value) * (least(log2(abs(_value)), 1100) + 1100) * 128)"
-_SUBDIVISIONS = 4096
+_MAX_SUBDIVISIONS = 4096
+_INTERVALS_PER_SCAN = 100_000
 
 # The values of the grouping columns, then the position of the column among those asked for.
 _Series = tuple
@@ -116,7 +117,8 @@ def _subdivide(
     # A set lookup rules out nearly all values more cheaply than the join would.
     nearby = values.where(F.expr(_BAND).isin(sorted({part.band for _, part in undecided})))
     inside = broadcast_join(nearby, bounds, keys).where("_value BETWEEN _low AND _high")
-    step = f"floor((_value - _low) / (_high - _low) * {_SUBDIVISIONS})"
+    subdivisions = max(2, min(_MAX_SUBDIVISIONS, _INTERVALS_PER_SCAN // len(undecided)))
+    step = f"floor((_value - _low) / (_high - _low) * {subdivisions})"
     return _count_intervals(inside, keys, "_first_rank", step)
 
 

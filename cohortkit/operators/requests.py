@@ -1,6 +1,7 @@
 """Validating and scoring JSON requests. Every operator on single requests also takes a stream."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from cohortkit.frames import evaluate_once
 from cohortkit.functions.parsing import finite_number, json_object, whole_number
 from cohortkit.functions.sql import double, quoted, text
 from cohortkit.model import SegmentModel
+from cohortkit.operators.arrays import first_per_batch
 from cohortkit.operators.assignment import assign
 from cohortkit.operators.catalog import unknown_segment_reason, with_details
 from cohortkit.schema import FEATURES, MONEY_FEATURES, WHOLE_FEATURES
@@ -34,9 +36,13 @@ def valid_profiles(requests: DataFrame, keep: Sequence[str]) -> DataFrame:
 def once_per_request(df: DataFrame) -> DataFrame:
     """Drop repeated requests. Call it after parsing, so that bodies are not shuffled.
 
-    A repeat may arrive at any time, so a stream remembers every id and has no watermark.
+    A repeat may arrive at any time, so a stream remembers every id and has no watermark. Unlike
+    `distinct`, the streaming operator shuffles every copy, so tasks thin out their own first.
     """
-    return df.dropDuplicates(["request_id"]) if df.isStreaming else df.distinct()
+    if not df.isStreaming:
+        return df.distinct()
+    thinned = df.mapInArrow(partial(first_per_batch, "request_id"), df.schema)
+    return thinned.dropDuplicates(["request_id"])
 
 
 def request_errors(requests: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -23,8 +23,8 @@ def apply_changes(
 ) -> DataFrame:
     """`table`, which holds each key once, with newer rows and new keys from `changes`.
 
-    Both joins are anti joins on unique keys. When the changes are few, Spark broadcasts them and
-    the table's wide rows are not shuffled.
+    All joins are on unique keys. When the changes are below Spark's broadcast threshold, the
+    table is only scanned and never shuffled.
     """
     held = table.alias("held")
     offered = newest_per_key(changes, key, version).alias("offered")
@@ -32,8 +32,8 @@ def apply_changes(
     held_version = F.struct(*(F.col(f"held.{column}") for column in version))
     offered_version = F.struct(*(F.col(f"offered.{column}") for column in version))
     kept = held.join(offered, same_key & (offered_version > held_version), "left_anti")
-    taken = offered.join(held, same_key & (held_version >= offered_version), "left_anti")
-    return kept.unionByName(taken)
+    unbeaten = held.join(offered, same_key & (offered_version <= held_version), "left_semi")
+    return kept.unionByName(offered.join(unbeaten.select(key), key, "left_anti"))
 
 
 def exported_records(export: DataFrame) -> DataFrame:
@@ -45,7 +45,6 @@ def exported_records(export: DataFrame) -> DataFrame:
 
 def current_records(export: DataFrame, updates: DataFrame) -> DataFrame:
     """One record per customer: their newest update, or else their row of the export."""
-    records = exported_records(export)
-    winners = newest_per_key(updates.select(*records.columns), "customer_id", UPDATE_VERSION)
-    untouched = records.join(winners.select("customer_id"), "customer_id", "left_anti")
-    return untouched.unionByName(winners)
+    offered = updates.select(*export.columns, *UPDATE_VERSION)
+    records = export.unionByName(offered, allowMissingColumns=True)
+    return newest_per_key(records, "customer_id", UPDATE_VERSION)

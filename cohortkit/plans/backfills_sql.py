@@ -9,7 +9,8 @@ WITH {ANSWERS} SELECT request_id, customer_id, status, segment_id, segment_name
 _LATEST = f"""{SCORED_REQUESTS},
 latest AS (
     SELECT * FROM scored WHERE customer_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY sent_at DESC, request_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY sent_at DESC, request_id DESC) = 1)"""
 
 LATEST_SEGMENTS = f"""
 WITH {_LATEST}
@@ -43,5 +44,6 @@ SELECT (received_at AT TIME ZONE 'UTC')::DATE AS received_date, count(*) AS reco
     count(*) FILTER (year_birth IS NULL OR 2025 - year_birth > 90) AS bad_age,
     count(*) FILTER (marital_status IN ('Alone', 'Absurd', 'YOLO')) AS odd_marital,
     count(*) FILTER (education IS NULL
-        OR education NOT IN ('Basic', '2n Cycle', 'Graduation', 'Master', 'PhD')) AS unknown_education
+        OR education NOT IN ('Basic', '2n Cycle', 'Graduation', 'Master', 'PhD'))
+        AS unknown_education
 FROM campaign_updates GROUP BY received_date"""

@@ -45,7 +45,7 @@ def stage_csv_round_trip(
     Writes the export to `campaign_customers_csv` twice and returns what is read back.
     """
     export = Tables(spark, data_dir).export()
-    path = output_folder(spark, output_dir, "stage_csv_round_trip").path("campaign_customers_csv")
+    out, table = output_folder(spark, output_dir, "stage_csv_round_trip"), "campaign_customers_csv"
     for _ in range(2):
-        write_csv(spread(export), path)
-    return read_csv(spark, path, export.schema)
+        write_csv(spread(export), out, table)
+    return read_csv(spark, out.path(table), export.schema)

@@ -65,5 +65,6 @@ GROUP BY file_id, column_no, column_name"""
 _TEXTS = (*_TEXT_COLUMNS, "remarks")
 
 EXPORT_AFTER_CSV = f"""
-SELECT * REPLACE (if(isnan(income), NULL, income) AS income, {each("nullif({0}, '') AS {0}", _TEXTS)})
+SELECT * REPLACE (
+    if(isnan(income), NULL, income) AS income, {each("nullif({0}, '') AS {0}", _TEXTS)})
 FROM campaign_customers"""

@@ -1,6 +1,5 @@
 """Jobs for planning campaigns: what each segment responds to, and whom to contact."""
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from cohortkit.operators import reporting
 from cohortkit.operators.assignment import assign
 from cohortkit.operators.catalog import with_actions, with_names
 from cohortkit.operators.features import clean_and_engineer
-from cohortkit.operators.ordering import rank_rows
+from cohortkit.operators.ordering import top_share
 from cohortkit.plans.members import labelled_export, labelled_members
 from cohortkit.schema import ACCEPTANCE_COLUMNS, CHANNEL_COLUMNS, SPEND_COLUMNS
 from cohortkit.settings import DEFAULTS, Settings
@@ -63,5 +62,4 @@ def reengagement_targets(
         .where(F.col("action_code") == action_code)
         .select("customer_id", "segment_id", "num_web_visits_month")
     )
-    ranked = rank_rows(candidates, [F.desc("num_web_visits_month"), "customer_id"], "target_rank")
-    return ranked.where(F.col("target_rank") <= math.ceil(share * ranked.count()))
+    return top_share(candidates, "num_web_visits_month", "customer_id", share, "target_rank")

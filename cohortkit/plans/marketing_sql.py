@@ -8,7 +8,8 @@ _CUSTOMERS = f"{ENGINEERED}, customers AS ({nearest('engineered')})"
 PURCHASE_MIX = f"""
 WITH {_CUSTOMERS}
 SELECT segment_id, feature AS source_column,
-    if(feature LIKE 'mnt%', 'category', 'channel') AS kind, sum(coalesce(value, 0))::BIGINT AS total,
+    if(feature LIKE 'mnt%', 'category', 'channel') AS kind,
+    sum(coalesce(value, 0))::BIGINT AS total,
     coalesce(total / nullif(sum(total) OVER (PARTITION BY segment_id, kind), 0), 0) AS share
 FROM ({long_form("customers", CHANNEL_COLUMNS + SPEND_COLUMNS)})
 WHERE segment_id IS NOT NULL GROUP BY segment_id, feature"""

@@ -61,20 +61,23 @@ def run_stages(
 
     def save_progress() -> None:
         finished = [record._asdict() for record in records]
-        progress.publish_version({"parameters": parameters, "attempt": attempt, "finished": finished})
+        progress.publish_version(
+            {"parameters": parameters, "attempt": attempt, "finished": finished}
+        )
 
     # From here on, what earlier attempts recorded about the remaining stages no longer holds.
     save_progress()
-    for position in range(len(records), len(stages)):
-        stage = stages[position]
+    table = out.read_table(stages[len(records) - 1].output) if records else None
+    for stage in stages[len(records) :]:
         try:
-            table = out.read_table(stages[position - 1].output) if records else read_input()
+            table = read_input() if table is None else table
             rows_in = records[-1].rows_out if records else table.count()
             stage.run(table)
-            rows_out = out.read_table(stage.output).count()
+            table = out.read_table(stage.output)
+            rows_out = table.count()
         except Exception as error:
             raise StageFailedError(stage.name, error) from error
-        records.append(StageRecord(position + 1, stage.name, attempt, rows_in, rows_out))
+        records.append(StageRecord(len(records) + 1, stage.name, attempt, rows_in, rows_out))
         save_progress()
         _log.info("Stage %s finished: %d rows in, %d out", stage.name, rows_in, rows_out)
     return records

@@ -6,18 +6,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.frames import local_table
+from cohortkit.functions.numeric import all_finite
 from cohortkit.operators import cleaning
 from cohortkit.operators.assignment import assign
 from cohortkit.operators.catalog import catalog_for, with_actions, with_names
 from cohortkit.operators.features import clean_and_engineer, drop_sources
 from cohortkit.operators.joins import lookup_join
+from cohortkit.operators.kmeans import fit_clusterings, with_standard_ids
 from cohortkit.operators.quantiles import exact_median
 from cohortkit.operators.reporting import revenue_ranking
+from cohortkit.operators.selection import rank_by_variance, selected_features
 from cohortkit.plans import stages
 from cohortkit.plans.runner import Stage, StageFailedError, run_stages
 from cohortkit.schema import FEATURES, numeric_columns
 from cohortkit.settings import DEFAULTS, Settings
-from cohortkit.sources.folder import Folder, output_folder
+from cohortkit.sources.folder import Folder, materialize, output_folder
 from cohortkit.sources.model_store import load_model
 from cohortkit.sources.tables import Tables
 
@@ -83,27 +86,28 @@ def run_segmentation(
     """
     run = _Run(spark, data_dir, output_folder(spark, output_dir, "run_segmentation"), settings)
     run.execute(run.stages, resume=resume)
-    customers = run.labelled().select("customer_id", "total_spend", "segment_id").distinct()
-    return with_names(customers, run.catalog())
+    return with_names(_customers(run.labelled()), run.catalog())
 
 
 def discover_segments(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    resume: bool = False,
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Which customer groups does the export hold, and what share of revenue does each bring?
 
-    Runs all five stages and returns the dashboard table of the fresh segments, with each
-    customer counted once.
+    A first look that cleans, selects and fits like `run_segmentation`, but keeps no model, audit
+    or stage table. Each customer counts once in the result.
     """
-    run = _Run(spark, data_dir, output_folder(spark, output_dir, "discover_segments"), settings)
-    run.execute(run.stages, resume=resume)
-    customers = run.labelled().select("customer_id", "total_spend", "segment_id").distinct()
-    ranking = with_names(revenue_ranking(customers), run.catalog())
-    return with_actions(ranking, Tables(spark, data_dir).actions())
+    tables = Tables(spark, data_dir)
+    engineered = drop_sources(clean_and_engineer(tables.export(), settings))
+    measures = materialize(engineered.select("customer_id", *numeric_columns(engineered)))
+    selected = selected_features(rank_by_variance(measures, settings.feature_count))
+    complete = measures.where(all_finite(selected))
+    (clustering,) = fit_clusterings(complete, selected, [settings.segment_count], settings).values()
+    model = with_standard_ids(clustering).model
+
+    ranking = revenue_ranking(_customers(assign(complete, model)))
+    named = with_names(ranking, catalog_for(tables.catalog(), len(model.centres)))
+    return with_actions(named, tables.actions())
 
 
 def restart_segmentation(
@@ -132,6 +136,10 @@ def restart_segmentation(
     return local_table(spark, records, schema)
 
 
+def _customers(labelled: DataFrame) -> DataFrame:
+    return labelled.select("customer_id", "total_spend", "segment_id").distinct()
+
+
 class _Run:
     """The five stages, bound to an input folder, an output folder and settings."""
 
@@ -166,4 +174,4 @@ class _Run:
 
     def _analyse(self, labelled: DataFrame) -> None:
         model, _ = load_model(self._out.subfolder(stages.MODEL))
-        stages.analyse(labelled, model.features, self.catalog(), self._out)
+        stages.analyse(labelled, model.features, self.catalog(), self._out, model.scaler)

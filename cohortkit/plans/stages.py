@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.frames import collect_summary, computed_summary, concurrently
 from cohortkit.functions.numeric import all_finite, names_not_finite
-from cohortkit.model import SegmentModel
+from cohortkit.model import Scaler, SegmentModel
 from cohortkit.operators import cleaning, features, kmeans, pca, profiling, selection
 from cohortkit.operators.assignment import assign
 from cohortkit.operators.catalog import with_names
@@ -86,7 +86,7 @@ def select(engineered: DataFrame, out: Folder, settings: Settings) -> DataFrame:
         lambda: out.write_table(MODEL_READY, engineered.select("customer_id", *selected)),
         lambda: out.write_table("audit/variance_ranking", ranking.coalesce(1)),
         lambda: out.write_table("audit/correlations", profiling.correlations(engineered, selected)),
-        lambda: write_name_list(out.spark, selected, out.path("selected_features")),
+        lambda: write_name_list(selected, out, "selected_features"),
     )
     return ranking
 
@@ -130,10 +130,17 @@ def train(
 
 
 def analyse(
-    labelled: DataFrame, selected: Sequence[str], catalog: DataFrame, out: Folder
+    labelled: DataFrame,
+    selected: Sequence[str],
+    catalog: DataFrame,
+    out: Folder,
+    scaler: Scaler | None = None,
 ) -> DataFrame:
-    """Profile the segments and map the customers in two dimensions. Returns `SEGMENT_PROFILES`."""
-    components = pca.fit_components(labelled, selected)
+    """Profile the segments and map the customers in two dimensions. Returns `SEGMENT_PROFILES`.
+
+    `scaler` is that of the labelled rows, if it is known already.
+    """
+    components = pca.fit_components(labelled, selected, scaler=scaler)
     means = with_names(segment_profiles(labelled, selected), catalog)
     placed = with_names(pca.project(labelled, components), catalog)
     profiles, _ = out.write_tables(

@@ -52,9 +52,17 @@ def rescore_updated_customers(
         labelled = assign(derive_features(records, settings), model, label)
         return labelled.select("customer_id", label, *keep)
 
-    updates = scored(tables.updates(), "new_segment_id", *UPDATE_VERSION)
-    after = newest_per_key(updates, "customer_id", UPDATE_VERSION)
-    before = scored(tables.export(), "old_segment_id").distinct().withColumn("known", F.lit(True))
+    updates = tables.updates()
+    versions = scored(updates, "new_segment_id", *UPDATE_VERSION)
+    after = newest_per_key(versions, "customer_id", UPDATE_VERSION)
+    # If the updated ids are few, Spark moves this join down to the scan of the export. If not,
+    # it stays above `distinct`, where copies of a customer can no longer skew it.
+    before = (
+        scored(tables.export(), "old_segment_id")
+        .distinct()
+        .join(updates.select("customer_id").distinct(), "customer_id", "left_semi")
+        .withColumn("known", F.lit(True))
+    )
     return after.join(before, "customer_id", "left").selectExpr(
         "customer_id",
         "old_segment_id",

@@ -5,7 +5,8 @@ from cohortkit.plans.members_sql import derived, nearest
 _RECORDS = """exported AS (SELECT DISTINCT * FROM campaign_customers),
 winners AS (
     SELECT * EXCLUDE (received_at) FROM campaign_updates
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, update_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY changed_at DESC, update_id DESC) = 1)"""
 
 CURRENT_RECORDS = f"""
 WITH {_RECORDS}

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from cohortkit.frames import local_table
 from cohortkit.functions.numeric import nan_to_null
@@ -17,6 +17,7 @@ from cohortkit.functions.parsing import (
 )
 from cohortkit.functions.sql import quoted
 from cohortkit.schema import CAMPAIGN_SCHEMA, require_columns
+from cohortkit.sources.folder import Folder
 
 # Quotes are doubled rather than escaped with a backslash, and outer spaces are data.
 _DIALECT = {
@@ -30,11 +31,11 @@ _DIALECT = {
 _RECORDS_PER_FILE = 1_000_000
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a folder of CSV files. Null, NaN and empty text are all written as a gap."""
+def write_csv(df: DataFrame, folder: Folder, table: str) -> None:
+    """Overwrite a table of CSV files. Null, NaN and empty text are all written as a gap."""
     gaps = {name: nan_to_null(name) for name, kind in df.dtypes if kind in ("double", "float")}
     writer = df.withColumns(gaps).write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.csv(path, mode="overwrite", lineSep="\n")
+    writer.csv(folder.path(table), mode="overwrite", lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -72,10 +73,10 @@ def read_campaign_csv(spark: SparkSession, path: str) -> DataFrame:
     return texts.withColumns(numbers)
 
 
-def write_name_list(spark: SparkSession, names: Sequence[str], path: str) -> None:
-    """Overwrite a folder with one file that lists `names` in order, without a header."""
-    table = local_table(spark, [(name,) for name in names], StructType().add("name", StringType()))
-    table.coalesce(1).write.csv(path, mode="overwrite", escape='"')
+def write_name_list(names: Sequence[str], folder: Folder, table: str) -> None:
+    """Overwrite a table with one CSV file that lists `names` in order, without a header."""
+    rows = local_table(folder.spark, [(name,) for name in names], "name string")
+    rows.coalesce(1).write.csv(folder.path(table), mode="overwrite", escape='"')
 
 
 def _read_texts(spark: SparkSession, path: str, **options: str) -> DataFrame:

@@ -11,9 +11,17 @@ from cohortkit.settings import Settings
 from cohortkit.sources.csv_files import read_campaign_csv
 from cohortkit.sources.folder import Folder
 from cohortkit.sources.model_store import ModelNotFoundError, load_model, models_from_table
+from cohortkit.sources.text_files import read_json_requests, read_lines
 
 _BROADCAST_FILE_BYTES = 4 << 20
 
+# Tables that may be delivered as text instead: the name of the file or folder, and its reader.
+_TEXT_FORMS = {
+    "campaign_customers": ("campaign_customers.csv", read_campaign_csv),
+    "campaign_lines": ("campaign_deliveries", read_lines),
+    "score_requests": ("score_requests.jsonl", read_json_requests),
+}
+
 
 class Tables:
     """Reads `<data_dir>/<table>.parquet`, which may be one file or a folder of files."""
@@ -23,12 +31,8 @@ class Tables:
         self._folder = Folder(spark, str(data_dir))
 
     def export(self) -> DataFrame:
-        """The raw marketing export. It may also be delivered as `campaign_customers.csv`."""
-        name = "campaign_customers"
-        if not self._folder.exists(f"{name}.parquet") and self._folder.exists(f"{name}.csv"):
-            table = read_campaign_csv(self._spark, self._folder.path(f"{name}.csv"))
-            return schema.require_columns(table, schema.CAMPAIGN_SCHEMA.names, name)
-        return self._facts(name, schema.CAMPAIGN_SCHEMA)
+        """The raw marketing export."""
+        return self._facts("campaign_customers", schema.CAMPAIGN_SCHEMA)
 
     def updates(self) -> DataFrame:
         """Whole campaign records that arrived after the export."""
@@ -82,8 +86,14 @@ class Tables:
         return model
 
     def _facts(self, name: str, required: StructType) -> DataFrame:
-        table = self._folder.read_table(f"{name}.parquet")
-        return schema.require_columns(table, required.names, name)
+        return schema.require_columns(self._read(name), required.names, name)
+
+    def _read(self, name: str) -> DataFrame:
+        if name in _TEXT_FORMS and not self._folder.exists(f"{name}.parquet"):
+            delivered, read = _TEXT_FORMS[name]
+            if self._folder.exists(delivered):
+                return read(self._spark, self._folder.path(delivered))
+        return self._folder.read_table(f"{name}.parquet")
 
     def _dimension(self, name: str, declared: StructType) -> DataFrame:
         """A lookup table, marked for broadcast only if its files are small."""

@@ -79,7 +79,8 @@ def mixture_step(points: np.ndarray, memberships: np.ndarray) -> tuple[np.ndarra
     logs = []
     for weights in memberships.T:
         offsets = points - np.average(points, axis=0, weights=weights)
-        covariance = (offsets.T * weights) @ offsets / weights.sum() + 1e-6 * np.eye(points.shape[1])
+        covariance = (offsets.T * weights) @ offsets / weights.sum()
+        covariance += 1e-6 * np.eye(points.shape[1])
         squares = (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
         log_volume = np.linalg.slogdet(2 * np.pi * covariance)[1]
         logs.append(np.log(weights.mean()) - (squares + log_volume) / 2)

@@ -25,7 +25,8 @@ LINE = SegmentModel("line", Scaler(("x",), (10.0,), (2.0,)), {5: (-1.0,), 3: (1.
 def point_table(spark, points, labels=None):
     labels = np.zeros(len(points), int) if labels is None else labels
     rows = [(row, int(label), *point) for row, (label, point) in enumerate(zip(labels, points))]
-    return local_table(spark, rows, "id long, segment_id long, total_spend double, y double, z double")
+    schema = "id long, segment_id long, total_spend double, y double, z double"
+    return local_table(spark, rows, schema)
 
 
 def planted(sizes, spread=1.0):
@@ -90,7 +91,7 @@ def test_there_are_no_more_clusters_than_distinct_rows(spark):
 
 def test_other_than_three_clusters_are_numbered_by_spend_and_not_named(spark):
     table = local_table(spark, [(8, 1.0), (4, 9.0)], "cluster_id long, total_spend double")
-    catalog = local_table(spark, [(0, "Middle"), (1, "Low")], "segment_id long, segment_name string")
+    catalog = local_table(spark, [(0, "Mid"), (1, "Low")], "segment_id long, segment_name string")
     expected = [(4, 1, 9.0, 1, 0, None), (8, 1, 1.0, 2, 1, None)]
     assert rows_of(standard_segments(table, catalog)) == expected
 

@@ -42,7 +42,8 @@ def by_customer(df, index: pd.Index) -> pd.DataFrame:
 
 def assert_standard_segments(table: pd.DataFrame, labels: pd.Series, features=FEATURES) -> None:
     brute_force.assert_good_split(standardized(matrix(table, features)), labels.to_numpy(), 3)
-    assert list(table.total_spend.groupby(labels.to_numpy()).mean().sort_values().index) == [1, 0, 2]
+    mean_spend = table.total_spend.groupby(labels.to_numpy()).mean()
+    assert list(mean_spend.sort_values().index) == [1, 0, 2]
 
 
 def test_training_finds_a_good_split_and_records_its_evidence(spark, data, tmp_path):
@@ -134,11 +135,10 @@ def test_refining_repeats_plain_lloyd_iterations(spark, data, tmp_path):
         before, centres = centres, brute_force.cluster_means(points, labels)
         iterations, movement = iterations + 1, np.square(centres - before).sum()
     expected = [
-        (segment, feature, float(centre), np.sum(labels == segment), iterations)
+        (segment, feature, float(centre), int(np.sum(labels == segment)), iterations)
         for segment in range(3)
         for feature, centre in zip(FEATURES, centres[segment])
     ]
-    expected = [(*row[:3], int(row[3]), row[4]) for row in expected]
     assert_same_rows(rows_of(modelling.refine_centres(spark, data, tmp_path)), expected)
     saved, _ = load_model(Folder(spark, f"{tmp_path}/model"))
     assert saved.scaler == model.scaler
@@ -265,5 +265,6 @@ def test_reach_is_within_five_percent(spark, sketched_data):
             count(DISTINCT customer_id)
         FROM scored WHERE customer_id IS NOT NULL GROUP BY ALL"""
     exact = {row[:2]: row[2] for row in connect(sketched_data).sql(query).fetchall()}
-    estimates = {row[:2]: row[2] for row in monitoring.approx_segment_reach(spark, sketched_data).collect()}
+    reach = monitoring.approx_segment_reach(spark, sketched_data)
+    estimates = {row[:2]: row[2] for row in reach.collect()}
     assert estimates == pytest.approx(exact, rel=0.05, abs=2)

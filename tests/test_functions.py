@@ -84,7 +84,8 @@ def test_json_must_be_one_strict_object(check):
 
 
 def test_dates_are_read_day_first(check):
-    readable = dict.fromkeys(["04/09/2024", " 4/9/2024 ", "4-09-2024", "2024-09-04"], date(2024, 9, 4))
+    layouts = ["04/09/2024", " 4/9/2024 ", "4-09-2024", "2024-09-04"]
+    readable = dict.fromkeys(layouts, date(2024, 9, 4))
     unreadable = ["11/25/2018", "31/02/2019", "07/03/16", "4/9-2024", "2024-9-4", "2024/09/04"]
     unreadable += ["04/09/2024\n", "2024-09-04 10:00", "01/01/0000", "0/1/2020", "soon", "", None]
     check(dates.parse_day_first, readable | dict.fromkeys(unreadable))
@@ -127,5 +128,6 @@ def test_display_text(check):
 
 def test_sql_literals_keep_their_values(spark):
     numbers, name = [0.1 + 0.2, 5e-324, -math.inf, None], "it's a `b`.\\n"
-    row = spark.range(1).selectExpr(*map(double, numbers), f"{text(name)} AS {quoted(name)}").first()
+    literals = [*map(double, numbers), f"{text(name)} AS {quoted(name)}"]
+    row = spark.range(1).selectExpr(*literals).first()
     assert list(row) == [*numbers, name] and row[name] == name

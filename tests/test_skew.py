@@ -1,5 +1,7 @@
 """The paths that large or skewed tables take, forced by small limits."""
 
+from fractions import Fraction
+
 import numpy as np
 import pytest
 from pyspark.sql import Window
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortkit.frames import collect_summary, local_table
 from cohortkit.operators.components import connected_components
 from cohortkit.operators.joins import lookup_join
-from cohortkit.operators.ordering import previous_value, rank_rows
+from cohortkit.operators.ordering import previous_value, rank_rows, top_share
 from tests.compare import rows_of
 from tests.spark_settings import session_settings
 
@@ -37,12 +39,22 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, skewed, how):
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_ranks_continue_across_slices(skewed, by):
     order = [F.desc("value"), "id"]
-    expected = skewed.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    window = Window.partitionBy(*by).orderBy(*order)
+    expected = skewed.withColumn("rank", F.row_number().over(window))
     assert rows_of(rank_rows(skewed, order, "rank", by, slices=9)) == rows_of(expected)
 
 
+@pytest.mark.parametrize(("rows", "levels"), [(1, 9), (11, 10**9), (60_001, 10**9), (6000, 3)])
+def test_the_top_tenth_is_exact_and_rounded_up(spark, rows, levels):
+    table = spark.range(rows).selectExpr("id", f"pmod(hash(id), {levels}) AS visits")
+    ranked = table.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("visits"), "id")))
+    found = top_share(table, "visits", "id", Fraction(1, 10), "rank")
+    assert rows_of(found) == rows_of(ranked.where(F.col("rank") <= (rows + 9) // 10))
+
+
 def test_predecessors_continue_across_slices(skewed):
-    expected = skewed.withColumn("before", F.lag("value").over(Window.partitionBy("key").orderBy("id")))
+    window = Window.partitionBy("key").orderBy("id")
+    expected = skewed.withColumn("before", F.lag("value").over(window))
     found = previous_value(skewed, "value", "before", ["key"], ["id"], slices=9)
     assert rows_of(found) == rows_of(expected)
 

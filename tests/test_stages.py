@@ -94,7 +94,8 @@ class Halving:
         def stage(name: str) -> Stage:
             def work(table):
                 self.calls.append(name)
-                self.out.write_table(name, table.limit(1 if name == fail_in else table.count() // 2))
+                kept = 1 if name == fail_in else table.count() // 2
+                self.out.write_table(name, table.limit(kept))
                 if name == fail_in:
                     raise OSError("disk full")
 
@@ -131,11 +132,9 @@ def test_progress_of_another_run_is_not_trusted(spark, tmp_path):
 def test_a_model_trained_on_the_command_line_scores_requests(spark, small_data, tmp_path):
     out = tmp_path / "out"
     options = ["--data", small_data, "--output", str(out), "--as-of", "2025-06-30"]
-    cli.main(["discover_segments", *options, "--save", f"{tmp_path}/result"], spark)
-    result = pd.read_parquet(tmp_path / "result").sort_values("spend_rank")
-    assert list(result.action_code) == ["RETAIN", "CONVERT", "RE-ENGAGE"]
-    customers = pd.read_parquet(out / "labelled").drop_duplicates().groupby("segment_id")
-    assert list(result.revenue) == list(customers.total_spend.sum()[[2, 0, 1]])
+    cli.main(["run_segmentation", *options, "--save", f"{tmp_path}/result"], spark)
+    labelled = pd.read_parquet(out / "labelled").customer_id
+    assert sorted(pd.read_parquet(tmp_path / "result").customer_id) == sorted(labelled.unique())
 
     model, _ = load_model(Folder(spark, f"{out}/model"))
     (name_list,) = (out / "selected_features").glob("*.csv")
@@ -150,6 +149,14 @@ def test_a_model_trained_on_the_command_line_scores_requests(spark, small_data,
     assert f" {model.training_rows} " in note
 
 
+def test_a_first_look_finds_the_segments_of_a_whole_run(spark, small_data):
+    overview = segmentation.discover_segments(spark, small_data).orderBy("spend_rank").toPandas()
+    assert list(overview.action_code) == ["RETAIN", "CONVERT", "RE-ENGAGE"]
+    customers = segmentation.run_segmentation(spark, small_data).toPandas().groupby("segment_id")
+    assert list(overview.customers) == list(customers.size()[[2, 0, 1]])
+    assert list(overview.revenue) == list(customers.total_spend.sum()[[2, 0, 1]])
+
+
 def test_segments_are_numbered_by_spend_even_if_it_is_not_selected(spark, small_data):
     settings = Settings(feature_count=1, segment_count=2)
     result = segmentation.run_segmentation(spark, small_data, settings=settings).toPandas()

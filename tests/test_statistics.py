@@ -50,7 +50,8 @@ def test_histogram_closes_the_last_bin_and_lists_empty_ones(spark):
     table = column(spark, [0, 2, 10, math.inf, math.nan, None])
     expected = [(1, 0, 2, 1), (2, 2, 4, 1), (3, 4, 6, 0), (4, 6, 8, 0), (5, 8, 10, 1)]
     assert rows_of(profiling.histogram(table, "x", 5)) == expected
-    assert rows_of(profiling.histogram(column(spark, [3, 3]), "x", 2)) == [(1, 3, 3, 2), (2, 3, 3, 0)]
+    all_equal = profiling.histogram(column(spark, [3, 3]), "x", 2)
+    assert rows_of(all_equal) == [(1, 3, 3, 2), (2, 3, 3, 0)]
     assert profiling.histogram(column(spark, [None]), "x", 5).isEmpty()
 
 
@@ -68,7 +69,8 @@ def test_describing_columns_with_few_values(spark):
 
 
 def test_correlations_use_each_pairs_own_rows(spark):
-    rows = [(1, 0.1, 1e9 + 2), (2, 0.1, 1e9 + 1), (4, 0.1, 1e9 + 7), (None, 5, None), (9, None, 1e9)]
+    rows = [(1, 0.1, 1e9 + 2), (2, 0.1, 1e9 + 1), (4, 0.1, 1e9 + 7)]
+    rows += [(None, 5, None), (9, None, 1e9)]
     table = local_table(spark, rows, "a long, b double, c double")
     found = {row[:2]: row[2:] for row in rows_of(profiling.correlations(table, "abc"))}
     assert found["a", "b"] == found["b", "a"] == (3, None)
@@ -99,7 +101,8 @@ def test_components_of_constant_rows_explain_nothing(spark):
 
 def test_selection_skips_the_key_and_empty_columns_and_breaks_ties_by_name(spark):
     rows = [(10**9, 0, 0, 0, None, "x"), (0, 2, 2, 10, None, "y")]
-    table = local_table(spark, rows, "customer_id long, b long, a long, c long, none long, s string")
+    schema = "customer_id long, b long, a long, c long, none long, s string"
+    table = local_table(spark, rows, schema)
     expected = [("c", 50.0, True, 2), ("a", 2.0, True, 1), ("b", 2.0, False, None)]
     assert_same_rows(
         rows_of(selection.rank_by_variance(table, 2)), [*expected, ("none", None, False, None)]

@@ -13,12 +13,16 @@ from pyspark.sql.types import StructType
 from cohortkit import Scaler, SegmentModel
 from cohortkit.frames import local_table
 from cohortkit.operators.csv_lines import infer_types, parse_lines
+from cohortkit.plans.ingestion import ingest_campaign_csv
+from cohortkit.plans.ingestion_sql import TYPED_LINES
 from cohortkit.schema import LINE_SCHEMA
 from cohortkit.sources.csv_files import read_campaign_csv, read_csv, write_csv
 from cohortkit.sources.folder import Folder, shared_folder
 from cohortkit.sources.keyed_table import KeyedTable
 from cohortkit.sources.model_store import ModelNotFoundError, load_model, save_model
-from tests.compare import assert_same_rows, rows_of
+from cohortkit.sources.tables import Tables
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.spark_settings import session_settings
 
 MODEL = SegmentModel(
     "first", Scaler(("a", "b"), (0.1, 1 / 3), (2.0, 1e-9)), {4: (0.7, -1.0)}, 12, date(2025, 1, 1)
@@ -36,24 +40,26 @@ def line_table(spark, files: dict[int, list[str | None]]):
 
 
 def test_csv_keeps_every_digit_and_character(spark, tmp_path):
-    pieces = ['"', "\\", ",", "\n", "\r", " ", "\t", "#", "é𝄞", "﻿", "\0", "NA", "null"]
-    texts = ["".join(parts) for size in (1, 2, 3) for parts in itertools.product(pieces, repeat=size)]
+    pieces = ['"', "\\", ",", "\n", "\r", " ", "\t", "#", "é𝄞", "\ufeff", "\0", "NA", "null"]
+    texts = ["x" * 99_999]
+    for size in (1, 2, 3):
+        texts += map("".join, itertools.product(pieces, repeat=size))
     numbers = itertools.cycle([0.1 + 0.2, 5e-324, -1.7976931348623157e308, math.inf, None])
-    rows = [(text, 2**63 - 1 - row, next(numbers)) for row, text in enumerate([*texts, "x" * 99_999])]
+    rows = [(text, 2**63 - 1 - row, next(numbers)) for row, text in enumerate(texts)]
     table = local_table(spark, [*rows, ("", None, math.nan)], "text string, id long, x double")
     for _ in range(2):
-        write_csv(table, str(tmp_path))
+        write_csv(table, Folder(spark, str(tmp_path)), "table")
     reordered = StructType(table.schema.fields[::-1])
-    found = read_csv(spark, str(tmp_path), reordered).select(*table.columns)
+    found = read_csv(spark, f"{tmp_path}/table", reordered).select(*table.columns)
     assert_same_rows(rows_of(found), [*rows, (None, None, None)])
 
 
 def test_an_export_in_camel_case_is_read_by_name(spark, tmp_path):
     path = tmp_path / "export.csv"
-    header = "﻿MntWines,ID,Z_CostContact,Income,Kidhome,Note"
+    header = "\ufeffMntWines,ID,Z_CostContact,Income,Kidhome,Note"
     path.write_bytes(f"{header}\r\n7.0,1,3,NA,2,x\r\n,2,3,5.5,N/A,7\r\n".encode())
     table = read_campaign_csv(spark, str(path))
-    assert table.columns == ["mnt_wines", "customer_id", "z_cost_contact", "income", "kidhome", "note"]
+    assert table.columns == "mnt_wines customer_id z_cost_contact income kidhome note".split()
     assert_same_rows(rows_of(table), [(7, 1, 3, None, 2, "x"), (None, 2, 3, 5.5, None, "7")])
 
     path.write_text("ID,Recency\n1,soon\n")
@@ -63,16 +69,16 @@ def test_an_export_in_camel_case_is_read_by_name(spark, tmp_path):
 
 def test_each_line_gets_the_first_status_that_applies(spark):
     files = {
-        1: ['﻿"n",extra,s', '7.0,x," a,b "', "", '"NA",,NULL', "7.5,,", "1,2", '1,2,"x', "n,extra,s"],
+        1: ['\ufeff"n",extra,s', '7.0,x," a,b "', "", '"NA",,NULL', "7.5,,", "1,2", '1,2,"x'],
         2: ["s,n,n", "a,1,1"],
         3: ["s, n", "a,1"],
         4: [None, "a,1"],
-        5: ["s,e,e,n", " NA,,, 2 ", "a,,, "],
+        5: ["s,e,e,n", " NA,,, 2 ", "a,,, ", "s,e,e,n"],
     }
     parsed = parse_lines(line_table(spark, files), StructType.fromDDL("n bigint, s string"))
     expected = [(1, 2, "ok", 7, " a,b "), (1, 4, "ok", None, None), (5, 2, "ok", 2, " NA")]
     for status, lines in {
-        "bad_number": [(1, 5), (1, 8), (5, 3)],
+        "bad_number": [(1, 5), (5, 3), (5, 4)],
         "bad_shape": [(1, 6), (1, 7)],
         "bad_header": [(2, 2), (3, 2), (4, 2)],
     }.items():
@@ -80,6 +86,23 @@ def test_each_line_gets_the_first_status_that_applies(spark):
     assert_same_rows(rows_of(parsed.drop("line_text")), expected)
 
 
+def test_delivered_files_are_numbered_by_line_across_splits(spark, small_data, tmp_path):
+    stored = Tables(spark, small_data).csv_lines().orderBy("line_no").toPandas()
+    (tmp_path / "campaign_deliveries").mkdir()
+    for file_id, lines in stored.groupby("file_id").line_text:
+        (tmp_path / f"campaign_deliveries/{file_id}").write_bytes("\r\n".join(lines).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        from_files = ingest_campaign_csv(spark, tmp_path)
+    numbered = from_files.withColumn("file_id", F.substring_index("file_id", "/", -1).cast("long"))
+    assert_matches_sql(numbered, TYPED_LINES, small_data)
+
+
+def test_json_lines_become_requests_numbered_by_line(spark, tmp_path):
+    (tmp_path / "score_requests.jsonl").write_text('{"customer_id": 7, "age": 45}\n\n{"age": 4\n')
+    requests = Tables(spark, tmp_path).requests().select("request_id", "customer_id", "body")
+    assert rows_of(requests) == [(1, 7, '{"customer_id": 7, "age": 45}'), (3, None, '{"age": 4')]
+
+
 def test_types_are_inferred_from_well_shaped_lines_only(spark):
     files = {1: ["a,b,c,NA", '"1",1,1,', "-2,1e3,30d,NaN", "x,x"], 2: ["only"], 3: [None, "1"]}
     expected = [(1, 1, "a", 2, "bigint"), (1, 2, "b", 2, "double"), (1, 3, "c", 2, "string")]
@@ -126,8 +149,9 @@ def test_a_keyed_table_keeps_the_newest_version_through_compaction(spark, tmp_pa
 def test_an_interrupted_upsert_leaves_the_table_whole(spark, tmp_path):
     table = KeyedTable(Folder(spark, str(tmp_path)), "id", ["version"])
     table.create_if_absent(spark.range(4).withColumn("version", F.lit(1)))
+    failing = spark.range(4).selectExpr("id", "if(id < 3, 2, raise_error('lost')) AS version")
     with pytest.raises(Exception, match="lost"):
-        table.upsert(spark.range(4).selectExpr("id", "if(id < 3, 2, raise_error('lost')) AS version"))
+        table.upsert(failing)
     assert rows_of(table.read()) == [(key, 1) for key in range(4)]
     table.upsert(spark.range(4).withColumn("version", F.lit(2)))
     assert rows_of(table.read()) == [(key, 2) for key in range(4)]
