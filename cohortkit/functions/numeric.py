@@ -16,7 +16,7 @@ def _finite(column: str) -> str:
 
 def all_finite(columns: Iterable[str]) -> Column:
     """True if none of the columns is null, NaN or infinite, else false."""
-    return F.expr(f"coalesce({' AND '.join(map(_finite, columns))}, false)")
+    return F.expr(f"coalesce({' AND '.join(map(_finite, columns)) or 'true'}, false)")
 
 
 def finite_or_null(column: str) -> Column:

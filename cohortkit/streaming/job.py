@@ -1,5 +1,6 @@
 """A streaming job: a transformation, and the table that it keeps up to date."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class StreamJob:
             .option("checkpointLocation", self.out.path(f"checkpoints/{self.name}"))
             .foreachBatch(self.write_batch)
         )
-        with _unless_set(stream.sparkSession, _STATE_SETTINGS):
+        with _STARTING, _unless_set(stream.sparkSession, _STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
 

@@ -89,7 +89,8 @@ def test_customer_upserts(survives, tables, out):
 
 
 def test_the_audit_counts_repeated_rows_but_not_repeated_batches(survives, out):
-    delivered = "(FROM campaign_updates UNION ALL FROM campaign_updates WHERE hash(update_id) % 3 = 2)"
+    repeated = "FROM campaign_updates WHERE hash(update_id) % 3 = 2"
+    delivered = f"(FROM campaign_updates UNION ALL {repeated})"
     expected = backfills_sql.DAILY_AUDIT.replace("campaign_updates", delivered)
     survives(campaigns.daily_audit(out), "campaign_updates", expected)
 
