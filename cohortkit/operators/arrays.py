@@ -39,10 +39,12 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def distance_factors(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two matrices such that `first[i] @ second[j]` is the squared distance of points i and j.
 
-    The points are centred first, so that large coordinates do not drown small distances.
+    The points are centred first, so that large coordinates do not drown small distances. Their
+    squares are raised by the bound of the rounding error, so that no result is negative.
     """
     centred = points - np.median(points, axis=0)
-    squares = np.einsum("ij,ij->i", centred, centred)
+    rounding = 2 * (points.shape[1] + 2) * np.finfo(np.float64).eps
+    squares = np.einsum("ij,ij->i", centred, centred) * (1 + rounding)
     ones = np.ones(len(points))
     return np.column_stack([centred, squares, ones]), np.column_stack([-2 * centred, ones, squares])
 

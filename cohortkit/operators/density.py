@@ -1,39 +1,24 @@
 """Density-based clusters (DBSCAN; Ester, Kriegel, Sander and Xu, 1996), computed exactly.
 
-1. Equal rows become one weighted point.
-2. A grid over the leading principal components gives each point a home cell. A point also visits
-   the cells that it is within the radius of, so that two neighbours meet in exactly one cell.
-3. Crowded cells are split into tiles. A tile counts neighbours and joins the points that it can
-   tell are core. It reports a few rows per point, never the pairs of a dense region.
-4. Counts are added up over tiles, and the local clusters are merged as connected components.
+Equal rows become one weighted point. Tasks count neighbours and form local clusters; then the
+counts are added up, and the local clusters are merged as connected components.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.frames import spread
-from cohortkit.functions.sql import double, quoted
-from cohortkit.operators.arrays import as_matrix, connect, distance_factors
-from cohortkit.operators.components import connected_components
+from cohortkit.functions.sql import quoted
+from cohortkit.operators.graphs import connected_components
 from cohortkit.operators.joins import lookup_join
-from cohortkit.operators.pca import Components, fit_components, project
+from cohortkit.operators.neighbours import grid_axes, neighbour_findings
+from cohortkit.operators.pca import fit_components, project
 from cohortkit.operators.scaling import standardize
-from cohortkit.operators.tiles import map_tiles
 from cohortkit.sources.folder import materialize
 
 BLOCK_ROWS = 50_000
 
-_CELL_ROWS = 5_000
-_CELL_RADII = 3
-_LEAF_ROWS = 192
-# Bounds that only rule pairs out are widened a little, so that rounding loses no neighbour.
-_MARGIN = 1 + 1e-9
-
 
 def density_clusters(
     rows: DataFrame,
@@ -52,86 +37,24 @@ def density_clusters(
     """
     components = fit_components(rows, features, len(features))
     radius = radius_for(max(components.row_count, 1))
+    axes = grid_axes(components, radius)
+    scaled = standardize(project(rows, components), components.scaler)
     points = materialize(
-        rows.groupBy(*map(quoted, features)).agg(
+        scaled.groupBy(*map(quoted, features), *axes).agg(
             F.min(key).alias("point"), F.count("*").alias("weight")
         )
     )
+    findings = neighbour_findings(points, features, axes, radius, min_neighbours, block_rows)
+    members = _members(points, materialize(findings), min_neighbours)
+    labelled = points.drop(*axes).join(members, "point", "left").fillna("noise", ["role"])
+    labelled = materialize(labelled)
 
-    placed = standardize(project(spread(points), components), components.scaler)
-    visits = _visits(placed, _grid_axes(components, radius), radius)
-    blocks = _blocks(visits.select(*map(quoted, points.columns), "cell", "is_home"), block_rows)
-    kernel = partial(_tile_findings, list(features), radius, min_neighbours)
-    findings = materialize(
-        map_tiles(blocks, ["cell"], kernel, "point bigint, found bigint, root bigint, other bigint")
-    )
-
-    members = _members(points, findings, min_neighbours)
-    labelled = materialize(points.join(members, "point", "left").fillna("noise", ["role"]))
     # A point without copies is named after its only row, so only copies need looking up.
     single = labelled.where("weight = 1").select(F.col("point").alias(key), "role", "cluster_id")
-    copies = lookup_join(rows, labelled.where("weight > 1"), features, "inner")
+    copies = lookup_join(scaled, labelled.where("weight > 1"), features, "inner")
     return single.union(copies.select(*single.columns))
 
 
-def _grid_axes(components: Components, radius: float) -> list[str]:
-    """As many leading components as it takes to bring a typical cell down to `_CELL_ROWS`."""
-    axes, cells = [], 1.0
-    for name, ratio in zip(components.names, components.variance_ratios):
-        deviation = ((ratio or 0) * len(components.scaler.features)) ** 0.5
-        if axes and (cells * _CELL_ROWS >= components.row_count or deviation < radius):
-            break
-        axes.append(name)
-        cells *= max(2, 3.5 * deviation / (_CELL_RADII * radius))
-    return axes
-
-
-def _visits(points: DataFrame, axes: list[str], radius: float) -> DataFrame:
-    """Each point in its home `cell`, and in every later cell that is within `radius` of it."""
-    width = double(_CELL_RADII * radius)
-    visits = points.selectExpr("*", "0D AS _gap", "true AS is_home")
-    for axis in axes:
-        offset = f"({axis} - floor({axis} / {width}) * {width})"
-        gap = f"CASE _step_{axis} WHEN 0 THEN 0 WHEN 1 THEN {width} - {offset} ELSE {offset} END"
-        steps = "explode(if(is_home, array(0, 1), array(-1, 0, 1)))"
-        visits = (
-            visits.withColumn(f"_step_{axis}", F.expr(steps))
-            .withColumns(
-                {
-                    "_gap": F.expr(f"_gap + pow({gap}, 2)"),
-                    "is_home": F.expr(f"is_home AND _step_{axis} = 0"),
-                }
-            )
-            .where(f"_gap <= {double(radius**2 * _MARGIN)}")
-        )
-    cell = ", ".join(f"int(floor({axis} / {width})) + _step_{axis}" for axis in axes)
-    return visits.withColumn("cell", F.expr(f"array({cell})"))
-
-
-def _blocks(visits: DataFrame, block_rows: int) -> DataFrame:
-    """Split crowded cells into blocks of residents, then blocks of visitors, which never meet."""
-    crowded = (
-        visits.groupBy("cell")
-        .agg(F.count_if("is_home").alias("residents"), F.count("*").alias("total"))
-        .where(f"total > {block_rows}")
-        .selectExpr(
-            "cell",
-            f"int(residents DIV {block_rows}) + 1 AS _homes",
-            f"int((total - residents) DIV {block_rows}) + 1 AS _guests",
-        )
-    )
-    block = "if(is_home, pmod(xxhash64(point), _homes), _homes + pmod(xxhash64(point), _guests))"
-    return (
-        lookup_join(visits, materialize(crowded), ["cell"])
-        .selectExpr(
-            "*",
-            f"int(coalesce({block}, 0)) AS block",
-            "coalesce(if(is_home, _homes + _guests, _homes), 1) AS partners",
-        )
-        .drop("_homes", "_guests")
-    )
-
-
 def _members(points: DataFrame, findings: DataFrame, min_neighbours: int) -> DataFrame:
     """The `role` and `cluster_id` of every `point` that is not noise."""
     counts = findings.where("other IS NULL").unionByName(
@@ -165,72 +88,3 @@ def _members(points: DataFrame, findings: DataFrame, min_neighbours: int) -> Dat
         .groupBy("point", "role")
         .agg(F.min(F.coalesce("cluster_id", "anchor")).alias("cluster_id"))
     )
-
-
-def _tile_findings(
-    features: list[str], radius: float, min_neighbours: int, tile: pa.Table, upper_start: int
-) -> pa.Table:
-    """What one tile knows, as two kinds of row.
-
-    One per `point` with neighbours: how many rows it `found`, and if that already makes it core,
-    the least point of its local cluster as `root`. And one per pair of a `point` and an `other`
-    of which one may not be core; each such point has fewer than `min_neighbours` pairs.
-    """
-    ids, weights, is_home = (np.asarray(tile[name]) for name in ("point", "weight", "is_home"))
-    found, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-
-    def join_cores(pairs: np.ndarray) -> np.ndarray:
-        both_core = (found[pairs] + weights[pairs] >= min_neighbours).all(axis=0)
-        connect(roots, *pairs[:, both_core])
-        return pairs[:, ~both_core]
-
-    undecided = [np.empty((2, 0), np.int64)]
-    points = as_matrix(tile, features)
-    for pairs in _neighbour_pairs(points, is_home, upper_start, radius, min_neighbours):
-        np.add.at(found, pairs.ravel(), weights[pairs[::-1]].ravel())
-        undecided.append(join_cores(pairs))
-    point, other = ids[join_cores(np.hstack(undecided))]
-
-    least_id = ids.copy()
-    np.minimum.at(least_id, roots, ids)
-    root = pa.array(least_id[roots], mask=found + weights < min_neighbours)
-    counts = pa.table({"point": ids, "found": found, "root": root}).filter(found > 0)
-    loose = pa.table({"point": point, "other": other})
-    return pa.concat_tables([counts, loose], promote_options="default")
-
-
-def _neighbour_pairs(
-    points: np.ndarray, is_home: np.ndarray, upper_start: int, radius: float, min_neighbours: int
-) -> Iterator[np.ndarray]:
-    """Positions of neighbours, a resident of the lower block with a point of the upper one.
-
-    The residents are halved again and again, keeping only the candidates near their bounding
-    box. Each pair comes once, except among points that are certainly core and connected: of
-    those come just enough pairs to show it.
-    """
-    first, second = distance_factors(points)
-    residents = np.flatnonzero(is_home[: upper_start or len(points)])
-    pending = [(residents, np.arange(upper_start, len(points)))]
-    while pending:
-        group, candidates = pending.pop()
-        if not len(group) or not len(candidates):
-            continue
-        low, high = points[group].min(axis=0), points[group].max(axis=0)
-        from_middle = np.abs(points[candidates] - (low + high) / 2)
-        gaps = np.maximum(from_middle - (high - low) / 2, 0)
-        keep = np.einsum("ij,ij->i", gaps, gaps) <= radius**2 * _MARGIN
-
-        if len(group) > min_neighbours and np.square(high - low).sum() * _MARGIN <= radius**2:
-            near_all = np.square(from_middle + (high - low) / 2).sum(axis=1) * _MARGIN <= radius**2
-            crowd = np.meshgrid(group[:min_neighbours], np.union1d(group, candidates[near_all]))
-            yield np.reshape(crowd, (2, -1))
-            keep &= ~near_all
-
-        candidates = candidates[keep]
-        if len(group) > _LEAF_ROWS:
-            ordered = group[np.argsort(points[group, np.argmax(high - low)])]
-            pending += [(half, candidates) for half in np.array_split(ordered, 2)]
-        elif len(candidates):
-            near = np.flatnonzero(first[group] @ second[candidates].T <= radius**2)
-            a, b = group[near // len(candidates)], candidates[near % len(candidates)]
-            yield np.stack([a, b])[:, (a < b) | ~is_home[b]]

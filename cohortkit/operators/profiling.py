@@ -1,7 +1,8 @@
-"""Descriptive statistics of a table's columns. Each operator covers all columns per scan."""
+"""Descriptive statistics of a table's columns."""
 
 import itertools
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from cohortkit.functions.sql import double, quoted, text
 from cohortkit.operators.ordering import rank_rows
 from cohortkit.operators.quantiles import QUARTILES, exact_quantiles
 
+# Beyond 100 aggregation buffers, Spark gives up whole-stage code generation.
+_COLUMNS_PER_AGGREGATION = 8
 # A KLL sketch of this size is off by about 0.02% in rank at 99% confidence.
 _SKETCH_SIZE = 16_384
 _WHISKER_REACH = 1.5
@@ -25,17 +28,20 @@ def column_statistics(
     label: str = "feature",
     **statistics: str,
 ) -> DataFrame:
-    """One row per group and column, from a single aggregation of a table or a stream.
+    """One row per group and column of a table or a stream. Each column is scanned once.
 
     Each keyword names an output column and gives its SQL aggregate, with `{c}` for the column.
     """
-    rows = ", ".join(
-        f"struct({text(column)} AS {label}, "
-        + ", ".join(f"{sql.format(c=quoted(column))} AS {name}" for name, sql in statistics.items())
-        + ")"
-        for column in columns
+
+    def row(column: str) -> str:
+        values = (f"{sql.format(c=quoted(column))} AS {name}" for name, sql in statistics.items())
+        return f"struct({text(column)} AS {label}, {', '.join(values)})"
+
+    parts = (
+        df.groupBy(*by).agg(F.expr(f"array({', '.join(map(row, some))}) AS _rows"))
+        for some in itertools.batched(columns, _COLUMNS_PER_AGGREGATION)
     )
-    return df.groupBy(*by).agg(F.expr(f"array({rows}) AS _rows")).select(*by, F.inline("_rows"))
+    return reduce(lambda a, b: a.union(b), parts).select(*by, F.inline("_rows"))
 
 
 def finite_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:

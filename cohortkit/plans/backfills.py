@@ -12,6 +12,7 @@ from cohortkit.settings import DEFAULTS, Settings
 from cohortkit.sources.folder import output_folder
 from cohortkit.sources.tables import Tables
 from cohortkit.streaming import campaigns, requests
+from cohortkit.streaming.job import StreamJob
 from cohortkit.streaming.replay import replay
 
 
@@ -22,7 +23,7 @@ def score_request_stream(
     tables = Tables(spark, data_dir)
     out = output_folder(spark, output_dir, "score_request_stream")
     job = requests.responses(tables.model_in_service(settings), tables.catalog(), out)
-    return replay(job, tables.requests(), REQUEST_SCHEMA)
+    return _replay_requests(job, tables)
 
 
 def stream_latest_segment(
@@ -32,7 +33,7 @@ def stream_latest_segment(
     tables = Tables(spark, data_dir)
     out = output_folder(spark, output_dir, "stream_latest_segment")
     job = requests.latest_segments(tables.model_in_service(settings), out)
-    return replay(job, tables.requests(), REQUEST_SCHEMA)
+    return _replay_requests(job, tables)
 
 
 def stream_daily_segment_counts(
@@ -42,7 +43,7 @@ def stream_daily_segment_counts(
     tables = Tables(spark, data_dir)
     out = output_folder(spark, output_dir, "stream_daily_segment_counts")
     job = requests.daily_segment_counts(tables.model_in_service(settings), out)
-    return replay(job, tables.requests(), REQUEST_SCHEMA)
+    return _replay_requests(job, tables)
 
 
 def stream_running_scaler(
@@ -50,7 +51,7 @@ def stream_running_scaler(
 ) -> DataFrame:
     """Keep the means and deviations of incoming profiles ready for the next model's scaler."""
     job = requests.running_scaler(output_folder(spark, output_dir, "stream_running_scaler"))
-    return replay(job, Tables(spark, data_dir).requests(), REQUEST_SCHEMA)
+    return _replay_requests(job, Tables(spark, data_dir))
 
 
 def stream_segment_revenue(
@@ -60,7 +61,7 @@ def stream_segment_revenue(
     tables = Tables(spark, data_dir)
     out = output_folder(spark, output_dir, "stream_segment_revenue")
     job = requests.live_revenue(tables.complete_profiles(), tables.model_in_service(settings), out)
-    return replay(job, tables.requests(), REQUEST_SCHEMA)
+    return _replay_requests(job, tables)
 
 
 def stream_campaign_upsert(
@@ -70,7 +71,7 @@ def stream_campaign_upsert(
     tables = Tables(spark, data_dir)
     out = output_folder(spark, output_dir, "stream_campaign_upsert")
     job = campaigns.customer_upserts(customer_table(tables.export(), out), out)
-    return replay(job, tables.updates(), UPDATE_SCHEMA)
+    return _replay_updates(job, tables)
 
 
 def stream_campaign_audit(
@@ -78,4 +79,12 @@ def stream_campaign_audit(
 ) -> DataFrame:
     """Keep daily counts of the arriving campaign records that the cleaning rules would catch."""
     job = campaigns.daily_audit(output_folder(spark, output_dir, "stream_campaign_audit"), settings)
-    return replay(job, Tables(spark, data_dir).updates(), UPDATE_SCHEMA)
+    return _replay_updates(job, Tables(spark, data_dir))
+
+
+def _replay_requests(job: StreamJob, tables: Tables) -> DataFrame:
+    return replay(job, tables.requests(), tables.files_of("score_requests"), REQUEST_SCHEMA)
+
+
+def _replay_updates(job: StreamJob, tables: Tables) -> DataFrame:
+    return replay(job, tables.updates(), tables.files_of("campaign_updates"), UPDATE_SCHEMA)

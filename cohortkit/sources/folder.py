@@ -73,7 +73,10 @@ class Folder:
         """
         draft = f"_draft-{uuid.uuid4().hex}.json"
         self.write_document(draft, document)
-        self.move(draft, f"version-{max(self._versions(), default=0) + 1:06d}.json")
+        name = f"version-{max(self._versions(), default=0) + 1:06d}.json"
+        file_system, path = self._resolve(name)
+        if not file_system.rename(self._resolve(draft)[1], path):
+            raise OSError(f"Cannot publish {self.path(name)}; is another job writing there?")
 
     def latest_version(self) -> Any | None:
         """The document published last, or None if there is none."""
@@ -89,13 +92,15 @@ class Folder:
         file_system, path = self._resolve(name)
         return file_system.getContentSummary(path).getLength()
 
-    def move(self, name: str, new_name: str) -> None:
-        """Rename a file or folder to a name that is not taken."""
-        file_system, path = self._resolve(name)
-        _, new_path = self._resolve(new_name)
-        file_system.mkdirs(new_path.getParent())
-        if file_system.exists(new_path) or not file_system.rename(path, new_path):
-            raise OSError(f"Cannot move {self.path(name)} to {self.path(new_name)}")
+    def data_files(self, limit: int) -> list[str]:
+        """The names of up to `limit` files in and below the folder, without hidden ones."""
+        file_system, path = self._resolve("")
+        files = file_system.listFiles(path, True) if file_system.exists(path) else None
+        names = []
+        while files is not None and len(names) < limit and files.hasNext():
+            if not (name := files.next().getPath().getName()).startswith(("_", ".")):
+                names.append(name)
+        return names
 
     def _versions(self) -> dict[int, str]:
         file_system, path = self._resolve("")

@@ -85,6 +85,10 @@ class Tables:
         model, _ = load_model(*(Folder(self._spark, path) for path in settings.model_locations))
         return model
 
+    def files_of(self, name: str) -> Folder:
+        """Where a table's Parquet files are."""
+        return self._folder.subfolder(f"{name}.parquet")
+
     def _facts(self, name: str, required: StructType) -> DataFrame:
         return schema.require_columns(self._read(name), required.names, name)
 

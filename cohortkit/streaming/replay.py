@@ -1,53 +1,52 @@
-"""Feeding a stored log to a streaming job, in the order in which its rows arrived."""
+"""Feeding a stored log to a streaming job, in several batches."""
 
-from functools import partial
+import re
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortkit.frames import spread
 from cohortkit.sources.folder import Folder
 from cohortkit.streaming.job import StreamJob
 
-_STAGED_MARKER = "staged.json"
+_MIN_BATCHES = 3
+_MAX_FILES_PER_BATCH = 2_000
 
 
-def replay(job: StreamJob, log: DataFrame, schema: StructType, deliveries: int = 3) -> DataFrame:
-    """Run `job` over all of `log`, one batch per delivery, and return the job's table.
+def replay(job: StreamJob, log: DataFrame, stored_in: Folder, schema: StructType) -> DataFrame:
+    """Run `job` over all of `log`, whose Parquet files are `stored_in`, and return its table.
 
-    The log is cut by `received_at` into deliveries, which are moved into the stream's inbox one
-    by one. Midway the stream is stopped and restarted from its checkpoint, so a backfill also
-    proves that the job recovers. Running it again in the same folder finishes the same replay.
+    The files are streamed where they are. After the first batch the stream is stopped and
+    restarted from its checkpoint, so a backfill shows early that the job recovers. Running it
+    again with the same output folder takes in only the files that it has not seen.
     """
-    folder = job.out.subfolder(f"replay/{job.name}")
-    if not folder.exists(_STAGED_MARKER):
-        _stage(log.to(schema), folder, deliveries)
-    names = folder.read_document(_STAGED_MARKER)
-    inbox = log.sparkSession.readStream.schema(schema).parquet(folder.path("inbox/*"))
-
-    midway = (len(names) + 1) // 2
-    for session in (names[:midway], names[midway:]):
-        query = job.start(inbox)
-        try:
-            for name in session:
-                if folder.exists(f"staged/{name}"):
-                    folder.move(f"staged/{name}", f"inbox/{name}")
-                query.processAllAvailable()
-        finally:
-            query.stop()
+    most = _MIN_BATCHES * _MAX_FILES_PER_BATCH
+    names = stored_in.data_files(most)
+    split = job.out.subfolder(f"split_logs/{job.name}")
+    if len(names) < _MIN_BATCHES or split.latest_version():
+        stored_in = _split_copy(log.to(schema), split)
+        names = stored_in.data_files(most)
+    per_batch = max(len(names) // _MIN_BATCHES, 1)
+    first_batch = ",".join(re.sub(r"([^\w.-])", r"\\\1", name) for name in names[:per_batch])
+
+    for visible in (f"{{{first_batch}}}", "*"):
+        reader = log.sparkSession.readStream.schema(schema).options(
+            pathGlobFilter=visible,
+            maxFilesPerTrigger=per_batch,
+            # By default, files a week older than one already seen would be skipped.
+            maxFileAge="36500d",
+        )
+        job.start(reader.parquet(stored_in.location), availableNow=True).awaitTermination()
     return job.read_result()
 
 
-def _stage(log: DataFrame, folder: Folder, deliveries: int) -> None:
-    arrival = F.col("received_at")
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = log.agg(F.approx_percentile(F.unix_micros(arrival), shares, 100)).first()[0]
-    after_cut = [arrival > F.timestamp_micros(F.lit(cut)) for cut in cuts or [0] * len(shares)]
-    bounds = zip([F.lit(True), *after_cut], [*after_cut, F.lit(False)])
-    rows = {
-        f"delivery-{number}": log.where(after_start & ~after_end)
-        for number, (after_start, after_end) in enumerate(bounds, start=1)
-    }
-    folder.write_tables({f"staged/{name}": partial(spread, rows[name]) for name in rows})
-    folder.write_document(_STAGED_MARKER, list(rows))
+def _split_copy(log: DataFrame, folder: Folder) -> Folder:
+    """A copy, made once, of a log that has too few files for several batches."""
+    identity = {"rows": log.count()}
+    copied = folder.latest_version()
+    if copied is None:
+        cores = log.sparkSession.sparkContext.defaultParallelism
+        folder.write_table("rows", log.repartition(_MIN_BATCHES * cores))
+        folder.publish_version(identity)
+    elif copied != identity:
+        raise ValueError(f"The log differs from its copy in {folder.location}; use a new folder")
+    return folder.subfolder("rows")

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortkit.frames import collect_summary, local_table
-from cohortkit.operators.components import connected_components
+from cohortkit.operators.graphs import connected_components
 from cohortkit.operators.joins import lookup_join
 from cohortkit.operators.ordering import previous_value, rank_rows, top_share
 from tests.compare import rows_of

@@ -1,6 +1,8 @@
 """Streaming jobs under shuffled arrival, late repeats and a crash between write and commit."""
 
 import json
+import os
+import time
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -95,11 +97,24 @@ def test_the_audit_counts_repeated_rows_but_not_repeated_batches(survives, out):
     survives(campaigns.daily_audit(out), "campaign_updates", expected)
 
 
-def test_repeating_a_backfill_changes_nothing(spark, small_data, tmp_path):
+def test_repeating_a_backfill_changes_nothing(spark, small_data, medium_data, tmp_path):
     for _ in range(2):
         audit = backfills.stream_campaign_audit(spark, small_data, tmp_path)
         assert_matches_sql(audit, backfills_sql.DAILY_AUDIT, small_data)
     assert len(list(tmp_path.glob("checkpoints/*/commits/[0-9]*"))) == 3
+    with pytest.raises(ValueError, match="differs from its copy"):
+        backfills.stream_campaign_audit(spark, medium_data, tmp_path)
+
+
+def test_a_log_of_many_files_is_streamed_in_place_and_may_grow(spark, tables, tmp_path):
+    log, out = tmp_path / "campaign_updates.parquet", tmp_path / "out"
+    for part in ("update_id % 2 = 0", "update_id % 2 = 1"):
+        tables.updates().where(part).repartition(5).write.parquet(str(log), mode="append")
+        for months_old, file in enumerate(sorted(log.glob("*.parquet"))):
+            os.utime(file, (0, time.time() - 30 * 86_400 * months_old))
+        audit = backfills.stream_campaign_audit(spark, tmp_path, out)
+        assert_matches_sql(audit, backfills_sql.DAILY_AUDIT, tmp_path)
+    assert not (out / "split_logs").exists()
 
 
 def test_bad_requests_are_explained_and_implausible_ones_are_scored(spark, tables):
