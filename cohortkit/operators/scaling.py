@@ -40,6 +40,8 @@ def fit_scaler(rows: DataFrame, features: Sequence[str]) -> tuple[Scaler, int]:
     for feature, count, low, high, mean, deviation in zip(features, *found):
         if count < row_count or (count and not (math.isfinite(low) and math.isfinite(high))):
             with_gaps.append(feature)
+        elif low != high and not math.isfinite(mean + deviation):
+            mean, deviation = _moments_in_units(rows, feature, max(-low, high))
         means.append((low or 0.0) if low == high else mean)
         scales.append(1.0 if low == high else deviation or 1.0)
     if with_gaps:
@@ -47,6 +49,13 @@ def fit_scaler(rows: DataFrame, features: Sequence[str]) -> tuple[Scaler, int]:
     return Scaler(tuple(features), tuple(means), tuple(scales)), row_count
 
 
+def _moments_in_units(rows: DataFrame, feature: str, unit: float) -> tuple[float, float]:
+    """The mean and deviation of values so large that their squares overflow."""
+    value = F.col(quoted(feature)) / unit
+    mean, deviation = rows.agg(F.avg(value), F.stddev_pop(value)).first()
+    return mean * unit, deviation * unit
+
+
 def scaled_values(scaler: Scaler) -> list[str]:
     """The SQL expression of each feature in scaled units.
 

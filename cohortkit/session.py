@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit the library."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -19,3 +21,8 @@ def build_session(master: str | None = None, **options: str) -> SparkSession:
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortkit.frames import concurrently
+from cohortkit.session import is_single_machine
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _VERSION_NAME = re.compile(r"version-(\d+)\.json")
@@ -121,7 +122,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     location = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not location:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortkit-"))
         location = context.getCheckpointDir()

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortkit.session import is_single_machine
 from cohortkit.sources.folder import Folder
 
 # Remembering every request id outgrows the heap, so state is kept on disk and only its changes
@@ -44,7 +45,11 @@ class StreamJob:
             .option("checkpointLocation", self.out.path(f"checkpoints/{self.name}"))
             .foreachBatch(self.write_batch)
         )
-        with _STARTING, _unless_set(stream.sparkSession, _STATE_SETTINGS):
+        spark, settings = stream.sparkSession, dict(_STATE_SETTINGS)
+        if is_single_machine(spark):
+            # Each partition has its own state store, and adaptive execution cannot merge them.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with _STARTING, _unless_set(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
 

@@ -86,6 +86,11 @@ def test_the_scaler_uses_the_population_deviation_and_spares_constants(spark):
     assert {row.constant for row in scaling.standardize(table, scaler).collect()} == {0.0}
 
 
+def test_the_scaler_copes_with_values_whose_squares_overflow(spark):
+    scaler, _ = scaling.fit_scaler(column(spark, [1e308, 1e308, 0, 0]), ["x"])
+    assert (*scaler.means, *scaler.scales) == pytest.approx((5e307, 5e307))
+
+
 @pytest.mark.parametrize("gap", [None, math.nan, -math.inf])
 def test_fitting_names_a_feature_with_gaps(spark, gap):
     table = local_table(spark, [(1.0, 2.0), (2.0, gap)], "age double, tenure double")
