@@ -11,6 +11,8 @@ import cohortkit.operators
 # Task functions travel with their tasks, so the library need not be installed on executors.
 cloudpickle.register_pickle_by_value(cohortkit.operators)
 
+_TIE_TOLERANCE = 1e-13
+
 
 def as_matrix(rows: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """Columns without nulls as a matrix of doubles, one row per row."""
@@ -27,11 +29,14 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The position of each point's nearest centre; the first one on a tie."""
     scores = (-2 * centres) @ points.T
     scores += np.square(centres).sum(axis=1)[:, None]
+    best = scores.min(axis=0)
+    # Scores that differ only by the rounding of the matrix product are a tie.
+    best += _TIE_TOLERANCE * (np.abs(best) + 1)
     # Counting the centres before the best one is several times faster than `argmin` over few.
-    best, positions = scores.min(axis=0), np.zeros(len(points), np.int32)
+    positions = np.zeros(len(points), np.int32)
     searching = np.ones(len(points), bool)
     for row in scores[:-1]:
-        searching &= row != best
+        searching &= row > best
         positions += searching
     return positions
 

@@ -29,9 +29,10 @@ def assign(
         squared_distance(coordinates, map(double, model.centres[segment]))
         for segment in model.segment_ids
     )
+    null_if_incomplete = F.when(all_finite(model.features), 0.0)
     # Each distance is used twice and outside any condition, so Spark compiles it to a method of
     # its own. In one method, eight or more centres would be too long for the JVM to compile.
-    least = F.expr(f"least({distances}, double('inf'))") + F.when(all_finite(model.features), 0.0)
+    least = F.expr(f"least({distances}, double('inf'))") + null_if_incomplete
     place = F.array_position(F.expr(f"array({distances})"), least).cast("int")
     segment_ids = F.expr(f"array({', '.join(f'{segment}L' for segment in model.segment_ids)})")
     results = {label: F.get(segment_ids, place - 1)} | ({distance: least} if distance else {})
@@ -47,8 +48,8 @@ def stack_views(
     row's `segment_id` under the model, and its features in the space: 'raw' for their own units
     or 'scaled' for the model's. The models must have the same features.
 
-    One SQL formula for the centres of many models is too long for the JVM to compile, so this
-    takes a matrix product per batch of rows instead.
+    A SQL formula for the centres of many models takes seconds to plan and compile, so this uses a
+    matrix product per batch of rows instead.
     """
     features = models[0].features
     if any(model.features != features for model in models):

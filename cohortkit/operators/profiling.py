@@ -6,9 +6,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cohortkit.frames import local_table
+from cohortkit.frames import collect_summary, concurrently, local_table
 from cohortkit.functions.numeric import all_finite, finite_or_null, nan_to_null
 from cohortkit.functions.sql import double, quoted, text
 from cohortkit.operators.ordering import rank_rows
@@ -138,7 +138,7 @@ def box_statistics(df: DataFrame, column: str) -> DataFrame:
 def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles, per group and column.
 
-    Nulls and NaN are skipped column by column. `by` must give few groups and hold no nulls.
+    Nulls and NaN are skipped column by column. `by` must give few groups.
     """
     values = df.select(*by, *map(nan_to_null, columns)).toDF(*by, *columns)
     moments = column_statistics(
@@ -151,12 +151,15 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
         min_value="double(min({c}))",
         max_value="double(max({c}))",
     )
-    schema = StructType([df.schema[key] for key in by]).add("feature", StringType())
-    for name in ("q1", "median", "q3"):
-        schema.add(name, DoubleType())
-    found = exact_quantiles(values, columns, QUARTILES, by)
-    quartiles = local_table(df.sparkSession, [(*key, *found[key]) for key in found], schema)
-    return moments.join(F.broadcast(quartiles), [*by, "feature"], "left").select(
+    rows, quartiles = concurrently(
+        df.sparkSession,
+        lambda: collect_summary(moments),
+        lambda: exact_quantiles(values, columns, QUARTILES, by),
+    )
+    names = ("q1", "median", "q3")
+    schema = StructType([*moments.schema, *(StructField(name, DoubleType()) for name in names)])
+    described = [(*row, *quartiles.get(row[: len(by) + 1], [None] * 3)) for row in rows]
+    return local_table(df.sparkSession, described, schema).select(
         *by, "feature", "value_count", "mean", "std", "min_value", "q1", "median", "q3", "max_value"
     )
 

@@ -1,6 +1,7 @@
 """Jobs that run the stages of segmentation, one at a time or from end to end."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from cohortkit.operators.quantiles import exact_median
 from cohortkit.operators.reporting import revenue_ranking
 from cohortkit.operators.selection import rank_by_variance, selected_features
 from cohortkit.plans import stages
-from cohortkit.plans.runner import Stage, StageFailedError, run_stages
+from cohortkit.plans.runner import Stage, StageFailedError, StageRecord, run_stages
 from cohortkit.schema import FEATURES, numeric_columns
 from cohortkit.settings import DEFAULTS, Settings
 from cohortkit.sources.folder import Folder, materialize, output_folder
@@ -78,13 +79,16 @@ def run_segmentation(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     resume: bool = False,
+    with_sweep: bool = False,
 ) -> DataFrame:
     """Run all five stages, from the raw export to a saved model, labels and segment profiles.
 
     Returns each clustered customer's spend and segment. With `resume`, a run that stopped
-    continues after the last stage that it finished in `output_dir`.
+    continues after the last stage that it finished in `output_dir`. `with_sweep` also has the
+    training stage score the numbers of clusters in `settings.sweep`.
     """
-    run = _Run(spark, data_dir, output_folder(spark, output_dir, "run_segmentation"), settings)
+    out = output_folder(spark, output_dir, "run_segmentation")
+    run = _Run(data_dir, out, settings, settings.sweep if with_sweep else ())
     run.execute(run.stages, resume=resume)
     return with_names(_customers(run.labelled()), run.catalog())
 
@@ -118,7 +122,7 @@ def restart_segmentation(
     interrupted_stage: str = "select",
 ) -> DataFrame:
     """Rehearse recovery: interrupt a run in one stage, resume it, and report on every stage."""
-    run = _Run(spark, data_dir, output_folder(spark, output_dir, "restart_segmentation"), settings)
+    run = _Run(data_dir, output_folder(spark, output_dir, "restart_segmentation"), settings)
 
     def interrupt(_: DataFrame) -> None:
         raise InterruptedError("interrupted for a recovery rehearsal")
@@ -143,10 +147,12 @@ def _customers(labelled: DataFrame) -> DataFrame:
 class _Run:
     """The five stages, bound to an input folder, an output folder and settings."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, out: Folder, settings: Settings):
-        self._tables = Tables(spark, data_dir)
+    def __init__(self, data_dir: str, out: Folder, settings: Settings, sweep: Sequence[int] = ()):
+        self._tables = Tables(out.spark, data_dir)
         self._out = out
         self._settings = settings
+        self._sweep = sweep
+        self._parameters = f"{data_dir} {settings} {sweep}"
         self.stages = [
             Stage("clean", stages.CLEANED, partial(stages.clean, out=out, settings=settings)),
             Stage("derive", stages.ENGINEERED, partial(stages.derive, out=out, settings=settings)),
@@ -154,8 +160,9 @@ class _Run:
             Stage("train", stages.LABELLED, self._train),
             Stage("analyse", stages.SEGMENT_PROFILES, self._analyse),
         ]
-        parameters = f"{data_dir} {settings}"
-        self.execute = partial(run_stages, self._tables.export, out=out, parameters=parameters)
+
+    def execute(self, steps: Sequence[Stage], resume: bool = False) -> list[StageRecord]:
+        return run_stages(self._tables.export, steps, self._out, self._parameters, resume)
 
     def labelled(self) -> DataFrame:
         return self._out.read_table(stages.LABELLED)
@@ -170,7 +177,7 @@ class _Run:
             # Segments are numbered by spend even if it varied too little to be selected.
             spend = self._out.read_table(stages.ENGINEERED).select("customer_id", "total_spend")
             model_ready = lookup_join(model_ready, spend.distinct(), ["customer_id"])
-        stages.train(model_ready, selected, self._out, self._settings)
+        stages.train(model_ready, selected, self._out, self._settings, sweep=self._sweep)
 
     def _analyse(self, labelled: DataFrame) -> None:
         model, _ = load_model(self._out.subfolder(stages.MODEL))

@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from cohortkit import Scaler, SegmentModel
 from cohortkit.frames import local_table
 from cohortkit.operators import kmeans, silhouette
-from cohortkit.operators.assignment import assign, inertia
+from cohortkit.operators.assignment import assign, inertia, stack_views
 from cohortkit.operators.catalog import standard_segments
 from cohortkit.operators.density import density_clusters
 from cohortkit.operators.mixture import fit_mixture, with_memberships
@@ -41,6 +41,17 @@ def test_ties_go_to_the_lowest_id_and_gaps_get_no_segment(spark):
     assert found == [(5, 0.0), (3, 1.0), *[(None, None)] * 3]
 
 
+def test_one_model_and_many_models_label_alike_even_with_equal_centres(spark):
+    points, _ = planted([700, 700, 701], 3)
+    centres = {segment: tuple(points[segment % 11 * 190]) for segment in range(23)}
+    model = SegmentModel("twins", Scaler(AXES, (0.1, 0.2, 0.3), (1.1, 0.9, 1.0)), centres, 1)
+    table = point_table(spark, points)
+    labels = rows_of(assign(table, model).select("id", "segment_id"))
+    assert {segment for _, segment in labels} == set(range(11))
+    views = stack_views(table, [model], ["raw"], ["id"])
+    assert rows_of(views.select("id", "segment_id")) == labels
+
+
 def test_a_centre_without_members_stays_and_has_no_inertia(spark):
     table = local_table(spark, [(6.0,), (8.0,), (16.0,)], "x double")
     refined, sizes, iterations = kmeans.refine(table, LINE, 300)

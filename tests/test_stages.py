@@ -132,7 +132,9 @@ def test_progress_of_another_run_is_not_trusted(spark, tmp_path):
 def test_a_model_trained_on_the_command_line_scores_requests(spark, small_data, tmp_path):
     out = tmp_path / "out"
     options = ["--data", small_data, "--output", str(out), "--as-of", "2025-06-30"]
-    cli.main(["run_segmentation", *options, "--save", f"{tmp_path}/result"], spark)
+    sweep = ["--with-sweep", "--sweep", "2", "4"]
+    cli.main(["run_segmentation", *options, *sweep, "--save", f"{tmp_path}/result"], spark)
+    assert sorted(pd.read_parquet(out / "audit/cluster_sweep").k) == [2, 4]
     labelled = pd.read_parquet(out / "labelled").customer_id
     assert sorted(pd.read_parquet(tmp_path / "result").customer_id) == sorted(labelled.unique())
 
