@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.numeric import nan_to_null
 from cohortkit.functions.sql import double
-from cohortkit.operators.profiling import sketched_quantiles
 from cohortkit.operators.quantiles import exact_median
+from cohortkit.operators.sketches import approximate_quantiles
 from cohortkit.settings import DEFAULTS, Settings
 
 
@@ -30,7 +30,7 @@ def fill_with_median(df: DataFrame, column: str) -> DataFrame:
 def fill_with_approximate_median(df: DataFrame, column: str) -> DataFrame:
     """Fill gaps with a known value next to the median, found in a single scan."""
     known = df.select(nan_to_null(column).cast("double").alias("value"))
-    median = known.selectExpr(f"{sketched_quantiles('value', [0.5])}[0]").first()[0]
+    median = approximate_quantiles(known, ["value"], [0.5]).selectExpr("estimates[0]").first()[0]
     return fill_missing(df, column, median)
 
 

@@ -30,8 +30,10 @@ def lookup_join(
         return facts.join(F.broadcast(table), list(keys), how)
 
     digest = F.xxhash64(*keys)
-    frequent = facts.select(digest.alias("digest")).stat.freqItems(["digest"], _HOT_SHARE)
-    is_hot = digest.isin(frequent.first()[0])
+    # One task merges the frequent keys of all partitions, so there are only a few per core.
+    partitions = 4 * facts.sparkSession.sparkContext.defaultParallelism
+    digests = facts.select(digest.alias("digest")).coalesce(partitions)
+    is_hot = digest.isin(digests.stat.freqItems(["digest"], _HOT_SHARE).first()[0])
     # Copies of a row hash alike, so the partition that a row comes from is mixed in.
     salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, facts.columns)), F.lit(_SALTS))
     salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))

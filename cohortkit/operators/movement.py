@@ -11,11 +11,9 @@ from cohortkit.operators.assignment import assign
 from cohortkit.operators.ordering import previous_value
 from cohortkit.operators.profiling import column_statistics
 from cohortkit.operators.scaling import DEVIATION
+from cohortkit.operators.sketches import approximate_distinct
 from cohortkit.operators.versions import REQUEST_VERSION
 
-# 2^14 registers give a standard error of 0.8%; small counts are nearly exact.
-_SKETCH_PRECISION = 14
-
 
 def migration_matrix(rows: DataFrame, previous: SegmentModel, current: SegmentModel) -> DataFrame:
     """Customers and revenue for each pair of a segment under `previous` and under `current`."""
@@ -94,6 +92,5 @@ def monthly_drift(profiles: DataFrame, scaler: Scaler) -> DataFrame:
 
 def monthly_reach(scored: DataFrame) -> DataFrame:
     """An estimate of the distinct customers per month and segment. Only sketches are shuffled."""
-    customers = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", _SKETCH_PRECISION))
-    month = utc_month(F.col("sent_at")).alias("month_start")
-    return scored.groupBy(month, "segment_id").agg(customers.alias("customers"))
+    monthly = scored.withColumn("month_start", utc_month(F.col("sent_at")))
+    return approximate_distinct(monthly, "customer_id", ["month_start", "segment_id"], "customers")

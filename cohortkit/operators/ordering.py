@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cohortkit.sources.folder import materialize
 
-_CUTOFF_ACCURACY = 1000
+# A coarse sketch keeps small what each partition sends to the one task that merges them.
+_CUTOFF_ACCURACY = 100
 
 
 def rank_rows(

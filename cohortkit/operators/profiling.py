@@ -13,11 +13,10 @@ from cohortkit.functions.numeric import all_finite, finite_or_null, nan_to_null
 from cohortkit.functions.sql import double, quoted, text
 from cohortkit.operators.ordering import rank_rows
 from cohortkit.operators.quantiles import QUARTILES, exact_quantiles
+from cohortkit.operators.sketches import approximate_quantiles
 
 # Beyond 100 aggregation buffers, Spark gives up whole-stage code generation.
 _COLUMNS_PER_AGGREGATION = 8
-# A KLL sketch of this size is off by about 0.02% in rank at 99% confidence.
-_SKETCH_SIZE = 16_384
 _WHISKER_REACH = 1.5
 
 
@@ -164,21 +163,9 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
     )
 
 
-def sketched_quantiles(value: str, probabilities: Sequence[float]) -> str:
-    """The SQL aggregate for an array of approximate quantiles of doubles; null without values."""
-    sketch = f"kll_sketch_agg_double({value}, {_SKETCH_SIZE})"
-    wanted = f"array({', '.join(map(double, probabilities))})"
-    return f"if(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, {wanted}), NULL)"
-
-
 def approximate_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles of the finite values from one scan. Each estimate is a value that occurs."""
-    sketched = column_statistics(
-        finite_values(df, columns),
-        columns,
-        value_count="count({c})",
-        estimates=sketched_quantiles("{c}", QUARTILES),
-    )
+    sketched = approximate_quantiles(finite_values(df, columns), columns, QUARTILES)
     percents = F.posexplode(F.lit([round(100 * p) for p in QUARTILES]))
     return sketched.select("*", percents.alias("place", "quantile_pct")).selectExpr(
         "feature", "quantile_pct", "value_count", "estimates[place] AS estimate"

@@ -16,7 +16,7 @@ from cohortkit.frames import concurrently
 from cohortkit.session import is_single_machine
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_VERSION_NAME = re.compile(r"version-(\d+)\.json")
+_VERSION_IN_LISTING = re.compile(r"/(version-(\d+)\.json)[,}]")
 
 
 @dataclass(frozen=True)
@@ -105,14 +105,20 @@ class Folder:
 
     def _versions(self) -> dict[int, str]:
         file_system, path = self._resolve("")
-        entries = file_system.listStatus(path) if file_system.exists(path) else []
-        matches = (_VERSION_NAME.fullmatch(entry.getPath().getName()) for entry in entries)
-        return {int(match[1]): match[0] for match in matches if match}
+        if not file_system.exists(path):
+            return {}
+        # The listing is fetched as one text: a stream may have published many thousand versions.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return {int(number): name for name, number in _VERSION_IN_LISTING.findall(listing)}
 
     def _resolve(self, name: str) -> tuple[Any, Any]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path(name))
+        path = self._java("org.apache.hadoop.fs.Path")(self.path(name))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _java(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, class_name)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.

@@ -9,7 +9,7 @@ from cohortkit.functions.numeric import all_finite
 from cohortkit.model import SegmentModel
 from cohortkit.settings import Settings
 from cohortkit.sources.csv_files import read_campaign_csv
-from cohortkit.sources.folder import Folder
+from cohortkit.sources.folder import Folder, materialize
 from cohortkit.sources.model_store import ModelNotFoundError, load_model, models_from_table
 from cohortkit.sources.text_files import read_json_requests, read_lines
 
@@ -96,7 +96,7 @@ class Tables:
         if name in _TEXT_FORMS and not self._folder.exists(f"{name}.parquet"):
             delivered, read = _TEXT_FORMS[name]
             if self._folder.exists(delivered):
-                return read(self._spark, self._folder.path(delivered))
+                return materialize(read(self._spark, self._folder.path(delivered)))
         return self._folder.read_table(f"{name}.parquet")
 
     def _dimension(self, name: str, declared: StructType) -> DataFrame:
