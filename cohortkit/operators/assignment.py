@@ -1,18 +1,18 @@
 """Labelling rows with the nearest centre of one model, or of several at once."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cohortkit.frames import local_table, spread
 from cohortkit.functions.numeric import all_finite
 from cohortkit.functions.sql import double, quoted, squared_distance
-from cohortkit.model import SegmentModel
-from cohortkit.operators.arrays import as_matrix, nearest
+from cohortkit.model import Scaler, SegmentModel
+from cohortkit.operators.arrays import nearest
 from cohortkit.operators.scaling import with_scaled
 
 
@@ -47,13 +47,36 @@ def stack_views(
     The result has the columns `keep`, then `model` and `space` as positions in the two lists, the
     row's `segment_id` under the model, and its features in the space: 'raw' for their own units
     or 'scaled' for the model's. The models must have the same features.
-
-    A SQL formula for the centres of many models takes seconds to plan and compile, so this uses a
-    matrix product per batch of rows instead.
     """
     features = models[0].features
     if any(model.features != features for model in models):
         raise ValueError("Only models with the same features can be compared")
+    unscaled = Scaler(features, (0.0,) * len(features), (1.0,) * len(features))
+    units = [{"raw": unscaled, "scaled": m.scaler}[space] for m in models for space in spaces]
+
+    def of_view(values: Iterable[float]) -> str:
+        return f"array({', '.join(map(double, values))})[model * {len(spaces)} + space]"
+
+    def coordinate(axis: int, name: str) -> str:
+        mean, scale = of_view(u.means[axis] for u in units), of_view(u.scales[axis] for u in units)
+        value = f"({name} - {mean}) / {scale}" if "scaled" in spaces else name
+        return f"coalesce({value}, double('nan')) AS {name}"
+
+    names = list(map(quoted, features))
+    return (
+        spread(rows.select(*keep, *names))
+        .select("*", F.posexplode(_segment_per_model(models)).alias("model", "segment_id"))
+        .withColumn("space", F.explode(F.lit(list(range(len(spaces))))))
+        .selectExpr(*keep, "model", "space", "segment_id", *starmap(coordinate, enumerate(names)))
+    )
+
+
+def _segment_per_model(models: Sequence[SegmentModel]) -> Column:
+    """An array of a complete row's segment under each model.
+
+    A SQL formula for the centres of many models takes seconds to plan and compile, so this uses a
+    matrix product per batch of rows instead.
+    """
     numbers = [
         (
             np.array(model.scaler.means),
@@ -63,24 +86,19 @@ def stack_views(
         )
         for model in models
     ]
-    schema = StructType([rows.schema[column] for column in keep])
-    schema.add("model", "integer", False).add("space", "integer", False)
-    schema.add("segment_id", "long", False)
-    for feature in features:
-        schema.add(feature, "double", False)
-    names = schema.names
-
-    def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept, raw = batch.select(list(keep)).columns, as_matrix(batch, features)
-            for number, (means, scales, segment_ids, centres) in enumerate(numbers):
-                points = {"raw": raw, "scaled": (raw - means) / scales}
-                labels = segment_ids[nearest(points["scaled"], centres)]
-                for place, space in enumerate(spaces):
-                    view = np.full((len(batch), 2), (number, place), np.int32)
-                    yield pa.record_batch([*kept, *view.T, labels, *points[space].T], names=names)
-
-    return spread(rows.select(*keep, *map(quoted, features))).mapInArrow(views, schema)
+
+    @F.arrow_udf("array<bigint>")
+    def segments(*columns: pa.Array) -> pa.Array:
+        points = np.array(list(map(np.asarray, columns)), dtype=np.float64).T
+        found = np.column_stack(
+            [
+                segment_ids[nearest((points - means) / scales, centres)]
+                for means, scales, segment_ids, centres in numbers
+            ]
+        )
+        return pa.ListArray.from_arrays(np.arange(len(found) + 1) * len(numbers), found.ravel())
+
+    return segments(*map(quoted, models[0].features))
 
 
 def inertia(rows: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
