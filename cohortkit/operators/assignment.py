@@ -14,6 +14,7 @@ from cohortkit.functions.sql import double, quoted, squared_distance
 from cohortkit.model import Scaler, SegmentModel
 from cohortkit.operators.arrays import nearest
 from cohortkit.operators.scaling import with_scaled
+from cohortkit.schema import require_columns
 
 
 def assign(
@@ -24,6 +25,7 @@ def assign(
     Ties go to the lowest segment id. A row with a null, NaN or infinite feature gets nulls.
     It needs no shuffle and works on streams too.
     """
+    require_columns(df, model.features, f"The input of model '{model.name}'")
     scaled, coordinates = with_scaled(df, model.scaler)
     distances = ", ".join(
         squared_distance(coordinates, map(double, model.centres[segment]))

@@ -26,6 +26,7 @@ DERIVED_COLUMNS = (
     "customer_tenure",
     "age",
 )
+DESCRIBED_COLUMNS = (*DERIVED_COLUMNS, "recency")
 RFM_COLUMNS = ("recency", "total_purchases", "total_spend")
 
 # Columns that the derived ones replace, and constants that carry no signal.

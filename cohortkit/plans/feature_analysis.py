@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.frames import cached, computed_summary
 from cohortkit.operators import profiling, scaling, selection
 from cohortkit.operators.features import (
-    DERIVED_COLUMNS,
+    DESCRIBED_COLUMNS,
     RFM_COLUMNS,
     clean_and_engineer,
     drop_sources,
 )
-from cohortkit.schema import FEATURES
+from cohortkit.schema import FEATURES, numeric_columns
 from cohortkit.settings import DEFAULTS, Settings
 from cohortkit.sources.tables import Tables
 
@@ -21,7 +22,8 @@ def describe_features(
 ) -> DataFrame:
     """Summary statistics, with exact quartiles, of the derived columns and recency."""
     engineered = clean_and_engineer(Tables(spark, data_dir).export(), settings)
-    return profiling.describe(engineered, [*DERIVED_COLUMNS, "recency"])
+    with cached(engineered.select(*DESCRIBED_COLUMNS)) as measures:
+        return profiling.describe(measures, DESCRIBED_COLUMNS)
 
 
 def rfm_view(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -35,9 +37,10 @@ def rfm_correlation_slice(
 ) -> DataFrame:
     """How strongly each selected feature moves with spend, purchases and income."""
     engineered = drop_sources(clean_and_engineer(Tables(spark, data_dir).export(), settings))
-    ranking = selection.rank_by_variance(engineered, settings.feature_count)
-    features = selection.selected_features(ranking)
-    return selection.correlation_slice(engineered, features, VALUE_COLUMNS)
+    with cached(engineered.select(*numeric_columns(engineered))) as measures:
+        ranking = selection.rank_by_variance(measures, settings.feature_count)
+        features = selection.selected_features(ranking)
+        return computed_summary(selection.correlation_slice(measures, features, VALUE_COLUMNS))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def derive(cleaned: DataFrame, out: Folder, settings: Settings) -> DataFrame:
             "audit/unreadable_dates": lambda: features.unreadable_join_dates(cleaned),
         }
     )
-    statistics = profiling.describe(engineered, [*features.DERIVED_COLUMNS, "recency"])
+    statistics = profiling.describe(engineered, features.DESCRIBED_COLUMNS)
     out.write_table("audit/feature_statistics", statistics)
     out.write_document(
         "audit/derivation.json",
@@ -81,11 +81,11 @@ def select(engineered: DataFrame, out: Folder, settings: Settings) -> DataFrame:
     """Write the most variable columns as `MODEL_READY`. Returns the ranking of all columns."""
     ranking = computed_summary(selection.rank_by_variance(engineered, settings.feature_count))
     selected = selection.selected_features(ranking)
+    stored = out.write_table(MODEL_READY, engineered.select("customer_id", *selected))
     concurrently(
         out.spark,
-        lambda: out.write_table(MODEL_READY, engineered.select("customer_id", *selected)),
         lambda: out.write_table("audit/variance_ranking", ranking.coalesce(1)),
-        lambda: out.write_table("audit/correlations", profiling.correlations(engineered, selected)),
+        lambda: out.write_table("audit/correlations", profiling.correlations(stored, selected)),
         lambda: write_name_list(selected, out, "selected_features"),
     )
     return ranking
