@@ -18,8 +18,13 @@ _DECIMAL = r"^ *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
+_DAMAGE = "_damage"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _DAMAGE,
+}
 
 
 def finite_number(text: Column) -> Column:
@@ -80,8 +85,9 @@ def csv_fields(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, f"^{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    inner = F.replace(F.regexp_extract(field, f"^{_QUOTED}", 1), F.lit('""'), F.lit('"'))
+    after_closing_quote = F.regexp_replace(field, f"^{_QUOTED}", "")
+    return F.when(field.startswith('"'), F.concat(inner, after_closing_quote)).otherwise(field)
 
 
 def json_object(text: Column, keys: Iterable[str]) -> Column:
@@ -89,14 +95,17 @@ def json_object(text: Column, keys: Iterable[str]) -> Column:
 
     Spark's parser stops after the first value and overlooks whatever follows it. The text is
     therefore parsed as the first item of a list whose second item is a seal, the text's hash.
-    The parser reaches the seal in second place only if the text was exactly one value.
+    The parser reaches the seal in second place only if the text was exactly one value. It may
+    also read on after a damaged value, which only its column for corrupt records reveals.
     """
     item = StructType([StructField(key, StringType()) for key in (*keys, _SEAL)])
+    envelope = StructType().add("items", ArrayType(item)).add(_DAMAGE, StringType())
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    items = F.from_json(sealed, ArrayType(item), _STRICT_JSON)
-    # The lambda names the parsed list, so that it is parsed once although it is used twice.
-    opened = F.transform(
-        F.array(items), lambda found: F.when(F.get(found, 1)[_SEAL] == seal, F.get(found, 0))
-    )
-    return opened[0]
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
+
+    def opened(parsed: Column) -> Column:
+        is_intact = parsed[_DAMAGE].isNull() & (F.get(parsed["items"], 1)[_SEAL] == seal)
+        return F.when(is_intact, F.get(parsed["items"], 0))
+
+    # As the argument of a lambda, the text is parsed once although it is used three times.
+    return F.transform(F.array(F.from_json(sealed, envelope, _STRICT_JSON)), opened)[0]
