@@ -123,6 +123,8 @@ def restart_segmentation(
 ) -> DataFrame:
     """Rehearse recovery: interrupt a run in one stage, resume it, and report on every stage."""
     run = _Run(data_dir, output_folder(spark, output_dir, "restart_segmentation"), settings)
+    if interrupted_stage not in (stage.name for stage in run.stages):
+        raise ValueError(f"There is no stage '{interrupted_stage}'")
 
     def interrupt(_: DataFrame) -> None:
         raise InterruptedError("interrupted for a recovery rehearsal")
