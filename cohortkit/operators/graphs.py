@@ -9,37 +9,40 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.arrays import connect
 from cohortkit.operators.joins import lookup_join
-from cohortkit.sources.folder import materialize
+from cohortkit.sources.folder import Store, materialize
 
 TASK_EDGES = 250_000
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(
+    edges: DataFrame, task_edges: int = TASK_EDGES, store: Store = materialize
+) -> DataFrame:
     """Each `node` with an edge (`a`, `b`) to another, and the least node of its `component`.
 
     The graph is contracted until at most `task_edges` edges remain, which one task then resolves.
     A contraction merges each node into the neighbour with the least hash; the number needed
     grows with the logarithm of the nodes (Lacki, Mirrokni and Wlodarczyk, 2018).
     """
-    edges, merges = _simplified(edges), []
+    edges, merges = store(_simplified(edges)), []
     while edges.count() > task_edges:
         neighbours = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
         leader = F.min_by("other", F.xxhash64("other", F.lit(len(merges)))).alias("component")
-        merges.append(materialize(neighbours.groupBy("node").agg(leader)))
-        edges = _simplified(_relabelled(_relabelled(edges, "a", merges[-1]), "b", merges[-1]))
+        merges.append(store(neighbours.groupBy("node").agg(leader)))
+        contracted = _relabelled(_relabelled(edges, "a", merges[-1]), "b", merges[-1])
+        edges = store(_simplified(contracted))
 
     labels = edges.coalesce(1).mapInArrow(_resolve, "node bigint, component bigint")
     if not merges:
         return labels
     for merge in reversed(merges):
-        labels = materialize(_relabelled(merge, "component", labels))
+        labels = store(_relabelled(merge, "component", labels))
     least = labels.groupBy("component").agg(F.min("node")).toDF("node", "component")
     return _relabelled(labels, "component", least)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(proper.distinct())
+    return proper.distinct()
 
 
 def _relabelled(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:

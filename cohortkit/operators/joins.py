@@ -26,7 +26,7 @@ def lookup_join(
     The table is measured first, and broadcast if it is small. Otherwise both sides are shuffled,
     with the rows of every frequent key split over many tasks.
     """
-    if _payload_bytes(table) <= broadcast_bytes:
+    if fits_broadcast(table, broadcast_bytes):
         return facts.join(F.broadcast(table), list(keys), how)
 
     digest = F.xxhash64(*keys)
@@ -54,10 +54,12 @@ def broadcast_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) ->
     return joined.drop(*renamed.values())
 
 
-def _payload_bytes(table: DataFrame) -> int:
+def fits_broadcast(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether the values of `table` take at most `broadcast_bytes`. It is scanned to tell."""
     widths = [f"{8 * len(table.columns)}L"] + [
         f"coalesce(octet_length(string({quoted(field.name)})), 0)"
         for field in table.schema
         if not isinstance(field.dataType, NumericType)
     ]
-    return table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
+    payload = table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
+    return payload <= broadcast_bytes

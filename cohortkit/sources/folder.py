@@ -4,9 +4,10 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from pyspark.sql.types import StructType
 from cohortkit.frames import concurrently
 from cohortkit.session import is_single_machine
 
+# Writes a DataFrame to the shared folder and returns it as stored.
+Store = Callable[[DataFrame], DataFrame]
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _VERSION_IN_LISTING = re.compile(r"/(version-(\d+)\.json)[,}]")
 
@@ -123,15 +127,15 @@ class Folder:
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a temporary folder that lasts
+    as long as the process.
     """
     context = spark.sparkContext
     location = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not location:
         if not is_single_machine(spark):
             raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortkit-"))
-        location = context.getCheckpointDir()
+        location = _process_folder().name
     return Folder(spark, location)
 
 
@@ -143,5 +147,24 @@ def output_folder(spark: SparkSession, location: str | None, job: str) -> Folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and keep it in the shared folder, where it outlives any executor."""
-    return output_folder(df.sparkSession, None, "scratch").write_table("rows", df)
+    """Compute `df` once and keep it in the shared folder, where it outlives any executor.
+
+    This is for tables that a result goes on reading. Others belong in `scratch_tables`.
+    """
+    return output_folder(df.sparkSession, None, "result").write_table("rows", df)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A store like `materialize`, in a new folder that is removed when the block ends."""
+    folder = output_folder(spark, None, "scratch")
+    try:
+        yield lambda df: folder.write_table(uuid.uuid4().hex, df)
+    finally:
+        file_system, path = folder._resolve("")
+        file_system.delete(path, True)
+
+
+@cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="cohortkit-", ignore_cleanup_errors=True)
