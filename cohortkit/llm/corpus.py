@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.sql import quoted
 from cohortkit.operators.joins import fits_broadcast
+from cohortkit.session import unless_set
 from cohortkit.sources.folder import Folder, Store, scratch_tables
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -76,11 +77,7 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
     with scratch_tables(spark) as store:
 
         def store_and_free(df: DataFrame) -> DataFrame:
-            before = spark.conf.get(_SHUFFLE_CLEANUP)
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
-            try:
+            with unless_set(spark, {_SHUFFLE_CLEANUP: "true"}):
                 return store(df)
-            finally:
-                spark.conf.set(_SHUFFLE_CLEANUP, before)
 
         yield store_and_free

@@ -26,7 +26,8 @@ def phrase(word_list: Column, start: Column, count: Column | int) -> Column:
 
 def ascii_lower(text: Column | str) -> Column:
     """`text` with A to Z, and no other letters, in lower case."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    by_table = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(by_table)
 
 
 def span(start: Column, end: Column) -> Column:

@@ -44,7 +44,8 @@ def as_symbols(sequences: Sequence[bytes], steps: int) -> np.ndarray:
 
 def probabilities(network: Network, symbols: np.ndarray) -> np.ndarray:
     """The probability by class, step and sequence. It is 0 at the padding."""
-    scores = np.zeros((len(symbols), network.outputs.shape[1], symbols.shape[1]), np.float32)
+    shape = (len(symbols), network.outputs.shape[1], symbols.shape[1])
+    scores = np.zeros(shape, network.outputs.dtype)
     for direction, order in enumerate((1, -1)):
         steps = _steps(network, direction, symbols[::order])
         for step_scores, (state, _, _) in zip(scores[::order], steps):

@@ -95,16 +95,18 @@ def _measured(corpus: DataFrame, rules: QualityRules) -> DataFrame:
         group.alias("group"),
         words("text").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        # Most characters are none of those counted below, so one pass takes them out first.
+        F.regexp_replace("text", "[a-z ]+", "").alias("unusual"),
     )
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
-        "n_symbols": F.regexp_count("text", F.lit(_SYMBOL)),
+        "n_symbols": F.regexp_count("unusual", F.lit(_SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words"), rules.repeat_window),
         "n_lines": F.size("lines"),
-        "n_capitals": F.regexp_count("text", F.lit(_CAPITAL)),
-        "n_non_letters": F.regexp_count("text", F.lit(_NON_LETTER)),
+        "n_capitals": F.regexp_count("unusual", F.lit(_CAPITAL)),
+        "n_non_letters": F.regexp_count("unusual", F.lit(_NON_LETTER)),
     }
     return parsed.select(
         "doc_id",
@@ -115,25 +117,50 @@ def _measured(corpus: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _repeated_words(word_list: Column, size: int) -> Column:
-    """How many words lie in a window of `size` words that occurs more than once."""
+    """How many words lie in a window of `size` words that occurs more than once.
+
+    Most texts repeat nothing, which a set of hashes shows cheaply. In the others, the windows that
+    share a hash are compared by their words.
+    """
 
     def in_windows_at(starts: Column) -> Column:
         return covered(union(starts, F.transform(starts, lambda start: start + size)))
 
-    def twice_or_more(ordered: Column) -> Column:
-        has_twin = F.filter(
+    def count(hashes: Column) -> Column:
+        suspects = _with_twin(F.transform(hashes, _keyed))
+        spelled = F.transform(suspects, lambda at: _keyed(phrase(word_list, at, size), at))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(_with_twin(spelled), in_windows_at))
+
+    repeated = let(_window_hashes(word_list, size), count)
+    return F.when(F.size(word_list) > size, repeated).otherwise(0)
+
+
+def _window_hashes(word_list: Column, size: int) -> Column:
+    """A hash of each window of `size` words, made of those of its two halves."""
+    if size == 1:
+        return F.transform(word_list, lambda word: F.xxhash64(word))
+    step = size // 2
+
+    def paired(halves: Column) -> Column:
+        count = F.size(halves) - step
+        firsts, seconds = F.slice(halves, 1, count), F.slice(halves, step + 1, count)
+        return F.zip_with(firsts, seconds, lambda a, b: F.shiftleft(a, step).bitwiseXOR(b))
+
+    return let(_window_hashes(word_list, size - step), paired)
+
+
+def _keyed(key: Column, start: Column) -> Column:
+    return F.struct(key.alias("key"), start.alias("start"))
+
+
+def _with_twin(entries: Column) -> Column:
+    """The `start` of each entry whose `key` occurs more than once."""
+
+    def equal_to_neighbour(ordered: Column) -> Column:
+        return F.filter(
             ordered,
-            lambda entry, i: (entry.window == F.get(ordered, i - 1).window)
-            | (entry.window == F.get(ordered, i + 1).window),
+            lambda own, i: own.key.isin(F.get(ordered, i - 1).key, F.get(ordered, i + 1).key),
         )
-        return let(has_twin.start, in_windows_at)
-
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-        # Most texts repeat nothing, and a hash set shows that more cheaply than a sort.
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), twice_or_more))
 
-    starts = F.sequence(F.lit(0), F.size(word_list) - size)
-    windows = F.transform(starts, lambda start: phrase(word_list, start, size))
-    return F.when(F.size(word_list) > size, let(windows, count)).otherwise(0)
+    return let(F.sort_array(entries), equal_to_neighbour).start
