@@ -38,7 +38,6 @@ _REPLIES = "block long, bucket long, ids binary"
 # UTF-8 never holds this byte.
 _SEPARATOR = b"\xff"
 _REMEMBERED_WORDS = 1 << 19
-_DECODE_ROWS = 200_000
 
 
 def encode(
@@ -83,20 +82,19 @@ def decode(
 ) -> DataFrame:
     """`keys`, `token_ids` and the bytes that each row's ids stand for, as `decoded`.
 
-    The ids are joined to the table of token bytes. That is no larger than the vocabulary and is
-    broadcast, so a row's tokens stay together and nothing is shuffled. Every row is decoded. A null
-    list counts as empty, and a null or unknown id makes `decoded` null.
+    Each row's distinct ids are joined to the table of token bytes. That is no larger than the
+    vocabulary and is broadcast, so a row's tokens stay together and nothing is shuffled. Every row
+    is decoded. A null list counts as empty, and a null or unknown id makes `decoded` null.
     """
     tokens = ((rank, token) for token, rank in vocabulary.ranks.items())
     table = local_table(encoded.sparkSession, tokens, "token_id int, piece binary")
-    ids = F.col("token_ids").cast("array<int>")
-    pieces = (
-        encoded.select(*_numbered(keys), F.posexplode_outer(ids).alias("position", "token_id"))
-        .join(F.broadcast(table), "token_id", "left")
-        .fillna({"position": -1})
-    )
-    schema = pieces.drop("position", "token_id", "piece").schema.toNullable()
-    schema = schema.add("token_ids", ArrayType(IntegerType())).add("decoded", BinaryType())
+    ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array()).alias("token_ids")
+    rows = encoded.select(*_numbered(keys), ids)
+    # A row per distinct id, the first of which also holds the whole list.
+    zipped = "arrays_zip(array_distinct(token_ids), array(token_ids))"
+    exploded = rows.selectExpr(*rows.columns[:-1], f"inline({zipped}) AS (token_id, token_ids)")
+    pieces = exploded.join(F.broadcast(table), "token_id", "left")
+    schema = rows.schema.toNullable().add("decoded", BinaryType())
     return pieces.mapInArrow(_concatenated, schema).toDF(*keys, "token_ids", "decoded")
 
 
@@ -185,34 +183,25 @@ def _reassembled(layouts: pa.Table, replies: pa.Table) -> pa.Table:
 
 
 def _concatenated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather consecutive rows of tokens into documents, which may span batches."""
-    pending, rows = [], 0
+    """Gather the joined rows of documents. Each starts at the row that holds its `token_ids`."""
+    pending = []
     for batch in batches:
-        firsts = np.flatnonzero(batch["position"].to_numpy() <= 0)
-        if rows >= _DECODE_ROWS and len(firsts):
+        firsts = np.flatnonzero(batch["token_ids"].is_valid())
+        if pending and len(firsts):
             yield _documents(pa.concat_batches([*pending, batch.slice(0, firsts[0])]))
-            batch, pending, rows = batch.slice(firsts[0]), [], 0
+            batch, pending = batch.slice(firsts[0]), []
         pending.append(batch)
-        rows += batch.num_rows
-    if rows:
+    if pending:
         yield _documents(pa.concat_batches(pending))
 
 
-def _documents(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    """Whole documents from their tokens. An empty document has one row, at position -1."""
-    positions = tokens["position"].to_numpy()
-    if ((np.diff(positions, prepend=-1) != 1) & (positions > 0)).any():
-        raise RuntimeError("The tokens of a document did not arrive in order")
-    firsts, is_token = np.flatnonzero(positions <= 0), positions >= 0
-    lasts = np.append(firsts[1:], len(positions)) - 1
-    offsets = np.append(0, np.cumsum(positions[lasts] + 1)).astype(np.int32)
-    ids, pieces = (
-        pa.ListArray.from_arrays(offsets, tokens[name].filter(is_token))
-        for name in ("token_id", "piece")
-    )
-    keys = tokens.drop_columns(["position", "token_id", "piece"]).take(firsts)
-    decoded = pc.binary_join(pieces, pa.scalar(b"", pieces.type.value_type))
-    return keys.append_column("token_ids", ids).append_column("decoded", decoded)
+def _documents(joined: pa.RecordBatch) -> pa.RecordBatch:
+    """Whole documents, with the joined bytes put at every position of their tokens."""
+    rows = joined.drop_columns(["token_id", "piece"]).filter(joined["token_ids"].is_valid())
+    ids = rows["token_ids"]
+    pieces = joined["piece"].take(pc.index_in(ids.flatten(), joined["token_id"]))
+    by_document = pa.ListArray.from_arrays(ids.offsets, pieces)
+    return rows.append_column("decoded", pc.binary_join(by_document, pa.scalar(b"", pieces.type)))
 
 
 def _pack(numbers: np.ndarray) -> bytes:
