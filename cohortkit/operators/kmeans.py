@@ -1,15 +1,12 @@
-"""Euclidean K-Means on all rows, in few passes.
+"""Euclidean K-Means in which every step, seeding included, is a pass over all rows.
 
-Passes over the table are what a fit costs at scale. Starting centres therefore come from several
-independent fits of a coreset, after which Lloyd iterations on all rows settle within a few
-passes, and fits with different numbers of clusters share each pass. MLlib's estimator has no
-restarts, cannot start from given centres and scans the table separately for every fit.
+Passes over the table are what a fit costs at scale, so all restarts and all numbers of clusters
+share each pass, and momentum shortens the slow drift at the end. MLlib's estimator has no restarts,
+cannot start from given centres and scans the table separately for every fit.
 """
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,16 +18,21 @@ from cohortkit.model import SegmentModel
 from cohortkit.operators.arrays import nearest
 from cohortkit.operators.assignment import assign
 from cohortkit.operators.catalog import ids_by_spend_rank
-from cohortkit.operators.points import Candidate, Points, scaled_points
+from cohortkit.operators.points import Points, scaled_points
 from cohortkit.operators.scaling import fit_scaler
 from cohortkit.settings import DEFAULTS, Settings
 
-STARTS = 8
-
+STARTS = 10
 # Centres have converged when their squared movements sum to at most this.
-_MOVEMENT_TOLERANCE = 1e-4
-# A fit is accepted when at most this share of the rows is nearer to another cluster's mean.
-_STRAY_SHARE = 0.005
+MOVEMENT_TOLERANCE = 1e-4
+
+# After every so many passes, the worse half of the remaining starts is given up.
+_PASSES_PER_HALVING = 4
+_MOMENTUM = 0.7
+
+
+class TooFewRowsError(ValueError):
+    """There are fewer distinct rows than clusters."""
 
 
 @dataclass(frozen=True)
@@ -61,14 +63,45 @@ class Refinement(NamedTuple):
     iterations: int
 
 
-class _Step(NamedTuple):
-    """What assigning all rows to `centres` gave. `switched` rows had another cluster before."""
+class Step(NamedTuple):
+    """What assigning all rows to `centres` gave."""
 
     centres: np.ndarray
     sizes: np.ndarray
     means: np.ndarray
     inertia: float
-    switched: int
+
+    @property
+    def is_settled(self) -> bool:
+        return np.square(self.means - self.centres).sum() <= MOVEMENT_TOLERANCE
+
+
+@dataclass
+class _Fit:
+    """One start on its way to `k` clusters. `centres` are those for its next pass."""
+
+    k: int
+    start: int
+    centres: np.ndarray
+    last: Step | None = None
+    is_done: bool = False
+
+    def advance(self, step: Step) -> None:
+        """Move the centres to the means, or beyond while they keep going the same way.
+
+        The centres of empty clusters are dropped, to be drawn anew. The fit is done when a pass has
+        confirmed means that had settled already, so its last step describes the saved centres.
+        """
+        self.centres = step.means[step.sizes > 0]
+        if len(self.centres) < self.k:
+            return
+        before, self.last = self.last, step
+        if before and step.is_settled:
+            self.is_done = before.is_settled
+        elif before and step.inertia < before.inertia:
+            drift = step.means - before.means
+            if np.vdot(drift, step.means - step.centres) > 0:
+                self.centres = step.means + _MOMENTUM * drift
 
 
 def fit_clusterings(
@@ -77,38 +110,65 @@ def fit_clusterings(
     cluster_counts: Sequence[int],
     settings: Settings = DEFAULTS,
     key: str | None = None,
+    if_possible: Sequence[int] = (),
 ) -> dict[int, Clustering]:
     """Standardise `rows` and cluster them once for each of `cluster_counts`.
 
-    Clusters are numbered from 0 by falling mean `total_spend`, a column that `rows` must have.
-    There are fewer clusters than asked for only if there are fewer distinct rows. Name a unique
-    `key`, if there is one, to get the same fit however the rows are partitioned.
+    Clusters are numbered from 0 by falling mean `total_spend`, a column that `rows` must have. None
+    is empty: with too few distinct rows the fit stops, or leaves out the counts `if_possible`.
+    Seeds are drawn by a hash of the features and `key`, so the same rows give the same clusters
+    however they are stored.
     """
     if not features:
         raise ValueError("There are no features to cluster on")
     scaler, row_count = fit_scaler(rows, features)
-    if row_count == 0:
-        raise ValueError("There are no rows to cluster")
-    search = partial(_search, tuple(cluster_counts), settings.max_iterations)
     with scaled_points(rows, scaler, key, settings.seed) as points:
-        starts = points.best_starts(search, row_count, STARTS)
-        centres = {k: starts[k].reshape(-1, len(features)) for k in cluster_counts}
-        steps = _settle(points, centres, _STRAY_SHARE * row_count, settings.max_iterations)
+        steps = best_splits(points, cluster_counts, settings.max_iterations, if_possible)
 
     clusterings = {}
     for k, step in steps.items():
-        occupied = np.flatnonzero(step.sizes).tolist()
-        fitted = {cluster: tuple(step.centres[cluster].tolist()) for cluster in occupied}
+        fitted = dict(enumerate(map(tuple, step.centres.tolist())))
         clustering = Clustering(
             SegmentModel(f"kmeans_{k}", scaler, fitted, row_count, settings.as_of),
-            {cluster: int(step.sizes[cluster]) for cluster in occupied},
-            {cluster: scaler.unscale(step.means[cluster]) for cluster in occupied},
+            dict(enumerate(step.sizes.tolist())),
+            dict(enumerate(map(scaler.unscale, step.means))),
             step.inertia,
         )
         clusterings[k] = clustering.renumbered(_spend_ranks(rows, clustering))
     return clusterings
 
 
+def best_splits(
+    points: Points, counts: Sequence[int], max_iterations: int, if_possible: Sequence[int] = ()
+) -> dict[int, Step]:
+    """For each number of clusters, the last step of the best of `STARTS` fits."""
+    seeds = _seeds(points, max([*counts, *if_possible]))
+    distinct = len(seeds[0])
+    if distinct < max(counts):
+        found = f"only {distinct} distinct" if distinct else "no"
+        raise TooFewRowsError(f"There are {found} rows to form {max(counts)} clusters")
+    rivals = {
+        k: [_Fit(k, start, centres[:k]) for start, centres in enumerate(seeds)]
+        for k in sorted({*counts, *if_possible})
+        if k <= distinct
+    }
+    for passes in range(1, max_iterations + 1):
+        running = [fit for fits in rivals.values() for fit in fits if not fit.is_done]
+        if not running:
+            break
+        _refill(points, running, passes)
+        for fit, step in zip(running, _lloyd_pass(points, [fit.centres for fit in running])):
+            fit.advance(step)
+        for fits in rivals.values():
+            # Rounding keeps the order of summation from choosing between equal splits.
+            fits.sort(key=lambda f: (np.float32(f.last.inertia if f.last else np.inf), f.start))
+            if passes % _PASSES_PER_HALVING == 0:
+                del fits[max(len(fits) // 2, 1) :]
+    if lacking := [k for k, fits in rivals.items() if fits[0].last is None]:
+        raise TooFewRowsError(f"The rows lie too close together to form {lacking[0]} clusters")
+    return {k: fits[0].last for k, fits in rivals.items()}
+
+
 def with_standard_ids(clustering: Clustering) -> Clustering:
     """Turn the spend ranks of `fit_clusterings` into the catalogue's segment ids."""
     return clustering.renumbered(dict(enumerate(ids_by_spend_rank(len(clustering.sizes)))))
@@ -119,9 +179,9 @@ def refine(rows: DataFrame, model: SegmentModel, max_iterations: int) -> Refinem
     centres = np.array([model.centres[segment] for segment in model.segment_ids])
     with scaled_points(rows, model.scaler) as points:
         for iterations in range(1, max_iterations + 1):
-            (step,) = _lloyd_pass(points, [(centres, None)])
+            (step,) = _lloyd_pass(points, [centres])
             centres = step.means
-            if np.square(step.means - step.centres).sum() <= _MOVEMENT_TOLERANCE:
+            if step.is_settled:
                 break
     sizes = dict(zip(model.segment_ids, step.sizes.tolist()))
     moved = dict(zip(model.segment_ids, map(tuple, centres.tolist())))
@@ -129,94 +189,62 @@ def refine(rows: DataFrame, model: SegmentModel, max_iterations: int) -> Refinem
     return Refinement(refined, sizes, iterations)
 
 
-def coreset_centres(
-    points: np.ndarray,
-    weights: np.ndarray,
-    k: int,
-    max_iterations: int,
-    random: np.random.Generator,
-) -> np.ndarray:
-    """One weighted K-Means fit of a coreset."""
-    centres = np.array(list(_spread_seeds(points, weights, k, random)))
-    weighted = np.asfortranarray(np.column_stack([weights, points * weights[:, None]]))
-    for _ in range(max_iterations):
-        totals = _cluster_totals(nearest(points, centres), weighted, len(centres))
-        previous, centres = centres, _means(totals, centres)
-        if np.square(centres - previous).sum() <= _MOVEMENT_TOLERANCE:
+def _seeds(points: Points, count: int) -> list[np.ndarray]:
+    """Per start, up to `count` distinct rows by k-means++ (Arthur and Vassilvitskii, 2007).
+
+    The first k of them seed k clusters, so each fit is independent of which others are asked for.
+    """
+    seeds = [np.empty((0, points.dimensions))] * STARTS
+    for drawn in range(count):
+        longer = _one_more(points, seeds, [drawn * STARTS + start for start in range(STARTS)])
+        if any(len(centres) == drawn for centres in longer):
             break
-    return centres
+        seeds = longer
+    return seeds
 
 
-def _spread_seeds(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> Iterator[np.ndarray]:
-    """Up to `k` distinct points, by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
-    gaps, odds = np.full(len(points), np.inf), weights
-    for drawn in range(k):
-        if not odds.any():
-            return
-        options = random.choice(points, 2 + int(math.log(k)) if drawn else 1, p=odds / odds.sum())
-        outcomes = [np.minimum(gaps, np.square(points - option).sum(axis=1)) for option in options]
-        best = np.argmin([outcome @ weights for outcome in outcomes])
-        gaps, odds = outcomes[best], outcomes[best] * weights
-        yield options[best]
+def _refill(points: Points, fits: Sequence[_Fit], passes: int) -> None:
+    """Draw new centres for the fits that have lost a cluster."""
+    for _ in range(max(fit.k - len(fit.centres) for fit in fits)):
+        short = [fit for fit in fits if len(fit.centres) < fit.k]
+        salts = [-passes * STARTS - fit.start for fit in short]
+        for fit, centres in zip(short, _one_more(points, [fit.centres for fit in short], salts)):
+            fit.centres = centres
 
 
-def _search(
-    cluster_counts: Sequence[int],
-    max_iterations: int,
-    points: np.ndarray,
-    weights: np.ndarray,
-    random: np.random.Generator,
-) -> list[Candidate]:
-    candidates, stream = [], random.integers(2**32)
-    for k in cluster_counts:
-        # A generator per k makes each fit independent of which others are asked for.
-        own_random = np.random.default_rng([stream, k])
-        centres = coreset_centres(points, weights, k, max_iterations, own_random)
-        cost = np.square(points - centres[nearest(points, centres)]).sum(axis=1) @ weights
-        candidates.append(Candidate(k, float(cost), centres.ravel().tolist()))
-    return candidates
-
-
-def _settle(
-    points: Points, starts: Mapping[int, np.ndarray], max_strays: float, max_iterations: int
-) -> dict[int, _Step]:
-    """Iterate all fits together. Each ends at a step that the step after it hardly changes."""
-    steps = dict(zip(starts, _lloyd_pass(points, [(start, None) for start in starts.values()])))
-    unsettled = list(steps)
-    for _ in range(max_iterations - 1):
-        following = _lloyd_pass(points, [(steps[k].means, steps[k].centres) for k in unsettled])
-        changed = {k: step for k, step in zip(unsettled, following) if step.switched > max_strays}
-        if not changed:
-            break
-        steps.update(changed)
-        unsettled = list(changed)
-    return steps
+def _one_more(points: Points, centre_sets: list[np.ndarray], salts: list[int]) -> list[np.ndarray]:
+    """Each set with a row drawn by its squared distance to the set, if any row lies apart."""
 
+    def gaps(batch: np.ndarray) -> list[np.ndarray]:
+        return [
+            np.min([np.square(batch - centre).sum(axis=1) for centre in centres], axis=0)
+            if len(centres)
+            else np.ones(len(batch))
+            for centres in centre_sets
+        ]
 
-def _lloyd_pass(
-    points: Points, fits: Sequence[tuple[np.ndarray, np.ndarray | None]]
-) -> list[_Step]:
-    """Assign all rows once for each pair of centres and, optionally, the centres before them."""
+    return [
+        centres if row is None else np.vstack([centres, row])
+        for centres, row in zip(centre_sets, points.draw(gaps, salts))
+    ]
+
+
+def _lloyd_pass(points: Points, centre_sets: Sequence[np.ndarray]) -> list[Step]:
+    """Assign all rows once for each set of centres."""
 
     def statistic(batch: np.ndarray) -> np.ndarray:
         counted = np.asfortranarray(np.column_stack([np.ones(len(batch)), batch]))
-        parts = [[np.square(batch).sum()]]
-        for centres, before in fits:
-            clusters = nearest(batch, centres)
-            switched = 0 if before is None else np.count_nonzero(clusters != nearest(batch, before))
-            parts += [[switched], _cluster_totals(clusters, counted, len(centres)).ravel()]
-        return np.concatenate(parts)
-
-    lengths = [1] + [1 + centres.size + len(centres) for centres, _ in fits]
+        totals = (_cluster_totals(nearest(batch, c), counted, len(c)).ravel() for c in centre_sets)
+        return np.concatenate([[np.square(batch).sum()], *totals])
+
+    lengths = [1] + [centres.size + len(centres) for centres in centre_sets]
     (squares,), *results = np.split(points.total(statistic), np.cumsum(lengths)[:-1])
     steps = []
-    for (centres, _), result in zip(fits, results):
-        totals = result[1:].reshape(len(centres), -1)
+    for centres, result in zip(centre_sets, results):
+        totals = result.reshape(len(centres), -1)
         sizes, means = totals[:, 0], _means(totals, centres)
         inertia = max(float(squares - sizes @ np.square(means).sum(axis=1)), 0.0)
-        steps.append(_Step(centres, sizes.astype(np.int64), means, inertia, int(result[0])))
+        steps.append(Step(centres, sizes.astype(np.int64), means, inertia))
     return steps
 
 

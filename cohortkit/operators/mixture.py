@@ -1,7 +1,8 @@
 """Soft segments: a Gaussian mixture with full covariances, fitted by expectation maximisation.
 
 MLlib's mixture starts at random and does not regularise its covariances, so one large group of
-equal profiles makes it singular. This fit starts from K-Means splits and floors each variance.
+equal profiles makes it singular. This fit starts from the best K-Means split and floors each
+variance. Every iteration is a pass over all rows.
 """
 
 import math
@@ -17,16 +18,15 @@ from cohortkit.functions.sql import dot_product, double
 from cohortkit.model import Scaler
 from cohortkit.operators.arrays import nearest
 from cohortkit.operators.catalog import ids_by_spend_rank
-from cohortkit.operators.kmeans import STARTS, coreset_centres
-from cohortkit.operators.points import Candidate, scaled_points
+from cohortkit.operators.kmeans import best_splits
+from cohortkit.operators.points import scaled_points
 from cohortkit.operators.scaling import fit_scaler, with_scaled
 from cohortkit.settings import DEFAULTS, Settings
 
 _ADDED_VARIANCE = 1e-6
 # A fit has converged when an iteration changes a row's probabilities by this much in total,
-# on average. Iterations on the coreset are cheap, so they go further.
-_TOLERANCE = 0.004
-_CORESET_TOLERANCE = 0.001
+# on average.
+_TOLERANCE = 0.002
 
 
 class _Gaussians(NamedTuple):
@@ -54,18 +54,16 @@ def fit_mixture(
 ) -> Mixture:
     """Fit `settings.segment_count` Gaussians to all rows and number them by mean `total_spend`."""
     scaler, row_count = fit_scaler(rows, features)
-    if row_count == 0:
-        raise ValueError("There are no rows to cluster")
     count = settings.segment_count
     with scaled_points(rows, scaler, key, settings.seed) as points:
-        search = partial(_search, count, settings.max_iterations)
-        gaussians, before = _maximise(points.best_starts(search, row_count, STARTS)[0], count), None
+        centres = best_splits(points, [count], settings.max_iterations)[count].centres
+        gaussians, before = _maximise(points.total(partial(_split_moments, centres)), count), None
         for _ in range(settings.max_iterations):
             change, *moments = points.total(partial(_statistic, gaussians, before))
-            if before is not None and change <= _TOLERANCE * row_count:
-                gaussians = before
-                break
+            has_converged = before is not None and change <= _TOLERANCE * row_count
             gaussians, before = _maximise(np.array(moments), count), gaussians
+            if has_converged:
+                break
 
     by_spend = np.argsort(-gaussians.means[:, list(features).index("total_spend")], kind="stable")
     by_id = by_spend[np.argsort(ids_by_spend_rank(count))]
@@ -101,14 +99,17 @@ def with_memberships(rows: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
-def _posteriors(points: np.ndarray, gaussians: _Gaussians) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities, a row per component, and each point's log likelihood up to a constant."""
+def _posteriors(points: np.ndarray, gaussians: _Gaussians) -> np.ndarray:
+    """Each point's probabilities, with a row per component."""
     matrices, log_peaks = gaussians.whitening()
     whitened = matrices @ (points.T - gaussians.means[:, :, None])
     logs = log_peaks[:, None] - np.einsum("kdn,kdn->kn", whitened, whitened) / 2
-    top = logs.max(axis=0)
-    odds = np.exp(logs - top)
-    return odds / odds.sum(axis=0), top + np.log(odds.sum(axis=0))
+    odds = np.exp(logs - logs.max(axis=0))
+    return odds / odds.sum(axis=0)
+
+
+def _split_moments(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+    return _moments(points, np.eye(len(centres))[:, nearest(points, centres)])
 
 
 def _moments(points: np.ndarray, memberships: np.ndarray) -> np.ndarray:
@@ -128,23 +129,6 @@ def _maximise(moments: np.ndarray, count: int) -> _Gaussians:
 
 
 def _statistic(gaussians: _Gaussians, before: _Gaussians | None, batch: np.ndarray) -> np.ndarray:
-    memberships, _ = _posteriors(batch, gaussians)
-    change = 0.0 if before is None else np.abs(memberships - _posteriors(batch, before)[0]).sum()
+    memberships = _posteriors(batch, gaussians)
+    change = 0.0 if before is None else np.abs(memberships - _posteriors(batch, before)).sum()
     return np.concatenate([[change], _moments(batch, memberships)])
-
-
-def _search(
-    count: int,
-    max_iterations: int,
-    points: np.ndarray,
-    weights: np.ndarray,
-    random: np.random.Generator,
-) -> list[Candidate]:
-    clusters = nearest(points, coreset_centres(points, weights, count, max_iterations, random))
-    memberships = np.eye(count)[:, clusters]
-    for _ in range(max_iterations):
-        moments, before = _moments(points, memberships * weights), memberships
-        memberships, log_likelihoods = _posteriors(points, _maximise(moments, count))
-        if np.abs(memberships - before).sum(axis=0) @ weights <= _CORESET_TOLERANCE * weights.sum():
-            break
-    return [Candidate(0, float(-log_likelihoods @ weights), moments.tolist())]

@@ -1,99 +1,96 @@
 """Scaled feature rows, held on the executors for the repeated passes of a fit."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from cohortkit.frames import cached, collect_summary, spread
-from cohortkit.functions.numeric import uniform_draw
+from cohortkit.functions.sql import quoted
 from cohortkit.model import Scaler
 from cohortkit.operators.arrays import as_matrix
 from cohortkit.operators.scaling import with_scaled
 
-CORESET_ROWS = 20_000
-
-# Beyond this many partitions, their partial sums are added up by Spark before they are fetched.
+# Beyond this many partitions, their partial results are combined by Spark before they are fetched.
 DIRECT_PARTIALS = 256
 
 _PARTIAL_SCHEMA = StructType().add("sums", ArrayType(DoubleType()))
-
-
-class Candidate(NamedTuple):
-    """Starting parameters for one of several problems, and their cost on the coreset."""
-
-    problem: int
-    cost: float
-    parameters: Sequence[float]
-
-
-Search = Callable[[np.ndarray, np.ndarray, np.random.Generator], list[Candidate]]
+_LEADER_SCHEMA = StructType().add("race", LongType()).add("leader", ArrayType(DoubleType()))
 
 
 class Points:
-    """Use `scaled_points` to get one."""
+    """The `coordinates` of a DataFrame's rows. Every method is one pass over all of them."""
 
-    def __init__(self, df: DataFrame, coordinates: list[str], seed: int):
+    def __init__(self, df: DataFrame, coordinates: list[str]):
         self._df = df
         self._coordinates = coordinates
-        self._seed = seed
         self._matrix = df.select(*coordinates)
         self._partitions = df.rdd.getNumPartitions()
+        self.dimensions = len(coordinates)
 
     def total(self, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """One pass over all points: the sum of `statistic`, a flat vector, over their batches."""
+        """The sum of `statistic`, a flat vector, over the batches of points."""
         coordinates = self._coordinates
-        zero = statistic(np.empty((0, len(coordinates))))
+        size = len(statistic(np.empty((0, len(coordinates)))))
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = sum((statistic(as_matrix(batch, coordinates)) for batch in batches), zero)
+            sums = sum((statistic(as_matrix(b, coordinates)) for b in batches), np.zeros(size))
             yield pa.record_batch({"sums": pa.array([sums], pa.list_(pa.float64()))})
 
         partials = self._matrix.mapInArrow(partial_sums, _PARTIAL_SCHEMA)
         if self._partitions <= DIRECT_PARTIALS:
-            return sum((np.array(row.sums) for row in partials.collect()), zero)
+            return sum((np.array(row.sums) for row in partials.collect()), np.zeros(size))
         totals = partials.select(F.posexplode("sums")).groupBy("pos").sum("col")
         return np.array([total for _, total in sorted(collect_summary(totals))])
 
-    def best_starts(self, search: Search, row_count: int, tries: int) -> dict[int, np.ndarray]:
-        """For each problem, the cheapest parameters that independent runs of `search` find.
+    def draw(
+        self, weights: Callable[[np.ndarray], list[np.ndarray]], salts: list[int]
+    ) -> list[np.ndarray | None]:
+        """For each salt, one point drawn in proportion to its weight; None if all weights are 0.
 
-        Each run is a task that gets a weighted coreset of about `CORESET_ROWS` points and its
-        own random generator. Half of the coreset is drawn evenly and half by squared distance
-        from the mean, which keeps small remote groups in it (Bachem, Lucic and Krause, 2018).
-        The points must be standardised.
+        `weights` gives a vector per salt. Each row's `ticket` and the salt decide when the row
+        would finish an exponential race at the rate of its weight, and the first one wins. The
+        outcome therefore does not depend on how the rows are partitioned.
         """
-        coordinates, seed = self._coordinates, self._seed
-        mean_square = f"({' + '.join(f'{x} * {x}' for x in coordinates)}) / {len(coordinates)}"
-        chance = f"least(1D, {CORESET_ROWS}D / {row_count} * (1 + {mean_square}) / 2) AS chance"
-        coreset = self._df.selectExpr("*", chance).where("draw <= chance")
-
-        def run(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by("draw")
-            random = np.random.default_rng([seed, rows["try"][0].as_py()])
-            found = search(as_matrix(rows, coordinates), 1 / np.asarray(rows["chance"]), random)
-            return pa.Table.from_pylist([candidate._asdict() for candidate in found])
-
-        candidates = (
-            coreset.withColumn("try", F.explode(F.lit(list(range(tries)))))
-            .repartitionById(tries, "try")
-            .groupBy("try")
-            .applyInArrow(run, "problem bigint, cost double, parameters array<double>")
-        )
-        cheapest_last = sorted(candidates.collect(), reverse=True)
-        return {problem: np.array(parameters) for problem, _, parameters in cheapest_last}
+        coordinates = self._coordinates
+
+        def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best = [[np.inf]] * len(salts)
+            for batch in filter(len, batches):
+                points, tickets = as_matrix(batch, coordinates), np.asarray(batch["ticket"])
+                for race, (salt, rates) in enumerate(zip(salts, weights(points))):
+                    with np.errstate(divide="ignore", over="ignore"):
+                        times = -np.log(_uniform(tickets, salt)) / rates
+                    best[race] = min(best[race], [times.min(), *points[times.argmin()]])
+            yield pa.record_batch({"race": np.arange(len(salts)), "leader": best})
+
+        found = self._df.mapInArrow(leaders, _LEADER_SCHEMA)
+        if self._partitions > DIRECT_PARTIALS:
+            found = found.groupBy("race").agg(F.min("leader"))
+        winners = dict(sorted(found.collect(), reverse=True))
+        finishes = (winners.get(race, [np.inf]) for race in range(len(salts)))
+        return [np.array(point) if time < np.inf else None for time, *point in finishes]
 
 
 @contextmanager
 def scaled_points(
     rows: DataFrame, scaler: Scaler, key: str | None = None, seed: int = 0
 ) -> Iterator[Points]:
-    """`rows` in scaled units. A unique `key` makes fits independent of how rows are stored."""
+    """`rows` in scaled units. In draws, rows with the same features and `key` count once."""
     scaled, coordinates = with_scaled(rows, scaler)
-    with cached(spread(scaled.select(*coordinates, uniform_draw(key, seed).alias("draw")))) as df:
-        yield Points(df, coordinates, seed)
+    identity = [*scaler.features, key] if key else scaler.features
+    ticket = F.xxhash64(F.lit(seed), *map(quoted, identity)).alias("ticket")
+    with cached(spread(scaled.select(*coordinates, ticket))) as df:
+        yield Points(df, coordinates)
+
+
+def _uniform(tickets: np.ndarray, salt: int) -> np.ndarray:
+    """A number strictly between 0 and 1 for each ticket, by the SplitMix64 generator."""
+    bits = tickets.view(np.uint64) + salt * 0x9E3779B97F4A7C15 % 2**64
+    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+    return ((bits >> 12) + 0.5) / 2**52

@@ -4,26 +4,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.frames import collect_summary, local_table
+from cohortkit.frames import local_table
 from cohortkit.functions.sql import quoted
-from cohortkit.operators.assignment import stack_views
 from cohortkit.operators.kmeans import Clustering
-from cohortkit.operators.silhouette import estimated_silhouette
+from cohortkit.operators.silhouette_bounds import METHOD, bounded_silhouettes
+
+_SCORES = (
+    "k int, inertia double, silhouette double, silhouette_error double, silhouette_method string"
+)
 
 
 def sweep_scores(
-    rows: DataFrame, clusterings: Mapping[int, Clustering], key: str | None, seed: int
+    rows: DataFrame, clusterings: Mapping[int, Clustering], tolerance: float
 ) -> DataFrame:
-    """Per number of clusters `k`: the inertia, and the silhouette in the features' own units."""
-    models = [clustering.model for clustering in clusterings.values()]
-    views = stack_views(rows, models, ["raw"], [key] if key else [])
-    scores = estimated_silhouette(views, models[0].features, ["model"], key, seed)
-    silhouettes = dict(collect_summary(scores.select("model", "overall_silhouette")))
-    table = [
-        (k, clustering.inertia, silhouettes[number])
-        for number, (k, clustering) in enumerate(clusterings.items())
-    ]
-    return local_table(rows.sparkSession, table, "k int, inertia double, silhouette double")
+    """Per number of clusters `k`: the inertia, and the silhouette in the features' own units.
+
+    The exact silhouette lies within `silhouette_error` of the one given.
+    """
+    scores = bounded_silhouettes(rows, [fit.model for fit in clusterings.values()], tolerance)
+    table = [(k, clusterings[k].inertia, *score, METHOD) for k, score in zip(clusterings, scores)]
+    return local_table(rows.sparkSession, table, _SCORES)
 
 
 def cluster_profiles(spark: SparkSession, clusterings: Mapping[int, Clustering]) -> DataFrame:

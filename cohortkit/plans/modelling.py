@@ -24,8 +24,9 @@ def k_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -
     """Fit each number of clusters in `settings.sweep`; report clusters, inertia and silhouette."""
     members = Tables(spark, data_dir).complete_profiles()
     clusterings = kmeans.fit_clusterings(members, FEATURES, settings.sweep, settings, "customer_id")
-    scores = sweep_scores(members, clusterings, "customer_id", settings.seed)
-    return cluster_profiles(spark, clusterings).join(scores, "k")
+    scores = sweep_scores(members, clusterings, settings.silhouette_tolerance)
+    profiles = cluster_profiles(spark, clusterings)
+    return profiles.join(scores.select("k", "inertia", "silhouette"), "k")
 
 
 def finer_segments(

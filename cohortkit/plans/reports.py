@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from cohortkit.frames import collect_summary, computed_summary, concurrently
 from cohortkit.operators import reporting
+from cohortkit.operators.assignment import assign
 from cohortkit.operators.catalog import with_actions, with_details, with_names
 from cohortkit.operators.insights import analytics_document
 from cohortkit.operators.pca import fit_components
 from cohortkit.operators.profiling import describe
-from cohortkit.operators.silhouette import estimated_silhouette
+from cohortkit.operators.silhouette_bounds import METHOD, bounded_silhouettes
 from cohortkit.plans.members import labelled_members
 from cohortkit.schema import FEATURES
 from cohortkit.settings import DEFAULTS, Settings
@@ -25,20 +26,22 @@ def analytics_report(
     Also overwrites `analytics.json`, which adds catalogue details and the key insights.
     """
     tables = Tables(spark, data_dir)
-    members = labelled_members(tables, settings)
+    profiles, model = tables.complete_profiles(), tables.model_in_service(settings)
+    members = assign(profiles, model)
     summaries = reporting.segment_summary(members)
-    described, figures, components, silhouettes = concurrently(
+    described, figures, components, (silhouette,) = concurrently(
         spark,
         lambda: computed_summary(with_details(summaries, tables.catalog())),
         lambda: collect_summary(reporting.insight_figures(members)),
         lambda: fit_components(members, FEATURES),
-        lambda: estimated_silhouette(members, FEATURES, key="customer_id", seed=settings.seed),
+        lambda: bounded_silhouettes(profiles, [model], settings.silhouette_tolerance),
     )
-    any_segment = silhouettes.first()
     model_info = {
         "algorithm": "K-Means",
         "features_used": len(FEATURES),
-        "silhouette_score": any_segment.overall_silhouette if any_segment else None,
+        "silhouette_score": silhouette.value,
+        "silhouette_error": silhouette.error,
+        "silhouette_method": METHOD,
         "pca_variance_explained": components.variance_explained,
     }
     document = analytics_document(

@@ -17,7 +17,7 @@ from cohortkit.operators.catalog import with_names
 from cohortkit.operators.quantiles import exact_median
 from cohortkit.operators.reporting import segment_profiles
 from cohortkit.operators.sweep import sweep_scores
-from cohortkit.schema import CAMPAIGN_SCHEMA, CATEGORY_COLUMNS, require_columns
+from cohortkit.schema import CAMPAIGN_SCHEMA, CATEGORY_COLUMNS, key_columns, require_columns
 from cohortkit.settings import Settings
 from cohortkit.sources.csv_files import write_name_list
 from cohortkit.sources.folder import Folder
@@ -81,7 +81,7 @@ def select(engineered: DataFrame, out: Folder, settings: Settings) -> DataFrame:
     """Write the most variable columns as `MODEL_READY`. Returns the ranking of all columns."""
     ranking = computed_summary(selection.rank_by_variance(engineered, settings.feature_count))
     selected = selection.selected_features(ranking)
-    stored = out.write_table(MODEL_READY, engineered.select("customer_id", *selected))
+    stored = out.write_table(MODEL_READY, engineered.select(*key_columns(engineered), *selected))
     concurrently(
         out.spark,
         lambda: out.write_table("audit/variance_ranking", ranking.coalesce(1)),
@@ -96,29 +96,28 @@ def train(
     selected: Sequence[str],
     out: Folder,
     settings: Settings,
-    key: str | None = None,
     sweep: Sequence[int] = (),
 ) -> DataFrame:
     """Fit and save the model, and label the complete rows. Returns the table `LABELLED`.
 
     Rows that miss a feature are quarantined. The numbers of clusters in `sweep` are fitted in
-    the same passes and scored for comparison. `key` names a unique column, if there is one.
-    The model reaches the folder `MODEL` last, after its saved copy has been checked.
+    the same passes and scored for comparison. The model reaches the folder `MODEL` last, after
+    its saved copy has been checked.
     """
     complete = table.where(all_finite(selected))
-    counts = sorted({settings.segment_count, *sweep})
+    counts = [settings.segment_count]
     clusterings, *_ = concurrently(
         out.spark,
-        lambda: kmeans.fit_clusterings(complete, selected, counts, settings, key),
+        lambda: kmeans.fit_clusterings(complete, selected, counts, settings, "customer_id", sweep),
         lambda: out.write_table("audit/feature_scales", _feature_scales(table, selected)),
         lambda: out.write_table("quarantine/incomplete_rows", _incomplete_rows(table, selected)),
     )
     model = kmeans.with_standard_ids(clusterings[settings.segment_count]).model
 
     outputs = {LABELLED: lambda: assign(complete, model)}
-    if sweep:
-        swept = {k: clusterings[k] for k in sweep}
-        outputs["audit/cluster_sweep"] = lambda: sweep_scores(complete, swept, key, settings.seed)
+    if swept := {k: clusterings[k] for k in sweep if k in clusterings}:
+        tolerance = settings.silhouette_tolerance
+        outputs["audit/cluster_sweep"] = lambda: sweep_scores(complete, swept, tolerance)
     labelled, *_ = out.write_tables(outputs)
 
     sizes = _sizes_under_saved_copy(labelled, model, out.subfolder("model_candidate"))
@@ -149,7 +148,7 @@ def analyse(
                 "segment_id", "segment_name", "customers", *selected
             ),
             "customer_map": lambda: placed.select(
-                "customer_id", *components.names, "segment_id", "segment_name"
+                *key_columns(placed), *components.names, "segment_id", "segment_name"
             ),
         }
     )

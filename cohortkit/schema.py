@@ -27,6 +27,10 @@ WHOLE_FEATURES = (
 MONEY_FEATURES = ("total_spend", "income")
 FEATURES = WHOLE_FEATURES + MONEY_FEATURES
 
+# What names a row rather than measures it. Rows from delivered files have all three.
+LINE_KEY = ("file_id", "line_no")
+KEY_COLUMNS = (*LINE_KEY, "customer_id")
+
 CATEGORY_COLUMNS = ("education", "marital_status")
 SPEND_COLUMNS = (
     "mnt_wines",
@@ -104,7 +108,12 @@ def require_columns(df: DataFrame, columns: Iterable[str], table: str) -> DataFr
     return df
 
 
-def numeric_columns(df: DataFrame, exclude: Iterable[str] = ("customer_id",)) -> list[str]:
+def key_columns(df: DataFrame) -> list[str]:
+    """Those of `KEY_COLUMNS` that `df` has."""
+    return [column for column in KEY_COLUMNS if column in df.columns]
+
+
+def numeric_columns(df: DataFrame, exclude: Iterable[str] = KEY_COLUMNS) -> list[str]:
     """Names of the numeric columns that are measures rather than keys."""
     excluded = set(exclude)
     return [

@@ -21,6 +21,8 @@ FORM_BOUNDS = {
     "total_purchases": (0, 50),
     "total_spend": (0, 3_000),
 }
+# The steps of the form's sliders, where they are not 1.
+FORM_STEPS = {"customer_tenure": 10, "income": 1_000, "total_spend": 10}
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,8 @@ class Settings:
         feature_count: How many columns of highest variance the model is trained on.
         segment_count: How many segments the model has.
         sweep: The numbers of clusters to compare when choosing `segment_count`.
+        silhouette_tolerance: How far a reported silhouette may be from the exact one.
+        table_format: How stages store their tables: 'parquet' or 'csv'.
         model_name: The model in service, among those in the `segment_models` table.
         model_locations: Folders of saved models, most preferred first. If any are given, the
             model in service comes from them and not from the table.
@@ -48,10 +52,13 @@ class Settings:
     marital_recodes: Mapping[str, str] = field(default_factory=MARITAL_RECODES.copy)
     education_levels: Mapping[str, int] = field(default_factory=EDUCATION_LEVELS.copy)
     form_bounds: Mapping[str, tuple[float, float]] = field(default_factory=FORM_BOUNDS.copy)
+    form_steps: Mapping[str, float] = field(default_factory=FORM_STEPS.copy)
     histogram_bins: int = 50
     feature_count: int = 8
     segment_count: int = 3
     sweep: tuple[int, ...] = tuple(range(2, 13))
+    silhouette_tolerance: float = 0.02
+    table_format: str = "parquet"
     seed: int = 42
     max_iterations: int = 300
     model_name: str = "current"

@@ -38,12 +38,34 @@ def silhouettes(points: np.ndarray, labels: np.ndarray, power: int = 1) -> np.nd
     return scores
 
 
+def mean_silhouettes(points: np.ndarray, *labellings: np.ndarray) -> list[float]:
+    """The exact mean silhouette under each labelling, from all distances, a block at a time."""
+    centred = points - points.mean(axis=0)
+    squares, ones = np.square(centred).sum(axis=1), np.ones(len(points))
+    left = np.column_stack([centred, squares, ones]).astype(np.float32)
+    right = np.vstack([-2 * centred.T, ones, squares]).astype(np.float32)
+    memberships = [np.equal.outer(np.array(labels), np.unique(labels)) for labels in labellings]
+    columns = np.hstack(memberships).astype(np.float32)
+    blocks = np.array_split(left, len(points) // 64 + 1)
+    sums = np.vstack([np.sqrt(np.abs(block @ right)) @ columns for block in blocks])
+    means = []
+    for is_own in memberships:
+        own_sums, sums = np.hsplit(sums, [is_own.shape[1]])
+        sizes = is_own.sum(axis=0)
+        a = own_sums[is_own] / np.maximum(is_own @ sizes - 1, 1)
+        b = np.where(is_own, np.inf, own_sums / sizes).min(axis=1)
+        means.append(float(np.mean((is_own @ sizes > 1) * (b - a) / np.maximum(a, b))))
+    return means
+
+
 def cluster_means(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    return np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+    sizes = np.bincount(labels)
+    sums = np.column_stack([np.bincount(labels, column) for column in points.T])
+    return sums[sizes > 0] / sizes[sizes > 0, None]
 
 
 def closest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argmin([distances_from(centre, points) for centre in centres], axis=0)
+    return np.argmin(np.square(centres).sum(axis=1) - 2 * points @ centres.T, axis=1)
 
 
 def inertia(points: np.ndarray, labels: np.ndarray) -> float:

@@ -33,6 +33,11 @@ def data(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["large_data", "medium_data", "awkward_data"])
+def fitted_data(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def by_customer(df, index: pd.Index) -> pd.DataFrame:
     """The result in the order of `index`, after checking that it has each of its customers once."""
     result = df.toArrow().to_pandas().set_index("customer_id")
@@ -46,9 +51,9 @@ def assert_standard_segments(table: pd.DataFrame, labels: pd.Series, features=FE
     assert list(mean_spend.sort_values().index) == [1, 0, 2]
 
 
-def test_training_finds_a_good_split_and_records_its_evidence(spark, data, tmp_path):
-    table = members(data)
-    result = segmentation.train_segment_model(spark, data, tmp_path)
+def test_training_finds_a_good_split_and_records_its_evidence(spark, fitted_data, tmp_path):
+    table = members(fitted_data)
+    result = segmentation.train_segment_model(spark, fitted_data, tmp_path)
     labels = by_customer(result, table.index).segment_id
     assert_standard_segments(table, labels)
 
@@ -56,10 +61,11 @@ def test_training_finds_a_good_split_and_records_its_evidence(spark, data, tmp_p
     assert sorted(sweep.index) == list(range(2, 13))
     points = matrix(table)
     assert sweep.inertia[3] == pytest.approx(brute_force.inertia(standardized(points), labels))
-    exact = brute_force.silhouettes(points, labels).mean()
-    assert sweep.silhouette[3] == pytest.approx(exact, abs=0.02)
+    (exact,) = brute_force.mean_silhouettes(points, labels)
+    assert sweep.silhouette[3] == pytest.approx(exact, abs=sweep.silhouette_error[3] + 1e-5)
+    assert sweep.silhouette_error.max() <= 0.02
 
-    profiles = pd.read_parquet(f"{data}/customer_profiles.parquet")
+    profiles = pd.read_parquet(f"{fitted_data}/customer_profiles.parquet")
     quarantined = pd.read_parquet(tmp_path / "quarantine/incomplete_rows")
     assert len(quarantined) == len(profiles) - len(table)
     missing = pd.read_parquet(tmp_path / "audit/feature_scales").set_index("feature").missing
@@ -69,33 +75,41 @@ def test_training_finds_a_good_split_and_records_its_evidence(spark, data, tmp_p
     assert sizes == labels.astype(str).value_counts().to_dict()
 
 
-def test_a_whole_run_clusters_the_selected_features_with_repeats_counted(spark, data):
-    sql = connect(data)
+def test_a_whole_run_clusters_the_selected_features_with_repeats_counted(spark, fitted_data):
+    sql = connect(fitted_data)
     selected = sql.sql(VARIANCE_RANKING).df().query("selected").feature
     table = sql.sql(f"WITH {ENGINEERED} FROM engineered").df().set_index("customer_id")
     table = table.dropna(subset=selected)
-    result = by_customer(segmentation.run_segmentation(spark, data), table.index)
+    result = by_customer(segmentation.run_segmentation(spark, fitted_data), table.index)
     assert_standard_segments(table, result.segment_id, selected)
     assert list(result.total_spend) == list(table.total_spend)
     names = dict(sql.sql("SELECT segment_id, segment_name FROM segment_catalog").fetchall())
     assert list(result.segment_name) == [names.get(segment) for segment in result.segment_id]
 
 
-def test_retraining_clusters_the_newest_records(spark, data):
-    sql = connect(data)
+def test_one_file_and_seven_files_give_the_same_labels(spark, large_data, tmp_path):
+    export = Tables(spark, large_data).export().repartition(7)
+    export.write.parquet(f"{tmp_path}/campaign_customers.parquet")
+    (tmp_path / "segment_catalog.parquet").symlink_to(f"{large_data}/segment_catalog.parquet")
+    one, seven = (segmentation.run_segmentation(spark, data) for data in (large_data, tmp_path))
+    assert sorted(one.collect()) == sorted(seven.collect())
+
+
+def test_retraining_clusters_the_newest_records(spark, fitted_data):
+    sql = connect(fitted_data)
     sql.sql(f"CREATE TABLE newest AS {CURRENT_RECORDS}")
     sql.sql("CREATE OR REPLACE VIEW campaign_customers AS FROM newest")
     table = sql.sql(f"WITH {ENGINEERED} FROM engineered").df().set_index("customer_id")
     table = table.dropna(subset=FEATURES)
-    result = by_customer(updates.retrain_on_updates(spark, data), table.index)
+    result = by_customer(updates.retrain_on_updates(spark, fitted_data), table.index)
     assert_standard_segments(table, result.segment_id)
     assert list(result.was_updated) == list(table.update_id.notna())
     assert list(result.total_spend) == list(table.total_spend)
 
 
-def test_finer_splits_are_good_and_ordered_by_spend(spark, data, tmp_path):
-    table = members(data)
-    result = modelling.finer_segments(spark, data, tmp_path)
+def test_finer_splits_are_good_and_ordered_by_spend(spark, fitted_data, tmp_path):
+    table = members(fitted_data)
+    result = modelling.finer_segments(spark, fitted_data, tmp_path)
     profiles = pd.read_parquet(tmp_path / "cluster_profiles").set_index(["k", "cluster_no"])
     for k in (4, 5):
         labels = by_customer(result.where(f"k = {k}"), table.index).cluster_no
@@ -106,11 +120,12 @@ def test_finer_splits_are_good_and_ordered_by_spend(spark, data, tmp_path):
         assert list(profiles.loc[k].customers) == list(np.bincount(labels))
 
 
-def test_the_sweep_reports_good_fits_for_every_k(spark, data):
-    points = matrix(members(data))
+def test_the_sweep_reports_good_fits_for_every_k(spark, fitted_data):
+    points = matrix(members(fitted_data))
     scaled = standardized(points)
-    result = modelling.k_sweep(spark, data).toPandas().sort_values(["k", "cluster_no"])
+    result = modelling.k_sweep(spark, fitted_data).toPandas().sort_values(["k", "cluster_no"])
     assert len(result) == 77
+    labellings = []
     for k, clusters in result.groupby("k"):
         centres = (matrix(clusters) - points.mean(axis=0)) / points.std(axis=0)
         labels = brute_force.closest(scaled, centres)
@@ -122,8 +137,9 @@ def test_the_sweep_reports_good_fits_for_every_k(spark, data):
         if k in (2, 6, 12):
             best = brute_force.inertia(scaled, brute_force.best_split(scaled, k))
             assert clusters.inertia.max() <= 1.05 * best
-            exact = brute_force.silhouettes(points, labels).mean()
-            assert list(clusters.silhouette) == pytest.approx([exact] * k, abs=0.02)
+        labellings.append(labels)
+    exact = np.repeat(brute_force.mean_silhouettes(points, *labellings), range(2, 13))
+    assert list(result.silhouette) == pytest.approx(exact, abs=0.02)
 
 
 def test_refining_repeats_plain_lloyd_iterations(spark, data, tmp_path):
@@ -145,10 +161,10 @@ def test_refining_repeats_plain_lloyd_iterations(spark, data, tmp_path):
     assert np.array(list(saved.centres.values())) == pytest.approx(centres)
 
 
-def test_the_mixture_has_converged_and_beats_the_best_hard_split(spark, data):
-    table = members(data)
+def test_the_mixture_has_converged_and_beats_the_best_hard_split(spark, fitted_data):
+    table = members(fitted_data)
     points = standardized(matrix(table))
-    result = by_customer(modelling.mixture_segments(spark, data), table.index)
+    result = by_customer(modelling.mixture_segments(spark, fitted_data), table.index)
     memberships = matrix(result, ["p0", "p1", "p2"])
     assert memberships.sum(axis=1) == pytest.approx(1)
     assert list(result.segment_id) == list(memberships.argmax(axis=1))
@@ -194,9 +210,9 @@ def test_silhouette_estimates_cover_every_model_and_space(spark, data):
         assert estimate == pytest.approx(exact, abs=0.02)
 
 
-def test_the_analytics_document_is_computed_from_the_members(spark, data, tmp_path):
-    table = members(data)
-    report = reports.analytics_report(spark, data, tmp_path).toPandas().sort_values("segment_id")
+def test_the_analytics_document_is_computed_from_the_members(spark, fitted_data, tmp_path):
+    table = members(fitted_data)
+    report = reports.analytics_report(spark, fitted_data, tmp_path).sort("segment_id").toPandas()
     means = table.groupby("segment_id")[list(FEATURES)].mean()
     sizes = table.groupby("segment_id").size()
     assert list(report.customers) == list(sizes)
@@ -211,13 +227,15 @@ def test_the_analytics_document_is_computed_from_the_members(spark, data, tmp_pa
     ]:
         assert list(report[column]) == list(means[feature].round(decimals))
     explained = brute_force.principal_components(matrix(table))[1].sum()
-    exact = brute_force.silhouettes(matrix(table), table.segment_id).mean()
+    (exact,) = brute_force.mean_silhouettes(matrix(table), table.segment_id)
     assert report.pca_variance_explained.to_numpy() == pytest.approx(explained)
     assert report.silhouette_score.to_numpy() == pytest.approx(exact, abs=0.02)
 
     document = json.loads((tmp_path / "analytics.json").read_text())
     assert (document["total_customers"], document["num_segments"]) == (len(table), 3)
     assert [segment["id"] for segment in document["segments"]] == [0, 1, 2]
+    quality = document["model_info"]
+    assert abs(quality["silhouette_score"] - exact) - 1e-5 <= quality["silhouette_error"] <= 0.02
     assert document["segments"][2]["icon"] == "barrel"
     insights = {insight["type"]: insight for insight in document["key_insights"]}
     assert list(insights) == ["revenue", "warning", "behavior", "opportunity"]
