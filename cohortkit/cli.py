@@ -25,6 +25,8 @@ from cohortkit.plans import (
 )
 from cohortkit.session import build_session
 from cohortkit.settings import Settings
+from cohortkit.sources.csv_files import write_csv
+from cohortkit.sources.folder import Folder
 
 _JOB_MODULES = (
     segmentation,
@@ -71,10 +73,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         given["settings"] = replace(parameters["settings"].default, **changes)
 
     result = job(spark or build_session(), **given)
-    if "save" in options:
-        result.write.save(options["save"], options["format"])
-    else:
+    if "save" not in options:
         result.show(truncate=40)
+    elif options["format"] == "csv":
+        write_csv(result, Folder(result.sparkSession, options["save"]), "", mode="error")
+    else:
+        result.write.save(options["save"], options["format"])
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -96,13 +100,15 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     option = command.add_argument
     option("--data", dest="data_dir", required=True, help="the folder of input tables")
     option("--save", metavar="PATH", help="write the job's result to this new folder")
-    option("--format", choices=("parquet", "json"), default="parquet", help="for --save")
+    option("--format", choices=("parquet", "json", "csv"), default="parquet", help="for --save")
     for name, parameter in inspect.signature(job).parameters.items():
         flag, default = f"--{name.replace('_', '-')}", parameter.default
         if name == "output_dir":
             option("--output", dest=name, help="the folder for the job's tables and models")
         elif name == "settings":
             _add_settings(command.add_argument_group("settings").add_argument)
+        elif name == "run_dates":
+            option(flag, type=date.fromisoformat, nargs="+", metavar="DATE")
         elif default is False:
             option(flag, action="store_true")
         elif isinstance(default, str | int | float):
@@ -117,6 +123,8 @@ def _add_settings(option: Callable[..., argparse.Action]) -> None:
     option("--feature-count", type=int, help="how many columns to select")
     option("--segment-count", type=int, help="how many segments to fit")
     option("--sweep", type=int, nargs="+", metavar="K", help="the cluster counts to compare")
+    option("--silhouette-tolerance", type=float, help="how far a silhouette may be off")
+    option("--table-format", choices=("parquet", "csv"), help="how stages store their tables")
     option("--seed", type=int)
     option("--model-name", help="the model to use from the segment_models table")
     option("--model-locations", nargs="+", metavar="FOLDER", help="use a saved model instead")

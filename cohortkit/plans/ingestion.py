@@ -7,7 +7,7 @@ from cohortkit.frames import cached, spread
 from cohortkit.operators.csv_lines import infer_types, parse_lines
 from cohortkit.schema import CAMPAIGN_SCHEMA
 from cohortkit.sources.csv_files import read_csv, write_csv
-from cohortkit.sources.folder import output_folder
+from cohortkit.sources.folder import Folder, output_folder
 from cohortkit.sources.tables import Tables
 
 
@@ -20,18 +20,22 @@ def ingest_campaign_csv(
     text and reason of the others. Returns every line with its status.
     """
     out = output_folder(spark, output_dir, "ingest_campaign_csv")
-    with cached(parse_lines(Tables(spark, data_dir).csv_lines(), CAMPAIGN_SCHEMA)) as lines:
-        good = lines.where("status = 'ok'").drop("status", "line_text")
-        bad = lines.where("status != 'ok'").selectExpr(
-            "file_id", "line_no", "line_text", "status AS reason"
-        )
-        good = out.write_table("campaign_raw", good)
-        bad = out.write_table("quarantine/bad_lines", bad)
+    good, bad = ingest(Tables(spark, data_dir).csv_lines(), out)
     accepted = good.select("file_id", "line_no", F.expr("'ok' AS status"), *CAMPAIGN_SCHEMA.names)
     rejected = bad.selectExpr("file_id", "line_no", "reason AS status")
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
+def ingest(lines: DataFrame, out: Folder) -> tuple[DataFrame, DataFrame]:
+    """Overwrite and return `campaign_raw` and `quarantine/bad_lines`."""
+    with cached(parse_lines(lines, CAMPAIGN_SCHEMA)) as parsed:
+        good = parsed.where("status = 'ok'").drop("status", "line_text")
+        bad = parsed.where("status != 'ok'").selectExpr(
+            "file_id", "line_no", "line_text", "status AS reason"
+        )
+        return out.write_table("campaign_raw", good), out.write_table("quarantine/bad_lines", bad)
+
+
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of each column of each delivered CSV file, for files without a schema."""
     return infer_types(Tables(spark, data_dir).csv_lines())

@@ -13,11 +13,15 @@ _log = logging.getLogger(__name__)
 
 
 class Stage(NamedTuple):
-    """`run` gets the stored output of the stage before it and overwrites the table `output`."""
+    """`run` gets the stored output of the stage before it and overwrites the table `output`.
+
+    `parameters` describes the settings that the stage itself depends on.
+    """
 
     name: str
     output: str
     run: Callable[[DataFrame], object]
+    parameters: str = ""
 
 
 class StageRecord(NamedTuple):
@@ -38,6 +42,10 @@ class StageFailedError(RuntimeError):
         self.stage = stage
 
 
+class MissingTableError(FileNotFoundError):
+    """The stored output of an earlier stage is absent or incomplete."""
+
+
 def run_stages(
     read_input: Callable[[], DataFrame],
     stages: Sequence[Stage],
@@ -49,20 +57,26 @@ def run_stages(
 
     A stage counts as finished once it is recorded, which happens after it has written everything.
     With `resume`, stages that an earlier attempt with the same `parameters` finished are left
-    untouched, as long as their output is still there.
+    untouched, up to the first whose own parameters have changed or whose output has gone.
     """
     progress = out.subfolder("progress")
     earlier = progress.latest_version() if resume else None
     attempt, records = 1, []
     if earlier and earlier["parameters"] == parameters:
         attempt = earlier["attempt"] + 1
-        intact = takewhile(lambda stage: out.exists(f"{stage.output}/_SUCCESS"), stages)
+        intact = takewhile(
+            lambda s: earlier["stages"].get(s.name) == s.parameters and _is_stored(s, out), stages
+        )
         records = [StageRecord(**record) for record, _ in zip(earlier["finished"], intact)]
 
     def save_progress() -> None:
-        finished = [record._asdict() for record in records]
         progress.publish_version(
-            {"parameters": parameters, "attempt": attempt, "finished": finished}
+            {
+                "parameters": parameters,
+                "stages": {stage.name: stage.parameters for stage in stages},
+                "attempt": attempt,
+                "finished": [record._asdict() for record in records],
+            }
         )
 
     # From here on, what earlier attempts recorded about the remaining stages no longer holds.
@@ -81,3 +95,34 @@ def run_stages(
         save_progress()
         _log.info("Stage %s finished: %d rows in, %d out", stage.name, rows_in, rows_out)
     return records
+
+
+def run_one_stage(
+    read_input: Callable[[], DataFrame], stages: Sequence[Stage], name: str, out: Folder
+) -> DataFrame:
+    """Run the stage `name` alone, on the stored output of the one before, and return its own.
+
+    A run that is resumed later no longer counts this stage, or those after it, as finished.
+    """
+    names = [stage.name for stage in stages]
+    if name not in names:
+        raise ValueError(f"There is no stage '{name}', only {', '.join(names)}")
+    place = names.index(name)
+    before = stages[place - 1] if place else None
+    if before and not _is_stored(before, out):
+        raise MissingTableError(
+            f"Stage '{name}' needs the table '{before.output}' in {out.location};"
+            f" run the stage '{before.name}' first"
+        )
+    progress = out.subfolder("progress")
+    if earlier := progress.latest_version():
+        progress.publish_version({**earlier, "finished": earlier["finished"][:place]})
+    try:
+        stages[place].run(out.read_table(before.output) if before else read_input())
+    except Exception as error:
+        raise StageFailedError(name, error) from error
+    return out.read_table(stages[place].output)
+
+
+def _is_stored(stage: Stage, out: Folder) -> bool:
+    return out.exists(f"{stage.output}/_SUCCESS")

@@ -1,12 +1,14 @@
 """Jobs that run the stages of segmentation, one at a time or from end to end."""
 
 import logging
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortkit.frames import local_table
+from cohortkit.frames import computed_summary, local_table
 from cohortkit.functions.numeric import all_finite
 from cohortkit.operators import cleaning
 from cohortkit.operators.assignment import assign
@@ -18,13 +20,18 @@ from cohortkit.operators.quantiles import exact_median
 from cohortkit.operators.reporting import revenue_ranking
 from cohortkit.operators.selection import rank_by_variance, selected_features
 from cohortkit.plans import stages
-from cohortkit.plans.runner import Stage, StageFailedError, StageRecord, run_stages
-from cohortkit.schema import FEATURES, numeric_columns
+from cohortkit.plans.ingestion import ingest
+from cohortkit.plans.runner import Stage, StageFailedError, StageRecord, run_one_stage, run_stages
+from cohortkit.schema import FEATURES, KEY_COLUMNS, LINE_KEY, numeric_columns
 from cohortkit.settings import DEFAULTS, Settings
-from cohortkit.sources.folder import Folder, materialize, output_folder
+from cohortkit.sources.csv_files import with_format
+from cohortkit.sources.folder import Folder, materialize, output_folder, scratch_tables
 from cohortkit.sources.model_store import load_model
 from cohortkit.sources.tables import Tables
 
+# The whole-number columns that compete with the eight features for selection.
+_RUNNERS_UP = ("total_campaigns_accepted", "education_level")
+
 _log = logging.getLogger(__name__)
 
 
@@ -32,7 +39,7 @@ def clean_campaign(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Audit the export, recode odd marital values, fill missing income and drop extreme income."""
-    out = output_folder(spark, output_dir, "clean_campaign")
+    out = _stage_folder(spark, output_dir, "clean_campaign", settings)
     return stages.clean(Tables(spark, data_dir).export(), out, settings)
 
 
@@ -42,7 +49,8 @@ def engineer_features(
     """Derive six behavioural measures from the cleaned export and drop implausible ages."""
     export = Tables(spark, data_dir).export()
     cleaned = cleaning.clean(export, exact_median(export, "income"), settings)
-    return stages.derive(cleaned, output_folder(spark, output_dir, "engineer_features"), settings)
+    out = _stage_folder(spark, output_dir, "engineer_features", settings)
+    return stages.derive(cleaned, out, settings)
 
 
 def select_features(
@@ -50,16 +58,17 @@ def select_features(
 ) -> DataFrame:
     """Rank the engineered columns by variance and write the most variable as the model's input."""
     engineered = drop_sources(clean_and_engineer(Tables(spark, data_dir).export(), settings))
-    return stages.select(engineered, output_folder(spark, output_dir, "select_features"), settings)
+    out = _stage_folder(spark, output_dir, "select_features", settings)
+    return stages.select(engineered, out, settings)
 
 
 def train_segment_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit K-Means segments to the members, save the model and label every complete profile."""
-    out = output_folder(spark, output_dir, "train_segment_model")
+    out = _stage_folder(spark, output_dir, "train_segment_model", settings)
     profiles = Tables(spark, data_dir).profiles()
-    labelled = stages.train(profiles, FEATURES, out, settings, "customer_id", settings.sweep)
+    labelled = stages.train(profiles, FEATURES, out, settings, settings.sweep)
     return labelled.select("customer_id", "segment_id")
 
 
@@ -69,7 +78,7 @@ def analyse_segments(
     """Describe each segment in service by its mean features, and map its members in 2D."""
     tables = Tables(spark, data_dir)
     labelled = assign(tables.complete_profiles(), tables.model_in_service(settings))
-    out = output_folder(spark, output_dir, "analyse_segments")
+    out = _stage_folder(spark, output_dir, "analyse_segments", settings)
     return stages.analyse(labelled, FEATURES, tables.catalog(), out)
 
 
@@ -87,12 +96,84 @@ def run_segmentation(
     continues after the last stage that it finished in `output_dir`. `with_sweep` also has the
     training stage score the numbers of clusters in `settings.sweep`.
     """
-    out = output_folder(spark, output_dir, "run_segmentation")
+    out = _stage_folder(spark, output_dir, "run_segmentation", settings)
     run = _Run(data_dir, out, settings, settings.sweep if with_sweep else ())
     run.execute(run.stages, resume=resume)
     return with_names(_customers(run.labelled()), run.catalog())
 
 
+def run_stage(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    stage: str = "clean",
+    with_sweep: bool = False,
+) -> DataFrame:
+    """Run one of the stages clean, derive, select, train and analyse, and return its table.
+
+    Only clean reads the export. Any other stage reads what the one before stored in `output_dir`,
+    stops if that is absent, and leaves the earlier tables untouched.
+    """
+    out = _stage_folder(spark, output_dir, "run_stage", settings)
+    return _Run(data_dir, out, settings, settings.sweep if with_sweep else ()).execute_one(stage)
+
+
+def run_single_stages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    second_segment_count: int = 4,
+) -> DataFrame:
+    """Run the stages one by one, then train and analyse again with another number of segments.
+
+    Returns each clustered customer's rows, spend and segment after each of the two trainings.
+    """
+    location = output_folder(spark, output_dir, "run_single_stages").location
+    for stage in ("clean", "derive", "select"):
+        run_stage(spark, data_dir, location, settings, stage)
+    outcomes = []
+    for count in (settings.segment_count, second_segment_count):
+        chosen = replace(settings, segment_count=count)
+        labelled = run_stage(spark, data_dir, location, chosen, "train")
+        run_stage(spark, data_dir, location, chosen, "analyse")
+        customers = labelled.groupBy("customer_id", "total_spend", "segment_id").count()
+        columns = ("customer_id", "count AS labelled_rows", "total_spend", "segment_id")
+        # The next training overwrites the labelled table.
+        outcomes.append(materialize(customers.selectExpr(f"{count} AS segment_count", *columns)))
+    return reduce(DataFrame.union, outcomes)
+
+
+def segment_csv_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(table_format="csv"),
+) -> DataFrame:
+    """From delivered CSV files to labelled customers and a marketing list, all handed over as CSV.
+
+    Bad lines are quarantined. Every good line counts as a customer and goes through all five
+    stages, with the comparison of the numbers of clusters. Overwrites `marketing_list`, and returns
+    the labelled lines with their selected features, segment and action.
+    """
+    tables = Tables(spark, data_dir)
+    out = _stage_folder(spark, output_dir, "segment_csv_exports", settings)
+    run = _Run(data_dir, out, settings, settings.sweep, lambda: ingest(tables.csv_lines(), out)[0])
+    run.execute(run.stages)
+
+    labelled = with_actions(with_names(run.labelled(), run.catalog()), tables.actions())
+    segment = ("segment_id", "segment_name", "action_code")
+    out.write_table("marketing_list", labelled.select(*KEY_COLUMNS, "total_spend", *segment))
+    selected = out.read_table(stages.MODEL_READY).columns
+    types = dict(out.read_table(stages.ENGINEERED).dtypes)
+    features = (
+        F.col(name) if name in selected else F.lit(None).cast(types[name]).alias(name)
+        for name in (*FEATURES, *_RUNNERS_UP)
+    )
+    return labelled.select(*KEY_COLUMNS, *features, *segment)
+
+
 def discover_segments(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -103,13 +184,13 @@ def discover_segments(
     """
     tables = Tables(spark, data_dir)
     engineered = drop_sources(clean_and_engineer(tables.export(), settings))
-    measures = materialize(engineered.select("customer_id", *numeric_columns(engineered)))
-    selected = selected_features(rank_by_variance(measures, settings.feature_count))
-    complete = measures.where(all_finite(selected))
-    (clustering,) = fit_clusterings(complete, selected, [settings.segment_count], settings).values()
-    model = with_standard_ids(clustering).model
-
-    ranking = revenue_ranking(_customers(assign(complete, model)))
+    with scratch_tables(spark) as store:
+        measures = store(engineered.select("customer_id", *numeric_columns(engineered)))
+        selected = selected_features(rank_by_variance(measures, settings.feature_count))
+        complete, count = measures.where(all_finite(selected)), settings.segment_count
+        clustering = fit_clusterings(complete, selected, [count], settings, "customer_id")[count]
+        model = with_standard_ids(clustering).model
+        ranking = computed_summary(revenue_ranking(_customers(assign(complete, model))))
     named = with_names(ranking, catalog_for(tables.catalog(), len(model.centres)))
     return with_actions(named, tables.actions())
 
@@ -122,7 +203,8 @@ def restart_segmentation(
     interrupted_stage: str = "select",
 ) -> DataFrame:
     """Rehearse recovery: interrupt a run in one stage, resume it, and report on every stage."""
-    run = _Run(data_dir, output_folder(spark, output_dir, "restart_segmentation"), settings)
+    out = _stage_folder(spark, output_dir, "restart_segmentation", settings)
+    run = _Run(data_dir, out, settings)
     if interrupted_stage not in (stage.name for stage in run.stages):
         raise ValueError(f"There is no stage '{interrupted_stage}'")
 
@@ -142,6 +224,12 @@ def restart_segmentation(
     return local_table(spark, records, schema)
 
 
+def _stage_folder(
+    spark: SparkSession, output_dir: str | None, job: str, settings: Settings
+) -> Folder:
+    return with_format(output_folder(spark, output_dir, job), settings.table_format)
+
+
 def _customers(labelled: DataFrame) -> DataFrame:
     return labelled.select("customer_id", "total_spend", "segment_id").distinct()
 
@@ -149,22 +237,45 @@ def _customers(labelled: DataFrame) -> DataFrame:
 class _Run:
     """The five stages, bound to an input folder, an output folder and settings."""
 
-    def __init__(self, data_dir: str, out: Folder, settings: Settings, sweep: Sequence[int] = ()):
+    def __init__(
+        self,
+        data_dir: str,
+        out: Folder,
+        settings: Settings,
+        sweep: Sequence[int] = (),
+        read_lines: Callable[[], DataFrame] | None = None,
+    ):
         self._tables = Tables(out.spark, data_dir)
+        self._read_input = read_lines or self._tables.export
         self._out = out
         self._settings = settings
         self._sweep = sweep
-        self._parameters = f"{data_dir} {settings} {sweep}"
+        self._source = f"{data_dir} {'lines' if read_lines else 'export'} {settings.table_format}"
+
+        def stage(name: str, output: str, run: Callable, *parameters: object) -> Stage:
+            return Stage(name, output, run, repr(parameters))
+
+        clean, derive, select = (
+            partial(run, out=out, settings=settings)
+            for run in (stages.clean, stages.derive, stages.select)
+        )
+        cleaning_rules = (settings.marital_recodes, settings.income_cap, settings.histogram_bins)
+        dating = (settings.as_of, settings.max_age, settings.strict_dates)
+        fitting = (settings.segment_count, settings.seed, settings.max_iterations)
+        comparing = (tuple(sweep), settings.silhouette_tolerance)
         self.stages = [
-            Stage("clean", stages.CLEANED, partial(stages.clean, out=out, settings=settings)),
-            Stage("derive", stages.ENGINEERED, partial(stages.derive, out=out, settings=settings)),
-            Stage("select", stages.MODEL_READY, partial(stages.select, out=out, settings=settings)),
-            Stage("train", stages.LABELLED, self._train),
-            Stage("analyse", stages.SEGMENT_PROFILES, self._analyse),
+            stage("clean", stages.CLEANED, clean, cleaning_rules),
+            stage("derive", stages.ENGINEERED, derive, dating, settings.education_levels),
+            stage("select", stages.MODEL_READY, select, settings.feature_count),
+            stage("train", stages.LABELLED, self._train, fitting, comparing),
+            stage("analyse", stages.SEGMENT_PROFILES, self._analyse),
         ]
 
     def execute(self, steps: Sequence[Stage], resume: bool = False) -> list[StageRecord]:
-        return run_stages(self._tables.export, steps, self._out, self._parameters, resume)
+        return run_stages(self._read_input, steps, self._out, self._source, resume)
+
+    def execute_one(self, name: str) -> DataFrame:
+        return run_one_stage(self._read_input, self.stages, name, self._out)
 
     def labelled(self) -> DataFrame:
         return self._out.read_table(stages.LABELLED)
@@ -177,8 +288,9 @@ class _Run:
         selected = numeric_columns(model_ready)
         if "total_spend" not in selected:
             # Segments are numbered by spend even if it varied too little to be selected.
-            spend = self._out.read_table(stages.ENGINEERED).select("customer_id", "total_spend")
-            model_ready = lookup_join(model_ready, spend.distinct(), ["customer_id"])
+            key = LINE_KEY if "line_no" in model_ready.columns else ["customer_id"]
+            spend = self._out.read_table(stages.ENGINEERED).select(*key, "total_spend")
+            model_ready = lookup_join(model_ready, spend.distinct(), key)
         stages.train(model_ready, selected, self._out, self._settings, sweep=self._sweep)
 
     def _analyse(self, labelled: DataFrame) -> None:

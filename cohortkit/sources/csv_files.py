@@ -5,11 +5,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortkit.frames import local_table
 from cohortkit.functions.numeric import nan_to_null
 from cohortkit.functions.parsing import (
+    csv_fields,
     finite_number,
     narrowest_type,
     null_if_missing,
@@ -29,24 +30,47 @@ _DIALECT = {
 }
 # A file whose records may span lines is read by a single task, so files are kept short.
 _RECORDS_PER_FILE = 1_000_000
+_SCHEMA_FILE = "_schema.json"
 
 
-def write_csv(df: DataFrame, folder: Folder, table: str) -> None:
-    """Overwrite a table of CSV files. Null, NaN and empty text are all written as a gap."""
+class CsvFolder(Folder):
+    """A folder that keeps its tables as CSV. A hidden file beside each one records its types."""
+
+    def write_table(self, name: str, df: DataFrame) -> DataFrame:
+        write_csv(df, self, name)
+        self.write_document(f"{name}/{_SCHEMA_FILE}", df.schema.jsonValue())
+        return self.read_table(name, df.schema)
+
+    def read_table(self, name: str, schema: StructType | None = None) -> DataFrame:
+        stored = StructType.fromJson(self.read_document(f"{name}/{_SCHEMA_FILE}"))
+        texts = StructType([StructField(column, StringType()) for column in stored.names])
+        rows = _read_texts(self.spark, self.path(name), texts, multiLine=True, lineSep="\n")
+        return _typed(rows, schema or stored)
+
+
+def with_format(folder: Folder, table_format: str) -> Folder:
+    """The same location, with its tables stored as 'parquet' or as 'csv'."""
+    kinds = {"parquet": Folder, "csv": CsvFolder}
+    if table_format not in kinds:
+        raise ValueError(f"Tables are stored as parquet or csv, not as '{table_format}'")
+    return kinds[table_format](folder.spark, folder.location)
+
+
+def write_csv(df: DataFrame, folder: Folder, table: str, mode: str = "overwrite") -> None:
+    """Write a table of CSV files, with lists and other nested values as JSON.
+
+    Null, NaN and empty text are all written as a gap.
+    """
     gaps = {name: nan_to_null(name) for name, kind in df.dtypes if kind in ("double", "float")}
-    writer = df.withColumns(gaps).write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.csv(folder.path(table), mode="overwrite", lineSep="\n")
+    nested = {name: F.to_json(quoted(name)) for name, kind in df.dtypes if "<" in kind}
+    writer = df.withColumns(gaps | nested).write.options(**_DIALECT, lineSep="\n")
+    writer.option("maxRecordsPerFile", _RECORDS_PER_FILE).csv(folder.path(table), mode=mode)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what `write_csv` wrote. Columns are matched to `schema` by name, not by position."""
-    texts = require_columns(_read_texts(spark, path, lineSep="\n"), schema.names, path)
-    return texts.selectExpr(
-        *(
-            f"CAST({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-            for field in schema
-        )
-    )
+    texts = _read_texts(spark, path, multiLine=True, lineSep="\n")
+    return _typed(require_columns(texts, schema.names, path), schema)
 
 
 def read_campaign_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -54,8 +78,13 @@ def read_campaign_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Headers are put in snake case, so `MntWines` is `mnt_wines`; `ID` is `customer_id`. Columns
     outside the campaign schema get the narrowest type that holds all their values.
+
+    Files of any size are read in splits, unless a line leaves a quote open: where records span
+    lines, each file has to be read by one task.
     """
-    texts = _read_texts(spark, path)
+    lines = spark.read.text(path).where(F.col("value").contains('"'))
+    spans_lines = not lines.where(csv_fields(F.col("value")).isNull()).isEmpty()
+    texts = _read_texts(spark, path, multiLine=spans_lines)
     texts = texts.select(
         *(null_if_missing(F.col(quoted(name))).alias(_column_name(name)) for name in texts.columns)
     )
@@ -79,8 +108,19 @@ def write_name_list(names: Sequence[str], folder: Folder, table: str) -> None:
     rows.coalesce(1).write.csv(folder.path(table), mode="overwrite", escape='"')
 
 
-def _read_texts(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    return spark.read.options(**_DIALECT, **options).csv(path, multiLine=True, enforceSchema=False)
+def _read_texts(
+    spark: SparkSession, path: str, schema: StructType | None = None, **options: str | bool
+) -> DataFrame:
+    return spark.read.options(**_DIALECT, **options).csv(path, schema, enforceSchema=False)
+
+
+def _typed(texts: DataFrame, schema: StructType) -> DataFrame:
+    return texts.selectExpr(
+        *(
+            f"CAST({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+            for field in schema
+        )
+    )
 
 
 def _column_name(header: str) -> str:

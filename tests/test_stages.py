@@ -10,13 +10,16 @@ import pytest
 
 from cohortkit import Settings, cli
 from cohortkit.plans import scoring, segmentation, updates
-from cohortkit.plans.runner import Stage, StageFailedError, run_stages
+from cohortkit.plans.ingestion_sql import TYPED_LINES
+from cohortkit.plans.members_sql import ENGINEERED
+from cohortkit.plans.runner import MissingTableError, Stage, StageFailedError, run_stages
 from cohortkit.schema import FEATURES, MissingColumnsError
 from cohortkit.sources.folder import Folder
 from cohortkit.sources.model_store import ModelNotFoundError, load_model, save_model
 from cohortkit.sources.tables import Tables
+from tests import brute_force
 from tests.awkward_tables import write_tables
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, connect, rows_of
 
 # Nine made-up customers, each on one side of a cleaning rule.
 EXPORT = """\
@@ -65,6 +68,10 @@ def test_features_by_hand(spark, nine_customers, tmp_path):
     assert_same_rows(rows_of(engineered.drop(*unchanged)), expected)
     unreadable = pd.read_parquet(tmp_path / "out/audit/unreadable_dates")
     assert unreadable.to_numpy().tolist() == [[9, "31/02/2019"]]
+    derivation = json.loads((tmp_path / "out/audit/derivation.json").read_text())
+    assert derivation == {"as_of": "2025-01-01", "rows_after_age_filter": 5}
+    statistics = pd.read_parquet(tmp_path / "out/audit/feature_statistics").set_index("feature")
+    assert statistics["mean"][["total_spend", "age"]].tolist() == [377, 53]
 
 
 def test_a_later_date_ages_customers_out(spark, nine_customers):
@@ -151,6 +158,88 @@ def test_a_model_trained_on_the_command_line_scores_requests(spark, small_data,
     assert f" {model.training_rows} " in note
 
 
+def read_csv_table(folder: Path) -> pd.DataFrame:
+    parts = [pd.read_csv(f, keep_default_na=False, na_values="") for f in folder.glob("*.csv")]
+    return pd.concat([part for part in parts if len(part)], ignore_index=True)
+
+
+def files_of(out: Path, *tables: str) -> set[Path]:
+    return {file for table in tables for file in (out / table).iterdir()}
+
+
+def test_single_stages_hand_over_csv_on_the_command_line(spark, small_data, tmp_path):
+    out, no_export = tmp_path / "out", tmp_path / "catalog_only"
+    no_export.mkdir()
+    (no_export / "segment_catalog.parquet").symlink_to(f"{small_data}/segment_catalog.parquet")
+
+    def run(stage, *more):
+        folders = ["--data", small_data if stage == "clean" else no_export, "--output", out]
+        options = ["--stage", stage, "--table-format", "csv", *folders, *more]
+        cli.main(["run_stage", *map(str, options)], spark)
+
+    with pytest.raises(MissingTableError, match="'model_ready'"):
+        run("train")
+    for stage in ("clean", "derive", "select"):
+        run(stage)
+    earlier = files_of(out, "cleaned", "engineered", "model_ready")
+    assert not (out / "labelled").exists()
+    run("train", "--segment-count", 2, "--save", tmp_path / "saved", "--format", "csv")
+    run("analyse")
+    assert files_of(out, "cleaned", "engineered", "model_ready") == earlier
+
+    model_ready, labelled = (read_csv_table(out / table) for table in ("model_ready", "labelled"))
+    assert len(labelled) == len(model_ready.dropna()) == len(read_csv_table(tmp_path / "saved"))
+    assert set(labelled.segment_id) == {0, 1}
+    pairs = read_csv_table(out / "audit/correlations").set_index(["feature_a", "feature_b"])
+    expected = model_ready.income.corr(model_ready.total_spend)
+    assert pairs.correlation["income", "total_spend"] == pytest.approx(expected)
+    analysis = json.loads((out / "audit/analysis.json").read_text())
+    assert (analysis["total_customers"], analysis["num_segments"]) == (len(labelled), 2)
+    ratios = brute_force.principal_components(brute_force.matrix(labelled))[1]
+    assert analysis["variance_ratios"] == pytest.approx(ratios)
+
+
+def test_another_number_of_segments_needs_no_new_cleaning(spark, small_data, tmp_path):
+    staged = segmentation.run_single_stages(spark, small_data)
+    export = pd.read_parquet(f"{small_data}/campaign_customers.parquet").customer_id.value_counts()
+    assert all(row.labelled_rows == export[row.customer_id] for row in staged.collect())
+    earlier = []
+    for count in (3, 4):
+        settings = Settings(segment_count=count)
+        whole = segmentation.run_segmentation(spark, small_data, tmp_path, settings, resume=True)
+        labels = whole.drop("segment_name")
+        assert rows_of(staged.where(f"segment_count = {count}")[labels.columns]) == rows_of(labels)
+        earlier.append(files_of(tmp_path, "cleaned", "engineered", "model_ready"))
+    assert earlier[0] == earlier[1]
+
+
+def test_delivered_lines_become_csv_labels_and_a_marketing_list(spark, medium_data, tmp_path):
+    key = ["file_id", "line_no"]
+    result = segmentation.segment_csv_exports(spark, medium_data, tmp_path).toPandas()
+    result = result.set_index(key).sort_index()
+    sql = connect(medium_data)
+    sql.sql(f"CREATE TABLE lines AS {TYPED_LINES}")
+    sql.sql("CREATE OR REPLACE VIEW campaign_customers AS FROM lines WHERE status = 'ok'")
+    engineered = sql.sql(f"WITH {ENGINEERED} FROM engineered").df().set_index(key).sort_index()
+    complete = engineered.dropna(subset=FEATURES)
+    assert list(result.index) == list(complete.index) and result.education_level.isna().all()
+    assert (brute_force.matrix(result) == brute_force.matrix(complete)).all()
+    points = brute_force.standardized(brute_force.matrix(result))
+    brute_force.assert_good_split(points, result.segment_id.to_numpy(), 3)
+    assert list(result.groupby("segment_id").total_spend.mean().sort_values().index) == [1, 0, 2]
+
+    def stored(table):
+        return read_csv_table(tmp_path / table).set_index(key).sort_index()
+
+    assert stored("marketing_list").action_code.to_dict() == result.action_code.to_dict()
+    assert len(stored("quarantine/incomplete_rows")) == len(engineered) - len(complete)
+    assert list(stored("customer_map").index) == list(complete.index)
+    assert sorted(read_csv_table(tmp_path / "audit/cluster_sweep").k) == list(range(2, 13))
+    bad = """SELECT line_text, status FROM lines JOIN campaign_lines USING (file_id, line_no)
+        WHERE status != 'ok' ORDER BY file_id, line_no"""
+    assert list(map(tuple, stored("quarantine/bad_lines").to_numpy())) == sql.sql(bad).fetchall()
+
+
 def test_a_first_look_finds_the_segments_of_a_whole_run(spark, small_data):
     overview = segmentation.discover_segments(spark, small_data).orderBy("spend_rank").toPandas()
     assert list(overview.action_code) == ["RETAIN", "CONVERT", "RE-ENGAGE"]

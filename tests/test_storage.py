@@ -67,6 +67,17 @@ def test_an_export_in_camel_case_is_read_by_name(spark, tmp_path):
         read_campaign_csv(spark, str(path)).collect()
 
 
+def test_an_export_is_read_in_splits_unless_a_record_spans_lines(spark, tmp_path):
+    path, lines = tmp_path / "export.csv", "".join(f'{n},"a, ""b"""\n' for n in range(500))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        path.write_text(f"ID,Note\n{lines}")
+        table = read_campaign_csv(spark, str(path))
+        assert table.rdd.getNumPartitions() > 1
+        assert sorted(table.collect()) == [(n, 'a, "b"') for n in range(500)]
+        path.write_text(f'ID,Note\n{lines}500,"two\nlines"\n')
+        assert max(read_campaign_csv(spark, str(path)).collect()) == (500, "two\nlines")
+
+
 def test_each_line_gets_the_first_status_that_applies(spark):
     files = {
         1: ['\ufeff"n",extra,s', '7.0,x," a,b "', "", '"NA",,NULL', "7.5,,", "1,2", '1,2,"x'],
