@@ -1,10 +1,13 @@
 """Choosing among several versions of a record."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.functions.dates import utc_date
+
 UPDATE_VERSION = ("changed_at", "update_id")
 REQUEST_VERSION = ("sent_at", "request_id")
 
@@ -18,24 +21,6 @@ def newest_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame
     return df.groupBy(key).agg(newest.alias("newest")).select("newest.*")
 
 
-def apply_changes(
-    table: DataFrame, changes: DataFrame, key: str, version: Sequence[str]
-) -> DataFrame:
-    """`table`, which holds each key once, with newer rows and new keys from `changes`.
-
-    All joins are on unique keys. When the changes are below Spark's broadcast threshold, the
-    table is only scanned and never shuffled.
-    """
-    held = table.alias("held")
-    offered = newest_per_key(changes, key, version).alias("offered")
-    same_key = F.col(f"held.{key}") == F.col(f"offered.{key}")
-    held_version = F.struct(*(F.col(f"held.{column}") for column in version))
-    offered_version = F.struct(*(F.col(f"offered.{column}") for column in version))
-    kept = held.join(offered, same_key & (offered_version > held_version), "left_anti")
-    unbeaten = held.join(offered, same_key & (offered_version <= held_version), "left_semi")
-    return kept.unionByName(offered.join(unbeaten.select(key), key, "left_anti"))
-
-
 def exported_records(export: DataFrame) -> DataFrame:
     """One record per customer of the export, with a version older than any update."""
     return export.distinct().withColumns(
@@ -45,6 +30,29 @@ def exported_records(export: DataFrame) -> DataFrame:
 
 def current_records(export: DataFrame, updates: DataFrame) -> DataFrame:
     """One record per customer: their newest update, or else their row of the export."""
+    return newest_per_key(_all_versions(export, updates), "customer_id", UPDATE_VERSION)
+
+
+def records_by_day(export: DataFrame, updates: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Every record that was a customer's newest at the start, in UTC, of one of the sorted `days`.
+
+    It held from the day at position `first_day` to that at `last_day`. Each customer's records are
+    reduced to one per day before they are put in order, however many there are.
+    """
+    changed_on = utc_date(F.col("changed_at"))
+    first_day = sum((F.when(changed_on >= day, 1).otherwise(0) for day in days), F.lit(0))
+    dated = _all_versions(export, updates).withColumn("first_day", first_day)
+    newest = F.max_by(F.struct("*"), F.struct(*UPDATE_VERSION)).alias("newest")
+    in_order = Window.partitionBy("customer_id").orderBy("first_day")
+    return (
+        dated.where(F.col("first_day") < len(days))
+        .groupBy("customer_id", "first_day")
+        .agg(newest)
+        .select("newest.*")
+        .withColumn("last_day", F.lead("first_day", 1, len(days)).over(in_order) - 1)
+    )
+
+
+def _all_versions(export: DataFrame, updates: DataFrame) -> DataFrame:
     offered = updates.select(*export.columns, *UPDATE_VERSION)
-    records = export.unionByName(offered, allowMissingColumns=True)
-    return newest_per_key(records, "customer_id", UPDATE_VERSION)
+    return export.unionByName(offered, allowMissingColumns=True)

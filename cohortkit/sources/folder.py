@@ -88,6 +88,19 @@ class Folder:
         versions = self._versions()
         return self.read_document(versions[max(versions)]) if versions else None
 
+    def publish_table(self, df: DataFrame, **details: Any) -> None:
+        """Make `df` the folder's latest table, so that readers see either it or the one before."""
+        name = f"table-{uuid.uuid4().hex}"
+        self.write_table(name, df)
+        self.publish_version({"table": name, **details})
+
+    def latest_table(self) -> DataFrame:
+        """The table published last."""
+        version = self.latest_version()
+        if version is None:
+            raise FileNotFoundError(f"No table has been published in {self.location}")
+        return self.read_table(version["table"])
+
     def exists(self, name: str) -> bool:
         file_system, path = self._resolve(name)
         return file_system.exists(path)

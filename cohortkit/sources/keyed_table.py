@@ -2,15 +2,19 @@
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortkit.operators.versions import apply_changes, newest_per_key
+from cohortkit.frames import collect_summary
+from cohortkit.operators.versions import newest_per_key
 from cohortkit.sources.folder import Folder
 
 # The base is rewritten once the pending changes reach this share of its size.
-_REWRITE_SHARE = 0.25
+_REWRITE_SHARE = 0.5
+_BUCKET = "key_bucket"
 
 
 class KeyedTable:
@@ -18,37 +22,53 @@ class KeyedTable:
 
     An upsert writes only its own rows and then publishes a new manifest, so it costs as much as
     the batch, and an interrupted one leaves the table as it was. The row with the greatest
-    `version` wins, which makes it safe to apply changes again or in another order.
+    `version` wins, which makes it safe to apply changes again or in another order. All parts are
+    partitioned by a hash of the key into buckets of about `bucket_rows`.
 
     Parts that the latest manifest no longer lists are left in place for readers that still use
     them; a retention policy may remove them later.
     """
 
-    def __init__(self, folder: Folder, key: str, version: Sequence[str], max_change_sets: int = 16):
+    def __init__(
+        self,
+        folder: Folder,
+        key: str,
+        version: Sequence[str],
+        max_change_sets: int = 16,
+        bucket_rows: int = 2_000_000,
+    ):
         self._folder = folder
         self._manifests = folder.subfolder("manifest")
         self._key = key
         self._version = version
         self._max_change_sets = max_change_sets
+        self._bucket_rows = bucket_rows
 
     def create_if_absent(self, rows: DataFrame) -> None:
         """Start the table from `rows`, which hold each key once, unless it exists already."""
         if self._manifests.latest_version() is None:
-            manifest = {"schema": rows.schema.jsonValue(), "base": self._write(rows), "changes": []}
-            self._manifests.publish_version(manifest)
+            self._manifests.publish_version(self._based_on(rows, rows.count()))
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert new keys, and replace known ones by rows of a greater version."""
         manifest = self._manifest()
-        changes = changes.to(StructType.fromJson(manifest["schema"]).toNullable())
-        manifest["changes"].append(self._write(newest_per_key(changes, self._key, self._version)))
-        if len(manifest["changes"]) > self._max_change_sets:
-            manifest = self._compacted(manifest)
-        self._manifests.publish_version(manifest)
+        changes = changes.to(StructType.fromJson(manifest["schema"]))
+        manifest["changes"].append(self._write(self._newest(changes), manifest["buckets"]))
+        self._manifests.publish_version(self._compacted(manifest))
 
     def read(self) -> DataFrame:
         """The table as it is now, one row per key. Later upserts do not change the result."""
-        return self._resolved(self._manifest())
+        manifest = self._manifest()
+        rows = self._parts(manifest, [manifest["base"], *manifest["changes"]]).drop(_BUCKET)
+        return self._newest(rows) if manifest["changes"] else rows
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in `wanted`. Only their buckets are read."""
+        manifest, keys = self._manifest(), wanted.select(self._key)
+        touched = collect_summary(keys.select(self._bucket(manifest["buckets"])).distinct())
+        rows = self._parts(manifest, [manifest["base"], *manifest["changes"]])
+        nearby = rows.where(F.col(_BUCKET).isin([bucket for (bucket,) in touched])).drop(_BUCKET)
+        return self._newest(nearby.join(keys, self._key, "semi"))
 
     def _manifest(self) -> dict:
         manifest = self._manifests.latest_version()
@@ -56,26 +76,33 @@ class KeyedTable:
             raise FileNotFoundError(f"No table in {self._folder.location}")
         return manifest
 
-    def _resolved(self, manifest: dict) -> DataFrame:
-        base = self._parts(manifest, [manifest["base"]])
-        if not manifest["changes"]:
-            return base
-        changes = self._parts(manifest, manifest["changes"])
-        return apply_changes(base, changes, self._key, self._version)
-
     def _compacted(self, manifest: dict) -> dict:
-        pending_bytes = sum(map(self._folder.size, manifest["changes"]))
-        if pending_bytes >= _REWRITE_SHARE * self._folder.size(manifest["base"]):
-            return {**manifest, "base": self._write(self._resolved(manifest)), "changes": []}
-        changes = self._parts(manifest, manifest["changes"])
-        folded = self._write(newest_per_key(changes, self._key, self._version))
-        return {**manifest, "changes": [folded]}
+        base, changes = manifest["base"], manifest["changes"]
+        if sum(map(self._folder.size, changes)) >= _REWRITE_SHARE * self._folder.size(base):
+            rows = self._parts(manifest, [base, *changes]).drop(_BUCKET)
+            return self._based_on(self._newest(rows), rows.count())
+        if len(changes) > self._max_change_sets:
+            folded = self._newest(self._parts(manifest, changes).drop(_BUCKET))
+            return {**manifest, "changes": [self._write(folded, manifest["buckets"])]}
+        return manifest
+
+    def _based_on(self, rows: DataFrame, most_rows: int) -> dict:
+        buckets = most_rows // self._bucket_rows + 1
+        schema, base = rows.schema.toNullable().jsonValue(), self._write(rows, buckets)
+        return {"schema": schema, "buckets": buckets, "base": base, "changes": []}
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return newest_per_key(rows, self._key, self._version)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._key), F.lit(buckets)).cast("int")
 
     def _parts(self, manifest: dict, names: list[str]) -> DataFrame:
-        reader = self._folder.spark.read.schema(StructType.fromJson(manifest["schema"]))
-        return reader.parquet(*map(self._folder.path, names))
+        schema = StructType.fromJson(manifest["schema"]).add(_BUCKET, "integer")
+        return reduce(DataFrame.union, (self._folder.read_table(name, schema) for name in names))
 
-    def _write(self, rows: DataFrame) -> str:
-        name = f"parts/{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder.path(name))
+    def _write(self, rows: DataFrame, buckets: int) -> str:
+        name, rows = f"parts/{uuid.uuid4().hex}", rows.withColumn(_BUCKET, self._bucket(buckets))
+        gathered = rows.hint("rebalance", _BUCKET) if buckets > 1 else rows
+        gathered.write.parquet(self._folder.path(name), partitionBy=_BUCKET)
         return name

@@ -86,19 +86,24 @@ class Tables:
         return model
 
     def files_of(self, name: str) -> Folder:
-        """Where a table's Parquet files are."""
-        return self._folder.subfolder(f"{name}.parquet")
+        """Where a table's files are, be they Parquet or delivered text."""
+        return self._folder.subfolder(self._delivery(name) or f"{name}.parquet")
 
     def _facts(self, name: str, required: StructType) -> DataFrame:
         return schema.require_columns(self._read(name), required.names, name)
 
     def _read(self, name: str) -> DataFrame:
-        if name in _TEXT_FORMS and not self._folder.exists(f"{name}.parquet"):
-            delivered, read = _TEXT_FORMS[name]
-            if self._folder.exists(delivered):
-                return materialize(read(self._spark, self._folder.path(delivered)))
+        if delivered := self._delivery(name):
+            return materialize(_TEXT_FORMS[name][1](self._spark, self._folder.path(delivered)))
         return self._folder.read_table(f"{name}.parquet")
 
+    def _delivery(self, name: str) -> str | None:
+        """The text file or folder that stands in for an absent Parquet table, if there is one."""
+        if name not in _TEXT_FORMS or self._folder.exists(f"{name}.parquet"):
+            return None
+        delivered, _ = _TEXT_FORMS[name]
+        return delivered if self._folder.exists(delivered) else None
+
     def _dimension(self, name: str, declared: StructType) -> DataFrame:
         """A lookup table, marked for broadcast only if its files are small."""
         table = self._folder.read_table(f"{name}.parquet", declared)

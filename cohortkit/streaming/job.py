@@ -1,14 +1,13 @@
 """A streaming job: a transformation, and the table that it keeps up to date."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortkit.session import is_single_machine
+from cohortkit.session import is_single_machine, unless_set
 from cohortkit.sources.folder import Folder
 
 # Remembering every request id outgrows the heap, so state is kept on disk and only its changes
@@ -37,6 +36,10 @@ class StreamJob:
     read_result: Callable[[], DataFrame]
     output_mode: str = "append"
 
+    def has_started(self) -> bool:
+        """Whether the job has a checkpoint from an earlier run."""
+        return self.out.exists(f"checkpoints/{self.name}")
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job, or restart it from its checkpoint. `trigger` is passed on to Spark."""
         writer = (
@@ -49,30 +52,19 @@ class StreamJob:
         if is_single_machine(spark):
             # Each partition has its own state store, and adaptive execution cannot merge them.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        with _STARTING, _unless_set(spark, settings):
+        # A stream copies the settings when it starts.
+        with _STARTING, unless_set(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def summary_job(name: str, out: Folder, aggregate: Callable[[DataFrame], DataFrame]) -> StreamJob:
-    """A job that overwrites the table `name` with a small running aggregate after each batch."""
+    """A job that publishes a small running aggregate in the folder `name` after each batch."""
+    summaries = out.subfolder(name)
     return StreamJob(
         name,
         out,
         aggregate,
-        lambda summary, _: out.write_table(name, summary.repartition(1)),
-        lambda: out.read_table(name),
+        lambda summary, _: summaries.publish_table(summary.repartition(1)),
+        summaries.latest_table,
         output_mode="complete",
     )
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

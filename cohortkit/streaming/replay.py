@@ -1,8 +1,11 @@
 """Feeding a stored log to a streaming job, in several batches."""
 
 import re
+import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortkit.sources.folder import Folder
@@ -12,41 +15,95 @@ _MIN_BATCHES = 3
 _MAX_FILES_PER_BATCH = 2_000
 
 
+class LogReplacedError(ValueError):
+    """Files that a job has already taken in have changed or gone."""
+
+
 def replay(job: StreamJob, log: DataFrame, stored_in: Folder, schema: StructType) -> DataFrame:
-    """Run `job` over all of `log`, whose Parquet files are `stored_in`, and return its table.
+    """Run `job` over all of `log`, whose files are `stored_in`, and return its table.
 
-    The files are streamed where they are. After the first batch the stream is stopped and
-    restarted from its checkpoint, so a backfill shows early that the job recovers. Running it
-    again with the same output folder takes in only the files that it has not seen.
+    Running it again with the same output folder takes in only the files that it has not seen, and
+    stops if one that it has seen has changed or gone. A first run is stopped after one batch and
+    restarted from its checkpoint, so a backfill shows early that the job recovers.
+
+    Parquet files are streamed where they are. New files too few for several batches are streamed
+    from a split copy instead, as is a log delivered as text. Such a log cannot grow, because its
+    records are numbered across its files.
     """
-    most = _MIN_BATCHES * _MAX_FILES_PER_BATCH
-    names = stored_in.data_files(most)
-    split = job.out.subfolder(f"split_logs/{job.name}")
-    if len(names) < _MIN_BATCHES or split.latest_version():
-        stored_in = _split_copy(log.to(schema), split)
-        names = stored_in.data_files(most)
-    per_batch = max(len(names) // _MIN_BATCHES, 1)
-    first_batch = ",".join(re.sub(r"([^\w.-])", r"\\\1", name) for name in names[:per_batch])
-
-    for visible in (f"{{{first_batch}}}", "*"):
+    intake = job.out.subfolder(f"intake/{job.name}")
+    state = _take_in(log.to(schema), stored_in, intake)
+    per_batch = max(len(state["newest"]) // _MIN_BATCHES, 1)
+
+    def stream(visible: str) -> DataFrame:
         reader = log.sparkSession.readStream.schema(schema).options(
             pathGlobFilter=visible,
             maxFilesPerTrigger=per_batch,
             # By default, files a week older than one already seen would be skipped.
             maxFileAge="36500d",
         )
-        job.start(reader.parquet(stored_in.location), availableNow=True).awaitTermination()
+        copies = reader.parquet(intake.path(f"copies/{_any_of(['none', *state['copies']])}"))
+        if not _is_parquet(stored_in):
+            return copies
+        not_copied = ~_file_name().isin(state["copied"])
+        return reader.parquet(_as_source(stored_in)).where(not_copied).unionByName(copies)
+
+    # Hiding files from a batch that is repeated after a crash would lose their rows.
+    phases = ["*"] if job.has_started() else [_any_of(state["newest"][:per_batch]), "*"]
+    for visible in phases:
+        job.start(stream(visible), availableNow=True).awaitTermination()
     return job.read_result()
 
 
-def _split_copy(log: DataFrame, folder: Folder) -> Folder:
-    """A copy, made once, of a log that has too few files for several batches."""
-    identity = {"rows": log.count()}
-    copied = folder.latest_version()
-    if copied is None:
+def _take_in(log: DataFrame, stored_in: Folder, intake: Folder) -> dict:
+    """Record the log's new files, splitting them if need be. Returns the state of the intake."""
+    state = intake.latest_version() or {"files": None, "copied": [], "copies": [], "newest": []}
+    lot = uuid.uuid4().hex
+    listed = log.sparkSession.read.format("binaryFile").load(stored_in.location)
+    listed = listed.selectExpr("substring_index(path, '/', -1)", "length", "modificationTime")
+    files = intake.write_table(f"files/{lot}", listed.toDF("name", "length", "modified"))
+    if state["files"]:
+        seen = intake.read_table(state["files"], files.schema)
+        lost, files = seen.subtract(files), files.subtract(seen)
+        if culprit := (lost if _is_parquet(stored_in) else lost.union(files)).first():
+            raise LogReplacedError(
+                f"{stored_in.location} is not the log that was streamed before: it differs in"
+                f" {culprit.name}. Use a new output folder."
+            )
+    # Spark's file source would read such a file's whole batch several times.
+    if misread := files.where(F.col("name").rlike(r"[{}\[\]*?\\]")).first():
+        raise ValueError(f"Cannot stream {misread.name}: its name has characters of a glob")
+    newest = [row.name for row in files.take(_MIN_BATCHES * _MAX_FILES_PER_BATCH)]
+    if state["files"] and not newest:
+        return state
+
+    if len(newest) < _MIN_BATCHES or not _is_parquet(stored_in):
+        if _is_parquet(stored_in):
+            stored = log.sparkSession.read.schema(log.schema).parquet(stored_in.location)
+            log = stored.where(_file_name().isin(newest))
         cores = log.sparkSession.sparkContext.defaultParallelism
-        folder.write_table("rows", log.repartition(_MIN_BATCHES * cores))
-        folder.publish_version(identity)
-    elif copied != identity:
-        raise ValueError(f"The log differs from its copy in {folder.location}; use a new folder")
-    return folder.subfolder("rows")
+        intake.write_table(f"copies/{lot}", log.repartition(_MIN_BATCHES * cores))
+        state |= {"copied": state["copied"] + newest, "copies": [*state["copies"], lot]}
+        newest = intake.subfolder(f"copies/{lot}").data_files(_MIN_BATCHES * _MAX_FILES_PER_BATCH)
+    state |= {"files": f"files/{lot}", "newest": newest}
+    intake.publish_version(state)
+    return state
+
+
+def _is_parquet(stored_in: Folder) -> bool:
+    return stored_in.location.endswith(".parquet")
+
+
+def _as_source(stored_in: Folder) -> str:
+    """The log's path for a stream, which takes a folder or a glob but not a single file."""
+    parent, slash, name = stored_in.location.rpartition("/")
+    return parent + slash + (_any_of([name]) if stored_in.data_files(1) == [name] else name)
+
+
+def _file_name() -> Column:
+    """The name of a row's file as it is listed. Spark's metadata column has it percent-encoded."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
+def _any_of(names: Iterable[str]) -> str:
+    """A glob that matches just these names."""
+    return "{" + ",".join(re.sub(r"([^\w.-])", r"\\\1", name) for name in names) + "}"

@@ -11,7 +11,6 @@ from cohortkit.frames import cached, local_table
 from cohortkit.functions.dates import utc_date
 from cohortkit.model import SegmentModel
 from cohortkit.operators.assignment import assign
-from cohortkit.operators.reporting import segment_revenue
 from cohortkit.operators.requests import answer, failures, once_per_request, valid_profiles
 from cohortkit.operators.scaling import scaler_table
 from cohortkit.operators.versions import REQUEST_VERSION
@@ -19,6 +18,7 @@ from cohortkit.schema import FEATURES
 from cohortkit.sources.folder import Folder
 from cohortkit.sources.keyed_table import KeyedTable
 from cohortkit.streaming.job import StreamJob, summary_job
+from cohortkit.streaming.revenue import apply_batch
 
 _RESPONSE_COLUMNS = ("request_id", "customer_id", "status", "segment_id", "segment_name")
 
@@ -68,17 +68,13 @@ def live_revenue(members: DataFrame, model: SegmentModel, out: Folder) -> Stream
             "bigint(NULL) AS request_id",
         )
     )
-
-    def write_batch(batch: DataFrame, _: int) -> None:
-        table.upsert(batch)
-        out.write_table("segment_revenue", segment_revenue(table.read()))
-
+    summaries = out.subfolder("segment_revenue")
     return StreamJob(
         "segment_revenue",
         out,
         transform=lambda requests: _customer_scores(requests, model),
-        write_batch=write_batch,
-        read_result=lambda: out.read_table("segment_revenue"),
+        write_batch=lambda batch, number: apply_batch(batch, number, table, summaries),
+        read_result=summaries.latest_table,
     )
 
 

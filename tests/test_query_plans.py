@@ -11,6 +11,7 @@ from cohortkit.plans import feature_analysis, monitoring, scoring
 from cohortkit.sources.folder import Folder
 from cohortkit.sources.keyed_table import KeyedTable
 from cohortkit.sources.tables import Tables
+from tests.spark_settings import session_settings
 
 # The JVM interprets any method that is longer than this many bytes.
 JIT_LIMIT = 8000
@@ -52,8 +53,14 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_data, plan):
     assert "EqualTo(run_date," in plan(monitoring.attach_past_labels(spark, small_data))
 
 
-def test_a_few_changes_do_not_shuffle_the_stored_table(spark, tmp_path, plan):
-    table = KeyedTable(Folder(spark, str(tmp_path)), "id", ["version"])
-    table.create_if_absent(spark.range(1000).selectExpr("id", "0 AS version"))
-    table.upsert(local_table(spark, [(1, 1)], "id long, version int"))
-    assert "SortMergeJoin" not in plan(table.read())
+def test_a_keyed_table_is_read_in_one_scan_and_one_shuffle(spark, tmp_path, plan):
+    table = KeyedTable(Folder(spark, str(tmp_path)), "id", ["version"], bucket_rows=2000)
+    table.create_if_absent(spark.range(10_000).selectExpr("id", "0 AS version"))
+    change = local_table(spark, [(1, 1)], "id long, version int")
+    table.upsert(change)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        whole = plan(table.read(), "simple")
+    assert (whole.count("FileScan"), whole.count("Exchange"), whole.count("Join")) == (2, 1, 0)
+    assert table.lookup(change).collect() == [(1, 1)]
+    pruned = re.findall(r"PartitionFilters: .*key_bucket#\d+ = \d", plan(table.lookup(change)))
+    assert len(pruned) == 2

@@ -7,18 +7,24 @@ from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohortkit.frames import local_table
 from cohortkit.operators.requests import answer, failures, request_errors, validate
+from cohortkit.operators.versions import REQUEST_VERSION
 from cohortkit.plans import backfills, backfills_sql, updates_sql
 from cohortkit.plans.updates import customer_table
 from cohortkit.schema import FEATURES, REQUEST_SCHEMA, UPDATE_SCHEMA
 from cohortkit.sources.folder import Folder
+from cohortkit.sources.keyed_table import KeyedTable
 from cohortkit.sources.tables import Tables
 from cohortkit.streaming import campaigns, requests
 from cohortkit.streaming.job import StreamJob
+from cohortkit.streaming.replay import LogReplacedError, replay
+from cohortkit.streaming.revenue import apply_batch
 from tests.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 
 SCHEMAS = {"score_requests": REQUEST_SCHEMA, "campaign_updates": UPDATE_SCHEMA}
@@ -97,24 +103,75 @@ def test_the_audit_counts_repeated_rows_but_not_repeated_batches(survives, out):
     survives(campaigns.daily_audit(out), "campaign_updates", expected)
 
 
-def test_repeating_a_backfill_changes_nothing(spark, small_data, medium_data, tmp_path):
-    for _ in range(2):
-        audit = backfills.stream_campaign_audit(spark, small_data, tmp_path)
-        assert_matches_sql(audit, backfills_sql.DAILY_AUDIT, small_data)
-    assert len(list(tmp_path.glob("checkpoints/*/commits/[0-9]*"))) == 3
-    with pytest.raises(ValueError, match="differs from its copy"):
-        backfills.stream_campaign_audit(spark, medium_data, tmp_path)
+def deliver(updates, log: Path, files: int) -> None:
+    """Add files to a log. They are months apart in age, and their names need escaping."""
+    rows = updates.toArrow()
+    log.mkdir(exist_ok=True)
+    for part in range(files):
+        number = len(list(log.iterdir()))
+        path = log / f"updates {number}+50%,a.parquet"
+        pq.write_table(rows.take(list(range(part, len(rows), files))), path)
+        os.utime(path, (0, time.time() - 30 * 86_400 * number))
 
 
-def test_a_log_of_many_files_is_streamed_in_place_and_may_grow(spark, tables, tmp_path):
+@pytest.mark.parametrize(("first", "added"), [(1, 1), (2, 4), (10, 1)])
+def test_a_log_of_any_number_of_files_may_grow(spark, tables, tmp_path, first, added):
     log, out = tmp_path / "campaign_updates.parquet", tmp_path / "out"
-    for part in ("update_id % 2 = 0", "update_id % 2 = 1"):
-        tables.updates().where(part).repartition(5).write.parquet(str(log), mode="append")
-        for months_old, file in enumerate(sorted(log.glob("*.parquet"))):
-            os.utime(file, (0, time.time() - 30 * 86_400 * months_old))
+    for remainder, files in enumerate([first, added, 0]):
+        deliver(tables.updates().where(f"update_id % 2 = {remainder}"), log, files)
         audit = backfills.stream_campaign_audit(spark, tmp_path, out)
         assert_matches_sql(audit, backfills_sql.DAILY_AUDIT, tmp_path)
-    assert not (out / "split_logs").exists()
+        assert len(list(out.glob("checkpoints/*/commits/[0-9]*"))) >= 3
+    assert len(list(out.glob("intake/*/copies/*"))) == (first < 3) + (added < 3)
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_a_replaced_log_of_equal_length_is_refused(spark, tables, tmp_path, files):
+    log, out = tmp_path / "campaign_updates.parquet", tmp_path / "out"
+    deliver(tables.updates(), log, files)
+    backfills.stream_campaign_audit(spark, tmp_path, out)
+    rows = pq.read_table(path := next(log.iterdir()))
+    unknown = pa.nulls(len(rows), pa.float64())
+    pq.write_table(rows.drop_columns("income").append_column("income", unknown), path)
+    with pytest.raises(LogReplacedError, match="new output folder"):
+        backfills.stream_campaign_audit(spark, tmp_path, out)
+
+
+def test_a_backfill_that_crashed_in_a_later_batch_loses_nothing(tables, small_data, out):
+    job = campaigns.daily_audit(out)
+
+    def crash_in_second_batch(batch, number):
+        if number:
+            raise OSError("lost before the commit")
+        job.write_batch(batch, number)
+
+    log = (tables.updates(), tables.files_of("campaign_updates"), UPDATE_SCHEMA)
+    with pytest.raises(StreamingQueryException, match="lost before the commit"):
+        replay(replace(job, write_batch=crash_in_second_batch), *log)
+    assert_matches_sql(replay(job, *log), backfills_sql.DAILY_AUDIT, small_data)
+
+
+def test_a_log_of_json_lines_is_streamed_but_may_not_change(spark, tmp_path):
+    log = tmp_path / "score_requests.jsonl"
+    log.write_text("".join(json.dumps(dict.fromkeys(FEATURES, n)) + "\n" for n in (1, 3)))
+    scaler = backfills.stream_running_scaler(spark, tmp_path, tmp_path / "out")
+    assert {row[1:] for row in scaler.collect()} == {(2, 2.0, 1.0)}
+    log.write_text("{}\n{}\n")
+    with pytest.raises(LogReplacedError):
+        backfills.stream_running_scaler(spark, tmp_path, tmp_path / "out")
+
+
+def test_live_revenue_reads_only_the_changed_members_and_stays_exact(spark, out, monkeypatch):
+    def scores(*rows):
+        columns = "customer_id long, request_id long, segment_id long, total_spend double"
+        return local_table(spark, rows, columns).selectExpr("*", "timestamp(request_id) sent_at")
+
+    members = KeyedTable(out.subfolder("members"), "customer_id", REQUEST_VERSION)
+    members.create_if_absent(scores((1, None, 0, 0.1), (2, None, 0, 0.0), (3, None, 5, 5e-324)))
+    apply_batch(scores((2, 1, 0, 1e300)), 0, members, out)
+    monkeypatch.setattr(members, "read", None)
+    apply_batch(scores((2, 3, 1, 0.4), (2, 2, 0, 7.0), (3, 4, 1, -0.1)), 1, members, out)
+    assert_same_rows(rows_of(out.latest_table()), [(0, 1, 0.1, 25.0), (1, 2, 0.3, 75.0)])
 
 
 def test_bad_requests_are_explained_and_implausible_ones_are_scored(spark, tables):
