@@ -1,5 +1,6 @@
 """Jobs for planning campaigns: what each segment responds to, and whom to contact."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,21 @@ from cohortkit.operators.assignment import assign
 from cohortkit.operators.catalog import with_actions, with_names
 from cohortkit.operators.features import clean_and_engineer
 from cohortkit.operators.ordering import top_share
+from cohortkit.operators.what_if import Scenario, scenario_impacts, switch_points
 from cohortkit.plans.members import labelled_export, labelled_members
 from cohortkit.schema import ACCEPTANCE_COLUMNS, CHANNEL_COLUMNS, SPEND_COLUMNS
 from cohortkit.settings import DEFAULTS, Settings
 from cohortkit.sources.folder import output_folder
 from cohortkit.sources.tables import Tables
 
+# What the recommended actions guard against or aim for, in the three standard segments.
+SCENARIOS = (
+    Scenario("lose_top", segment_id=2, share=0.1, like=2, factors=(0, 0, 0)),
+    Scenario("lose_low", segment_id=1, share=0.3, like=1, factors=(0, 0, 0)),
+    Scenario("fewer_deals", segment_id=0, share=1.0, like=0, factors=(1, 1, 0.8)),
+    Scenario("reengage", segment_id=1, share=0.1, like=0),
+)
+
 
 def segment_purchase_mix(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -63,3 +73,22 @@ def reengagement_targets(
         .select("customer_id", "segment_id", "num_web_visits_month")
     )
     return top_share(candidates, "num_web_visits_month", "customer_id", share, "target_rank")
+
+
+def action_impact(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    scenarios: Sequence[Scenario] = SCENARIOS,
+) -> DataFrame:
+    """What losing customers, cutting deal purchases and re-engaging low spenders would change."""
+    return scenario_impacts(labelled_members(Tables(spark, data_dir), settings), scenarios)
+
+
+def segment_switch_points(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """For every member, the smallest move of each form slider that changes their segment."""
+    tables = Tables(spark, data_dir)
+    members, model = tables.complete_profiles(), tables.model_in_service(settings)
+    return switch_points(members, "customer_id", model, settings.form_bounds, settings.form_steps)

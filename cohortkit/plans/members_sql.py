@@ -33,7 +33,7 @@ def long_form(source: str, names: tuple[str, ...] = FEATURES) -> str:
     return each(template, names, " UNION ALL ")
 
 
-def derived(source: str) -> str:
+def derived(source: str, as_of: str = "DATE '2025-01-01'") -> str:
     """The campaign records of `source` with the six derived columns."""
     return rf"""
     SELECT *,
@@ -46,8 +46,8 @@ def derived(source: str) -> str:
             + coalesce(accepted_cmp4, 0) + coalesce(accepted_cmp5, 0) AS total_campaigns_accepted,
         (CASE education WHEN 'Basic' THEN 1 WHEN '2n Cycle' THEN 2 WHEN 'Graduation' THEN 3
             WHEN 'Master' THEN 4 WHEN 'PhD' THEN 4 END)::BIGINT AS education_level,
-        DATE '2025-01-01' - {JOIN_DATE} AS customer_tenure,
-        2025 - year_birth AS age
+        {as_of} - {JOIN_DATE} AS customer_tenure,
+        year({as_of}) - year_birth AS age
     FROM {source}"""
 
 

@@ -1,24 +1,36 @@
 """Jobs that take in campaign records which arrived after the export."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators.assignment import assign
-from cohortkit.operators.features import clean_and_engineer, derive_features
+from cohortkit.operators.cleaning import clean
+from cohortkit.operators.features import clean_and_engineer, derive_features, engineer
+from cohortkit.operators.quantiles import exact_quantiles
 from cohortkit.operators.versions import (
     UPDATE_VERSION,
     current_records,
     exported_records,
     newest_per_key,
+    records_by_day,
 )
 from cohortkit.plans import stages
 from cohortkit.schema import CAMPAIGN_SCHEMA, FEATURES
 from cohortkit.settings import DEFAULTS, Settings
-from cohortkit.sources.folder import Folder, output_folder
+from cohortkit.sources.folder import Folder, output_folder, scratch_tables
 from cohortkit.sources.keyed_table import KeyedTable
 from cohortkit.sources.model_store import load_model, save_model
 from cohortkit.sources.tables import Tables
 
+RUN_DATES = (*(date(2024, month, 1) for month in range(7, 13)), date(2025, 1, 1))
+
+_HISTORY_COLUMNS = ("customer_id", "update_id", "income", "age", "customer_tenure", "total_spend")
+
 
 def customer_table(export: DataFrame, out: Folder) -> KeyedTable:
     """The stored table `customers`, started from the export if it does not exist yet."""
@@ -90,8 +102,47 @@ def retrain_on_updates(
         "customer_id", "update_id IS NOT NULL AS was_updated", *FEATURES
     )
     model_ready = out.write_table(stages.MODEL_READY, model_ready)
-    labelled = stages.train(model_ready, FEATURES, out, settings, key="customer_id")
+    labelled = stages.train(model_ready, FEATURES, out, settings)
     if settings.model_locations:
         model, _ = load_model(out.subfolder(stages.MODEL))
         save_model(model, Folder(spark, settings.model_locations[0]))
     return labelled.select("customer_id", "was_updated", "total_spend", "segment_id")
+
+
+def backfill_segment_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    run_dates: Sequence[date] = RUN_DATES,
+) -> DataFrame:
+    """Score every customer as their record, age and tenure stood at the start of each run date.
+
+    Each date is cleaned with its own median income, and later changes never affect it. The table
+    `history` has a partition per date: running a date again replaces its rows and no others.
+    Returns the whole table.
+    """
+    days = sorted(set(run_dates))
+    if not days:
+        raise ValueError("Name at least one run date")
+    tables = Tables(spark, data_dir)
+    model = tables.model_in_service(settings)
+    out = output_folder(spark, output_dir, "backfill_segment_history")
+    export = tables.export().select(*CAMPAIGN_SCHEMA.names)
+
+    with scratch_tables(spark) as store:
+        records = store(records_by_day(export, tables.updates(), days))
+        incomes = records.selectExpr("explode(sequence(first_day, last_day)) AS day", "income")
+        medians = exact_quantiles(incomes, ["income"], [0.5], by=["day"])
+
+        def scored(place: int) -> DataFrame:
+            (median,) = medians.get((place, "income"), [None])
+            held = records.where(f"first_day <= {place} AND last_day >= {place}")
+            then = replace(settings, as_of=days[place])
+            labelled = assign(engineer(clean(held, median, then), then), model)
+            return labelled.select(*_HISTORY_COLUMNS, "segment_id")
+
+        written, *_ = out.write_tables(
+            {f"history/run_date={day}": partial(scored, place) for place, day in enumerate(days)}
+        )
+    return out.read_table("history").select(F.col("run_date").cast("date"), *written.columns)

@@ -22,3 +22,21 @@ SELECT n.customer_id, o.segment_id AS old_segment_id, n.segment_id AS new_segmen
          WHEN o.segment_id = n.segment_id THEN 'same' ELSE 'moved' END AS outcome
 FROM ({nearest("new_rows")}) n
 LEFT JOIN ({nearest("old_rows")}) o ON o.customer_id = n.customer_id"""
+
+MONTHLY_HISTORY = f"""
+WITH days AS (
+    SELECT range::DATE AS run_date
+    FROM range(DATE '2024-07-01', DATE '2025-01-02', INTERVAL 1 MONTH)),
+held AS (
+    SELECT * FROM days, (FROM campaign_customers UNION ALL BY NAME FROM campaign_updates)
+    WHERE changed_at IS NULL OR changed_at AT TIME ZONE 'UTC' < run_date
+    QUALIFY row_number() OVER (
+        PARTITION BY run_date, customer_id
+        ORDER BY changed_at DESC NULLS LAST, update_id DESC) = 1),
+medians AS (SELECT run_date, median(income) AS middle FROM held WHERE NOT isnan(income) GROUP BY 1),
+filled AS (
+    SELECT * REPLACE (if(NOT isnan(income), income, middle) AS income)
+    FROM held LEFT JOIN medians USING (run_date)),
+kept AS ({derived("filled", "run_date")} WHERE income < 200000 AND age <= 90)
+SELECT run_date, customer_id, update_id, income, age, customer_tenure, total_spend, segment_id
+FROM ({nearest("kept")})"""
