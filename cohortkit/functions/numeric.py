@@ -36,9 +36,11 @@ def names_not_finite(columns: Iterable[str]) -> Column:
 
 
 def row_sum(columns: Iterable[str]) -> Column:
-    """The sum across columns with nulls as 0. It is null only if it overflows its type."""
-    terms = (f"coalesce({quoted(column)}, 0)" for column in columns)
-    return F.expr(reduce(lambda total, term: f"try_add({total}, {term})", terms))
+    """The sum across columns with nulls as 0. It is null only if the whole sum overflows."""
+    terms = [f"coalesce({quoted(column)}, 0)" for column in columns]
+    quick = reduce(lambda total, term: f"try_add({total}, {term})", terms)
+    wide = " + ".join(f"try_cast({term} AS decimal(20, 0))" for term in terms)
+    return F.expr(f"coalesce({quick}, try_cast({wide} AS bigint))")
 
 
 def ordinal(column: str, levels: Mapping[str, int]) -> Column:

@@ -18,6 +18,14 @@ _DECIMAL = r"^ *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
 
+# A member's value that is a JSON number with a fraction or an exponent, and all before it. Strings
+# are skipped whole, and each match starts where the last one ended.
+_JSON_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=[\s,}])"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_FRACTION = (
+    rf'\G((?:{_JSON_STRING}|[^":]++|:(?!\s*+{_JSON_FRACTION}))*+:\s*+)({_JSON_FRACTION})'
+)
+
 _SEAL = "_seal"
 _DAMAGE = "_damage"
 _STRICT_JSON = {
@@ -97,11 +105,15 @@ def json_object(text: Column, keys: Iterable[str]) -> Column:
     therefore parsed as the first item of a list whose second item is a seal, the text's hash.
     The parser reaches the seal in second place only if the text was exactly one value. It may
     also read on after a damaged value, which only its column for corrupt records reveals.
+
+    The parser would round a number with a fraction or an exponent to a double, so such numbers are
+    put in quotes first and keep their own digits.
     """
     item = StructType([StructField(key, StringType()) for key in (*keys, _SEAL)])
     envelope = StructType().add("items", ArrayType(item)).add(_DAMAGE, StringType())
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
+    exact = F.regexp_replace(text, _UP_TO_FRACTION, '$1"$2"')
+    sealed = F.concat(F.lit('{"items":['), exact, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
 
     def opened(parsed: Column) -> Column:
         is_intact = parsed[_DAMAGE].isNull() & (F.get(parsed["items"], 1)[_SEAL] == seal)

@@ -35,7 +35,7 @@ def expected_feature(name: str, value: object) -> float | int | None:
     if isinstance(value, str):
         if not re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", value):
             return None
-    elif type(value) not in (int, float):
+    elif type(value) not in (int, Decimal):
         return None
     number = Decimal(value)
     if name in MONEY_FEATURES:
@@ -45,7 +45,7 @@ def expected_feature(name: str, value: object) -> float | int | None:
 
 def expected_request(body: str) -> tuple:
     try:
-        document = json.loads(body)
+        document = json.loads(body, parse_float=Decimal)
     except ValueError:
         document = None
     if not isinstance(document, dict):
@@ -64,6 +64,23 @@ def test_requests_are_validated_as_a_strict_json_parser_would(spark):
     assert_same_rows(rows_of(validate(log, ["request_id"])), expected)
 
 
+def test_a_number_is_judged_by_its_own_digits_with_or_without_quotes(spark):
+    ages = {
+        "45.00000000000000001": None,
+        "1e-400": None,
+        "9007199254740993.0": 9007199254740993,
+        "9223372036854775807.0": 2**63 - 1,
+        "9223372036854775808.0": None,
+        "-4.5E+1": -45,
+    }
+    note = json.dumps('a \\": 1.5, ' * 20_000)
+    cases = [(quote + text + quote, age) for text, age in ages.items() for quote in ("", '"')]
+    bodies = [f'{{"note": {note}, "x": [0.5, {{"y": 1e2}}], "age" :\n{text}}}' for text, _ in cases]
+    log = local_table(spark, enumerate(bodies), "request_id long, body string")
+    found = dict(validate(log, ["request_id"]).select("request_id", "age").collect())
+    assert found == {number: age for number, (_, age) in enumerate(cases)}
+
+
 def test_csv_lines_are_split_as_the_standard_reader_would(spark):
     lines = damaged('1,"a, b",,"say ""hi""", c ,""', '",\\ x')
     # An open quote makes the reader swallow the line after it.

@@ -117,6 +117,8 @@ def test_a_share_of_nothing_is_zero(check):
 def test_row_sums_skip_nulls_and_survive_overflow(spark):
     table = local_table(spark, [(1, 2), (None, 2), (None, None), (2**63 - 1, 1)], "a long, b long")
     assert [row[0] for row in table.select(numeric.row_sum("ab")).collect()] == [3, 2, 0, None]
+    detour = local_table(spark, [(2**63 - 1, 1, -5)], "a long, b long, c long")
+    assert detour.select(numeric.row_sum("abc")).first()[0] == 2**63 - 5
 
 
 def test_display_text(check):
