@@ -15,7 +15,7 @@ from cohortkit.operators.joins import lookup_join
 from cohortkit.operators.neighbours import grid_axes, neighbour_findings
 from cohortkit.operators.pca import fit_components, project
 from cohortkit.operators.scaling import standardize
-from cohortkit.sources.folder import materialize
+from cohortkit.sources.folder import Store, materialize, scratch_tables
 
 BLOCK_ROWS = 50_000
 
@@ -39,15 +39,15 @@ def density_clusters(
     radius = radius_for(max(components.row_count, 1))
     axes = grid_axes(components, radius)
     scaled = standardize(project(rows, components), components.scaler)
-    points = materialize(
-        scaled.groupBy(*map(quoted, features), *axes).agg(
-            F.min(key).alias("point"), F.count("*").alias("weight")
+    distinct = scaled.groupBy(*map(quoted, features), *axes)
+    with scratch_tables(rows.sparkSession) as store:
+        points = store(distinct.agg(F.min(key).alias("point"), F.count("*").alias("weight")))
+        findings = store(
+            neighbour_findings(points, features, axes, radius, min_neighbours, block_rows, store)
         )
-    )
-    findings = neighbour_findings(points, features, axes, radius, min_neighbours, block_rows)
-    members = _members(points, materialize(findings), min_neighbours)
-    labelled = points.drop(*axes).join(members, "point", "left").fillna("noise", ["role"])
-    labelled = materialize(labelled)
+        members = _members(points, findings, min_neighbours, store)
+        labelled = points.drop(*axes).join(members, "point", "left").fillna("noise", ["role"])
+        labelled = materialize(labelled)
 
     # A point without copies is named after its only row, so only copies need looking up.
     single = labelled.where("weight = 1").select(F.col("point").alias(key), "role", "cluster_id")
@@ -55,19 +55,21 @@ def density_clusters(
     return single.union(copies.select(*single.columns))
 
 
-def _members(points: DataFrame, findings: DataFrame, min_neighbours: int) -> DataFrame:
+def _members(
+    points: DataFrame, findings: DataFrame, min_neighbours: int, store: Store
+) -> DataFrame:
     """The `role` and `cluster_id` of every `point` that is not noise."""
     counts = findings.where("other IS NULL").unionByName(
         points.selectExpr("point", "weight AS found"), allowMissingColumns=True
     )
     # A core point is represented by the least root that any of its tiles gave it.
-    cores = materialize(
+    cores = store(
         counts.groupBy("point")
         .agg(F.sum("found").alias("found"), F.min("root").alias("root"))
         .where(f"found >= {min_neighbours}")
         .selectExpr("point", "coalesce(root, point) AS anchor")
     )
-    pairs = materialize(
+    pairs = store(
         findings.where("other IS NOT NULL")
         .join(cores, "point", "left")
         .join(cores.toDF("other", "other_anchor"), "other", "left")
@@ -77,7 +79,7 @@ def _members(points: DataFrame, findings: DataFrame, min_neighbours: int) -> Dat
     )
     rooted = findings.where("root IS NOT NULL").join(cores, "point").select("anchor", "root")
     edges = rooted.union(pairs.select("anchor", "other_anchor")).toDF("a", "b")
-    clusters = materialize(connected_components(edges)).toDF("anchor", "cluster_id")
+    clusters = store(connected_components(edges, store=store)).toDF("anchor", "cluster_id")
 
     borders = pairs.where("anchor IS NULL OR other_anchor IS NULL").selectExpr(
         "if(anchor IS NULL, point, other)", "coalesce(anchor, other_anchor)", "'border'"

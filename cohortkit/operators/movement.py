@@ -13,6 +13,7 @@ from cohortkit.operators.profiling import column_statistics
 from cohortkit.operators.scaling import DEVIATION
 from cohortkit.operators.sketches import approximate_distinct
 from cohortkit.operators.versions import REQUEST_VERSION
+from cohortkit.sources.folder import scratch_tables
 
 
 def migration_matrix(rows: DataFrame, previous: SegmentModel, current: SegmentModel) -> DataFrame:
@@ -57,12 +58,14 @@ def run_transitions(history: DataFrame) -> DataFrame:
 
 def segment_changes(scored: DataFrame) -> DataFrame:
     """The requests whose segment differs from that of the same customer's request before."""
-    paired = previous_value(
-        scored, "segment_id", "from_segment_id", by=["customer_id"], order=REQUEST_VERSION
-    )
-    return paired.where("from_segment_id != segment_id").selectExpr(
-        "request_id", "customer_id", "sent_at", "from_segment_id", "segment_id AS to_segment_id"
-    )
+    with scratch_tables(scored.sparkSession) as store:
+        paired = previous_value(
+            scored, "segment_id", "from_segment_id", ["customer_id"], REQUEST_VERSION, store=store
+        )
+        changes = paired.where("from_segment_id != segment_id").selectExpr(
+            "request_id", "customer_id", "sent_at", "from_segment_id", "segment_id AS to_segment_id"
+        )
+        return materialize(changes)
 
 
 def monthly_drift(profiles: DataFrame, scaler: Scaler) -> DataFrame:

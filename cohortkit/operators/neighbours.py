@@ -2,8 +2,7 @@
 
 A grid over the leading principal components gives each point a home cell. A point also visits the
 cells that it is within the radius of, so that two neighbours meet in exactly one cell. Crowded
-cells are split into tiles. A huddle of nearly equal points is known to be neighbours throughout,
-and is not compared with itself.
+cells are split into tiles, in a way that spares dense spots most comparisons; see `huddles`.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,20 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.frames import spread
-from cohortkit.functions.numeric import uniform_draw
-from cohortkit.functions.sql import double, quoted, squared_distance
+from cohortkit.functions.sql import double, quoted
 from cohortkit.operators.arrays import as_matrix, connect, distance_factors
-from cohortkit.operators.joins import lookup_join
+from cohortkit.operators.huddles import MARGIN, with_blocks
 from cohortkit.operators.pca import Components
 from cohortkit.operators.tiles import map_tiles
-from cohortkit.sources.folder import materialize
+from cohortkit.sources.folder import Store
 
 _CELL_ROWS = 5_000
 _CELL_RADII = 3
 _LEAF_ROWS = 192
-_MEDIAN_SAMPLE_ROWS = 1_000
-# Bounds that decide pairs without measuring them have some slack, so rounding cannot sway them.
-_MARGIN = 1 + 1e-9
 _FINDINGS_SCHEMA = "point bigint, found bigint, root bigint, other bigint"
 
 
@@ -51,6 +46,7 @@ def neighbour_findings(
     radius: float,
     min_neighbours: int,
     block_rows: int,
+    store: Store,
 ) -> DataFrame:
     """Enough about each point's neighbours to tell which points are core and which are linked.
 
@@ -68,13 +64,15 @@ def neighbour_findings(
         "point", "weight", *map(quoted, features), "cell", "is_home"
     )
     kernel = partial(_tile_findings, list(features), radius, min_neighbours)
-    crowded = materialize(visits.groupBy("cell").count().where(f"count > {block_rows}"))
+    crowded = store(visits.groupBy("cell").count().where(f"count > {block_rows}"))
     if crowded.isEmpty():
         whole_cells = visits.selectExpr("*", "0 AS block", "array(0) AS partners")
+        whole_cells = whole_cells.withColumn("is_huddled", F.lit(False))
         return map_tiles(whole_cells, ["cell"], kernel, _FINDINGS_SCHEMA)
 
-    blocks = _blocks(_mark_huddles(visits, crowded, features, radius), block_rows)
-    in_tiles = map_tiles(blocks.drop("huddle_root"), ["cell"], kernel, _FINDINGS_SCHEMA)
+    blocks = with_blocks(visits, crowded, features, radius, min_neighbours, block_rows, store)
+    marked = blocks.withColumn("is_huddled", F.col("huddle_root").isNotNull()).drop("huddle_root")
+    in_tiles = map_tiles(marked, ["cell"], kernel, _FINDINGS_SCHEMA)
     in_huddles = blocks.where("huddle_root IS NOT NULL").selectExpr(
         "point", f"{min_neighbours}L AS found", "huddle_root AS root"
     )
@@ -97,81 +95,19 @@ def _visits(points: DataFrame, axes: Sequence[str], radius: float) -> DataFrame:
                     "is_home": F.expr(f"is_home AND _step_{axis} = 0"),
                 }
             )
-            .where(f"_gap <= {double(radius**2 * _MARGIN)}")
+            .where(f"_gap <= {double(radius**2 * MARGIN)}")
         )
     cell = ", ".join(f"int(floor({axis} / {width})) + _step_{axis}" for axis in axes)
     return visits.withColumn("cell", F.expr(f"array({cell})"))
 
 
-def _mark_huddles(
-    visits: DataFrame, crowded: DataFrame, features: Sequence[str], radius: float
-) -> DataFrame:
-    """Append `_huddled`: whether the point is within half the radius of a crowded cell's median.
-
-    All such points of a cell are neighbours of each other. It is null in other cells.
-    """
-    names = list(map(quoted, features))
-    # Any centre gives exact clusters, so a sample of each cell is enough to choose a good one.
-    sample = lookup_join(visits, crowded, ["cell"], "inner").where(
-        uniform_draw("point", seed=1) * F.col("count") < _MEDIAN_SAMPLE_ROWS
-    )
-    medians = ", ".join(f"approx_percentile({name}, 0.5)" for name in names)
-    centres = materialize(sample.groupBy("cell").agg(F.expr(f"array({medians}) AS _centre")))
-    to_centre = squared_distance(names, (f"_centre[{axis}]" for axis in range(len(names))))
-    huddled = F.expr(f"{to_centre} <= {double((radius / 2) ** 2 / _MARGIN)}")
-    return lookup_join(visits, centres, ["cell"]).withColumn("_huddled", huddled).drop("_centre")
-
-
-def _blocks(visits: DataFrame, block_rows: int) -> DataFrame:
-    """Append `block` and `partners`, and for the members of a huddle its least point.
-
-    A crowded cell has blocks of residents, then of its huddle if that outgrows a block, then of
-    visitors. Only blocks of residents meet their own kind. Any other cell is a single block.
-    """
-    loads = (
-        visits.where("_huddled IS NOT NULL")
-        .groupBy("cell")
-        .agg(
-            F.expr("count_if(is_home AND NOT _huddled) AS homes"),
-            F.expr("count_if(NOT is_home AND NOT _huddled) AS guests"),
-            F.expr("count_if(_huddled) AS huddled"),
-            F.expr("min(if(_huddled, point, NULL)) AS root"),
-        )
-        .selectExpr(
-            "cell",
-            f"if(huddled > {block_rows}, root, NULL) AS _root",
-            f"int(homes DIV {block_rows}) AS last_home",
-            f"last_home + int(huddled DIV {block_rows}) + 1 AS last_huddle",
-            f"last_huddle + int(guests DIV {block_rows}) + 1 AS last_guest",
-        )
-    )
-    layouts = loads.selectExpr(
-        "cell",
-        "_root",
-        "sequence(0, last_home) AS _homes",
-        "sequence(last_home + 1, last_huddle) AS _huddle",
-        "sequence(last_huddle + 1, last_guest) AS _guests",
-    )
-    own = "CASE WHEN huddle_root IS NOT NULL THEN _huddle WHEN is_home THEN _homes ELSE _guests END"
-    others = """CASE WHEN huddle_root IS NOT NULL THEN _guests
-                     WHEN is_home THEN _huddle || _guests ELSE _huddle END"""
-    return (
-        lookup_join(visits, materialize(layouts), ["cell"])
-        .selectExpr("*", "if(_huddled, _root, NULL) AS huddle_root", f"{own} AS _own")
-        .selectExpr(
-            *map(quoted, visits.drop("_huddled").columns),
-            "huddle_root",
-            "coalesce(_own[int(pmod(xxhash64(point), array_size(_own)))], 0) AS block",
-            f"coalesce(_homes || {others}, array(0)) AS partners",
-        )
-    )
-
-
 def _tile_findings(
     features: list[str], radius: float, min_neighbours: int, tile: pa.Table, upper_start: int
 ) -> pa.Table:
     """The rows of `neighbour_findings` that one tile contributes."""
     ids, weights, is_home = (np.asarray(tile[name]) for name in ("point", "weight", "is_home"))
+    # Between two huddles only links matter, and either end of a link may be the resident.
+    is_home = is_home | np.asarray(tile["is_huddled"]).all()
     found, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
 
     def join_cores(pairs: np.ndarray) -> np.ndarray:
@@ -213,10 +149,10 @@ def _neighbour_pairs(
         low, high = points[group].min(axis=0), points[group].max(axis=0)
         from_middle = np.abs(points[candidates] - (low + high) / 2)
         gaps = np.maximum(from_middle - (high - low) / 2, 0)
-        keep = np.einsum("ij,ij->i", gaps, gaps) <= radius**2 * _MARGIN
+        keep = np.einsum("ij,ij->i", gaps, gaps) <= radius**2 * MARGIN
 
-        if len(group) > min_neighbours and np.square(high - low).sum() * _MARGIN <= radius**2:
-            near_all = np.square(from_middle + (high - low) / 2).sum(axis=1) * _MARGIN <= radius**2
+        if len(group) > min_neighbours and np.square(high - low).sum() * MARGIN <= radius**2:
+            near_all = np.square(from_middle + (high - low) / 2).sum(axis=1) * MARGIN <= radius**2
             crowd = np.meshgrid(group[:min_neighbours], np.union1d(group, candidates[near_all]))
             yield np.reshape(crowd, (2, -1))
             keep &= ~near_all

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.sources.folder import materialize
+from cohortkit.sources.folder import Store, materialize
 
 # A coarse sketch keeps small what each partition sends to the one task that merges them.
 _CUTOFF_ACCURACY = 100
@@ -66,9 +66,10 @@ def previous_value(
     by: Sequence[str],
     order: Sequence[str],
     slices: int | None = None,
+    store: Store = materialize,
 ) -> DataFrame:
     """Add the column `name`: `column` of the row just before, in `order`, within the group `by`."""
-    sliced = _slice(df, [*by, *order], slices)
+    sliced = _slice(df, [*by, *order], slices, store)
     group = F.struct(*by)
 
     tail = F.struct(group.alias("_group"), F.col(column).alias("_carried"))
@@ -82,10 +83,12 @@ def previous_value(
     return carried.select(*df.columns, previous.alias(name))
 
 
-def _slice(df: DataFrame, order: Sequence[Column | str], slices: int | None) -> DataFrame:
+def _slice(
+    df: DataFrame, order: Sequence[Column | str], slices: int | None, store: Store = materialize
+) -> DataFrame:
     """Number the slices of `order`. Spark samples for the cuts, so the outcome is stored."""
     ranged = df.repartitionByRange(slices, *order) if slices else df.repartitionByRange(*order)
-    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    return store(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
 def _with_carry(sliced: DataFrame, tails: DataFrame) -> DataFrame:

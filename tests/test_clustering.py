@@ -1,6 +1,7 @@
 """Assignment, K-Means, mixtures, silhouettes and density clusters on planted points."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,12 +10,14 @@ from pyspark.ml.feature import VectorAssembler
 
 from cohortkit import Scaler, SegmentModel
 from cohortkit.frames import local_table
-from cohortkit.operators import kmeans, silhouette
+from cohortkit.operators import kmeans, neighbours, silhouette
 from cohortkit.operators.assignment import assign, inertia, stack_views
 from cohortkit.operators.catalog import standard_segments
 from cohortkit.operators.density import density_clusters
 from cohortkit.operators.mixture import fit_mixture, with_memberships
 from cohortkit.operators.scaling import standardize
+from cohortkit.operators.silhouette_bounds import bounded_silhouettes
+from cohortkit.operators.tiles import map_tiles
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 
@@ -35,6 +38,18 @@ def planted(sizes, spread=1.0):
     return centres[labels] + np.random.default_rng(5).normal(0, spread, (len(labels), 3)), labels
 
 
+def count_tile_rows(module, monkeypatch) -> list[int]:
+    """A list that gets the number of rows which each use of tiles in `module` shuffles."""
+    counts = []
+
+    def count_and_map(rows, *arguments):
+        counts.append(rows.selectExpr("sum(size(partners))").first()[0])
+        return map_tiles(rows, *arguments)
+
+    monkeypatch.setattr(module, "map_tiles", count_and_map)
+    return counts
+
+
 def test_ties_go_to_the_lowest_id_and_gaps_get_no_segment(spark):
     table = local_table(spark, [(8.0,), (10.0,), (None,), (np.nan,), (np.inf,)], "x double")
     found = [row[1:] for row in assign(table, LINE, distance="distance").collect()]
@@ -62,7 +77,6 @@ def test_a_centre_without_members_stays_and_has_no_inertia(spark):
 
 
 def test_planted_groups_get_their_standard_ids_however_rows_are_partitioned(spark, monkeypatch):
-    monkeypatch.setattr("cohortkit.operators.points.CORESET_ROWS", 300)
     table = point_table(spark, *planted([1008, 461, 770], 0.5))
     fitted = kmeans.with_standard_ids(kmeans.fit_clusterings(table, AXES, [3], key="id")[3])
     assert fitted.sizes == {0: 1008, 1: 461, 2: 770}
@@ -73,29 +87,47 @@ def test_planted_groups_get_their_standard_ids_however_rows_are_partitioned(spar
         assert centre == pytest.approx(fitted.model.centres[segment])
 
 
-def test_a_small_coreset_still_ends_in_a_fit_as_good_as_mllibs(spark, monkeypatch):
-    monkeypatch.setattr("cohortkit.operators.points.CORESET_ROWS", 150)
+def test_a_fit_converges_on_all_rows_and_is_as_good_as_mllibs(spark):
     points, _ = planted([2000, 1500, 1500], 4)
     table = point_table(spark, points)
     fitted = kmeans.fit_clusterings(table, AXES, [3])[3]
     labels = assign(table, fitted.model).orderBy("id").toPandas().segment_id.to_numpy()
     brute_force.assert_good_split(brute_force.standardized(points), labels, 3)
+    means = brute_force.cluster_means(brute_force.standardized(points), labels)
+    assert np.square(means - [fitted.model.centres[k] for k in range(3)]).sum() <= 1e-4
 
     assembler = VectorAssembler(inputCols=list(AXES), outputCol="features")
     vectors = assembler.transform(standardize(table, fitted.model.scaler))
     assert fitted.inertia <= 1.01 * KMeans(k=3, seed=42).fit(vectors).summary.trainingCost
 
 
-def test_a_few_remote_rows_get_their_own_cluster(spark, monkeypatch):
-    monkeypatch.setattr("cohortkit.operators.points.CORESET_ROWS", 100)
+def test_a_few_remote_rows_get_their_own_cluster(spark):
     points = np.vstack([planted([3000, 3000])[0], [[0, 0, 1e6]] * 2])
     fitted = kmeans.fit_clusterings(point_table(spark, points), AXES, [3], key="id")[3]
     assert sorted(fitted.sizes.values()) == [2, 3000, 3000]
 
 
-def test_there_are_no_more_clusters_than_distinct_rows(spark):
+def test_three_rows_among_400_000_still_get_their_clusters(spark):
+    value = "double(if(id < 3, 4 + id, id % 2 * 10))"
+    table = spark.range(400_000).selectExpr("id", *(f"{value} AS {axis}" for axis in AXES))
+    fits = kmeans.fit_clusterings(table, AXES, [3, 4, 5], key="id")
+    small_sizes = {k: sorted(fit.sizes.values())[:-2] for k, fit in fits.items()}
+    assert small_sizes == {3: [3], 4: [1, 2], 5: [1, 1, 1]}
+
+
+def test_a_cluster_that_runs_empty_is_seeded_again(spark, monkeypatch):
+    stranded = np.array([[0.0, 0, 0], [90, 0, 0], [0, 90, 0]])
+    monkeypatch.setattr(kmeans, "_seeds", lambda *_: [stranded] * kmeans.STARTS)
+    table = point_table(spark, *planted([300, 200, 100], 0.5))
+    assert sorted(kmeans.fit_clusterings(table, AXES, [3])[3].sizes.values()) == [100, 200, 300]
+
+
+def test_too_few_distinct_rows_stop_a_fit_unless_it_is_optional(spark):
     table = point_table(spark, [[1.0, 2, 3]] * 5 + [[9.0, 1, 3]] * 2)
-    assert kmeans.fit_clusterings(table, ["y", "z"], [3])[3].sizes == {0: 2, 1: 5}
+    fits = kmeans.fit_clusterings(table, ["y", "z"], [2], key="id", if_possible=[3, 4])
+    assert {k: fit.sizes for k, fit in fits.items()} == {2: {0: 2, 1: 5}}
+    with pytest.raises(kmeans.TooFewRowsError, match="only 2 distinct rows to form 3 clusters"):
+        kmeans.fit_clusterings(table, AXES, [3])
     with pytest.raises(ValueError, match="no rows"):
         kmeans.fit_clusterings(table.limit(0), AXES, [3])
 
@@ -107,8 +139,7 @@ def test_other_than_three_clusters_are_numbered_by_spend_and_not_named(spark):
     assert rows_of(standard_segments(table, catalog)) == expected
 
 
-def test_a_mixture_started_on_a_small_coreset_converges_on_all_rows(spark, monkeypatch):
-    monkeypatch.setattr("cohortkit.operators.points.CORESET_ROWS", 200)
+def test_a_mixture_converges_on_all_rows(spark):
     points, labels = planted([1500, 1000, 1000], 2.5)
     table = point_table(spark, points).drop("segment_id")
     result = with_memberships(table, fit_mixture(table, AXES, key="id")).orderBy("id").toPandas()
@@ -146,6 +177,26 @@ def test_exact_and_squared_silhouettes_over_many_tiles_with_copies(spark):
     assert squared.to_numpy() == pytest.approx(brute_force.silhouettes(points, labels, 2), abs=1e-6)
 
 
+def test_the_tiles_of_the_exact_silhouette_follow_distinct_points(spark, monkeypatch):
+    shuffled = count_tile_rows(silhouette, monkeypatch)
+    table = spark.range(400_000).selectExpr("id % 2 AS segment_id", "double(id % 10) AS x")
+    assert silhouette.exact_silhouette(table, ["x"]).first().customers == 200_000
+    assert shuffled == [10]
+
+
+@pytest.mark.parametrize("tolerance", [0.02, 0.004])
+def test_the_bounded_silhouette_keeps_its_promise_with_copies_and_extremes(spark, tolerance):
+    points, _ = planted([1500, 1000, 800], 3)
+    points[:1000], points[-2:] = points[0], [[9000, 0, 0], [0, -7000, 0]]
+    centres = {0: (5, 9, 0), 4: (0, 0, 0), 5: (10, 0, 8), 7: (9000, 0, 0), 9: (0, 0, 1e6)}
+    model = SegmentModel("planted", Scaler(AXES, (0,) * 3, (1,) * 3), centres, len(points))
+    lone = replace(model, centres={0: centres[0], 9: centres[9]})
+    found, undefined = bounded_silhouettes(point_table(spark, points), [model, lone], tolerance)
+    labels = brute_force.closest(points, np.array(list(centres.values())))
+    assert abs(found.value - brute_force.silhouettes(points, labels).mean()) <= found.error
+    assert found.error <= tolerance and undefined == (None, None)
+
+
 def test_the_estimate_allows_for_extreme_rows_that_its_sample_misses(spark, monkeypatch):
     monkeypatch.setattr(silhouette, "SAMPLE_ROWS", 1500)
     monkeypatch.setattr(silhouette, "SAMPLE_ROWS_PER_SEGMENT", 500)
@@ -179,3 +230,31 @@ def test_density_clusters_with_chains_crowds_and_copies(spark, block_rows):
     expected = brute_force.density_clusters(np.arange(len(points)), scaled, 0.2, 5)
     assert {role for _, role, _ in expected} == {"core", "border", "noise"}
     assert_same_rows(rows_of(found), expected)
+
+
+def test_two_crowds_in_one_cell_cost_a_linear_shuffle_and_leave_no_scratch(spark, monkeypatch):
+    shuffled = count_tile_rows(neighbours, monkeypatch)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"), "cohortkit")
+    for size in (1500, 3000):
+        random, before = np.random.default_rng(size), set(shared.glob("*"))
+        crowds = [random.normal([0.3, 0.3, z], 0.002, (size, 3)) for z in (0.3, 0.55)]
+        points = np.vstack([*crowds, random.normal(0, 6, (size // 20, 3))])
+        found = density_clusters(point_table(spark, points), "id", AXES, lambda _: 0.4, 5, 200)
+        scaled = brute_force.standardized(points)
+        expected = brute_force.density_clusters(np.arange(len(points)), scaled, 0.4, 5)
+        assert_same_rows(rows_of(found), expected)
+        (left_over,) = set(shared.glob("*")) - before
+        assert all(left_over.name in file for file in found.inputFiles())
+    assert shuffled[1] <= 2.5 * shuffled[0]
+
+
+def test_crowds_just_within_and_just_beyond_reach_of_each_other(spark):
+    random = np.random.default_rng(6)
+    crowds = [random.uniform(x - 0.03, x + 0.03, (300, 1)) for x in (0, 0.45, 0.95, 1.4, 1.9)]
+    points = random.permutation(np.vstack(crowds)) * [1, 0, 0]
+    radius = 0.4 / points[:, 0].std()
+    found = density_clusters(point_table(spark, points), "id", AXES, lambda _: radius, 5, 100)
+    scaled = brute_force.standardized(points)
+    expected = brute_force.density_clusters(np.arange(len(points)), scaled, radius, 5)
+    assert len({cluster for _, _, cluster in expected}) == 3
+    assert_same_rows(rows_of(found), expected)
