@@ -5,7 +5,7 @@ from tests.llm.corpora import odd_rows, read_rows, texts_by_id, write_documents
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory, small_data) -> str:
-    """Sample documents, and null, empty, very long, repeated and copied ones, with extra columns."""
+    """Sample documents and null, empty, very long, repeated and copied ones, with extra columns."""
     return write_documents(tmp_path_factory.mktemp("odd"), read_rows(small_data) + odd_rows())
 
 

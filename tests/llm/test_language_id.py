@@ -54,7 +54,8 @@ def test_the_whole_text_counts_and_its_parts_are_labelled(spark, small_data):
     for _, text, lang, _ in read_rows(small_data):
         by_language[lang] = by_language.get(lang, "") + text
     mixed = documents(spark, {1: by_language["en"][:6_000] + by_language["de"][:14_000]})
-    (row,) = identify_languages(mixed, train_language_model(read_table(spark, small_data))).collect()
+    model = train_language_model(read_table(spark, small_data))
+    (row,) = identify_languages(mixed, model).collect()
     assert (row.lang_pred, row.score) == ("de", row.probabilities["de"])
     assert row.byte_shares["en"] == pytest.approx(0.3, abs=0.1)
 

@@ -32,7 +32,7 @@ def test_every_stage_takes_effect_on_odd_documents(spark, odd_corpus, odd_texts,
     assert unique.keys() == {first for _, first in brute_force.near_duplicates(good).values()}
 
     leaking = {doc_id for doc_id, text in unique.items() if any(brute_force.base_secrets(text)[:3])}
-    assert leaking and leaking == {doc_id for doc_id in unique if unique[doc_id] != redacted[doc_id]}
+    assert leaking and leaking == {i for i in unique if unique[i] != redacted[i]}
     assert not any(any(brute_force.base_secrets(text)[:3]) for text in redacted.values())
 
     draws = inputs[4]

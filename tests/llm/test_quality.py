@@ -42,7 +42,7 @@ def test_a_document_is_judged_among_its_own_kind_and_copies_set_no_norm(spark):
 
     rows = [(i, prose(200, i), "en", "books") for i in range(40)]
     rows += [(100 + i, table_text(i), "en", "tables") for i in range(40)]
-    strays = [(200, prose(200, "loud").upper(), "en", "books"), (201, prose(200, 0), "en", "tables")]
+    strays = [(200, prose(200, 99).upper(), "en", "books"), (201, prose(200, 0), "en", "tables")]
     strays += [(300 + copy, table_text(0), "en", "books") for copy in range(200)]
     docs = local_table(spark, rows + strays, "doc_id long, text string, lang string, source string")
     rejected = judge_quality(docs).where("NOT kept AND NOT base_failed")

@@ -21,7 +21,8 @@ def crowds():
     for centre in (0, 2**63, 2**64 - 1, chance.getrandbits(64), chance.getrandbits(64)):
         for _ in range(120):
             flips = chance.sample([0, 1, 2, 3, 10, 21, 32, 43, 54, 62, 63], chance.randrange(4))
-            values.add(centre ^ sum(1 << bit for bit in flips) ^ 1 << chance.randrange(90) & 2**64 - 1)
+            stray_bit = (1 << chance.randrange(90)) % 2**64
+            values.add(centre ^ sum(1 << bit for bit in flips) ^ stray_bit)
     return sorted(value - (value >> 63 << 64) for value in values)
 
 
@@ -40,7 +41,7 @@ def test_the_grid_finds_every_close_pair_once(spark, crowds, radius, segment_bit
 
 
 def test_weighted_fingerprints_of_odd_documents_and_their_neighbours(spark, odd_corpus, odd_texts):
-    expected = {doc_id: brute_force.weighted_fingerprint(text) for doc_id, text in odd_texts.items()}
+    expected = {i: brute_force.weighted_fingerprint(text) for i, text in odd_texts.items()}
     found = count_near(materialize(fingerprint_documents(read_table(spark, odd_corpus))))
     assert {row.doc_id: (row.fingerprint % 2**64, row.n_near) for row in found.collect()} == {
         doc_id: (value, sum((value ^ other).bit_count() <= 3 for other in expected.values()) - 1)

@@ -21,8 +21,9 @@ def test_paths_are_compacted_up_to_where_repeated_edges_branch(spark):
     originals = ["a b c d e f g", "c d x y z", long_path]
     corpus = documents(spark, dict(enumerate([*originals, *originals, "e f once"])))
     unitigs = compact(corpus, materialize(repeat_walks(corpus, 3, CountLayout())), 3, materialize)
-    rows = sorted(unitigs.select("source_id", "unitig", "first_edge", "end_edge", "label").collect())
-    assert rows[:3] == [(0, 0, 0, 2, "a b c d"), (0, 2, 2, 5, "c d e f g"), (1, 0, 0, 3, "c d x y z")]
+    rows = sorted(unitigs.drop("section").collect())
+    assert rows[:2] == [(0, 0, 0, 2, "a b c d"), (0, 2, 2, 5, "c d e f g")]
+    assert rows[2] == (1, 0, 0, 3, "c d x y z")
     assert [row[:4] for row in rows[3:]] == [(2, 0, 0, 256), (2, 0, 256, 512), (2, 0, 512, 598)]
 
 

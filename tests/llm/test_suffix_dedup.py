@@ -35,10 +35,14 @@ def test_the_loser_tree_gives_the_order_and_the_common_prefixes(runs):
 
 def test_a_known_prefix_is_not_compared_again(monkeypatch):
     strings = [b"x" * 1000 + prose(3, seed).encode() for seed in range(400)]
-    entries, starts, compare = merged(strings[i::8] for i in range(8)), [], suffix_sort.common_prefix
-    monkeypatch.setattr(
-        suffix_sort, "common_prefix", lambda a, b, known: starts.append(known) or compare(a, b, known)
-    )
+    entries = merged(strings[i::8] for i in range(8))
+    starts, compare = [], suffix_sort.common_prefix
+
+    def record_and_compare(a, b, known):
+        starts.append(known)
+        return compare(a, b, known)
+
+    monkeypatch.setattr(suffix_sort, "common_prefix", record_and_compare)
     assert [string for _, string, _ in entries] == sorted(strings)
     assert sum(start < 1000 for start in starts) == 7
 

@@ -25,10 +25,10 @@ def judged_by_rules(url):
 
 
 def test_sample_and_odd_urls_get_the_longest_rule(spark, medium_data, tmp_path):
-    urls = [None, "", "example.com/en/", "://", "x://com", "x://com/", "http://telecom/", "x://É.net/"]
+    urls = [None, "", "example.com/en/", "://", "x://com", "x://com/", "http://telecom/"]
     urls += ["HTTP://A.WWW.Example.COM/en/?a#b", "http://notexample.com/en/", "http://a.net?/es/"]
     urls += ["http://a.net/ES/", "http://a.net:80/es/", "a\nb://a.net/fr/\n://example.com/en/"]
-    urls += [f"http://{'a.' * 20_000}net/es/{'b/' * 20_000}"]
+    urls += ["x://É.net/", f"http://{'a.' * 20_000}net/es/{'b/' * 20_000}"]
     urls += pq.read_table(f"{medium_data}/pages.parquet")["url"].to_pylist()
     rows = [(number, url, None) for number, url in enumerate(urls)]
     rows += [rows[-1], (None, urls[-1], "<link " * 50_000 + "<!--" * 50_000)]
@@ -63,10 +63,11 @@ def test_blocks_follow_links_and_redirects_but_stop_at_an_explicit_allow(spark):
     }
     hops = [(f"http://short.example/{n + 1}", f"http://short.example/{n}") for n in range(40)]
     hops += [("http://bad.example/", "http://short.example/0"), (None, "http://bad.example/")]
-    rules = [("block", "bad.example", None), ("allow", "bad.example", "/good/"), ("block", None, "")]
-    rules += [("block", "tie.example", "/"), ("allow", "Tie.example", "/")]
+    rules = [("block", "bad.example", None), ("allow", "bad.example", "/good/")]
+    rules += [("block", None, ""), ("block", "tie.example", "/"), ("allow", "Tie.example", "/")]
+    pages = [(number, *page) for number, page in enumerate((blocked | allowed).items())]
     result = filter_urls(
-        local_table(spark, [(n, *page) for n, page in enumerate((blocked | allowed).items())], PAGES),
+        local_table(spark, pages, PAGES),
         local_table(spark, rules, RULE_SCHEMA),
         local_table(spark, hops, "url string, target string"),
     )
