@@ -3,9 +3,10 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, replace
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,24 +45,29 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name. A job is a function whose parameters start with `spark, data_dir`."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one job, then save its result or print the first rows of it."""
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Sequence[ModuleType] = _JOB_MODULES,
+) -> None:
+    """Run one job of `modules`, then save its result or print the first rows of it."""
+    offered = jobs(modules)
+    options = vars(_parser(offered).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cohortkit").setLevel(logging.INFO)
 
-    job = jobs()[options["job"]]
+    job = offered[options["job"]]
     parameters = inspect.signature(job).parameters
     given = {name: options[name] for name in parameters if name in options}
     if "settings" in parameters:
@@ -81,10 +87,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.write.save(options["save"], options["format"])
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("cohortkit", description="Customer segmentation on Spark.")
+def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("cohortkit", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,

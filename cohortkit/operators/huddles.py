@@ -45,7 +45,7 @@ def with_blocks(
     `crowded` has the `count` of each `cell` that outgrows a block. Any other is a single block.
     """
 
-    def survey(sample: pa.Table) -> pa.Table:
+    def spot_huddles(sample: pa.Table) -> pa.Table:
         # A huddle is worth having if it would fill a quarter of a block.
         least = max(min_neighbours, len(sample) * block_rows / sample["count"][0].as_py() / 4)
         found = _find_huddles(as_matrix(sample.sort_by("point"), features), radius, least)
@@ -55,7 +55,7 @@ def with_blocks(
         lookup_join(visits, crowded, ["cell"], "inner")
         .where(uniform_draw("point", seed=1) * F.col("count") < _SAMPLE_ROWS)
         .groupBy("cell")
-        .applyInArrow(survey, _HUDDLES_SCHEMA)
+        .applyInArrow(spot_huddles, _HUDDLES_SCHEMA)
     )
     to_centre = squared_distance(map(quoted, features), (f"c[{i}]" for i in range(len(features))))
     is_within = f"transform(centres, c -> {to_centre} <= {double((radius / 2) ** 2 / MARGIN)})"
