@@ -52,6 +52,7 @@ def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[...
         for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and function.__module__ == module.__name__
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 

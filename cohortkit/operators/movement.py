@@ -13,7 +13,7 @@ from cohortkit.operators.profiling import column_statistics
 from cohortkit.operators.scaling import DEVIATION
 from cohortkit.operators.sketches import approximate_distinct
 from cohortkit.operators.versions import REQUEST_VERSION
-from cohortkit.sources.folder import scratch_tables
+from cohortkit.sources.folder import materialize, scratch_tables
 
 
 def migration_matrix(rows: DataFrame, previous: SegmentModel, current: SegmentModel) -> DataFrame:

@@ -10,6 +10,7 @@ from cohortkit.plans import (
     evaluation,
     exploration,
     feature_analysis,
+    marketing,
     modelling,
     monitoring,
     reports,
@@ -20,6 +21,7 @@ from cohortkit.plans.members_sql import ENGINEERED, SCORED_REQUESTS
 from cohortkit.plans.segmentation_sql import VARIANCE_RANKING
 from cohortkit.plans.updates_sql import CURRENT_RECORDS
 from cohortkit.schema import FEATURES
+from cohortkit.settings import FORM_BOUNDS, FORM_STEPS
 from cohortkit.sources.folder import Folder
 from cohortkit.sources.model_store import load_model
 from cohortkit.sources.tables import Tables
@@ -183,6 +185,30 @@ def test_density_clusters_miss_no_neighbour(spark, data):
     assert_same_rows(rows_of(modelling.density_segments(spark, data)), expected)
 
 
+def test_switch_points_match_trying_every_slider_position(spark, data):
+    table, model, expected = members(data), Tables(spark, data).model("current"), []
+    centres = np.array([model.centres[segment] for segment in range(3)])
+    points = (matrix(table) - model.scaler.means) / model.scaler.scales
+    squares = np.square(points[:, None] - centres)
+    for axis, feature in enumerate(FEATURES):
+        (low, high), own = FORM_BOUNDS[feature], table[feature].to_numpy(float)
+        positions = np.arange(low, high + 1, FORM_STEPS.get(feature, 1), float)
+        scaled = (positions - model.scaler.means[axis]) / model.scaler.scales[axis]
+        others = np.delete(squares, axis, axis=2).sum(axis=2)
+        segments = (others[:, None] + np.square(scaled[:, None] - centres[:, axis])).argmin(axis=2)
+        switches = segments != table.segment_id.to_numpy()[:, None]
+        nearest = np.where(switches, np.abs(positions - own[:, None]), np.inf).argmin(axis=1)
+        found = table.assign(
+            feature=feature,
+            own_value=own,
+            switch_value=positions[nearest],
+            new_segment_id=segments[np.arange(len(table)), nearest],
+        )[switches.any(axis=1)]
+        columns = ["feature", "segment_id", "own_value", "switch_value", "new_segment_id"]
+        expected += found[columns].itertuples(name=None)
+    assert_same_rows(rows_of(marketing.segment_switch_points(spark, data)), expected)
+
+
 def test_principal_components_match_a_singular_value_decomposition(spark, data):
     table = members(data)
     coordinates, ratios = brute_force.principal_components(matrix(table))
