@@ -44,8 +44,8 @@ def replay(job: StreamJob, log: DataFrame, stored_in: Folder, schema: StructType
         copies = reader.parquet(intake.path(f"copies/{_any_of(['none', *state['copies']])}"))
         if not _is_parquet(stored_in):
             return copies
-        not_copied = ~_file_name().isin(state["copied"])
-        return reader.parquet(_as_source(stored_in)).where(not_copied).unionByName(copies)
+        in_place = reader.parquet(_as_source(stored_in)).where(~_file_id().isin(state["copied"]))
+        return in_place.select(*schema.names).unionByName(copies)
 
     # Hiding files from a batch that is repeated after a crash would lose their rows.
     phases = ["*"] if job.has_started() else [_any_of(state["newest"][:per_batch]), "*"]
@@ -59,8 +59,9 @@ def _take_in(log: DataFrame, stored_in: Folder, intake: Folder) -> dict:
     state = intake.latest_version() or {"files": None, "copied": [], "copies": [], "newest": []}
     lot = uuid.uuid4().hex
     listed = log.sparkSession.read.format("binaryFile").load(stored_in.location)
-    listed = listed.selectExpr("substring_index(path, '/', -1)", "length", "modificationTime")
-    files = intake.write_table(f"files/{lot}", listed.toDF("name", "length", "modified"))
+    name = F.substring_index("path", "/", -1).alias("name")
+    listed = listed.select(_file_id().alias("file_id"), name, "length", "modificationTime")
+    files = intake.write_table(f"files/{lot}", listed)
     if state["files"]:
         seen = intake.read_table(state["files"], files.schema)
         lost, files = seen.subtract(files), files.subtract(seen)
@@ -72,17 +73,18 @@ def _take_in(log: DataFrame, stored_in: Folder, intake: Folder) -> dict:
     # Spark's file source would read such a file's whole batch several times.
     if misread := files.where(F.col("name").rlike(r"[{}\[\]*?\\]")).first():
         raise ValueError(f"Cannot stream {misread.name}: its name has characters of a glob")
-    newest = [row.name for row in files.take(_MIN_BATCHES * _MAX_FILES_PER_BATCH)]
+    unseen = files.take(_MIN_BATCHES * _MAX_FILES_PER_BATCH)
+    newest, file_ids = [file.name for file in unseen], [file.file_id for file in unseen]
     if state["files"] and not newest:
         return state
 
     if len(newest) < _MIN_BATCHES or not _is_parquet(stored_in):
         if _is_parquet(stored_in):
             stored = log.sparkSession.read.schema(log.schema).parquet(stored_in.location)
-            log = stored.where(_file_name().isin(newest))
+            log = stored.where(_file_id().isin(file_ids))
         cores = log.sparkSession.sparkContext.defaultParallelism
         intake.write_table(f"copies/{lot}", log.repartition(_MIN_BATCHES * cores))
-        state |= {"copied": state["copied"] + newest, "copies": [*state["copies"], lot]}
+        state |= {"copied": state["copied"] + file_ids, "copies": [*state["copies"], lot]}
         newest = intake.subfolder(f"copies/{lot}").data_files(_MIN_BATCHES * _MAX_FILES_PER_BATCH)
     state |= {"files": f"files/{lot}", "newest": newest}
     intake.publish_version(state)
@@ -99,9 +101,9 @@ def _as_source(stored_in: Folder) -> str:
     return parent + slash + (_any_of([name]) if stored_in.data_files(1) == [name] else name)
 
 
-def _file_name() -> Column:
-    """The name of a row's file as it is listed. Spark's metadata column has it percent-encoded."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def _file_id() -> Column:
+    """The path of a row's file, without the scheme, which batches and streams spell differently."""
+    return F.regexp_replace("_metadata.file_path", "^[^/]*/+", "")
 
 
 def _any_of(names: Iterable[str]) -> str:

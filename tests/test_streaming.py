@@ -106,7 +106,7 @@ def test_the_audit_counts_repeated_rows_but_not_repeated_batches(survives, out):
 def deliver(updates, log: Path, files: int) -> None:
     """Add files to a log. They are months apart in age, and their names need escaping."""
     rows = updates.toArrow()
-    log.mkdir(exist_ok=True)
+    log.mkdir(parents=True, exist_ok=True)
     for part in range(files):
         number = len(list(log.iterdir()))
         path = log / f"updates {number}+50%,a.parquet"
@@ -137,6 +137,14 @@ def test_a_replaced_log_of_equal_length_is_refused(spark, tables, tmp_path, file
         backfills.stream_campaign_audit(spark, tmp_path, out)
 
 
+def test_files_of_the_same_name_in_different_partitions_count_once(spark, tables, tmp_path):
+    log, updates = tmp_path / "campaign_updates.parquet", tables.updates()
+    for lot in range(2):
+        deliver(updates.where(f"update_id % 2 = {lot}"), log / f"lot={lot}", 1)
+        audit = backfills.stream_campaign_audit(spark, tmp_path, tmp_path / "out")
+    assert sum(row.records for row in audit.collect()) == updates.count()
+
+
 def test_a_backfill_that_crashed_in_a_later_batch_loses_nothing(tables, small_data, out):
     job = campaigns.daily_audit(out)
 
