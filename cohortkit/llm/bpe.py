@@ -50,6 +50,9 @@ def encode(
 
     Every row is encoded, even if it is repeated or its keys are null, so that a mixture keeps its
     repeats. A null or empty text has no tokens.
+
+    There are two buckets per shuffle partition. With too few, a bucket outgrows the words that its
+    task remembers, and a rare word may be encoded again.
     """
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(*_numbered(keys), F.coalesce("text", F.lit("")).alias("text"))
