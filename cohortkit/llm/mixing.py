@@ -18,6 +18,7 @@ from cohortkit.sources.folder import Store, materialize
 DRAW_COLUMNS = ("epoch", "position", "n_tokens", "source_weight", "exponent")
 
 _BISECTIONS = 50
+_DEFAULT_FLATTENING = 0.75
 # With n tokens, sources can have at most sqrt(2 n) different sizes. This covers 5e13 tokens.
 _MAX_DISTINCT_SIZES = 10_000_000
 
@@ -26,8 +27,9 @@ _MAX_DISTINCT_SIZES = 10_000_000
 class MixTarget:
     """What the mixture should achieve. Where the two limits conflict, `max_epochs` wins."""
 
-    # The least entropy of the weights, as a share of that of equal weights.
-    entropy: float = 0.95
+    # The least entropy of the weights, as a share of that of equal weights. By default it lies
+    # three quarters of the way from the corpus's own to 1.
+    entropy: float | None = None
     # How often a source may be gone through.
     max_epochs: float = 4.0
     # The tokens to draw. By default, as many as the corpus has.
@@ -86,14 +88,18 @@ def choose_exponent(sources_by_size: Mapping[int, int], target: MixTarget) -> fl
         powers = (sizes / total) ** exponent
         return powers / (counts @ powers)
 
-    def is_even_enough(exponent: float) -> bool:
-        entropy = -counts @ (weights(exponent) * np.log(weights(exponent)))
-        return entropy >= target.entropy * math.log(counts.sum())
+    def entropy(exponent: float) -> float:
+        return -counts @ (weights(exponent) * np.log(weights(exponent)))
 
     def repeats_too_often(exponent: float) -> bool:
         return weights(exponent)[0] * budget > target.max_epochs * sizes[0]
 
-    return max(_last_where(is_even_enough), _last_where(repeats_too_often))
+    if target.entropy is None:
+        wanted = entropy(1) + _DEFAULT_FLATTENING * (entropy(0) - entropy(1))
+    else:
+        wanted = target.entropy * entropy(0)
+    even_enough = _last_where(lambda exponent: entropy(exponent) >= wanted)
+    return max(even_enough, _last_where(repeats_too_often))
 
 
 def _last_where(holds: Callable[[float], bool]) -> float:

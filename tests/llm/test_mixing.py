@@ -25,6 +25,12 @@ def test_the_exponent_meets_the_entropy_unless_a_source_would_repeat_too_often()
     assert limited[-1] * 500_000 / 100 == pytest.approx(3)
 
 
+def test_by_default_three_quarters_of_the_unevenness_go():
+    shares = map(weights, (1, choose_exponent(SIZES, MixTarget(max_epochs=math.inf))))
+    natural, flattened = (math.log(4) + share @ np.log(share) for share in shares)
+    assert flattened == pytest.approx(natural / 4)
+
+
 def test_the_extremes_of_the_exponent():
     assert choose_exponent(SIZES, MixTarget(entropy=0.01)) == 1
     assert choose_exponent({50: 1}, MixTarget()) == 1
