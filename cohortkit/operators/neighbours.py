@@ -66,8 +66,7 @@ def neighbour_findings(
     kernel = partial(_tile_findings, list(features), radius, min_neighbours)
     crowded = store(visits.groupBy("cell").count().where(f"count > {block_rows}"))
     if crowded.isEmpty():
-        whole_cells = visits.selectExpr("*", "0 AS block", "array(0) AS partners")
-        whole_cells = whole_cells.withColumn("is_huddled", F.lit(False))
+        whole_cells = visits.selectExpr("*", "0 block", "array(0) partners", "false is_huddled")
         return map_tiles(whole_cells, ["cell"], kernel, _FINDINGS_SCHEMA)
 
     blocks = with_blocks(visits, crowded, features, radius, min_neighbours, block_rows, store)
