@@ -32,7 +32,7 @@ _REPEATS = (
     "block long, doc_id array<long>, start array<int>,"
     " source_id array<long>, source_start array<int>"
 )
-_WALKS = "doc_id long, start int, source_id long, source_start int, source_end int"
+_WALKS = "doc_id long, start int, source_id long, source_start int, source_end int, laps int"
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ def repeat_walks(corpus: DataFrame, k: int, layout: CountLayout) -> DataFrame:
     """Every occurrence of a k-mer but the first, in walks of consecutive k-mers.
 
     The walk from word `start` of `doc_id` has the fingerprints that first occur from `source_start`
-    up to `source_end` of `source_id`.
+    up to `source_end` of `source_id`. If they form a cycle, it may go round for several `laps`.
     """
     total = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = corpus.sparkSession.sparkContext.defaultParallelism
@@ -153,14 +153,19 @@ def _walks(repeats: pa.Table) -> pa.Table:
 
     continues = (np.diff(places) == 1) & (np.diff(sources) == 1) & (sources[1:] % SECTION != 0)
     firsts = np.flatnonzero(np.append(True, ~continues))
-    lasts = np.append(firsts[1:], len(places)) - 1
+    lengths = np.diff(firsts, append=len(places))
+    places, sources = places[firsts], sources[firsts]
+
+    again = (np.diff(places) == lengths[1:]) & (np.diff(sources) == 0) & (np.diff(lengths) == 0)
+    firsts = np.flatnonzero(np.append(True, ~again))
     return pa.table(
         {
             "doc_id": doc_ids[places[firsts] >> 32],
             "start": places[firsts].astype(np.int32),
             "source_id": doc_ids[sources[firsts] >> 32],
             "source_start": sources[firsts].astype(np.int32),
-            "source_end": sources[lasts].astype(np.int32) + 1,
+            "source_end": (sources + lengths)[firsts].astype(np.int32),
+            "laps": np.diff(firsts, append=len(places)).astype(np.int32),
         }
     )
 

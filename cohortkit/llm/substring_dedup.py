@@ -7,6 +7,8 @@ it into unitigs, the nonbranching paths. Later occurrences are then placed on th
 such span is checked as a whole against the words at its source before it is removed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from cohortkit.sources.folder import Store, materialize
 WINDOW_WORDS = 20
 
 _SECTION_KEY = ["source_id", "section"]
+# Gives the words that a run would cover if it started at a position of its document.
+_Spell = Callable[[Column], Column]
 
 
 def remove_repeated_words(
@@ -39,7 +43,8 @@ def remove_repeated_words(
     with working_tables(docs.sparkSession) as store:
         walks = store(repeat_walks(corpus, k, layout))
         unitigs = store(compact(corpus, walks, k, store))
-        placed = store(_verified(corpus, _placed(walks, unitigs, k), k, store))
+        claims = _placed(walks, unitigs, k).unionByName(_further_laps(walks))
+        placed = store(_verified(corpus, claims, k, store))
         repeated = placed.where("verified").select("doc_id", "start", "end")
         if not (doubtful := placed.where("NOT verified")).isEmpty():
             repeated = repeated.unionByName(_repaired(corpus, doubtful, k, store))
@@ -113,9 +118,8 @@ def _source_stretches(corpus: DataFrame, walks: DataFrame, k: int, store: Store)
         .agg(F.flatten(F.collect_list("runs")).alias("runs"))
         .withColumnRenamed("source_id", "doc_id")
     )
-    return _with_words(corpus, wanted, k).select(
-        F.col("doc_id").alias("source_id"), "run.start", "run.end", F.col("words").alias("label")
-    )
+    labelled = _read_runs(corpus, wanted, k, lambda run, spell: spell(run.start).alias("label"))
+    return labelled.select(F.col("doc_id").alias("source_id"), "run.start", "run.end", "label")
 
 
 def _edge_ends(stretches: DataFrame, k: int) -> DataFrame:
@@ -148,12 +152,26 @@ def _placed(walks: DataFrame, unitigs: DataFrame, k: int) -> DataFrame:
     return on_unitigs.select("doc_id", run.alias("run"))
 
 
-def _verified(corpus: DataFrame, placed: DataFrame, k: int, store: Store) -> DataFrame:
-    """The placed runs, `verified` where the document has the words of the unitig."""
-    claims = store(placed.groupBy("doc_id").agg(F.collect_list("run").alias("runs")))
-    verified = _digest(F.col("words")) == F.col("run.digest")
-    checked = _with_words(corpus, claims, k).select("doc_id", "run.*", verified.alias("verified"))
-    return checked.drop("digest")
+def _further_laps(walks: DataFrame) -> DataFrame:
+    """All laps of a walk after its first, as one run whose source is the walk itself."""
+    lap = "(source_end - source_start)"
+    return walks.where("laps > 1").selectExpr(
+        "doc_id",
+        f"""struct(start + {lap} AS start, start + laps * {lap} AS end,
+            doc_id AS source_id, start AS source_start, binary(NULL) AS digest) AS run""",
+    )
+
+
+def _verified(corpus: DataFrame, claims: DataFrame, k: int, store: Store) -> DataFrame:
+    """The claimed runs, `verified` where the document has the words of their source."""
+
+    def verify(run: Column, spell: _Spell) -> Column:
+        claimed = F.coalesce(run.digest, _digest(spell(run.source_start)))
+        return (_digest(spell(run.start)) == claimed).alias("verified")
+
+    wanted = store(claims.groupBy("doc_id").agg(F.collect_list("run").alias("runs")))
+    checked = _read_runs(corpus, wanted, k, verify)
+    return checked.select("doc_id", "run.*", "verified").drop("digest")
 
 
 def _repaired(corpus: DataFrame, doubtful: DataFrame, k: int, store: Store) -> DataFrame:
@@ -167,7 +185,8 @@ def _repaired(corpus: DataFrame, doubtful: DataFrame, k: int, store: Store) -> D
         "stack(2, doc_id, start + step, source_id, source_start + step) AS (doc_id, start)"
     ).distinct()
     single_edges = F.expr("collect_list(struct(start, start + 1 AS end)) AS runs")
-    spelled = _with_words(corpus, store(kmers.groupBy("doc_id").agg(single_edges)), k)
+    wanted = store(kmers.groupBy("doc_id").agg(single_edges))
+    spelled = _read_runs(corpus, wanted, k, lambda run, spell: spell(run.start).alias("words"))
     spelled = store(spelled.select("doc_id", "run.start", "run.end", "words"))
     place = F.struct("doc_id", "start")
     firsts = store(spelled.groupBy("words").agg(F.min(place).alias("first")))
@@ -175,19 +194,17 @@ def _repaired(corpus: DataFrame, doubtful: DataFrame, k: int, store: Store) -> D
     return later.select("doc_id", "start", "end")
 
 
-def _with_words(corpus: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
-    """A row for each `run` of edges in the documents' `runs`, with the `words` that it covers."""
+def _read_runs(
+    corpus: DataFrame, wanted: DataFrame, k: int, read: Callable[[Column, _Spell], Column]
+) -> DataFrame:
+    """A row for each `run` of edges in the documents' `runs`, with the column that `read` makes."""
 
-    def spell(word_list: Column) -> Column:
-        return F.transform(
-            "runs",
-            lambda run: F.struct(
-                run.alias("run"),
-                phrase(word_list, run.start, run.end - run.start + k - 1).alias("words"),
-            ),
-        )
+    def read_run(word_list: Column, run: Column) -> Column:
+        found = read(run, lambda start: phrase(word_list, start, run.end - run.start + k - 1))
+        return F.struct(run.alias("run"), found)
 
-    return attach(corpus, wanted).select("doc_id", F.inline(let(words("text"), spell)))
+    rows = let(words("text"), lambda found: F.transform("runs", lambda run: read_run(found, run)))
+    return attach(corpus, wanted).select("doc_id", F.inline(rows))
 
 
 def _spelled(offset: Column, edges: Column, k: int) -> Column:

@@ -27,9 +27,17 @@ def test_paths_are_compacted_up_to_where_repeated_edges_branch(spark):
     assert [row[:4] for row in rows[3:]] == [(2, 0, 0, 256), (2, 0, 256, 512), (2, 0, 512, 598)]
 
 
+def test_a_cycle_is_one_walk_however_often_a_text_goes_round(spark):
+    walks = repeat_walks(documents(spark, {7: "so " + "tick tock " * 50_000}), 3, CountLayout())
+    assert walks.collect() == [(7, 3, 7, 1, 3, 49_998)]
+
+
 def test_colliding_fingerprints_are_found_out_and_repaired(spark):
     chance = random.Random(3)
     texts = {i: " ".join(chance.choices("abcde", k=chance.randrange(60))) for i in range(-40, 120)}
+    for i in range(120, 200):
+        cycles = (chance.choices("abc", k=chance.randint(1, 3)) for _ in range(3))
+        texts[i] = " ".join(word for cycle in cycles for word in cycle * chance.randrange(12))
     layout = CountLayout(block_text_bytes=500, fingerprint_bits=5)
     result = remove_repeated_words(documents(spark, texts), 6, layout)
     found = by_id(result, "n_words", "n_removed", F.sha2("kept", 256))
