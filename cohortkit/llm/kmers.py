@@ -58,12 +58,18 @@ def repeat_walks(corpus: DataFrame, k: int, layout: CountLayout) -> DataFrame:
         for block in text_blocks(batches, layout.block_text_bytes):
             yield _packets(block, k, buckets, layout.fingerprint_bits)
 
+    def answer(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A bucket's share of the text has no more words than this.
+        yield from _answers(packets, layout.bucket_text_bytes // 2)
+
     return (
         corpus.sortWithinPartitions("doc_id")
         .mapInArrow(deal, _PACKETS)
         .withColumn("owner", F.when(F.col("bucket") == buckets, F.col("block")))
+        .repartition("bucket", "owner")
+        .sortWithinPartitions("bucket", "owner", "block")
         .groupBy("bucket", "owner")
-        .applyInArrow(_later_occurrences, _REPEATS)
+        .applyInArrow(answer, _REPEATS)
         .groupBy("block")
         .applyInArrow(_walks, _WALKS)
     )
@@ -73,7 +79,8 @@ def _packets(block: pa.RecordBatch, k: int, buckets: int, bits: int) -> pa.Recor
     """The k-mers of a block of documents in ascending order, dealt into buckets.
 
     A k-mer goes to its bucket once per block, however frequent it is. Those that repeat within the
-    block also go to an extra bucket, which belongs to the block alone.
+    block also go to an extra bucket, which belongs to the block alone. A block is named by its
+    least `doc_id`.
     """
     rows, positions, hashes = _kmer_hashes(block["text"], k)
     entries = (hashes >> (64 - bits) << _PAGE_BITS).view(np.int64) | positions & _IN_PAGE
@@ -116,27 +123,56 @@ def _kmer_hashes(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return rows, (starts - row_starts[rows]).astype(np.int32), hashes[starts]
 
 
-def _later_occurrences(packets: pa.Table) -> pa.Table:
-    """Tell each block which of its k-mers in this bucket occur earlier, and where first."""
+def _answers(packets: Iterable[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Tell each block which of its k-mers in this bucket occur earlier, and where first.
+
+    Blocks arrive in ascending order, so no later one can come before a document up to the last
+    one's name. A bucket that outgrows `capacity` answers the repeats of those documents early and
+    forgets them, which keeps a k-mer that occurs everywhere from filling the task's memory.
+    """
+    held, room = [], capacity
+    for batch in packets:
+        held.append(_occurrences(batch))
+        room -= held[-1].num_rows
+        if room < 0:
+            replies, rest = _settled(pa.concat_batches(held), batch["block"][-1].as_py())
+            yield replies
+            held, room = [rest], max(capacity, rest.num_rows)
+    yield _settled(pa.concat_batches(held), np.iinfo(np.int64).max)[0]
+
+
+def _occurrences(packets: pa.RecordBatch) -> pa.RecordBatch:
     entries = _flat(packets, "entry")
-    codes = _first_seen_codes(entries >> _PAGE_BITS)
+    return pa.record_batch(
+        {
+            "block": packets["block"].take(pc.list_parent_indices(packets["entry"])),
+            "doc_id": _flat(packets, "doc_id"),
+            "start": _flat(packets, "page") << _PAGE_BITS | (entries & _IN_PAGE).astype(np.int32),
+            "fingerprint": entries >> _PAGE_BITS,
+        }
+    )
+
+
+def _settled(occurrences: pa.RecordBatch, last_id: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Replies for the repeats of what first occurs in a document up to `last_id`; and the rest."""
+    codes = _first_seen_codes(occurrences["fingerprint"].to_numpy())
     repeated = np.flatnonzero(np.bincount(codes)[codes] > 1)
-    codes, doc_ids = codes[repeated], _flat(packets, "doc_id")[repeated]
-    starts = _flat(packets, "page")[repeated] << _PAGE_BITS
-    starts |= (entries[repeated] & _IN_PAGE).astype(np.int32)
+    blocks, doc_ids, starts, _ = (column.to_numpy()[repeated] for column in occurrences.columns)
+    codes = codes[repeated]
 
     source_ids = _least(codes, doc_ids)
     source_starts = _least(codes, np.where(doc_ids == source_ids, starts, np.iinfo(np.int32).max))
-    later = (doc_ids != source_ids) | (starts != source_starts)
-    packet_ends = np.cumsum(pc.list_value_length(packets["entry"]).to_numpy())
+    later = ((doc_ids != source_ids) | (starts != source_starts)) & (source_ids <= last_id)
     replies = _lists(
-        block=packets["block"].to_numpy()[np.searchsorted(packet_ends, repeated[later], "right")],
+        block=blocks[later],
         doc_id=doc_ids[later],
         start=starts[later],
         source_id=source_ids[later],
         source_start=source_starts[later],
     )
-    return pa.Table.from_batches([replies])
+    is_open = np.ones(occurrences.num_rows, bool)
+    is_open[repeated[later]] = False
+    return replies, occurrences.filter(is_open)
 
 
 def _walks(repeats: pa.Table) -> pa.Table:
@@ -191,5 +227,5 @@ def _lists(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({name: keys[firsts].astype(np.int64), **lists})
 
 
-def _flat(table: pa.Table, column: str) -> np.ndarray:
-    return pc.list_flatten(table[column]).to_numpy()
+def _flat(rows: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
+    return pc.list_flatten(rows[column]).to_numpy()

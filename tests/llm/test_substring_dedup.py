@@ -10,6 +10,7 @@ from cohortkit.llm.substring_dedup import compact, remove_repeated_words
 from cohortkit.sources.folder import materialize
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents
+from tests.spark_settings import session_settings
 
 
 def test_odd_documents_match_brute_force(spark, odd_corpus, odd_texts):
@@ -32,6 +33,24 @@ def test_a_cycle_is_one_walk_however_often_a_text_goes_round(spark):
     assert walks.collect() == [(7, 3, 7, 1, 3, 49_998)]
 
 
+def test_a_bucket_that_answers_early_still_names_the_first_occurrence(spark):
+    chance = random.Random(9)
+    texts = {i: f"w{chance.randrange(60)} on every page {chance.randrange(9)}" for i in range(400)}
+    firsts, expected = {}, []
+    for doc_id, text in texts.items():
+        for start, kmer in enumerate(brute_force.windows(tuple(text.split()), 3)):
+            if firsts.setdefault(kmer, (doc_id, start)) != (doc_id, start):
+                expected.append((doc_id, start, *firsts[kmer]))
+    layout = CountLayout(block_text_bytes=60, bucket_text_bytes=8)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        walks = repeat_walks(documents(spark, texts), 3, layout).collect()
+    assert expected == sorted(
+        (walk.doc_id, walk.start + step, walk.source_id, position)
+        for walk in walks
+        for step, position in enumerate(range(walk.source_start, walk.source_end))
+    )
+
+
 def test_colliding_fingerprints_are_found_out_and_repaired(spark):
     chance = random.Random(3)
     texts = {i: " ".join(chance.choices("abcde", k=chance.randrange(60))) for i in range(-40, 120)}
