@@ -172,7 +172,8 @@ class _Sorter:
         """
         length, full_width = self.length, self.width
         for offset in range(0, len(data) - length + 1, _STRIDE):
-            pending = [(full_width, *at) for at in _anchors(data, offset, length, full_width)]
+            anchored = _without_cycles(data, _anchors(data, offset, length, full_width))
+            pending = [(full_width, *block) for block in anchored]
             while pending:
                 width, start, anchor, end = pending.pop()
                 core = crc32(data[anchor : anchor + length - width + 1])
@@ -213,6 +214,23 @@ def _anchors(data: bytes, offset: int, length: int, width: int) -> Iterator[tupl
         yield offset + first, offset + (gram & 0xFFFF), offset + stop - 1 + length
 
 
+def _without_cycles(
+    data: bytes, blocks: Iterable[tuple[int, int, int]]
+) -> Iterator[tuple[int, int, int]]:
+    """The blocks, but for a stretch that repeats with a short period only two that span it.
+
+    Such a stretch has a block per period, all equal. The two long ones are equal too.
+    """
+    for _, alike in groupby(blocks, lambda block: (block[1] - block[0], block[2] - block[0])):
+        first, *others = alike
+        if len(others) > 1:
+            period, end = others[0][0] - first[0], others[-1][2]
+            if data[first[0] : end - period] == data[first[0] + period : end]:
+                first, others = (*first[:2], end - period), [(*others[0][:2], end)]
+        yield first
+        yield from others
+
+
 def _repeated_spans(group: Sequence[Entry], length: int) -> list[tuple[int, int, int]]:
     """The document, start and end of what repeats around each of some neighbouring suffixes.
 

@@ -70,6 +70,20 @@ def test_tangled_repeats_over_many_runs_and_halved_blocks(spark, length):
     assert report(result) == brute_force.repeated_bytes(texts, length)
 
 
+def test_periodic_stretches_with_ragged_ends(spark):
+    chance = random.Random(5)
+    cycles = ["a", "ab", "aab ", "abcdefg", "é", "aaaaaaaaaaab"]
+
+    def stretch():
+        return (chance.choice(cycles) * 99)[chance.randrange(9) : chance.randrange(20, 99)]
+
+    texts = {i: f"{stretch()}{chance.choice('abx')}{stretch()}" for i in range(150)}
+    texts[150] = "x" + "abc" * 30_000 + "y"
+    for layout in (SortLayout(), SortLayout(crowd=5, sample_one_in=1)):
+        result = remove_repeated_bytes(documents(spark, texts), 40, layout)
+        assert report(result) == brute_force.repeated_bytes(texts, 40)
+
+
 def test_neither_copies_nor_a_common_passage_crowd_a_bucket(spark, monkeypatch):
     common = prose(30, "common")[:90]
     texts = {i: f"{prose(4, i)} {common} {prose(4, -i)}" for i in range(1, 2000)}
