@@ -9,15 +9,17 @@ suffixes: every match is found on the bytes themselves, so the result is exact.
 
 The array is sharded by the core of a block, which is the start of its suffix that all its windows
 contain. Where a core is crowded, its blocks are halved until their longer cores tell them apart.
+A block that is common throughout the corpus enters the array only once; its other occurrences are
+matched against that one in the runs where they arise.
 """
 
 import math
 import struct
 from bisect import bisect
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence, Set
-from dataclasses import dataclass, replace
-from itertools import chain, groupby, islice
+from collections.abc import Iterable, Iterator, Mapping, Sequence, Set
+from dataclasses import dataclass, field, replace
+from itertools import batched, chain, groupby, islice
 from operator import itemgetter
 from zlib import crc32
 
@@ -43,6 +45,8 @@ _PLACE = "<qi"
 _PLACE_BYTES = struct.calcsize(_PLACE)
 _READ_BYTES = 4 << 20
 _CROWDED_CORES_PER_PASS = 100_000
+_MOST_COMMON_BLOCKS = 20_000
+_BLOCK_SCHEMA = "core long, width long, suffix binary, before binary, place binary"
 
 
 @dataclass(frozen=True)
@@ -51,7 +55,8 @@ class SortLayout:
 
     run_suffixes: int = 80_000
     bucket_text_bytes: int = 10 << 20
-    # A core is crowded with more different blocks than this, as one in so many documents shows.
+    # A core is crowded with more different blocks than this, and a block is common with more
+    # occurrences. One in so many documents is read to tell.
     crowd: int = 16_384
     sample_one_in: int = 512
 
@@ -79,12 +84,15 @@ def remove_repeated_bytes(
         sample = store(corpus.where(F.xxhash64("doc_id") % layout.sample_one_in == 0))
         while cores := _crowded_cores(sample, sorter):
             sorter = replace(sorter, crowded=sorter.crowded | cores)
+        sorter = replace(sorter, common=_common_blocks(sample, sorter))
         # In a fixed order, a task that runs again sends the same runs as its first attempt did.
         ordered = corpus.sortWithinPartitions("doc_id")
         runs = ordered.mapInArrow(sorter.sorted_runs, suffix_sort.RUN_SCHEMA)
         matches = suffix_sort.merge_buckets(runs, sorter.matches, "doc_id long, start int, end int")
         maximal = union(F.collect_list("start"), F.collect_list("end"))
-        repeats = materialize(store(matches).groupBy("doc_id").agg(maximal.alias("spans")))
+        # Every run with a common block reports the same span for the place that stands for it.
+        distinct = store(matches.distinct())
+        repeats = materialize(distinct.groupBy("doc_id").agg(maximal.alias("spans")))
 
     spans = F.coalesce("spans", F.array())
     return attach(corpus, repeats, "left").select(
@@ -104,6 +112,8 @@ class _Sorter:
     buckets: int
     layout: SortLayout
     crowded: Set[int] = frozenset()
+    # By suffix and the bytes before it, the one place from which a common block enters the array.
+    common: Mapping[tuple[bytes, bytes], bytes] = field(default_factory=dict)
 
     @property
     def width(self) -> int:
@@ -114,7 +124,7 @@ class _Sorter:
     def sorted_runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sorted runs of suffixes, split by bucket.
 
-        Of equal blocks in a run only one goes to their bucket. The others meet it in a bucket of
+        Of equal blocks in a run at most one goes to their bucket. The others meet it in a bucket of
         the run's own, so that a text with very many copies burdens no single task.
         """
         suffixes = (
@@ -124,22 +134,22 @@ class _Sorter:
         while run := sorted(islice(suffixes, self.layout.run_suffixes)):
             own_bucket, parts = -1 - crc32(run[0][3]), defaultdict(list)
             for (bucket, suffix, before), equal in groupby(run, itemgetter(0, 1, 2)):
-                records = [(suffix, block[3] + before) for block in equal]
-                parts[bucket].append(records[0])
-                if len(records) > 1:
-                    parts[own_bucket] += records
+                places = [block[3] for block in equal]
+                delegate = self.common.get((suffix, before), places[0])
+                if delegate in places:
+                    parts[bucket].append((suffix, delegate + before))
+                else:
+                    places.append(delegate)
+                if len(places) > 1:
+                    parts[own_bucket] += [(suffix, place + before) for place in places]
             yield coded_runs(parts)
             del run, parts
 
-    def cores(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The core and a checksum of each block that could be halved."""
-        found = (
-            (core, crc32(before + suffix))
-            for core, width, suffix, before, _ in self._suffixes(batches)
-            if width > 1
-        )
-        while part := list(islice(found, self.layout.run_suffixes)):
-            yield pa.record_batch(list(np.array(part).T), names=["core", "block"])
+    def listed_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row of `_BLOCK_SCHEMA` for every block."""
+        names = ["core", "width", "suffix", "before", "place"]
+        for part in batched(self._suffixes(batches), self.layout.run_suffixes):
+            yield pa.record_batch(list(zip(*part)), names=names)
 
     def matches(self, entries: Iterator[Entry]) -> pa.Table:
         """The repeated spans among the suffixes of a bucket, which arrive in sorted order."""
@@ -189,14 +199,28 @@ class _Sorter:
 def _crowded_cores(sample: DataFrame, sorter: _Sorter) -> set[int]:
     """The most crowded cores whose blocks are not halved yet."""
     counts = (
-        sample.mapInArrow(sorter.cores, "core long, block long")
+        sample.mapInArrow(sorter.listed_blocks, _BLOCK_SCHEMA)
+        .where("width > 1")
         .groupBy("core")
-        .agg(F.count_distinct("block").alias("blocks"))
+        .agg(F.count_distinct(F.xxhash64("suffix", "before")).alias("blocks"))
         .where(F.col("blocks") * sorter.layout.sample_one_in > sorter.layout.crowd)
     )
     return {row.core for row in counts.orderBy(F.desc("blocks")).take(_CROWDED_CORES_PER_PASS)}
 
 
+def _common_blocks(sample: DataFrame, sorter: _Sorter) -> dict[tuple[bytes, bytes], bytes]:
+    """The most common blocks, each with one place where it occurs."""
+    counts = (
+        sample.mapInArrow(sorter.listed_blocks, _BLOCK_SCHEMA)
+        .where(F.length("suffix") <= sorter.length)
+        .groupBy("suffix", "before")
+        .agg(F.min("place").alias("place"), F.count("*").alias("places"))
+        .where(F.col("places") * sorter.layout.sample_one_in > sorter.layout.crowd)
+    )
+    most_common = counts.orderBy(F.desc("places")).take(_MOST_COMMON_BLOCKS)
+    return {(bytes(row.suffix), bytes(row.before)): bytes(row.place) for row in most_common}
+
+
 def _anchors(data: bytes, offset: int, length: int, width: int) -> Iterator[tuple[int, int, int]]:
     """The start, anchor and end of the blocks in one stride of windows."""
     windows = min(_STRIDE, len(data) - length + 1 - offset)

@@ -88,18 +88,20 @@ def test_neither_copies_nor_a_common_passage_crowd_a_bucket(spark, monkeypatch):
     common = prose(30, "common")[:90]
     texts = {i: f"{prose(4, i)} {common} {prose(4, -i)}" for i in range(1, 2000)}
     texts |= dict.fromkeys(range(2000, 4000), prose(20, "copy"))
-    loads, merge = Counter(), suffix_sort.merge_buckets
+    arrivals, merge = [], suffix_sort.merge_buckets
 
     def count_and_merge(runs, *arguments):
         for bucket, run in runs.collect():
-            loads[bucket] += sum(1 for _ in suffix_sort.read_run(run))
+            for _, _, payload in suffix_sort.read_run(run):
+                arrivals.append((bucket, int.from_bytes(payload[:8], "little")))
         return merge(runs, *arguments)
 
     monkeypatch.setattr(suffix_sort, "merge_buckets", count_and_merge)
     layout = SortLayout(run_suffixes=400, bucket_text_bytes=2000, crowd=100, sample_one_in=4)
     result = remove_repeated_bytes(documents(spark, texts), 100, layout)
     assert report(result) == brute_force.repeated_bytes(texts, 100)
-    assert max(loads.values()) <= 600
+    assert max(Counter(bucket for bucket, _ in arrivals).values()) <= 600
+    assert len({doc_id for bucket, doc_id in arrivals if bucket >= 0 and doc_id >= 2000}) == 1
 
 
 def test_an_empty_table_gives_no_rows(spark, empty_corpus):
