@@ -18,6 +18,8 @@ from cohortkit.sources.folder import Store, materialize
 TERM_WORDS = 2
 RADIUS = 3
 KEY_BLOCKS = 3
+# The most fingerprints under one key that are compared with each other directly.
+CROWD_ROWS = 4096
 
 _MAX_TERM_WEIGHT = 16
 
@@ -55,6 +57,7 @@ def near_fingerprints(
     key_blocks: int = KEY_BLOCKS,
     store: Store = materialize,
     tile_rows: int = simhash.TILE_ROWS,
+    crowd_rows: int = CROWD_ROWS,
 ) -> DataFrame:
     """Every pair `a` < `b` of different values of `fingerprint` within `radius` bits, once.
 
@@ -62,6 +65,10 @@ def near_fingerprints(
     `key_blocks` of them. There is a table for every choice of that many blocks, keyed by those bits
     as if they were permuted to the front. More key blocks give more tables with longer keys: the
     default has 20 tables with keys of about 32 bits, which suits some billions of fingerprints.
+
+    Where more than `crowd_rows` share a key, as the pages of one template do, their other bits are
+    cut into blocks in turn. The comparisons per fingerprint thus stay bounded, and no pair is lost.
+    Null values are ignored.
     """
     masks = F.array(*map(simhash.as_long, _table_masks(radius, key_blocks)))
     entries = (
@@ -69,15 +76,26 @@ def near_fingerprints(
         .dropna()
         .distinct()
         .select("fingerprint", F.posexplode(masks).alias("table", "mask"))
-        .selectExpr("fingerprint", "table", "fingerprint & mask AS key")
+        .selectExpr("fingerprint", "table", "mask", "fingerprint & mask AS key")
     )
 
     def is_first_table(a: Column, b: Column) -> Column:
         agrees = F.transform(masks, lambda mask: a.bitwiseXOR(b).bitwiseAND(mask) == 0)
         return F.array_position(agrees, True) == F.col("table") + 1
 
-    pairs = simhash.close_pairs(entries, radius, store, tile_rows, is_first_table)
-    return pairs.withColumn("distance", simhash.distance(F.col("a"), F.col("b")))
+    can_be_cut = simhash.BITS - F.bit_count("mask") >= radius + key_blocks
+    is_crowded = (F.col("count") > crowd_rows) & can_be_cut
+
+    def search(visits: DataFrame) -> DataFrame:
+        cells = store(simhash.shared_cells(visits))
+        sparse, crowded = cells.where(~is_crowded), cells.where(is_crowded)
+        pairs = simhash.close_pairs(visits, sparse, radius, store, tile_rows, is_first_table)
+        if crowded.isEmpty():
+            return pairs
+        finer = store(_with_longer_keys(visits, crowded, radius, key_blocks))
+        return pairs.union(search(finer)).distinct()
+
+    return search(entries).withColumn("distance", simhash.distance(F.col("a"), F.col("b")))
 
 
 def count_near(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -92,6 +110,29 @@ def count_near(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return lookup_join(fingerprints.drop("n_near"), counts, ["fingerprint"])
 
 
+def _with_longer_keys(
+    entries: DataFrame, cells: DataFrame, radius: int, key_blocks: int
+) -> DataFrame:
+    """The entries of `cells`, once for every choice of blocks among the bits outside their key."""
+    count = radius + key_blocks
+    free_bits = F.expr(f"filter(sequence(0, {simhash.BITS - 1}), bit -> getbit(mask, bit) = 0)")
+
+    def longer_mask(chosen: Column) -> Column:
+        added = F.filter(free_bits, lambda _, place: F.array_contains(chosen, place % count))
+        values = F.transform(added, lambda at: F.call_function("shiftleft", simhash.as_long(1), at))
+        return F.aggregate(values, "mask", lambda mask, value: mask.bitwiseOR(value))
+
+    choices = F.lit([list(chosen) for chosen in combinations(range(count), key_blocks)])
+    cell = ["table", "mask", "key"]
+    masks = cells.select(*cell, F.transform(choices, longer_mask).alias("masks"))
+    return (
+        lookup_join(entries, masks, cell, "inner")
+        .select("fingerprint", "table", F.explode("masks").alias("mask"))
+        .distinct()
+        .withColumn("key", F.expr("fingerprint & mask"))
+    )
+
+
 def _table_masks(radius: int, key_blocks: int) -> list[int]:
     count = radius + key_blocks
     if radius < 0 or key_blocks < 1 or count > simhash.BITS:

@@ -77,7 +77,8 @@ def grid_links(
     for step in range((max_distance + 1) // 2):
         visits = _with_adjacent_cells(visits, segment_bits)
         visits = visits.distinct() if step else visits
-    return simhash.close_pairs(visits, max_distance, store, tile_rows).distinct()
+    cells = store(simhash.shared_cells(visits))
+    return simhash.close_pairs(visits, cells, max_distance, store, tile_rows).distinct()
 
 
 def _embedding(segment_bits: int) -> str:

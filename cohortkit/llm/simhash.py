@@ -68,8 +68,17 @@ def as_long(bits: int) -> Column:
     return F.lit(bits - (bits >> (BITS - 1) << BITS)).cast("long")
 
 
+def shared_cells(visits: DataFrame) -> DataFrame:
+    """The cells with more than one visitor, and their `count`.
+
+    `visits` has distinct rows of a `fingerprint` and the columns that name a cell.
+    """
+    return visits.groupBy(*visits.drop("fingerprint").columns).count().where("count > 1")
+
+
 def close_pairs(
     visits: DataFrame,
+    cells: DataFrame,
     radius: int,
     store: Store,
     tile_rows: int = TILE_ROWS,
@@ -77,13 +86,12 @@ def close_pairs(
 ) -> DataFrame:
     """The fingerprints `a` < `b` within `radius` bits, once for each cell that `reports` them.
 
-    `visits` has distinct rows of a `fingerprint` and the columns that name a cell. Lone visitors
-    are dropped after a count. A crowded cell is cut into tiles of about `tile_rows`, which meet in
-    many tasks. Candidates are compared within arrays, so only true pairs become rows.
+    `cells` holds the stored `shared_cells` of `visits` that are to be searched. A large cell is cut
+    into tiles of about `tile_rows`, which meet in many tasks. Candidates are compared within
+    arrays, so only true pairs become rows.
     """
-    cell = [column for column in visits.columns if column != "fingerprint"]
-    sizes = visits.groupBy(*cell).count().where("count > 1")
-    shared = store(sizes.select(*cell, F.ceil(F.col("count") / tile_rows).alias("tiles")))
+    cell = visits.drop("fingerprint").columns
+    shared = cells.select(*cell, F.ceil(F.col("count") / tile_rows).alias("tiles"))
     tiles = store(
         lookup_join(visits, shared, cell, "inner")
         .groupBy(*cell, "tiles", F.pmod(F.xxhash64("fingerprint"), "tiles").alias("tile"))

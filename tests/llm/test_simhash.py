@@ -5,7 +5,7 @@ import random
 import pytest
 
 from cohortkit.frames import local_table
-from cohortkit.llm import jobs
+from cohortkit.llm import jobs, simhash
 from cohortkit.llm.corpus import read_table
 from cohortkit.llm.fingerprints import count_near, fingerprint_documents, near_fingerprints
 from cohortkit.llm.near_dedup import drop_near_duplicates, grid_links
@@ -33,6 +33,20 @@ def test_block_tables_find_every_close_pair_once(spark, crowds, radius, key_bloc
     assert sorted(pairs.collect()) == sorted(brute_force.close_pairs(crowds, radius))
 
 
+def test_crowded_keys_are_lengthened_until_few_share_one(spark, crowds, monkeypatch):
+    largest_cells, close_pairs = [], simhash.close_pairs
+
+    def recording(visits, cells, *options):
+        largest_cells.append(cells.groupBy().max("count").first()[0] or 0)
+        return close_pairs(visits, cells, *options)
+
+    monkeypatch.setattr(simhash, "close_pairs", recording)
+    table = local_table(spark, zip(crowds), "fingerprint long")
+    pairs = near_fingerprints(table, crowd_rows=12).select("a", "b")
+    assert sorted(pairs.collect()) == sorted(brute_force.close_pairs(crowds, 3))
+    assert len(largest_cells) > 1 and max(largest_cells) <= 12
+
+
 @pytest.mark.parametrize(("radius", "segment_bits"), [(2, 2), (1, 4), (3, 8)])
 def test_the_grid_finds_every_close_pair_once(spark, crowds, radius, segment_bits):
     table = local_table(spark, zip(crowds), "fingerprint long")
