@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.frames import collect_summary
-from cohortkit.model import SegmentModel
+from cohortkit.model import Scaler, SegmentModel
 from cohortkit.operators.arrays import nearest
 from cohortkit.operators.assignment import assign
 from cohortkit.operators.catalog import ids_by_spend_rank
@@ -111,17 +111,18 @@ def fit_clusterings(
     settings: Settings = DEFAULTS,
     key: str | None = None,
     if_possible: Sequence[int] = (),
+    scaler: Scaler | None = None,
 ) -> dict[int, Clustering]:
     """Standardise `rows` and cluster them once for each of `cluster_counts`.
 
     Clusters are numbered from 0 by falling mean `total_spend`, a column that `rows` must have. None
     is empty: with too few distinct rows the fit stops, or leaves out the counts `if_possible`.
     Seeds are drawn by a hash of the features and `key`, so the same rows give the same clusters
-    however they are stored.
+    however they are stored. `scaler` is that of `rows`, if it is known already.
     """
     if not features:
         raise ValueError("There are no features to cluster on")
-    scaler, row_count = fit_scaler(rows, features)
+    scaler = scaler or fit_scaler(rows, features)[0]
     with scaled_points(rows, scaler, key, settings.seed) as points:
         steps = best_splits(points, cluster_counts, settings.max_iterations, if_possible)
 
@@ -129,7 +130,7 @@ def fit_clusterings(
     for k, step in steps.items():
         fitted = dict(enumerate(map(tuple, step.centres.tolist())))
         clustering = Clustering(
-            SegmentModel(f"kmeans_{k}", scaler, fitted, row_count, settings.as_of),
+            SegmentModel(f"kmeans_{k}", scaler, fitted, int(step.sizes.sum()), settings.as_of),
             dict(enumerate(step.sizes.tolist())),
             dict(enumerate(map(scaler.unscale, step.means))),
             step.inertia,

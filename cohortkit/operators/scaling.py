@@ -6,14 +6,16 @@ divides by the sample deviation, which would shift every distance and inertia.
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.numeric import round_half_even
+from cohortkit.frames import collect_summary, local_table
+from cohortkit.functions.numeric import all_finite, round_half_even
 from cohortkit.functions.sql import double, quoted
 from cohortkit.model import Scaler
-from cohortkit.operators.profiling import column_statistics
+from cohortkit.operators.profiling import column_statistics, finite_values
 
 # Constant features are told by their extremes: their computed deviation can miss 0 by rounding.
 MEAN = "if(min({c}) = max({c}), double(min({c})), avg({c}))"
@@ -21,6 +23,25 @@ DEVIATION = "if(min({c}) = max({c}), 0D, stddev_pop({c}))"
 SCALE = f"if({DEVIATION} = 0, 1D, stddev_pop({{c}}))"
 
 
+class ScaleAudit(NamedTuple):
+    """The scaler of a table's complete rows, and each feature's `statistics` over all its rows."""
+
+    scaler: Scaler
+    complete_rows: int
+    incomplete_rows: int
+    statistics: DataFrame
+
+
+class _Moments(NamedTuple):
+    """The values of one feature, summed up by the SQL aggregates of these names."""
+
+    count: int = 0
+    min: float | None = None
+    max: float | None = None
+    avg: float | None = None
+    stddev_pop: float | None = None
+
+
 def scaler_table(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature of a table or stream without gaps: its row count, mean and scale."""
     return column_statistics(
@@ -31,13 +52,62 @@ def scaler_table(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def fit_scaler(rows: DataFrame, features: Sequence[str]) -> tuple[Scaler, int]:
     """The scaler of `rows` and their number. Stops and names any feature that has gaps."""
     values = rows.selectExpr(*(f"double({name}) AS {name}" for name in map(quoted, features)))
-    aggregates = (
-        f"array({', '.join(f'{function}({quoted(feature)})' for feature in features)})"
-        for function in ("count", "min", "max", "avg", "stddev_pop")
+    row_count, moments = values.agg(F.count("*"), _moments(features)).first()
+    return _scaler_of(rows, features, moments, row_count), row_count
+
+
+def audit_scales(table: DataFrame, features: Sequence[str]) -> ScaleAudit:
+    """Fit the scaler on the rows without gaps, and describe all rows in the same scan.
+
+    The statistics are the `mean` and sample deviation `std` of each feature's finite values, and
+    the number of rows in which it is `missing`.
+    """
+    by_completeness = finite_values(table, features).groupBy(all_finite(features))
+    groups = dict.fromkeys((True, False), (0, [_Moments()] * len(features)))
+    for is_complete, *group in collect_summary(
+        by_completeness.agg(F.count("*"), _moments(features))
+    ):
+        groups[is_complete] = group
+    (complete_rows, complete), (incomplete_rows, incomplete) = groups[True], groups[False]
+
+    statistics = []
+    for feature, *parts in zip(features, complete, incomplete):
+        count, mean, deviation = _pooled([_Moments(*part) for part in parts])
+        statistics.append((feature, mean, deviation, complete_rows + incomplete_rows - count))
+    schema = "feature string, mean double, std double, missing bigint"
+    return ScaleAudit(
+        _scaler_of(table.where(all_finite(features)), features, complete, complete_rows),
+        complete_rows,
+        incomplete_rows,
+        local_table(table.sparkSession, statistics, schema),
+    )
+
+
+def _moments(features: Sequence[str]) -> Column:
+    """An aggregate that gives the fields of `_Moments` for each feature."""
+    structs = (
+        f"struct({', '.join(f'{function}({name})' for function in _Moments._fields)})"
+        for name in map(quoted, features)
     )
-    row_count, *found = values.selectExpr("count(*)", *aggregates).first()
+    return F.expr(f"array({', '.join(structs)})")
+
+
+def _pooled(parts: Sequence[_Moments]) -> tuple[int, float | None, float | None]:
+    """The count, mean and sample deviation of several groups of values taken together."""
+    parts = [part for part in parts if part.count]
+    count = sum(part.count for part in parts)
+    mean = sum(part.avg * (part.count / count) for part in parts) if count else None
+    if count < 2:
+        return count, mean, None
+    spreads = (math.sqrt(p.count) * math.hypot(p.stddev_pop, p.avg - mean) for p in parts)
+    return count, mean, math.hypot(*spreads) / math.sqrt(count - 1)
+
+
+def _scaler_of(
+    rows: DataFrame, features: Sequence[str], moments: Sequence[_Moments], row_count: int
+) -> Scaler:
     means, scales, with_gaps = [], [], []
-    for feature, count, low, high, mean, deviation in zip(features, *found):
+    for feature, (count, low, high, mean, deviation) in zip(features, moments):
         if count < row_count or (count and not (math.isfinite(low) and math.isfinite(high))):
             with_gaps.append(feature)
         elif low != high and not math.isfinite(mean + deviation):
@@ -46,7 +116,7 @@ def fit_scaler(rows: DataFrame, features: Sequence[str]) -> tuple[Scaler, int]:
         scales.append(1.0 if low == high else deviation or 1.0)
     if with_gaps:
         raise ValueError(f"Features with missing values: {', '.join(with_gaps)}")
-    return Scaler(tuple(features), tuple(means), tuple(scales)), row_count
+    return Scaler(tuple(features), tuple(means), tuple(scales))
 
 
 def _moments_in_units(rows: DataFrame, feature: str, unit: float) -> tuple[float, float]:

@@ -16,6 +16,7 @@ from cohortkit.operators.assignment import assign
 from cohortkit.operators.catalog import with_names
 from cohortkit.operators.quantiles import exact_median
 from cohortkit.operators.reporting import segment_profiles
+from cohortkit.operators.scaling import audit_scales
 from cohortkit.operators.sweep import sweep_scores
 from cohortkit.schema import CAMPAIGN_SCHEMA, CATEGORY_COLUMNS, key_columns, require_columns
 from cohortkit.settings import Settings
@@ -105,12 +106,15 @@ def train(
     its saved copy has been checked.
     """
     complete = table.where(all_finite(selected))
-    counts = [settings.segment_count]
+    scaler, _, incomplete_rows, scales = audit_scales(table, selected)
+    incomplete = _incomplete_rows(table if incomplete_rows else table.limit(0), selected)
     clusterings, *_ = concurrently(
         out.spark,
-        lambda: kmeans.fit_clusterings(complete, selected, counts, settings, "customer_id", sweep),
-        lambda: out.write_table("audit/feature_scales", _feature_scales(table, selected)),
-        lambda: out.write_table("quarantine/incomplete_rows", _incomplete_rows(table, selected)),
+        lambda: kmeans.fit_clusterings(
+            complete, selected, [settings.segment_count], settings, "customer_id", sweep, scaler
+        ),
+        lambda: out.write_table("audit/feature_scales", scales.coalesce(1)),
+        lambda: out.write_table("quarantine/incomplete_rows", incomplete),
     )
     model = kmeans.with_standard_ids(clusterings[settings.segment_count]).model
 
@@ -164,16 +168,6 @@ def analyse(
     return profiles
 
 
-def _feature_scales(table: DataFrame, selected: Sequence[str]) -> DataFrame:
-    return profiling.column_statistics(
-        profiling.finite_values(table, selected),
-        selected,
-        mean="avg({c})",
-        std="stddev_samp({c})",
-        missing="count(*) - count({c})",
-    )
-
-
 def _incomplete_rows(table: DataFrame, selected: Sequence[str]) -> DataFrame:
     incomplete = table.where(~all_finite(selected))
     return incomplete.withColumn("missing_features", names_not_finite(selected))
