@@ -107,14 +107,14 @@ def train(
     """
     complete = table.where(all_finite(selected))
     scaler, _, incomplete_rows, scales = audit_scales(table, selected)
-    incomplete = _incomplete_rows(table if incomplete_rows else table.limit(0), selected)
+    searched = table if incomplete_rows else table.limit(0)
     clusterings, *_ = concurrently(
         out.spark,
         lambda: kmeans.fit_clusterings(
             complete, selected, [settings.segment_count], settings, "customer_id", sweep, scaler
         ),
         lambda: out.write_table("audit/feature_scales", scales.coalesce(1)),
-        lambda: out.write_table("quarantine/incomplete_rows", incomplete),
+        lambda: out.write_table("quarantine/incomplete_rows", _incomplete_rows(searched, selected)),
     )
     model = kmeans.with_standard_ids(clusterings[settings.segment_count]).model
 
