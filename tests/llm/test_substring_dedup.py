@@ -1,10 +1,15 @@
 """The de Bruijn graph and the removal of repeated words. The texts are made up for the tests."""
 
 import random
+import tracemalloc
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from cohortkit.llm import jobs
+from cohortkit.llm import jobs, kmers
 from cohortkit.llm.kmers import CountLayout, repeat_walks
 from cohortkit.llm.substring_dedup import compact, remove_repeated_words
 from cohortkit.sources.folder import materialize
@@ -13,6 +18,21 @@ from tests.llm.corpora import by_id, documents
 from tests.spark_settings import session_settings
 
 
+def answer_bucket(size: int) -> tuple[list[dict], int]:
+    """The replies for a bucket whose last k-mer repeats its first, and the most bytes in use."""
+    ids = np.arange(size)
+    packets = kmers._lists(
+        block=ids // 1000 * 1000,
+        doc_id=ids,
+        page=np.zeros(size, np.int32),
+        entry=ids % (size - 1) << 16,
+    )
+    tracemalloc.start()
+    (replies,) = kmers._answers([packets], size)
+    peak = tracemalloc.get_traced_memory()[1] + pa.default_memory_pool().max_memory()
+    return replies.to_pylist(), peak
+
+
 def test_odd_documents_match_brute_force(spark, odd_corpus, odd_texts):
     assert by_id(jobs.repeated_words(spark, odd_corpus)) == brute_force.repeated_words(odd_texts)
 
@@ -51,6 +71,15 @@ def test_a_bucket_that_answers_early_still_names_the_first_occurrence(spark):
     )
 
 
+def test_a_bucket_takes_little_memory_per_kmer():
+    size = 1_200_000
+    # Arrow's peak cannot be reset, so it is read in a new process.
+    with ProcessPoolExecutor(1, get_context("spawn")) as pool:
+        (reply,), peak = pool.submit(answer_bucket, size).result()
+    assert (reply["doc_id"], reply["source_id"]) == ([size - 1], [0])
+    assert peak < 80 * size
+
+
 def test_colliding_fingerprints_are_found_out_and_repaired(spark):
     chance = random.Random(3)
     texts = {i: " ".join(chance.choices("abcde", k=chance.randrange(60))) for i in range(-40, 120)}
