@@ -1,12 +1,13 @@
 """What would change if a customer, or a part of a segment, behaved differently."""
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.frames import evaluate_once, local_table, spread
+from cohortkit.frames import evaluate_once, local_table
 from cohortkit.functions.numeric import percent
 from cohortkit.functions.sql import double, quoted, text
 from cohortkit.model import SegmentModel
@@ -20,6 +21,9 @@ _CHANGES = {
     "purchases_change": "total_purchases",
     "deals_change": "num_deals_purchases",
 }
+# The slider positions that are tried, counted from the one nearest to a crossing.
+_ASIDE = [-1, 0, 1]
+_TRIALS_PER_TASK = 2_000_000
 
 
 class Scenario(NamedTuple):
@@ -84,15 +88,21 @@ def switch_points(
 
     Along one feature a segment is an interval, which can end only where another centre is equally
     far. So only the positions around those crossings are scored, and not the whole slider.
+
+    That is still dozens of trials per profile, which a task sorts to find the nearest. So the
+    profiles are first dealt out by key, to as many tasks as their trials call for.
     """
     names = list(map(quoted, model.features))
-    labelled = assign(spread(profiles.select(key, *names)), model)
+    trials = profiles.count() * len(names) * (len(model.centres) - 1) * len(_ASIDE)
+    cores = profiles.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(trials / _TRIALS_PER_TASK), cores)
+    labelled = assign(profiles.select(key, *names).repartition(tasks, key), model)
     crossings = broadcast_join(labelled, _borders(profiles, model, bounds, steps), ["segment_id"])
     tilt = " + ".join(f"_tilt[{i}] * {z}" for i, z in enumerate(scaled_values(model.scaler)))
     notch = f"least(greatest(rint((_crossing + {tilt} - _low) / _step) + _aside, 0), _notches)"
     own_value = F.expr(f"double(array({', '.join(names)})[_axis])")
     moved = (
-        crossings.withColumn("_aside", F.explode(F.lit([-1, 0, 1])))
+        crossings.withColumn("_aside", F.explode(F.lit(_ASIDE)))
         .withColumns({"own_value": own_value, "switch_value": F.expr(f"_low + _step * {notch}")})
         .withColumns(
             {
@@ -103,8 +113,11 @@ def switch_points(
     )
     group, found = (key, "feature", "segment_id", "own_value"), ("switch_value", "new_segment_id")
     nearest = F.min(F.struct(F.abs(F.col("switch_value") - F.col("own_value")), *found))
+    # Like `evaluate_once`, but with the key outside the fence, so that no trial is shuffled.
+    fenced = F.inline(F.array(F.struct(*group[1:], *found)))
     return (
-        evaluate_once(assign(moved, model, "new_segment_id").select(*group, *found))
+        assign(moved, model, "new_segment_id")
+        .select(key, fenced)
         .where("new_segment_id != segment_id")
         .groupBy(*group)
         .agg(nearest.alias("nearest"))

@@ -5,7 +5,9 @@ from dataclasses import replace
 
 import pytest
 
+from cohortkit import Scaler, SegmentModel
 from cohortkit.frames import local_table
+from cohortkit.operators import what_if
 from cohortkit.operators.assignment import assign
 from cohortkit.plans import feature_analysis, monitoring, scoring
 from cohortkit.sources.folder import Folder
@@ -38,6 +40,22 @@ def test_scoring_with_many_segments_is_still_compiled(spark, small_data, plan):
     assert 0 < max(map(int, sizes)) < JIT_LIMIT
 
 
+def test_the_tasks_for_switch_points_grow_in_number_and_not_in_size(spark, monkeypatch, plan):
+    monkeypatch.setattr(what_if, "_TRIALS_PER_TASK", 600, raising=False)
+    model = SegmentModel("line", Scaler(("x",), (0.0,), (1.0,)), {0: (0.0,), 1: (9.0,)}, 2)
+    size = 800 * spark.sparkContext.defaultParallelism
+    profiles = spark.range(size).selectExpr("id DIV 2 AS key", "double(id DIV 2 % 10) AS x")
+    points = what_if.switch_points(profiles, "key", model, {"x": (0, 9)}, {})
+    per_task = points.rdd.glom().collect()
+    assert sorted(row for rows in per_task for row in rows) == [
+        (key, "x", 0, key % 10, 5, 1) if key % 10 < 5 else (key, "x", 1, key % 10, 4, 0)
+        for key in range(size // 2)
+    ]
+    # Each key comes twice and has three trials, so a task's share is about 100 keys.
+    assert max(map(len, per_task)) <= 150
+    assert plan(points.select("*"), "simple").count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize(
     "job",
     [scoring.request_range_flags, scoring.request_error_summary, monitoring.approx_segment_reach],
