@@ -184,6 +184,24 @@ def test_the_tiles_of_the_exact_silhouette_follow_distinct_points(spark, monkeyp
     assert shuffled == [10]
 
 
+def test_a_task_of_the_exact_silhouette_gets_only_two_blocks(spark, monkeypatch):
+    task_rows = []
+
+    def map_and_count(*arguments):
+        sums = map_tiles(*arguments)
+        tasks = sums.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        task_rows.extend(rows for _, rows in tasks.collect())
+        return sums
+
+    monkeypatch.setattr(silhouette, "map_tiles", map_and_count)
+    monkeypatch.setattr(silhouette, "_MAX_BLOCK_ROWS", 200)
+    points, labels = planted([1000, 600, 400], 4)
+    found = silhouette.exact_silhouette(point_table(spark, points, labels), AXES).first()
+    assert found.overall_silhouette == pytest.approx(brute_force.silhouettes(points, labels).mean())
+    # Blocks are dealt by a hash, so their sizes vary a little.
+    assert max(task_rows) <= 500
+
+
 @pytest.mark.parametrize("tolerance", [0.02, 0.004])
 def test_the_bounded_silhouette_keeps_its_promise_with_copies_and_extremes(spark, tolerance):
     points, _ = planted([1500, 1000, 800], 3)
