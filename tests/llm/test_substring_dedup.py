@@ -7,9 +7,10 @@ from multiprocessing import get_context
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from cohortkit.llm import jobs, kmers
+from cohortkit.llm import jobs, kmers, substring_dedup
 from cohortkit.llm.kmers import CountLayout, repeat_walks
 from cohortkit.llm.substring_dedup import compact, remove_repeated_words
 from cohortkit.sources.folder import materialize
@@ -33,6 +34,20 @@ def answer_bucket(size: int) -> tuple[list[dict], int]:
     return replies.to_pylist(), peak
 
 
+@pytest.fixture
+def checked_runs(monkeypatch) -> list[tuple]:
+    """Gathers the document, start, end and outcome of each run that is checked at its source."""
+    runs, verify = [], substring_dedup._verified
+
+    def verify_and_record(*arguments):
+        checked = verify(*arguments)
+        runs.extend(checked.select("doc_id", "start", "end", "verified").collect())
+        return checked
+
+    monkeypatch.setattr(substring_dedup, "_verified", verify_and_record)
+    return runs
+
+
 def test_odd_documents_match_brute_force(spark, odd_corpus, odd_texts):
     assert by_id(jobs.repeated_words(spark, odd_corpus)) == brute_force.repeated_words(odd_texts)
 
@@ -48,6 +63,27 @@ def test_paths_are_compacted_up_to_where_repeated_edges_branch(spark):
     assert [row[:4] for row in rows[3:]] == [(2, 0, 0, 256), (2, 0, 256, 512), (2, 0, 512, 598)]
 
 
+def test_a_copy_is_one_run_however_often_its_source_branches(spark, checked_runs):
+    passage = [f"w{number}" for number in range(60)]
+    branches = [f"{first} {second} aside" for first, second in brute_force.windows(passage, 2)]
+    texts = dict(enumerate([" ".join(passage)] * 50 + branches * 2))
+    result = remove_repeated_words(documents(spark, texts), 3)
+    found = by_id(result, "n_words", "n_removed", F.sha2("kept", 256))
+    assert found == brute_force.repeated_words(texts, 3)
+    of_copies = sorted(run for run in checked_runs if run.doc_id < 50)
+    assert of_copies == [(copy, 0, 58, True) for copy in range(1, 50)]
+
+
+def test_quotes_are_spelled_across_gaps_overlaps_and_sections_of_a_source(spark, checked_runs):
+    source = [f"wörd{number}" for number in range(300)]
+    quotes = [(5, 12), (10, 15), (14, 20), (20, 23), (24, 30), (90, 99), (250, 270), (297, 300)]
+    texts = dict(enumerate(" ".join(source[start:end]) for start, end in [(0, 300), *quotes]))
+    result = remove_repeated_words(documents(spark, texts), 3)
+    found = by_id(result, "n_words", "n_removed", F.sha2("kept", 256))
+    assert found == brute_force.repeated_words(texts, 3)
+    assert [run.verified for run in checked_runs] == [True] * (len(quotes) + 1)
+
+
 def test_a_cycle_is_one_walk_however_often_a_text_goes_round(spark):
     walks = repeat_walks(documents(spark, {7: "so " + "tick tock " * 50_000}), 3, CountLayout())
     assert walks.collect() == [(7, 3, 7, 1, 3, 49_998)]
