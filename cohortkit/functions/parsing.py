Read flat request bodies in one pass, without the JSON parser

Symptom: stream_daily_segment_counts spent half of its CPU on turning small JSON bodies into eight numbers.
Evidence: Every body was rewritten by a regex, parsed into strings, and checked by another regex per value. On 1.2 million requests the four scan stages took 6 s of JVM CPU each.
Fix: One strict pattern now takes the digits from a flat body, quoted or not, and they are cast. Every other body goes through the parser and the value checks as before. All request jobs share this.
Effect: at 1 GB of input CPU 982 -> 925 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3381 -> 2265 s, shuffle 1.39 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.34 GB, longest task 52 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 906 -> 846 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,7 +1,7 @@
 """Strict reading of numbers, CSV lines and JSON objects. Bad text gives null, never an error."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,14 @@ _UP_TO_FRACTION = (
     rf'\G((?:{_JSON_STRING}|[^":]++|:(?!\s*+{_JSON_FRACTION}))*+:\s*+)({_JSON_FRACTION})'
 )
 
+# Pieces of JSON that need no parser: strings without escapes, and numbers that a cast reads
+# exactly. The sign of -0 and the parser's limit on the length of a key are left to the parser.
+_SPACE = r"[ \t\r\n]*"
+_PLAIN_KEY = r'"\w{1,256}"'
+_PLAIN_INTEGER = r"(?:0|-?[1-9]\d{0,17})"
+_PLAIN_DECIMAL = rf"{_PLAIN_INTEGER}(?:\.\d+)?"
+_PLAIN_VALUE = rf'(?:{_PLAIN_DECIMAL}|"[^"\\\x00-\x1f]*"|null|true|false)'
+
 _SEAL = "_seal"
 _DAMAGE = "_damage"
 _STRICT_JSON = {
@@ -121,3 +129,26 @@ def json_object(text: Column, keys: Iterable[str]) -> Column:
 
     # As the argument of a lambda, the text is parsed once although it is used three times.
     return F.transform(F.array(F.from_json(sealed, envelope, _STRICT_JSON)), opened)[0]
+
+
+def plain_json_numbers(text: Column, whole: Sequence[str], decimal: Sequence[str]) -> Column:
+    """The digits that a flat JSON object gives for the keys `whole` and `decimal`, in one pass.
+
+    The array has an item per key and a last one for the closing brace. If none is empty, `text` is
+    one strict JSON object and each key's last value, quoted or not, can be cast to bigint or
+    double. An empty item proves nothing about the text, which then needs `json_object`.
+    """
+    numbers = dict.fromkeys(whole, rf"({_PLAIN_INTEGER})(?:\.0+)?")
+    numbers |= dict.fromkeys(decimal, f"({_PLAIN_DECIMAL})")
+    colon = f"{_SPACE}:{_SPACE}"
+    # Each key has two groups: its value's opening quote, if any, and the digits.
+    wanted = "|".join(
+        rf'"{key}"{colon}("?){number}\{2 * place + 1}'
+        for place, (key, number) in enumerate(numbers.items())
+    )
+    other = f'(?!"(?:{"|".join(numbers)})"){_PLAIN_KEY}{colon}{_PLAIN_VALUE}'
+    member = rf"{_SPACE}(?:{wanted}|{other}){_SPACE}(?:,|(\}}){_SPACE}\z)"
+    groups = [2 * place + 2 for place in range(len(numbers))] + [2 * len(numbers) + 1]
+    # The pattern matches every text in full, so nothing but the groups is left of it.
+    pattern = rf"(?s)\A(?:{_SPACE}\{{(?:{member})*+)?.*"
+    return F.split(F.regexp_replace(text, pattern, ",".join(f"${group}" for group in groups)), ",")

@@ -1,13 +1,13 @@
 """Validating and scoring JSON requests. Every operator on single requests also takes a stream."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.frames import evaluate_once
-from cohortkit.functions.parsing import finite_number, json_object, whole_number
+from cohortkit.functions.parsing import finite_number, json_object, plain_json_numbers, whole_number
 from cohortkit.functions.sql import double, quoted, text
 from cohortkit.model import SegmentModel
 from cohortkit.operators.arrays import first_per_batch
@@ -24,13 +24,14 @@ def validate(requests: DataFrame, keep: Sequence[str]) -> DataFrame:
     the body is not one strict JSON object, and is null for a valid request.
     """
     failing = ", ".join(f"if({name} IS NULL, {text(name)}, NULL)" for name in sorted(FEATURES))
-    errors = f"if(_sent IS NULL, 'body', nullif(concat_ws(',', {failing}), '')) AS errors"
+    errors = f"if(_is_object, nullif(concat_ws(',', {failing}), ''), 'body') AS errors"
     return evaluate_once(_parse(requests, keep).selectExpr(*keep, *FEATURES, errors))
 
 
 def valid_profiles(requests: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The columns `keep` and the eight features of every valid request row, repeats included."""
-    return evaluate_once(_parse(requests, keep).drop("_sent")).dropna(subset=list(FEATURES))
+    profiles = _parse(requests, keep).select(*keep, *FEATURES)
+    return evaluate_once(profiles).dropna(subset=list(FEATURES))
 
 
 def once_per_request(df: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def request_errors(requests: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
     whole_body = "struct('body' AS field, string(NULL) AS sent, true AS failed)"
     errors = failed.selectExpr(
-        *keep, f"inline(if(_sent IS NULL, array({whole_body}), array({fields})))"
+        *keep, f"inline(if(_is_object, array({fields}), array({whole_body})))"
     ).where("failed")
     reason = (
         F.when(F.col("field") == "body", "malformed")
@@ -105,21 +106,34 @@ def failures(answers: DataFrame) -> DataFrame:
 
 
 def _parse(requests: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The columns `keep`, the text of each feature in the struct `_sent`, and its typed value."""
-    sent = requests.select(*keep, json_object(F.col("body"), FEATURES).alias("_sent"))
+    """The columns `keep`, each feature's typed value, and whether the body `_is_object`.
 
-    def texts(names: Sequence[str]) -> Column:
-        return F.expr(f"array({', '.join(f'_sent.{name}' for name in names)})")
+    A flat body that gives every feature in plain digits needs only casts. Any other is parsed and
+    checked value by value, and has the text of each feature in the struct `_sent`.
+    """
+    body = F.col("body")
+    is_plain = F.col("_is_plain")
+    sent = (
+        requests.withColumn("_digits", plain_json_numbers(body, WHOLE_FEATURES, MONEY_FEATURES))
+        .withColumn("_is_plain", body.isNotNull() & ~F.array_contains("_digits", ""))
+        .withColumn("_sent", F.when(~is_plain, json_object(body, FEATURES)))
+    )
+
+    def values(names: Sequence[str], kind: str, checked: Callable[[Column], Column]) -> Column:
+        digits = F.array(*(F.col("_digits")[FEATURES.index(name)].cast(kind) for name in names))
+        texts = F.expr(f"array({', '.join(f'_sent.{name}' for name in names)})")
+        return F.when(is_plain, digits).otherwise(F.transform(texts, checked))
 
     typed = sent.withColumns(
         {
-            "_whole": F.transform(texts(WHOLE_FEATURES), whole_number),
-            "_money": F.transform(texts(MONEY_FEATURES), finite_number),
+            "_whole": values(WHOLE_FEATURES, "bigint", whole_number),
+            "_money": values(MONEY_FEATURES, "double", finite_number),
         }
     )
     return typed.selectExpr(
         *keep,
         "_sent",
+        "_is_plain OR _sent IS NOT NULL AS _is_object",
         *(f"_whole[{place}] AS {name}" for place, name in enumerate(WHOLE_FEATURES)),
         *(f"_money[{place}] AS {name}" for place, name in enumerate(MONEY_FEATURES)),
     )

@@ -9,6 +9,7 @@ from contextlib import suppress
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.frames import local_table
@@ -33,7 +34,7 @@ def damaged(text: str, alphabet: str, count: int = 20_000) -> list[str]:
 
 def expected_feature(name: str, value: object) -> float | int | None:
     if isinstance(value, str):
-        if not re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", value):
+        if not re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", value, re.ASCII):
             return None
     elif type(value) not in (int, Decimal):
         return None
@@ -64,6 +65,37 @@ def test_requests_are_validated_as_a_strict_json_parser_would(spark):
     assert_same_rows(rows_of(validate(log, ["request_id"])), expected)
 
 
+FLAT_PROFILE = dict(zip(FEATURES, [0, "3", 20.0, 45, -10, 1200, 1200.5, "75000.25"]))
+FLAT_BODY = json.dumps({"note": "a, b: }", **FLAT_PROFILE, "vip": True, "id": None})
+
+
+def test_flat_bodies_with_plain_numbers_are_read_without_the_json_parser(spark, monkeypatch):
+    def refuse(_, keys):
+        fields = ", ".join(f"{key} string" for key in keys)
+        return F.raise_error("The parser was used").cast(f"struct<{fields}>")
+
+    monkeypatch.setattr("cohortkit.operators.requests.json_object", refuse)
+    bodies = [FLAT_BODY, json.dumps(FLAT_PROFILE, indent=2, sort_keys=True)]
+    bodies.append(json.dumps({name: str(value) for name, value in FLAT_PROFILE.items()}))
+    found = validate(local_table(spark, zip(bodies), "body string"), [])
+    assert rows_of(found) == [expected_request(FLAT_BODY)] * 3
+    with pytest.raises(Exception, match="The parser was used"):
+        validate(local_table(spark, [("{}",)], "body string"), []).collect()
+
+
+def test_flat_bodies_are_validated_as_a_strict_json_parser_would(spark):
+    bodies = damaged(FLAT_BODY, "{}[]\",:\\'.-+eE019 \t\n\fd/٧")
+    values = ["7", '"7"', "7.5", "7e1", "null", "true", '""', "[7]", "9" * 18, "9" * 19, "9" * 400]
+    keys = ["age", "income", "\\u0061ge", "Age", "ages"]
+    bodies += [f'{FLAT_BODY[:-1]}, "{key}": {value}}}' for key in keys for value in values]
+    bodies += ["", "{}", "1,2,3,4,5,6,7,8,}", FLAT_BODY * 2, FLAT_BODY[:-1] + ",", f"[{FLAT_BODY}]"]
+    bodies.append(json.dumps({f"key_{number}": number for number in range(20_000)} | FLAT_PROFILE))
+    rows = [*enumerate(bodies), (-1, None), (None, FLAT_BODY), (None, FLAT_BODY)]
+    log = local_table(spark, rows, "request_id long, body string").repartition(4)
+    expected = [(number, *expected_request(body or "")) for number, body in rows]
+    assert_same_rows(rows_of(validate(log, ["request_id"])), expected)
+
+
 def test_a_number_is_judged_by_its_own_digits_with_or_without_quotes(spark):
     ages = {
         "45.00000000000000001": None,
