@@ -4,7 +4,7 @@ import itertools
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -17,6 +17,8 @@ from cohortkit.operators.sketches import approximate_quantiles
 
 # Beyond 100 aggregation buffers, Spark gives up whole-stage code generation.
 _COLUMNS_PER_AGGREGATION = 8
+# A variance with its count and extremes takes only six buffers.
+_VARIANCES_PER_AGGREGATION = 16
 _WHISKER_REACH = 1.5
 
 
@@ -25,11 +27,13 @@ def column_statistics(
     columns: Sequence[str],
     by: Sequence[str] = (),
     label: str = "feature",
+    per_scan: int = _COLUMNS_PER_AGGREGATION,
     **statistics: str,
 ) -> DataFrame:
     """One row per group and column of a table or a stream. Each column is scanned once.
 
-    Each keyword names an output column and gives its SQL aggregate, with `{c}` for the column.
+    Up to `per_scan` columns share a scan. Each further keyword names an output column and gives its
+    SQL aggregate, with `{c}` for the column.
     """
 
     def row(column: str) -> str:
@@ -38,7 +42,7 @@ def column_statistics(
 
     parts = (
         df.groupBy(*by).agg(F.expr(f"array({', '.join(map(row, some))}) AS _rows"))
-        for some in itertools.batched(columns, _COLUMNS_PER_AGGREGATION)
+        for some in itertools.batched(columns, per_scan)
     )
     return reduce(lambda a, b: a.union(b), parts).select(*by, F.inline("_rows"))
 
@@ -53,17 +57,30 @@ def preview(df: DataFrame, key: str, rows: int = 5) -> DataFrame:
     return df.orderBy(key).limit(rows)
 
 
-def column_info(df: DataFrame) -> DataFrame:
-    """Each column's place, type and number of missing values. NaN is missing, blank text is not."""
-    rows = []
-    for number, (name, kind) in enumerate(df.dtypes, start=1):
-        value = f"nanvl({quoted(name)}, NULL)" if kind in ("double", "float") else quoted(name)
-        rows.append(
-            f"struct({text(name)} AS column_name, {number} AS column_no, {text(kind)} AS data_type,"
-            f" count(*) AS total_rows, count({value}) AS present)"
-        )
-    counts = df.agg(F.expr(f"array({', '.join(rows)}) AS _rows")).select(F.inline("_rows"))
-    return counts.selectExpr(
+def presence_counts(df: DataFrame) -> Column:
+    """An aggregate that lists the number of rows, then each column's number of known values."""
+    values = (
+        f"nanvl({quoted(name)}, NULL)" if kind in ("double", "float") else quoted(name)
+        for name, kind in df.dtypes
+    )
+    return F.expr(f"array(count(*), {', '.join(f'count({value})' for value in values)})")
+
+
+def column_info(df: DataFrame, counts: Sequence[int] | None = None) -> DataFrame:
+    """Each column's place, type and number of missing values. NaN is missing, blank text is not.
+
+    If the `presence_counts` of `df` are known already, passing them as `counts` saves the scan.
+    """
+    if counts is None:
+        counted = df.agg(presence_counts(df).alias("_counts"))
+    else:
+        counted = local_table(df.sparkSession, [(counts,)], "_counts array<bigint>")
+    rows = (
+        f"struct({text(name)} AS column_name, {number} AS column_no, {text(kind)} AS data_type,"
+        f" _counts[0] AS total_rows, _counts[{number}] AS present)"
+        for number, (name, kind) in enumerate(df.dtypes, start=1)
+    )
+    return counted.selectExpr(f"inline(array({', '.join(rows)}))").selectExpr(
         "*",
         "total_rows - present AS missing",
         "try_divide(100D * (total_rows - present), total_rows) AS missing_pct",
@@ -92,13 +109,21 @@ def ranked_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.withColumn("frequency_rank", F.col("frequency_rank").cast("int"))
 
 
-def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
+def finite_range(column: str) -> Column:
+    """An aggregate that lists the least and the greatest finite value of a column."""
+    return F.array(F.min(finite_or_null(column)), F.max(finite_or_null(column)))
+
+
+def histogram(
+    df: DataFrame, column: str, bins: int, extremes: Sequence[float | None] | None = None
+) -> DataFrame:
     """Counts of the finite values in bins of equal width, empty ones included.
 
-    The last bin includes the greatest value. Equal values all fall in the first bin.
+    The last bin includes the greatest value. Equal values all fall in the first bin. If the
+    column's `finite_range` is known already, passing it as `extremes` saves a scan.
     """
     values = df.select(finite_or_null(column).alias("value")).where("value IS NOT NULL")
-    least, greatest = values.agg(F.min("value"), F.max("value")).first()
+    least, greatest = extremes or df.agg(finite_range(column)).first()[0]
     low, width = double(least), f"({double(greatest)} - {double(least)})"
     position = f"coalesce(floor(try_divide({bins} * (value - {low}), {width})), 0)"
     members = values.selectExpr(f"int(least({position} + 1, {bins})) AS bin", "1L AS members")
@@ -178,6 +203,7 @@ def variances(df: DataFrame, columns: Sequence[str], label: str = "feature") ->
         finite_values(df, columns),
         columns,
         label=label,
+        per_scan=_VARIANCES_PER_AGGREGATION,
         value_count="count({c})",
         variance="if(count({c}) > 1 AND min({c}) = max({c}), 0D, var_samp({c}))",
         is_constant="coalesce(min({c}) = max({c}), false)",
@@ -191,13 +217,23 @@ def ranked_variances(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return variances(df, columns, "column_name").withColumn("variance_rank", ranks)
 
 
+def means_where(flag: str, columns: Sequence[str]) -> Column:
+    """An aggregate with each column's mean over the rows in which `flag` is true; null if none."""
+    means = (F.avg(F.when(F.col(flag), F.col(quoted(name)))).alias(name) for name in columns)
+    return F.when(F.bool_or(flag), F.struct(*means))
+
+
 def correlations(
-    df: DataFrame, columns: Sequence[str], others: Sequence[str] | None = None
+    df: DataFrame,
+    columns: Sequence[str],
+    others: Sequence[str] | None = None,
+    complete_means: Row | None = None,
 ) -> DataFrame:
     """Pearson correlation of each of `columns` with each of `others`, by default the same.
 
     A pair uses the rows where both values are finite. Its correlation is null if either side is
-    constant among them; Spark's own `corr` would fail on a division by zero there.
+    constant among them; Spark's own `corr` would fail on a division by zero there. If the
+    means of the rows without gaps are known, passing them as `complete_means` saves a scan.
     """
     wanted = list(itertools.product(columns, others or columns))
     pairs = sorted({tuple(sorted(pair)) for pair in wanted})
@@ -209,7 +245,7 @@ def correlations(
     if not pairs:
         return cells.selectExpr("feature_a", "feature_b", "0L AS pair_rows", "0D AS correlation")
 
-    sums = _pair_sums(df, pairs).groupBy("pair").agg(
+    sums = _pair_sums(df, pairs, complete_means).groupBy("pair").agg(
         F.expr("sum(n) AS pair_rows"),
         F.expr("min(x.low) < max(x.high) AND min(y.low) < max(y.high) AS both_vary"),
         F.expr("sum(xy) - sum(x.total) * sum(y.total) / sum(n) AS sxy"),
@@ -229,7 +265,9 @@ def correlations(
     )
 
 
-def _pair_sums(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+def _pair_sums(
+    df: DataFrame, pairs: Sequence[tuple[str, str]], complete_means: Row | None
+) -> DataFrame:
     """Sums for each pair of columns, separately for each pattern of gaps that spares the pair.
 
     Rows with the same gaps count for the same pairs, so one aggregation serves all pairs. Plain
@@ -239,12 +277,15 @@ def _pair_sums(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     columns = sorted({column for pair in pairs for column in pair})
     names = list(map(quoted, columns))
     values = finite_values(df, columns)
-    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in names)
-    origins = (
-        values.withColumn("_complete", F.expr(is_complete))
-        .selectExpr(*(f"coalesce(avg(if(_complete, {c}, NULL)), avg({c}), 0)" for c in names))
-        .first()
-    )
+    if complete_means:
+        origins = [complete_means[column] for column in columns]
+    else:
+        is_complete = " AND ".join(f"{name} IS NOT NULL" for name in names)
+        origins = (
+            values.withColumn("_complete", F.expr(is_complete))
+            .selectExpr(*(f"coalesce(avg(if(_complete, {c}, NULL)), avg({c}), 0)" for c in names))
+            .first()
+        )
     centred = values.selectExpr(*(f"{c} - {double(at)} AS {c}" for c, at in zip(names, origins)))
 
     per_column = (

@@ -15,13 +15,17 @@ _log = logging.getLogger(__name__)
 class Stage(NamedTuple):
     """`run` gets the stored output of the stage before it and overwrites the table `output`.
 
-    `parameters` describes the settings that the stage itself depends on.
+    `parameters` describes the settings that the stage itself depends on. A stage that counts rows
+    anyway can report them, once it has run, through `rows_in` and `rows_out`. Its tables are then
+    not scanned again for the record.
     """
 
     name: str
     output: str
     run: Callable[[DataFrame], object]
     parameters: str = ""
+    rows_in: Callable[[], int] | None = None
+    rows_out: Callable[[], int] | None = None
 
 
 class StageRecord(NamedTuple):
@@ -85,10 +89,10 @@ def run_stages(
     for stage in stages[len(records) :]:
         try:
             table = read_input() if table is None else table
-            rows_in = records[-1].rows_out if records else table.count()
             stage.run(table)
+            rows_in = records[-1].rows_out if records else (stage.rows_in or table.count)()
             table = out.read_table(stage.output)
-            rows_out = table.count()
+            rows_out = (stage.rows_out or table.count)()
         except Exception as error:
             raise StageFailedError(stage.name, error) from error
         records.append(StageRecord(len(records) + 1, stage.name, attempt, rows_in, rows_out))

@@ -253,7 +253,9 @@ class _Run:
         self._source = f"{data_dir} {'lines' if read_lines else 'export'} {settings.table_format}"
 
         def stage(name: str, output: str, run: Callable, *parameters: object) -> Stage:
-            return Stage(name, output, run, repr(parameters))
+            rows_in = partial(stages.audited_rows, out, stages.EXPORT) if name == "clean" else None
+            rows_out = partial(stages.audited_rows, out, output)
+            return Stage(name, output, run, repr(parameters), rows_in, rows_out)
 
         clean, derive, select = (
             partial(run, out=out, settings=settings)

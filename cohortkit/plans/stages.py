@@ -1,11 +1,12 @@
 """The five stages of segmentation. Each takes a table and overwrites its outputs in a folder.
 
-A stage's outputs do not depend on each other, so they are written side by side.
+Outputs that do not depend on each other are written side by side. Counts, ranges and means of a
+whole table are observed while it is written, which spares each a scan of its own.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohortkit.frames import collect_summary, computed_summary, concurrently
@@ -30,6 +31,23 @@ MODEL_READY = "model_ready"
 LABELLED = "labelled"
 SEGMENT_PROFILES = "segment_profiles"
 MODEL = "model"
+EXPORT = "export"
+
+# The audit, and the field in it, that records each table's number of rows.
+_ROW_COUNTS = {
+    EXPORT: ("audit/cleaning.json", "rows_in"),
+    CLEANED: ("audit/cleaning.json", "rows_kept"),
+    ENGINEERED: ("audit/derivation.json", "rows_after_age_filter"),
+    MODEL_READY: ("audit/selection.json", "rows"),
+    LABELLED: ("audit/training.json", "training_rows"),
+    SEGMENT_PROFILES: ("audit/analysis.json", "num_segments"),
+}
+
+
+def audited_rows(out: Folder, table: str) -> int:
+    """The rows of a finished stage's table, or of the `EXPORT` it cleaned, without a scan."""
+    document, field = _ROW_COUNTS[table]
+    return out.read_document(document)[field]
 
 
 def clean(export: DataFrame, out: Folder, settings: Settings) -> DataFrame:
@@ -37,18 +55,29 @@ def clean(export: DataFrame, out: Folder, settings: Settings) -> DataFrame:
     require_columns(export, CAMPAIGN_SCHEMA.names, "The export")
     median = exact_median(export, "income")
     filled = cleaning.fill_missing(export, "income", median)
-    cleaned, columns, *_ = out.write_tables(
+    raw, kept = Observation(), Observation()
+    observed = export.observe(
+        raw,
+        profiling.presence_counts(export).alias("counts"),
+        profiling.finite_range("income").alias("incomes"),
+    )
+    cleaned, *_ = out.write_tables(
         {
-            CLEANED: lambda: cleaning.clean(export, median, settings),
-            "audit/column_info": lambda: profiling.column_info(export),
+            CLEANED: lambda: _counted(cleaning.clean(observed, median, settings), kept),
             "audit/category_counts": lambda: profiling.value_counts(export, CATEGORY_COLUMNS),
+            "audit/income_box": lambda: profiling.box_statistics(filled, "income"),
+        }
+    )
+    counts, incomes = raw.get["counts"], raw.get["incomes"]
+    out.write_tables(
+        {
+            "audit/column_info": lambda: profiling.column_info(export, counts),
             "audit/income_histogram": lambda: profiling.histogram(
-                export, "income", settings.histogram_bins
+                export, "income", settings.histogram_bins, incomes
             ),
-            "audit/income_box": lambda: profiling.box_statistics(filled, "income"),
         }
     )
-    rows_in, rows_kept = columns.first().total_rows, cleaned.count()
+    rows_in, rows_kept = counts[0], kept.get["rows"]
     out.write_document(
         "audit/cleaning.json",
         {
@@ -63,9 +92,10 @@ def clean(export: DataFrame, out: Folder, settings: Settings) -> DataFrame:
 
 def derive(cleaned: DataFrame, out: Folder, settings: Settings) -> DataFrame:
     """Derive the features, apply the age filter and drop the sources. Returns `ENGINEERED`."""
+    derived, kept = features.drop_sources(features.engineer(cleaned, settings)), Observation()
     engineered, _ = out.write_tables(
         {
-            ENGINEERED: lambda: features.drop_sources(features.engineer(cleaned, settings)),
+            ENGINEERED: lambda: _counted(derived, kept),
             "audit/unreadable_dates": lambda: features.unreadable_join_dates(cleaned),
         }
     )
@@ -73,7 +103,7 @@ def derive(cleaned: DataFrame, out: Folder, settings: Settings) -> DataFrame:
     out.write_table("audit/feature_statistics", statistics)
     out.write_document(
         "audit/derivation.json",
-        {"as_of": settings.as_of.isoformat(), "rows_after_age_filter": engineered.count()},
+        {"as_of": settings.as_of.isoformat(), "rows_after_age_filter": kept.get["rows"]},
     )
     return engineered
 
@@ -82,13 +112,22 @@ def select(engineered: DataFrame, out: Folder, settings: Settings) -> DataFrame:
     """Write the most variable columns as `MODEL_READY`. Returns the ranking of all columns."""
     ranking = computed_summary(selection.rank_by_variance(engineered, settings.feature_count))
     selected = selection.selected_features(ranking)
-    stored = out.write_table(MODEL_READY, engineered.select(*key_columns(engineered), *selected))
+    written, means = Observation(), profiling.means_where("_complete", selected)
+    model_ready = (
+        engineered.select(*key_columns(engineered), *selected)
+        .withColumn("_complete", all_finite(selected))
+        .observe(written, F.count("*").alias("rows"), means.alias("means"))
+        .drop("_complete")
+    )
+    stored = out.write_table(MODEL_READY, model_ready)
+    correlations = profiling.correlations(stored, selected, complete_means=written.get["means"])
     concurrently(
         out.spark,
         lambda: out.write_table("audit/variance_ranking", ranking.coalesce(1)),
-        lambda: out.write_table("audit/correlations", profiling.correlations(stored, selected)),
+        lambda: out.write_table("audit/correlations", correlations),
         lambda: write_name_list(selected, out, "selected_features"),
     )
+    out.write_document("audit/selection.json", {"rows": written.get["rows"]})
     return ranking
 
 
@@ -146,9 +185,10 @@ def analyse(
     components = pca.fit_components(labelled, selected, scaler=scaler)
     means = with_names(segment_profiles(labelled, selected), catalog)
     placed = with_names(pca.project(labelled, components), catalog)
+    segments = Observation()
     profiles, _ = out.write_tables(
         {
-            SEGMENT_PROFILES: lambda: means.select(
+            SEGMENT_PROFILES: lambda: _counted(means, segments).select(
                 "segment_id", "segment_name", "customers", *selected
             ),
             "customer_map": lambda: placed.select(
@@ -160,7 +200,7 @@ def analyse(
         "audit/analysis.json",
         {
             "total_customers": components.row_count,
-            "num_segments": profiles.count(),
+            "num_segments": segments.get["rows"],
             "variance_ratios": components.variance_ratios,
             "variance_explained": components.variance_explained,
         },
@@ -168,6 +208,11 @@ def analyse(
     return profiles
 
 
+def _counted(df: DataFrame, observation: Observation) -> DataFrame:
+    """`df`, whose number of `rows` is in `observation` once it has been written."""
+    return df.observe(observation, F.count("*").alias("rows"))
+
+
 def _incomplete_rows(table: DataFrame, selected: Sequence[str]) -> DataFrame:
     incomplete = table.where(~all_finite(selected))
     return incomplete.withColumn("missing_features", names_not_finite(selected))
